@@ -1,0 +1,145 @@
+"""The stored mart: five Parquet tables and a report view, registered under one namespace."""
+
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from indicator_mart.functions.quoting import sql_name, sql_string
+from indicator_mart.mart.layout import PARTITION_COLUMN, arrange_facts
+from indicator_mart.mart.report import publish_report
+from indicator_mart.operators.keys import union_all
+from indicator_mart.schema import FACTS, MART_TABLES, Table
+from indicator_mart.session import run_together
+from indicator_mart.settings import DEFAULT_REPORT, ReportSpec
+from indicator_mart.sources.tables import Star
+from indicator_mart.storage import Versions, absolute, make_folder
+
+DESCRIPTION = "Monthly service indicators of company groups, as a star schema."
+
+_DICTIONARY = (
+    "kind string, table_name string, column_name string, data_type string, description string"
+)
+
+
+@dataclass(frozen=True)
+class Mart(Star):
+    """A mart called ``name`` in the catalog, whose files lie under ``location``.
+
+    The files are the truth; the catalog only points at them. One job may write at a time.
+    """
+
+    spark: SparkSession
+    name: str
+    location: str
+    report_spec: ReportSpec = DEFAULT_REPORT
+
+    @classmethod
+    def open(
+        cls, spark: SparkSession, name: str, location: str, report_spec: ReportSpec = DEFAULT_REPORT
+    ) -> "Mart":
+        """Create whatever is absent and register whatever is stored. Safe to repeat at any time."""
+        mart = cls(spark, name, absolute(spark, location), report_spec)
+        spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {sql_name(name)} "
+            f"COMMENT {sql_string(DESCRIPTION)} LOCATION {sql_string(mart.location)}"
+        )
+        run_together(spark, *(partial(mart._register, table) for table in MART_TABLES))
+        publish_report(mart, report_spec, name)
+        return mart
+
+    def relation(self, table: Table) -> str:
+        return sql_name(self.name, table.name)
+
+    def read(self, table: Table) -> DataFrame:
+        return self.spark.table(self.relation(table)).select(table.columns)
+
+    def report(self) -> DataFrame:
+        """The published variation report, in order of month."""
+        return self.spark.table(sql_name(self.name, self.report_spec.view))
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows as they are, in one commit. The loads are what keeps keys unique."""
+        stored_order = self.spark.table(self.relation(table)).columns
+        _arranged(table, rows).select(stored_order).write.insertInto(self.relation(table))
+
+    def copy_from(self, source: Star, tables: Iterable[Table] = MART_TABLES) -> None:
+        """Fill empty tables with the rows of another star, ids unchanged."""
+        run_together(self.spark, *(partial(self.append, t, source.read(t)) for t in tables))
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Switch the table to a new version with these rows. Until then it keeps all its old ones."""
+        writer = _arranged(table, rows).write.partitionBy(*_partition_columns(table))
+        self._versions(table).publish(writer.parquet)
+        self._register(table)
+
+    def describe(self) -> DataFrame:
+        """The data dictionary: the namespace, tables, views and columns with their descriptions."""
+        return self.spark.createDataFrame(list(self._dictionary()), _DICTIONARY).coalesce(1)
+
+    def profile(self) -> DataFrame:
+        """Each table column of the dictionary with the table's rows and the column's values."""
+        counts = union_all(
+            self.read(table)
+            .agg(F.count("*").alias("n_rows"), *(F.count(c).alias(c) for c in table.columns))
+            .unpivot("n_rows", table.columns, "column_name", "n_filled")
+            .withColumn("table_name", F.lit(table.name))
+            for table in MART_TABLES
+        )
+        return self.describe().drop("kind").join(counts, ["table_name", "column_name"])
+
+    def _dictionary(self) -> Iterator[tuple]:
+        catalog = self.spark.catalog
+        yield "namespace", None, None, None, catalog.getDatabase(self.name).description
+        for entry in self.spark.sql(f"SHOW TABLES IN {sql_name(self.name)}").collect():
+            if entry.isTemporary:
+                continue
+            relation = sql_name(self.name, entry.tableName)
+            table = catalog.getTable(relation)
+            kind = "view" if table.tableType == "VIEW" else "table"
+            yield kind, table.name, None, None, table.description
+            for field in self.spark.table(relation).schema:
+                data_type = field.dataType.simpleString()
+                yield "column", table.name, field.name, data_type, field.metadata.get("comment")
+
+    def _versions(self, table: Table) -> Versions:
+        return Versions(self.spark, f"{self.location}/{table.name}")
+
+    def _register(self, table: Table) -> None:
+        """Point the catalog at the table's latest version. Dropping an entry deletes no file."""
+        versions, relation = self._versions(table), self.relation(table)
+        folder = versions.path(versions.latest_number() or 0)
+        if self.spark.catalog.tableExists(relation):
+            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {relation}").collect())
+            registered = properties.get("mart.folder", "")
+            if not registered.startswith(f"{versions.root}/"):
+                raise ValueError(f"{relation} exists, but not as part of the mart at {self.location}")
+            self.spark.sql(f"{'REFRESH' if registered == folder else 'DROP'} TABLE {relation}")
+        make_folder(self.spark, folder)
+        self.spark.sql(_definition(table, relation, folder))
+        if _partition_columns(table):
+            self.spark.catalog.recoverPartitions(relation)
+
+
+def _partition_columns(table: Table) -> list[str]:
+    return [PARTITION_COLUMN] if table == FACTS else []
+
+
+def _arranged(table: Table, rows: DataFrame) -> DataFrame:
+    rows = rows.select(table.columns).to(table.schema)
+    return arrange_facts(rows) if table == FACTS else rows
+
+
+def _definition(table: Table, relation: str, folder: str) -> str:
+    columns = ", ".join(
+        f"{field.name} {field.type.simpleString()} COMMENT {sql_string(field.description)}"
+        for field in table.fields
+    )
+    partitioning = "".join(f"PARTITIONED BY ({column}) " for column in _partition_columns(table))
+    return (
+        f"CREATE TABLE IF NOT EXISTS {relation} ({columns}) USING parquet {partitioning}"
+        f"COMMENT {sql_string(table.description)} LOCATION {sql_string(folder)} "
+        f"TBLPROPERTIES ('mart.folder' = {sql_string(folder)})"
+    )
