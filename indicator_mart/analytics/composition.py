@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 
 from indicator_mart.operators.matrices import Block, map_blocks, pack_rows
 from indicator_mart.operators.star_joins import facts_of, with_names, with_values
-from indicator_mart.schema import GROUP_ID, MONTH, MONTH_ID, MONTHS, SERVICE, SERVICE_ID, SERVICES, VALUE
+from indicator_mart.schema import (
+    GROUP_ID,
+    MONTH,
+    MONTH_ID,
+    MONTHS,
+    SERVICE,
+    SERVICE_ID,
+    SERVICES,
+    VALUE,
+)
 from indicator_mart.settings import RESOLUTION_RATE
 from indicator_mart.sources.tables import Star
 

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from indicator_mart.functions.months import first_day
 from indicator_mart.functions.numbers import is_bad_number, parse_decimal_comma
-from indicator_mart.functions.text import is_missing
 from indicator_mart.operators.screening import has_missing_key, well_formed, with_numbers
 from indicator_mart.operators.sheets import Sheets, unpivot_months
 from indicator_mart.operators.skew import join_lookup
 from indicator_mart.operators.star_joins import STORED_VALUE, with_stored_fact, with_values
 from indicator_mart.schema import FACT_ID, FACT_KEY, MONTH, NATURAL_KEY, SERVICE, VALUE
+from indicator_mart.settings import Catalog
 from indicator_mart.sources.tables import Star
 from indicator_mart.storage import stage
 
@@ -30,7 +30,7 @@ def repair_proposals(readings: DataFrame) -> DataFrame:
     return join_lookup(faults, batches, ["batch_id"]).select(*faults.columns, "batch_repaired")
 
 
-def dry_run(readings: DataFrame, catalog: DataFrame, star: Star) -> DataFrame:
+def dry_run(readings: DataFrame, catalog: Catalog, star: Star) -> DataFrame:
     """Each well-formed reading with its ids, and whether it is stored, insertable or needs a member."""
     status = (
         F.when(F.greatest(*map(F.isnull, FACT_KEY)), "needs_member")
@@ -63,7 +63,7 @@ def daily_intake(readings: DataFrame) -> DataFrame:
     )
 
 
-def first_arrival_delays(readings: DataFrame, catalog: DataFrame) -> DataFrame:
+def first_arrival_delays(readings: DataFrame, catalog: Catalog) -> DataFrame:
     """Per service and month: the days from the month's end until each key first arrived.
 
     Keys are counted per day of arrival first, so the exact median needs one entry per day.
@@ -88,7 +88,7 @@ def first_arrival_delays(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def combined_intake(sheets: Sheets, readings: DataFrame, catalog: DataFrame) -> DataFrame:
+def combined_intake(sheets: Sheets, readings: DataFrame, catalog: Catalog) -> DataFrame:
     """The well-formed values of both channels in one long table.
 
     ``source_id`` and ``source_row`` are a sheet's file and row, or a reading's batch and id.

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from indicator_mart.operators.screening import well_formed
 from indicator_mart.operators.skew import pieces_per_key, with_ordered_chunks
 from indicator_mart.schema import NATURAL_KEY, VALUE
+from indicator_mart.settings import Catalog
 
 _ORDER = ("sent_at", "reading_id")
 _COLUMNS = (*NATURAL_KEY, "version_no", VALUE, "valid_from", "valid_to", "n_readings")
 
 
-def revision_history(readings: DataFrame, catalog: DataFrame) -> DataFrame:
+def revision_history(readings: DataFrame, catalog: Catalog) -> DataFrame:
     """One row per key and run of equal values, with the period in which it was the latest.
 
     A key that floods the feed is cut into chunks of consecutive readings, which get their versions

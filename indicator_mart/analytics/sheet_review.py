@@ -1,6 +1,6 @@
 """Reviewing delivered spreadsheets before or after a load."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indicator_mart.functions.text import (
@@ -9,7 +9,6 @@ from indicator_mart.functions.text import (
     is_footnote,
     is_missing,
     markers_in,
-    null_if_blank,
     strip_markers,
     trim_label,
 )
@@ -27,6 +26,7 @@ from indicator_mart.operators.sheets import (
 from indicator_mart.operators.skew import join_lookup
 from indicator_mart.operators.star_joins import STORED_VALUE, with_stored_fact
 from indicator_mart.schema import FACT_ID, GROUP, GROUP_ID, GROUPS, MONTH, SERVICE, VALUE
+from indicator_mart.settings import Catalog
 from indicator_mart.sources.tables import Star
 from indicator_mart.storage import stage
 
@@ -130,7 +130,7 @@ def reconciliation(sheets: Sheets, star: Star) -> DataFrame:
     )
 
 
-def unchanged_copies(workbooks: DataFrame, catalog: DataFrame) -> DataFrame:
+def unchanged_copies(workbooks: DataFrame, catalog: Catalog) -> DataFrame:
     """The workbooks whose bytes were delivered before for the same service and year.
 
     Contents are read once and compared by length and SHA-256, so no file is ever shuffled.

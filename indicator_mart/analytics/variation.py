@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from indicator_mart.functions.months import label_of
+from indicator_mart.functions.months import first_day, label_of, month_number
 from indicator_mart.functions.numbers import TICKS_PER_UNIT, percent_change, ticks
+from indicator_mart.operators.keys import first_per_key
 from indicator_mart.operators.screening import first_readings, screen_readings
 from indicator_mart.operators.star_joins import MONTH_NO, facts_of, with_month_number, with_names
 from indicator_mart.schema import (
@@ -27,9 +28,7 @@ from indicator_mart.schema import (
     SERVICES,
     VALUE,
 )
-from indicator_mart.functions.months import first_day, month_number
-from indicator_mart.operators.keys import first_per_key
-from indicator_mart.settings import REPORT_GROUPS, RESOLUTION_RATE
+from indicator_mart.settings import REPORT_GROUPS, RESOLUTION_RATE, Catalog
 from indicator_mart.sources.tables import Star
 
 # A table with a figure per indicator and month is broadcast up to this many rows.
@@ -139,7 +138,7 @@ def yearly_changes(star: Star) -> DataFrame:
 def restated_rates(
     star: Star,
     readings: DataFrame,
-    catalog: DataFrame,
+    catalog: Catalog,
     indicator: str = RESOLUTION_RATE,
     tolerance: float = 1e-6,
 ) -> DataFrame:

@@ -17,10 +17,9 @@ def parse_number(text: Column) -> Column:
     The rough size is checked first because an exact cast expands the exponent, and a cell such as
     ``1e-999999999`` would stall its task.
     """
-    size = F.when(text.rlike(_NUMBER), F.abs(text.try_cast("double")))
-    return F.when(size.between(1e-5, 1e12), text.try_cast(VALUE_TYPE)).when(
-        size < 1e-5, F.lit(0).cast(VALUE_TYPE)
-    )
+    size = F.abs(text.try_cast("double"))
+    moderate = F.when(size < 1e-5, "0").when(size < 1e12, text)
+    return F.when(text.rlike(_NUMBER), moderate.try_cast(VALUE_TYPE))
 
 
 def is_bad_number(text: Column) -> Column:

@@ -53,6 +53,11 @@ def is_missing(text: Column) -> Column:
     return text.isNull() | (text == "")
 
 
+def is_longer(text: Column, limit: int) -> Column:
+    """Whether text has over ``limit`` code points. They are counted only if it has that many bytes."""
+    return (F.octet_length(text) > limit) & (F.length(text) > limit)
+
+
 def trim_label(label: Column) -> Column:
     return F.btrim(label, F.lit(WHITE_SPACE))
 

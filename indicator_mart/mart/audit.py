@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from indicator_mart.mart.catalog import Mart
+from indicator_mart.mart.store import Mart
 from indicator_mart.storage import unique_name, write_once
 
 

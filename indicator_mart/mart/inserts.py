@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indicator_mart.functions.months import first_day
-from indicator_mart.mart.catalog import Mart
+from indicator_mart.functions.services import service_name
+from indicator_mart.mart.store import Mart
 from indicator_mart.operators.keys import highest_id, with_new_ids
 from indicator_mart.operators.star_joins import facts_in_months_of, with_ids, with_names
 from indicator_mart.schema import (
     DIMENSIONS,
     FACT_ID,
-    FACT_KEY,
     FACTS,
     FIRST_DAY,
     MONTH,
@@ -32,6 +32,7 @@ from indicator_mart.schema import (
     Table,
 )
 from indicator_mart.session import run_together
+from indicator_mart.settings import Catalog
 from indicator_mart.storage import stage
 
 
@@ -53,7 +54,7 @@ def insert_facts(mart: Mart, rows: DataFrame) -> Insertion:
     return _insert_missing(mart, FACTS, rows, facts_in_months_of(rows, mart))
 
 
-def add_members(mart: Mart, values: DataFrame, catalog: DataFrame) -> None:
+def add_members(mart: Mart, values: DataFrame, catalog: Catalog) -> None:
     """Make sure that every month, group, service and indicator of ``values`` is a member."""
 
     def extend(dimension: Dimension) -> None:
@@ -61,16 +62,16 @@ def add_members(mart: Mart, values: DataFrame, catalog: DataFrame) -> None:
         if dimension == MONTHS:
             members = members.withColumn(FIRST_DAY, first_day(F.col(MONTH)))
         if dimension == SERVICES:
-            members = members.join(F.broadcast(catalog.select(SERVICE, SERVICE_NAME)), SERVICE)
+            members = members.withColumn(SERVICE_NAME, service_name(F.col(SERVICE), catalog))
         insert_members(mart, dimension, members)
 
     run_together(mart.spark, *(partial(extend, dimension) for dimension in DIMENSIONS))
 
 
-def insert_values(mart: Mart, values: DataFrame, catalog: DataFrame) -> Insertion:
+def insert_values(mart: Mart, values: DataFrame, catalog: Catalog) -> Insertion:
     """Add staged ``values``, one per natural key: first their members, then their facts."""
     add_members(mart, values, catalog)
-    return insert_facts(mart, with_ids(values, mart))
+    return _insert_missing(mart, FACTS, with_ids(values, mart), facts_in_months_of(values, mart))
 
 
 def facts_above(mart: Mart, fact_id: int) -> DataFrame:

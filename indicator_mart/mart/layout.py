@@ -8,6 +8,7 @@ skips whole files, and a read of one month skips all but a few pages of each ban
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from indicator_mart.operators.skew import shuffle_partitions
 from indicator_mart.schema import GROUP_ID, INDICATOR_ID, MONTH_ID, SERVICE_ID, Dimension
 from indicator_mart.sources.tables import Star
 
@@ -20,9 +21,9 @@ GROUPS_PER_BAND = 65_536
 def arrange_facts(facts: DataFrame) -> DataFrame:
     """Facts in writing order. Ranges keep tasks even, however large one indicator is."""
     band = F.floor(F.col(GROUP_ID) / GROUPS_PER_BAND)
-    return facts.repartitionByRange(PARTITION_COLUMN, SERVICE_ID, GROUP_ID).sortWithinPartitions(
-        PARTITION_COLUMN, SERVICE_ID, band, MONTH_ID, GROUP_ID
-    )
+    n_tasks = shuffle_partitions(facts)
+    ranges = facts.repartitionByRange(n_tasks, PARTITION_COLUMN, SERVICE_ID, GROUP_ID)
+    return ranges.sortWithinPartitions(PARTITION_COLUMN, SERVICE_ID, band, MONTH_ID, GROUP_ID)
 
 
 def facts_of_member(star: Star, dimension: Dimension, natural_key: str | None) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from indicator_mart.functions.months import quarter_label
 from indicator_mart.mart.audit import AuditLog
-from indicator_mart.mart.catalog import Mart
 from indicator_mart.mart.inserts import (
     Insertion,
     add_members,
@@ -20,6 +19,7 @@ from indicator_mart.mart.inserts import (
     insert_facts,
     insert_values,
 )
+from indicator_mart.mart.store import Mart
 from indicator_mart.operators.files import FILE_NAME
 from indicator_mart.operators.keys import first_per_key, union_all
 from indicator_mart.operators.screening import (
@@ -36,8 +36,18 @@ from indicator_mart.operators.screening import (
 from indicator_mart.operators.sheets import Sheets, exported_sheets
 from indicator_mart.operators.skew import join_lookup
 from indicator_mart.operators.star_joins import with_ids, with_stored_fact
-from indicator_mart.schema import FACT_ID, FACT_KEY, FACTS, GROUPS, INDICATORS, MONTH, MONTHS, NATURAL_KEY
+from indicator_mart.schema import (
+    FACT_ID,
+    FACT_KEY,
+    FACTS,
+    GROUPS,
+    INDICATORS,
+    MONTH,
+    MONTHS,
+    NATURAL_KEY,
+)
 from indicator_mart.session import run_together
+from indicator_mart.settings import DEFAULT_CATALOG, Catalog
 from indicator_mart.sources.folders import find_workbooks, locations_of
 from indicator_mart.sources.tables import Star
 from indicator_mart.sources.workbooks import decoded_sheets
@@ -61,7 +71,7 @@ class LoadResult:
 def load_folders(
     mart: Mart,
     locations: Locations,
-    catalog: DataFrame,
+    catalog: Catalog = DEFAULT_CATALOG,
     *,
     manifest: DataFrame | None = None,
     pattern: str = FILE_NAME,
@@ -84,7 +94,7 @@ def build_report(
     name: str,
     location: str,
     folders: Locations,
-    catalog: DataFrame,
+    catalog: Catalog = DEFAULT_CATALOG,
     manifest: DataFrame | None = None,
 ) -> DataFrame:
     """Set up the mart, load the folders into it and read its published report."""
@@ -96,7 +106,7 @@ def build_report(
 def load_sheets(
     mart: Mart,
     sheets: Sheets,
-    catalog: DataFrame,
+    catalog: Catalog,
     *,
     strict: bool = False,
     log: AuditLog | None = None,
@@ -120,7 +130,7 @@ def load_sheets(
         return LoadResult(facts_above(mart, insertion.above), report, rejects)
 
 
-def preview_sheet_load(star: Star, sheets: Sheets, catalog: DataFrame) -> DataFrame:
+def preview_sheet_load(star: Star, sheets: Sheets, catalog: Catalog) -> DataFrame:
     """The report that ``load_sheets`` would write, without changing anything."""
     files = screen_files(sheets, catalog, star)
     unstored = with_stored_fact(_first_values(sheets, files), star).where(F.col(FACT_ID).isNull())
@@ -128,7 +138,7 @@ def preview_sheet_load(star: Star, sheets: Sheets, catalog: DataFrame) -> DataFr
 
 
 def load_exports_by_quarter(
-    mart: Mart, sheet_files: DataFrame, sheet_rows: DataFrame, catalog: DataFrame
+    mart: Mart, sheet_files: DataFrame, sheet_rows: DataFrame, catalog: Catalog
 ) -> DataFrame:
     """Catch up on piled-up text exports as a quarterly schedule would have, and return the run log.
 
@@ -150,7 +160,7 @@ def load_exports_by_quarter(
     return union_all(runs or [mart.spark.createDataFrame([], no_runs)])
 
 
-def load_reading_batches(mart: Mart, readings: DataFrame, catalog: DataFrame) -> LoadResult:
+def load_reading_batches(mart: Mart, readings: DataFrame, catalog: Catalog) -> LoadResult:
     """Load unpivoted readings. The report has, per batch, how many were rejected and inserted."""
     log = AuditLog(mart)
     with temporary_stages(mart.spark):
@@ -173,7 +183,7 @@ def load_reading_batches(mart: Mart, readings: DataFrame, catalog: DataFrame) ->
 def load_readings_by_year(
     mart: Mart,
     readings: DataFrame,
-    catalog: DataFrame,
+    catalog: Catalog,
     on_commit: Callable[[str, int], None] | None = None,
 ) -> None:
     """Load readings with one commit per reported year.

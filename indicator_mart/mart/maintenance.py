@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from indicator_mart.functions.text import fold_spelling
 from indicator_mart.mart.audit import AuditLog
-from indicator_mart.mart.catalog import Mart
 from indicator_mart.mart.inserts import add_members
+from indicator_mart.mart.store import Mart
 from indicator_mart.operators.keys import highest_id, last_per_key, with_new_ids
 from indicator_mart.operators.screening import accepted, screen_readings
 from indicator_mart.operators.skew import join_lookup
@@ -36,10 +36,11 @@ from indicator_mart.schema import (
     VALUE,
 )
 from indicator_mart.session import run_together
+from indicator_mart.settings import Catalog
 from indicator_mart.storage import stage, temporary_stages
 
 
-def apply_corrections(mart: Mart, readings: DataFrame, catalog: DataFrame) -> DataFrame:
+def apply_corrections(mart: Mart, readings: DataFrame, catalog: Catalog) -> DataFrame:
     """Merge readings so that each key's latest value wins. Updated facts keep their id.
 
     Returns the ``id_fato``, ``action`` and ``old_valor`` of every fact inserted or updated.

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from indicator_mart.functions.services import is_listed, preamble_rows, service_name
 from indicator_mart.functions.text import ascii_upper
 from indicator_mart.schema import SERVICE, SERVICE_NAME
+from indicator_mart.settings import Catalog
 
 EXTENSION = ".ods"
 
@@ -18,7 +20,7 @@ def spreadsheets_among(files: DataFrame) -> DataFrame:
     return files.where(name.endswith(EXTENSION) & ~name.contains("/"))
 
 
-def identify_files(files: DataFrame, catalog: DataFrame, pattern: str = FILE_NAME) -> DataFrame:
+def identify_files(files: DataFrame, catalog: Catalog, pattern: str = FILE_NAME) -> DataFrame:
     """The spreadsheets among ``files``, with what their names say. No content is looked at.
 
     A file is ``accepted`` if ``pattern`` finds a catalog acronym and a year in its name. It then
@@ -26,16 +28,16 @@ def identify_files(files: DataFrame, catalog: DataFrame, pattern: str = FILE_NAM
     """
     acronym = ascii_upper(F.regexp_extract("file_name", pattern, 1))
     year = F.regexp_extract("file_name", pattern, 2).try_cast("int")
-    accepted = F.col(SERVICE).isNotNull()
+    service = F.col(SERVICE)
     return (
         spreadsheets_among(files)
-        .join(F.broadcast(catalog), acronym == F.col(SERVICE), "left")
+        .withColumn(SERVICE, F.when(is_listed(acronym, catalog), acronym))
         .select(
             *files.columns,
-            accepted.alias("accepted"),
-            SERVICE,
-            F.when(accepted, year).alias("file_year"),
-            SERVICE_NAME,
-            "skiprows",
+            service.isNotNull().alias("accepted"),
+            service,
+            F.when(service.isNotNull(), year).alias("file_year"),
+            service_name(service, catalog).alias(SERVICE_NAME),
+            preamble_rows(service, catalog).alias("skiprows"),
         )
     )

@@ -1,12 +1,13 @@
 """The mart's constraints, which Parquet does not enforce, as queries for the rows that break them."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indicator_mart.functions.months import is_month_label
 from indicator_mart.functions.numbers import is_bad_number
+from indicator_mart.functions.text import is_longer
 from indicator_mart.operators.keys import union_all
 from indicator_mart.operators.skew import join_lookup
 from indicator_mart.operators.star_joins import facts_in_months_of
@@ -14,6 +15,7 @@ from indicator_mart.schema import (
     DIMENSIONS,
     FACT_ID,
     FACT_KEY,
+    FACTS,
     MART_TABLES,
     MONTH,
     VALUE,
@@ -24,12 +26,21 @@ from indicator_mart.schema import (
 from indicator_mart.sources.tables import Star
 
 
+def mart_violations(star: Star) -> dict[str, DataFrame]:
+    """The findings of every check on the stored tables, by name. In a sound mart all are empty."""
+    return {
+        "repeated_keys": repeated_mart_keys(star),
+        "orphaned_ids": orphaned_ids(star, {FACTS: star.facts}),
+        "broken_rules": union_all(broken_rules(table, star.read(table)) for table in MART_TABLES),
+    }
+
+
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The values of ``keys`` that occur more than once, with ``n_rows``."""
     return rows.groupBy(*keys).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
 
 
-def repeated_mart_keys(star: Star, tables: Iterable[Table] = MART_TABLES) -> DataFrame:
+def repeated_mart_keys(star: Star) -> DataFrame:
     """Every id or unique key that a table holds twice. A sound mart gives no rows."""
     return union_all(
         repeated_keys(star.read(table), keys).select(
@@ -37,7 +48,7 @@ def repeated_mart_keys(star: Star, tables: Iterable[Table] = MART_TABLES) -> Dat
             F.to_json(F.struct(*keys)).alias("repeated_key"),
             "n_rows",
         )
-        for table in tables
+        for table in MART_TABLES
         for keys in ((table.id,), *table.unique_keys)
     )
 
@@ -100,7 +111,7 @@ def _broken_rule(field: Field) -> Column:
     if field.name == VALUE and field.type != VALUE_TYPE:
         rule = rule.when(is_bad_number(cell), "bad_number")
     if field.max_length is not None:
-        rule = rule.when(F.length(cell) > field.max_length, "too_long")
+        rule = rule.when(is_longer(cell, field.max_length), "too_long")
     return rule
 
 

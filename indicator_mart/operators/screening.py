@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from indicator_mart.functions.months import is_month_label
 from indicator_mart.functions.numbers import is_bad_number, parse_number
-from indicator_mart.functions.text import is_missing
+from indicator_mart.functions.services import is_listed
+from indicator_mart.functions.text import is_longer, is_missing
 from indicator_mart.operators.integrity import with_unknown_ids
 from indicator_mart.operators.keys import first_per_key
 from indicator_mart.operators.sheets import Sheets, has_filled_cell, has_key_headers, unpivot_months
@@ -26,6 +27,7 @@ from indicator_mart.schema import (
     SERVICES,
     VALUE,
 )
+from indicator_mart.settings import Catalog
 from indicator_mart.sources.tables import Star
 from indicator_mart.storage import stage
 
@@ -34,7 +36,7 @@ STRICT_BLANK_GROUP = "nan"
 
 
 def name_too_long() -> Column:
-    return (F.length(GROUP) > MAX_NAME_LENGTH) | (F.length(INDICATOR) > MAX_NAME_LENGTH)
+    return is_longer(F.col(GROUP), MAX_NAME_LENGTH) | is_longer(F.col(INDICATOR), MAX_NAME_LENGTH)
 
 
 def has_missing_key() -> Column:
@@ -50,41 +52,34 @@ def with_numbers(rows: DataFrame) -> DataFrame:
     return rows.withColumn(VALUE, parse_number(F.col(VALUE)))
 
 
-def well_formed(readings: DataFrame, catalog: DataFrame) -> DataFrame:
+def well_formed(readings: DataFrame, catalog: Catalog) -> DataFrame:
     """The readings, parsed, that are sound on their own, whatever else their batch holds."""
     sound = is_month_label(F.col(MONTH)) & has_usable_names() & F.col(VALUE).isNotNull()
-    known = readings.join(F.broadcast(catalog.select(SERVICE)), SERVICE, "left_semi")
-    return with_numbers(known).where(sound)
+    return with_numbers(readings).where(is_listed(F.col(SERVICE), catalog) & sound)
 
 
-def service_conflicts(catalog: DataFrame, star: Star) -> DataFrame:
-    """Each catalog acronym with ``name_taken``: it is new, but a stored service has its name."""
-    services = star.read(SERVICES)
-    stored = F.broadcast(services.select(SERVICE, F.lit(True).alias("stored")))
-    named = F.broadcast(services.select(SERVICE_NAME, F.lit(True).alias("named")))
-    return (
-        catalog.join(stored, SERVICE, "left")
-        .join(named, SERVICE_NAME, "left")
-        .select(SERVICE, (F.isnull("stored") & F.isnotnull("named")).alias("name_taken"))
-    )
+def has_service_conflict(catalog: Catalog, star: Star) -> Column:
+    """Whether a row's service is new to the mart, but a stored service already has its name."""
+    stored = dict(star.read(SERVICES).select(SERVICE, SERVICE_NAME).collect())
+    conflicting = [s for s in catalog if s.acronym not in stored and s.name in stored.values()]
+    return is_listed(F.col(SERVICE), conflicting)
 
 
-def screen_readings(readings: DataFrame, catalog: DataFrame, star: Star) -> DataFrame:
+def screen_readings(readings: DataFrame, catalog: Catalog, star: Star) -> DataFrame:
     """Add ``reason``: why the reading cannot be loaded, or null if it can.
 
     Repeated rows stay, as they get the same answer and a load reduces them anyway.
     """
     reason = (
         F.when(F.col(VALUE).isNull(), "no_value")
-        .when(F.col("name_taken").isNull(), "unknown_service")
-        .when(F.col("name_taken"), "service_conflict")
+        .when(~is_listed(F.col(SERVICE), catalog), "unknown_service")
+        .when(has_service_conflict(catalog, star), "service_conflict")
         .when(has_missing_key(), "missing_key")
         .when(~is_month_label(F.col(MONTH)), "bad_month")
         .when(name_too_long(), "name_too_long")
         .when(is_bad_number(F.col(VALUE)), "bad_value")
     )
-    conflicts = F.broadcast(service_conflicts(catalog, star))
-    judged = readings.join(conflicts, SERVICE, "left").withColumn("reason", reason)
+    judged = readings.withColumn("reason", reason)
     voided = stage(
         judged.where(F.col("reason") == "bad_value")
         .select("batch_id", F.lit("batch_voided").alias("batch_reason"))
@@ -120,7 +115,7 @@ def screen_sheet_values(rows: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def screen_files(
-    sheets: Sheets, catalog: DataFrame, star: Star, strict: bool = False
+    sheets: Sheets, catalog: Catalog, star: Star, strict: bool = False
 ) -> DataFrame:
     """One staged row per file, with its ``status`` and how many values it holds and submits.
 
@@ -139,11 +134,10 @@ def screen_files(
     )
     filled = sheets.rows.groupBy("file_id").agg(F.bool_or(has_filled_cell()).alias("has_data"))
     files = (
-        sheets.files.join(F.broadcast(service_conflicts(catalog, star)), SERVICE, "left")
-        .join(filled, "file_id", "left")
+        sheets.files.join(filled, "file_id", "left")
         .join(tallies, "file_id", "left")
         .fillna({"has_data": False, "n_values": 0, "n_skipped": 0})
-        .withColumn("status", _file_status(strict))
+        .withColumn("status", _file_status(has_service_conflict(catalog, star), strict))
         .select("file_id", "folder", "file_name", "sent_at", "status", "error", "n_values", "n_skipped")
     )
     if strict:
@@ -172,7 +166,7 @@ def is_fatal() -> Column:
     return F.col("status").isin("missing_header", "bad_value")
 
 
-def _file_status(strict: bool) -> Column:
+def _file_status(service_conflict: Column, strict: bool) -> Column:
     no_months = F.size("month_columns") == 0
     missing_header = ~has_key_headers()
     if strict:
@@ -184,7 +178,7 @@ def _file_status(strict: bool) -> Column:
         .when(~F.col("has_data"), "empty")
         .when(missing_header, "missing_header")
         .when(no_months, "no_months")
-        .when(F.col("name_taken"), "service_conflict")
+        .when(service_conflict, "service_conflict")
         .when(F.col("n_bad") > 0, "bad_value")
         .otherwise("loaded")
     )

@@ -15,7 +15,7 @@ from indicator_mart.functions.text import is_filled, is_footnote, null_if_blank,
 from indicator_mart.operators.files import FILE_NAME, identify_files
 from indicator_mart.operators.skew import join_lookup
 from indicator_mart.schema import GROUP, INDICATOR, MONTH, NATURAL_KEY, SERVICE, VALUE
-from indicator_mart.settings import GROUP_HEADER, INDICATOR_HEADER
+from indicator_mart.settings import GROUP_HEADER, INDICATOR_HEADER, Catalog
 from indicator_mart.storage import stage
 
 LAYOUT = ("group_column", "indicator_column", "month_columns")
@@ -39,7 +39,7 @@ class Sheets:
 
 
 def exported_sheets(
-    files: DataFrame, rows: DataFrame, catalog: DataFrame, pattern: str = FILE_NAME
+    files: DataFrame, rows: DataFrame, catalog: Catalog, pattern: str = FILE_NAME
 ) -> Sheets:
     """Sheets from text exports, whose rows may come in any order and more than once."""
     layouts = exported_files(files, rows, catalog, pattern)
@@ -47,20 +47,19 @@ def exported_sheets(
 
 
 def exported_files(
-    files: DataFrame, rows: DataFrame, catalog: DataFrame, pattern: str = FILE_NAME
+    files: DataFrame, rows: DataFrame, catalog: Catalog, pattern: str = FILE_NAME
 ) -> DataFrame:
     """The ``files`` of ``exported_sheets`` alone."""
     layouts = with_headers(identify_files(files, catalog, pattern), possible_headers(rows, catalog))
     return layouts.withColumn("error", F.lit(None).cast("string"))
 
 
-def possible_headers(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+def possible_headers(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """The few rows per file that lie where some service has its header."""
-    preambles = F.broadcast(catalog.select("skiprows"))
+    row = F.col("source_row")
     return (
-        rows.select("file_id", (F.col("source_row") - 1).alias("skiprows"), "cells")
-        .join(preambles, "skiprows", "left_semi")
-        .withColumnRenamed("cells", "header")
+        rows.where(row.isin([service.skiprows + 1 for service in catalog]))
+        .select("file_id", (row - 1).alias("skiprows"), F.col("cells").alias("header"))
         .distinct()
     )
 

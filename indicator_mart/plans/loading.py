@@ -5,13 +5,13 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from indicator_mart.analytics.summaries import control_totals
 from indicator_mart.mart import loads
-from indicator_mart.mart.catalog import Mart
 from indicator_mart.mart.inserts import add_members, named_values
 from indicator_mart.mart.report import with_plain_names
+from indicator_mart.mart.store import Mart
 from indicator_mart.operators.keys import union_all
 from indicator_mart.operators.screening import accepted, screen_readings
-from indicator_mart.operators.sheets import exported_sheets
 from indicator_mart.plans.workspace import working_copy
 from indicator_mart.schema import (
     DIMENSIONS,
@@ -28,7 +28,6 @@ from indicator_mart.schema import (
     VALUE,
     WORKBOOKS,
 )
-from indicator_mart.analytics.summaries import control_totals
 from indicator_mart.session import run_together
 from indicator_mart.sources.folders import restore_folders
 from indicator_mart.sources.tables import TableFolder

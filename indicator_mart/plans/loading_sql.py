@@ -58,7 +58,7 @@ WITH {_LOADED_SHEETS}, runs AS (
            date_trunc('quarter', sent_at) + INTERVAL 3 MONTH AS ends_at
     FROM sheet_files
 ), per_run AS (
-    SELECT run_quarter, ends_at, count(sent_at) AS n_inserted,
+    SELECT run_quarter, ends_at, count(sent_at) AS new_facts,
            count(DISTINCT ano_mes) FILTER (id_tempo IS NULL) AS new_months,
            count(DISTINCT nome_grupo_economico) FILTER (id_grupo_economico IS NULL) AS new_groups,
            count(DISTINCT nome_indicador) FILTER (id_indicador IS NULL) AS new_indicators
@@ -71,8 +71,8 @@ WITH {_LOADED_SHEETS}, runs AS (
 SELECT run_quarter,
        (SELECT count(*) FROM layouts WHERE sent_at < ends_at) AS n_files,
        (SELECT count(*) FROM submitted WHERE sent_at < ends_at) AS n_submitted,
-       n_inserted,
-       n_inserted + (SELECT count(*) FROM stored) AS n_facts,
+       new_facts - lag(new_facts, 1, 0) OVER (ORDER BY ends_at) AS n_inserted,
+       new_facts + (SELECT count(*) FROM stored) AS n_facts,
        new_months + (SELECT count(*) FROM dim_tempo) AS n_months,
        new_groups + (SELECT count(*) FROM dim_grupo_economico) AS n_groups,
        new_indicators + (SELECT count(*) FROM dim_indicador) AS n_indicators

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from indicator_mart.mart.catalog import Mart
+from indicator_mart.mart.store import Mart
 from indicator_mart.schema import MART_TABLES, Table
 from indicator_mart.sources.tables import Star
 from indicator_mart.storage import shared_folder, unique_name

@@ -1,12 +1,25 @@
 """Defaults for Brazilian telecom customer-service indicators. Jobs take others as arguments."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-# The services loaded by default: acronym, name and number of preamble rows above the header.
-DEFAULT_SERVICES = (
-    ("SMP", "Telefonia Celular", 8),
-    ("SCM", "Banda Larga Fixa", 8),
-    ("STFC", "Telefonia Fixa Local", 8),
+
+class Service(NamedTuple):
+    """A loadable service: its upper-case acronym, its name, and the rows above a sheet's header."""
+
+    acronym: str
+    name: str
+    skiprows: int
+
+
+Catalog = Sequence[Service]
+
+# The services loaded by default: mobile telephony, fixed broadband and fixed-line telephony.
+DEFAULT_CATALOG = (
+    Service("SMP", "Telefonia Celular", 8),
+    Service("SCM", "Banda Larga Fixa", 8),
+    Service("STFC", "Telefonia Fixa Local", 8),
 )
 
 # The headers of a sheet's two key columns.

@@ -4,9 +4,9 @@ An export is published as a new version under its root, so a rerun replaces it w
 seeing half of it.
 """
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from indicator_mart.functions.months import year_of
 from indicator_mart.operators.star_joins import MONTH_NO, with_month_number, with_names
@@ -25,6 +25,7 @@ from indicator_mart.schema import (
     SERVICE_NAME,
     SERVICES,
     VALUE,
+    VALUE_TYPE,
 )
 from indicator_mart.sources.tables import Star
 from indicator_mart.storage import Versions
@@ -37,6 +38,15 @@ MAX_ROWS_PER_FILE = 1_000_000
 
 _FIELDS = {field.name: field for table in MART_TABLES for field in table.schema}
 _FLAT_SCHEMA = StructType([_FIELDS[name] for name in FLAT_COLUMNS])
+_YEARLY_SCHEMA = StructType(
+    [
+        _FIELDS[SERVICE],
+        StructField("file_year", IntegerType()),
+        _FIELDS[GROUP],
+        _FIELDS[INDICATOR],
+        *(StructField(name, VALUE_TYPE) for name in MONTH_COLUMNS),
+    ]
+)
 _CSV = {
     "header": True,
     "encoding": "UTF-8",
@@ -57,8 +67,8 @@ def flat_facts(star: Star) -> DataFrame:
 
 def write_flat_export(star: Star, root: str) -> str:
     """Publish ``flat_facts`` as comma-separated text, and return the version's folder."""
-    rows = flat_facts(star).withColumns({"service": F.col(SERVICE), "year": F.year(FIRST_DAY)})
-    return Versions(star.spark, root).publish(_by_folder(rows, "service", "year").options(**_CSV).csv)
+    writer = _by_folder(flat_facts(star), F.year(FIRST_DAY)).options(**_CSV)
+    return Versions(star.spark, root).publish(writer.csv)
 
 
 def read_flat_export(spark: SparkSession, root: str) -> DataFrame:
@@ -83,14 +93,23 @@ def yearly_sheets(star: Star) -> DataFrame:
     )
 
 
-def write_yearly_sheets(star: Star, root: str) -> DataFrame:
-    """Publish ``yearly_sheets`` as Parquet, and return what was written."""
-    sheets = yearly_sheets(star)
-    path = Versions(star.spark, root).publish(_by_folder(sheets, SERVICE, "file_year").parquet)
-    return star.spark.read.schema(sheets.schema).parquet(path).select(sheets.columns)
+def write_yearly_sheets(star: Star, root: str) -> str:
+    """Publish ``yearly_sheets`` as Parquet, and return the version's folder."""
+    writer = _by_folder(yearly_sheets(star), F.col("file_year"))
+    return Versions(star.spark, root).publish(writer.parquet)
+
+
+def read_yearly_sheets(spark: SparkSession, root: str) -> DataFrame:
+    """The latest export of yearly sheets."""
+    reader = spark.read.schema(_YEARLY_SCHEMA).option("recursiveFileLookup", True)
+    return reader.parquet(Versions(spark, root).latest())
+
 
+def _by_folder(rows: DataFrame, year: Column) -> DataFrameWriter:
+    """Folders are named after copies of the columns, so every file is complete on its own.
 
-def _by_folder(rows: DataFrame, *columns: str) -> DataFrameWriter:
-    """Rebalancing gathers a small folder in one task and splits a large one over many."""
-    writer = rows.hint("rebalance", *columns).write.partitionBy(*columns)
+    Rebalancing gathers a small folder in one task and splits a large one over many.
+    """
+    folders = {"service": F.col(SERVICE), "year": year}
+    writer = rows.withColumns(folders).hint("rebalance", *folders).write.partitionBy(*folders)
     return writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)

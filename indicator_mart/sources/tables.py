@@ -1,8 +1,8 @@
 """Read access to a star schema, wherever its tables are kept."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from indicator_mart.operators.sheets import Sheets, exported_sheets
 from indicator_mart.schema import FACTS, SERVICE_CATALOG, SHEET_FILES, SHEET_ROWS, Dimension, Table
-from indicator_mart.settings import DEFAULT_SERVICES
+from indicator_mart.settings import Catalog, Service
 
 
 class Star(ABC):
@@ -52,20 +52,11 @@ class TableFolder(Star):
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(f"{self.path}/{table.name}.parquet")
 
-    @property
-    def catalog(self) -> DataFrame:
-        return self.read(SERVICE_CATALOG)
+    @cached_property
+    def catalog(self) -> Catalog:
+        """The loader's settings, a hand-kept row per service."""
+        return tuple(Service(*row) for row in self.read(SERVICE_CATALOG).collect())
 
     def sheets(self) -> Sheets:
         """The sheets that were received as text exports."""
         return exported_sheets(self.read(SHEET_FILES), self.read(SHEET_ROWS), self.catalog)
-
-
-def service_catalog(
-    spark: SparkSession, services: Iterable[tuple[str, str, int]] = DEFAULT_SERVICES
-) -> DataFrame:
-    """A catalog from (upper-case acronym, name, preamble rows) triples.
-
-    A catalog is a setting with one row per service, so the jobs always broadcast it.
-    """
-    return spark.createDataFrame(list(services), SERVICE_CATALOG.schema).coalesce(1)

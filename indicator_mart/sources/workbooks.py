@@ -10,12 +10,13 @@ from indicator_mart.operators.files import FILE_NAME, identify_files
 from indicator_mart.operators.sheets import Sheets, with_layout
 from indicator_mart.operators.skew import spread
 from indicator_mart.schema import SERVICE
+from indicator_mart.settings import Catalog
 from indicator_mart.sources import opendocument
 from indicator_mart.sources.folders import with_content
 from indicator_mart.storage import stage
 
 
-def decoded_sheets(workbooks: DataFrame, catalog: DataFrame, pattern: str = FILE_NAME) -> Sheets:
+def decoded_sheets(workbooks: DataFrame, catalog: Catalog, pattern: str = FILE_NAME) -> Sheets:
     """The first sheets of the workbooks with a loadable name; ``workbook_id`` becomes ``file_id``.
 
     Workbooks without ``content`` are read from their folders, after their names have been checked.

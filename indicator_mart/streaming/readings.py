@@ -12,12 +12,12 @@ from indicator_mart.mart.report import report_from_values
 from indicator_mart.operators.keys import last_per_key
 from indicator_mart.operators.screening import well_formed
 from indicator_mart.schema import INDICATOR, NATURAL_KEY, VALUE
-from indicator_mart.settings import DEFAULT_REPORT, ReportSpec
+from indicator_mart.settings import DEFAULT_REPORT, Catalog, ReportSpec
 from indicator_mart.sources.tables import Star
 from indicator_mart.streaming.job import StreamJob, appending, republishing
 
 
-def first_readings_job(readings: DataFrame, folder: str, catalog: DataFrame) -> StreamJob:
+def first_readings_job(readings: DataFrame, folder: str, catalog: Catalog) -> StreamJob:
     """Pass on each key's first well-formed reading, and never another.
 
     ``dropDuplicates`` would pick any of a portion's readings for a key. An aggregate picks the
@@ -39,7 +39,7 @@ def first_readings_job(readings: DataFrame, folder: str, catalog: DataFrame) ->
 
 
 def live_report_job(
-    readings: DataFrame, folder: str, catalog: DataFrame, spec: ReportSpec = DEFAULT_REPORT
+    readings: DataFrame, folder: str, catalog: Catalog, spec: ReportSpec = DEFAULT_REPORT
 ) -> StreamJob:
     """Keep the variation report over each key's latest value, so that corrections show at once."""
     relevant = well_formed(readings.where(F.col(INDICATOR) == spec.indicator), catalog)

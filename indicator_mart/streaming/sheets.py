@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicator_mart.mart.audit import AuditLog
-from indicator_mart.mart.catalog import Mart
 from indicator_mart.mart.loads import load_sheets
+from indicator_mart.mart.store import Mart
 from indicator_mart.operators.files import EXTENSION, identify_files
-from indicator_mart.operators.sheets import data_rows, possible_headers, unpivot_months, with_headers
+from indicator_mart.operators.sheets import (
+    data_rows,
+    possible_headers,
+    unpivot_months,
+    with_headers,
+)
 from indicator_mart.operators.skew import join_lookup
 from indicator_mart.session import run_together
+from indicator_mart.settings import Catalog
 from indicator_mart.sources.folders import numbered_by_path
 from indicator_mart.sources.workbooks import decoded_sheets
 from indicator_mart.storage import Versions, stage, write_once
@@ -34,7 +40,7 @@ def watch_drop_folders(spark: SparkSession, folders: str) -> DataFrame:
     )
 
 
-def workbook_load_job(workbooks: DataFrame, folder: str, mart: Mart, catalog: DataFrame) -> StreamJob:
+def workbook_load_job(workbooks: DataFrame, folder: str, mart: Mart, catalog: Catalog) -> StreamJob:
     """Load each portion of workbooks into the mart. A repeated portion finds its facts stored."""
     stream = f"stream_{sha256(folder.encode()).hexdigest()[:12]}"
 
@@ -47,7 +53,7 @@ def workbook_load_job(workbooks: DataFrame, folder: str, mart: Mart, catalog: Da
     return StreamJob(workbooks, folder, handle, lambda: mart.facts)
 
 
-def tidy_rows_job(rows: DataFrame, folder: str, files: DataFrame, catalog: DataFrame) -> StreamJob:
+def tidy_rows_job(rows: DataFrame, folder: str, files: DataFrame, catalog: Catalog) -> StreamJob:
     """Clean and unpivot sheet rows in any order of arrival, each as soon as its header is known.
 
     A join of two streams would keep every row for ever, and all rows of a file in one task. Here the

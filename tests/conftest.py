@@ -3,7 +3,13 @@ from pathlib import Path
 
 import pytest
 
+from indicator_mart.mart.store import Mart
+from indicator_mart.operators import skew
 from indicator_mart.session import start_session
+from indicator_mart.sources.tables import TableFolder
+from indicator_mart.storage import unique_name
+from tests.builders import star_rows, write_tables
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +35,37 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def star_of(spark, tmp_path_factory):
+    """Builds a star from (month, group, service, indicator, value) rows."""
+
+    def build(values) -> TableFolder:
+        return TableFolder(spark, write_tables(tmp_path_factory.mktemp("star"), star_rows(values)))
+
+    return build
+
+
+@pytest.fixture
+def mart(spark, tmp_path) -> Mart:
+    return Mart.open(spark, unique_name("test"), str(tmp_path / "mart"))
+
+
+@pytest.fixture
+def large_cluster(spark, monkeypatch):
+    """Makes small inputs take the paths of large ones: no size check passes, and few rows are hot."""
+    monkeypatch.setattr(skew, "MIN_ROWS_TO_SPLIT", 10)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
