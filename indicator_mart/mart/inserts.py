@@ -38,10 +38,10 @@ from indicator_mart.storage import stage
 
 @dataclass(frozen=True)
 class Insertion:
-    """The staged input ``rows`` that were new, and the id that all their ids lie ``above``."""
+    """The staged input ``rows`` that were new, and the same rows as the mart now has them ``stored``."""
 
     rows: DataFrame
-    above: int
+    stored: DataFrame
 
 
 def insert_members(mart: Mart, dimension: Dimension, members: DataFrame) -> Insertion:
@@ -86,11 +86,10 @@ def named_values(facts: DataFrame, mart: Mart) -> DataFrame:
 
 def _insert_missing(mart: Mart, table: Table, rows: DataFrame, stored: DataFrame) -> Insertion:
     key = list(table.unique_keys[0])
-    missing, above = run_together(
-        mart.spark,
-        lambda: stage(rows.join(stored.select(key), key, "left_anti")),
-        lambda: highest_id(mart.read(table), table.id),
-    )
-    if not missing.isEmpty():
-        mart.append(table, with_new_ids(missing, key, table.id, above))
-    return Insertion(missing, above)
+    last_stored = highest_id(mart.read(table), table.id)
+    missing = rows.join(stored.select(key), key, "left_anti")
+    new = stage(with_new_ids(missing, key, table.id, last_stored))
+    last_new = highest_id(new, table.id)
+    if last_new > last_stored:
+        mart.append(table, new)
+    return Insertion(new, mart.read(table).where(F.col(table.id).between(last_stored + 1, last_new)))

@@ -12,13 +12,7 @@ from pyspark.sql import functions as F
 
 from indicator_mart.functions.months import quarter_label
 from indicator_mart.mart.audit import AuditLog
-from indicator_mart.mart.inserts import (
-    Insertion,
-    add_members,
-    facts_above,
-    insert_facts,
-    insert_values,
-)
+from indicator_mart.mart.inserts import Insertion, add_members, insert_facts, insert_values
 from indicator_mart.mart.store import Mart
 from indicator_mart.operators.files import FILE_NAME
 from indicator_mart.operators.keys import first_per_key, union_all
@@ -127,7 +121,7 @@ def load_sheets(
         if strict:
             log.record("stopped_folders", files.where(is_fatal()))
         report = log.record("files", _with_inserted_counts(files, insertion.rows, "file_id"))
-        return LoadResult(facts_above(mart, insertion.above), report, rejects)
+        return LoadResult(insertion.stored, report, rejects)
 
 
 def preview_sheet_load(star: Star, sheets: Sheets, catalog: Catalog) -> DataFrame:
@@ -177,7 +171,7 @@ def load_reading_batches(mart: Mart, readings: DataFrame, catalog: Catalog) -> L
         batches = readings.select("batch_id").distinct().join(faults, "batch_id", "left")
         batches = batches.fillna({"voided": False, "n_rejected": 0})
         report = log.record("batches", _with_inserted_counts(batches, insertion.rows, "batch_id"))
-        return LoadResult(facts_above(mart, insertion.above), report, rejects)
+        return LoadResult(insertion.stored, report, rejects)
 
 
 def load_readings_by_year(
@@ -222,7 +216,7 @@ def load_submissions(mart: Mart, pending: DataFrame) -> LoadResult:
         sizes = pending.groupBy("submission_id").agg(F.count("*").alias("n_submitted"))
         submissions = sizes.join(refusals, "submission_id", "left")
         report = _with_inserted_counts(submissions, insertion.rows, "submission_id")
-        return LoadResult(facts_above(mart, insertion.above), log.record("submissions", report), rejects)
+        return LoadResult(insertion.stored, log.record("submissions", report), rejects)
 
 
 def _first_values(sheets: Sheets, files: DataFrame, strict: bool = False) -> DataFrame:

@@ -38,8 +38,8 @@ def _one_per_key(
 
 
 def highest_id(rows: DataFrame, id_column: str) -> int:
-    """The id that new ids must lie above; 0 for an empty table."""
-    return rows.agg(F.max(id_column)).first()[0] or 0
+    """The id that new ids must lie above: the highest in ``rows``, and at least 0."""
+    return max(rows.agg(F.max(id_column)).first()[0] or 0, 0)
 
 
 def with_new_ids(rows: DataFrame, keys: Sequence[str], id_column: str, above: int) -> DataFrame:

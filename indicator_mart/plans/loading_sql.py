@@ -5,6 +5,8 @@ from indicator_mart.plans.terms_sql import (
     IDS,
     KEY,
     MART_AFTER_READINGS,
+    MEMBERS,
+    SCREENED_READINGS,
     SHEETS,
     STORED,
     USABLE_NAMES,
@@ -33,6 +35,31 @@ WITH {_LOADED_SHEETS}, firsts AS (
 {report("firsts")}
 """
 
+SHEET_LOAD_REPORT = f"""
+WITH {_LOADED_SHEETS}, held AS (
+    SELECT file_id, count(*) AS n_held, count(*) FILTER ({USABLE_NAMES}) AS n_usable
+    FROM tidy GROUP BY ALL
+), judged AS (
+    SELECT file_id, n_held, n_usable, CASE
+        WHEN sigla_servico IS NULL THEN 'bad_name'
+        WHEN file_id NOT IN (SELECT file_id FROM data_rows WHERE NOT is_blank) THEN 'empty'
+        WHEN group_column IS NULL OR indicator_column IS NULL THEN 'missing_header'
+        WHEN len(months) = 0 THEN 'no_months'
+        WHEN {CONFLICTING_SERVICE} THEN 'service_conflict'
+        WHEN n_usable > 0 AND file_id NOT IN (SELECT file_id FROM submitted) THEN 'bad_value'
+        ELSE 'loaded'
+    END AS status
+    FROM sheet_files f LEFT JOIN layouts USING (file_id) LEFT JOIN held USING (file_id)
+    WHERE f.file_name LIKE '%.ods' AND f.file_name NOT LIKE '%/%'
+)
+SELECT file_id, status,
+       if(status IN ('loaded', 'bad_value') AND n_held > 0, n_held, 0) AS n_values,
+       if(n_values > 0, n_held - n_usable, 0) AS n_skipped,
+       (SELECT count(*) FROM submitted s WHERE s.file_id = judged.file_id) AS n_submitted,
+       (SELECT count(*) FROM inserted i WHERE i.file_id = judged.file_id) AS n_inserted
+FROM judged
+"""
+
 LOAD_SHEETS_STOP_ON_ERROR = f"""
 WITH {STORED}, {SHEETS},
 offered AS (
@@ -90,6 +117,21 @@ FROM after_load GROUP BY ALL
 
 REPORT_VIEW_AFTER_LOAD = f"WITH {MART_AFTER_READINGS} {report('after_load')}"
 
+MEMBERS_AFTER_READINGS = f"""
+WITH {MEMBERS}, {SCREENED_READINGS}, needed AS (
+    UNPIVOT accepted ON ano_mes AS dim_tempo, nome_grupo_economico AS dim_grupo_economico,
+                        sigla_servico AS dim_servico, nome_indicador AS dim_indicador
+    INTO NAME dim_name VALUE natural_key
+)
+SELECT DISTINCT dim_name, natural_key, CASE dim_name
+    WHEN 'dim_tempo' THEN natural_key || '-01'
+    WHEN 'dim_servico' THEN coalesce(s.nome_servico, c.nome_servico)
+END AS detail, member_id AS stored_id
+FROM members FULL JOIN needed USING (dim_name, natural_key)
+LEFT JOIN dim_servico s ON s.sigla_servico = natural_key
+LEFT JOIN service_catalog c ON c.sigla_servico = natural_key
+"""
+
 APPEND_FACT_BATCHES = f"""
 WITH sound AS (
     SELECT submission_id FROM pending_facts

@@ -106,3 +106,14 @@ SELECT file_id, count(*) AS n_values,
        max(difference) FILTER (class <> 'unusable') AS max_difference
 FROM compared GROUP BY ALL
 """
+
+FILLED_CELLS = f"""
+WITH {SHEETS}
+SELECT file_id AS workbook_id, source_row, CAST(place AS INTEGER) AS column_no,
+       CASE WHEN NOT list_contains(header[:place - 1], header[place])
+            THEN {filled("header[place]")}
+       END AS header,
+       {filled("cells[place]")} AS cell_text
+FROM (SELECT file_id, source_row, header, cells, generate_subscripts(cells, 1) AS place FROM data_rows)
+WHERE cell_text IS NOT NULL
+"""

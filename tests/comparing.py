@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB SQL over the same folder of tables."""
+"""Shared assertions: results against DuckDB SQL over the same tables, and the state of a mart."""
 
 import math
 from pathlib import Path
@@ -7,6 +7,10 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from indicator_mart.mart.store import Mart
+from indicator_mart.operators.integrity import mart_violations
+from indicator_mart.schema import MART_TABLES
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
@@ -33,6 +37,14 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
     return len(actual)
 
 
+def table_files(mart: Mart) -> set[str]:
+    return {file for table in MART_TABLES for file in mart.read(table).inputFiles()}
+
+
+def assert_sound(mart: Mart) -> None:
+    assert not any(rows.collect() for rows in mart_violations(mart).values())
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     inexact_last = sorted(
         range(table.num_columns), key=lambda index: pa.types.is_floating(table.schema[index].type)

@@ -1,0 +1,95 @@
+"""The workbook jobs on the sample files.
+
+SQL cannot open a spreadsheet, so a naive decoder turns the files into text exports first, and the
+SQL for loading those says what the jobs must return.
+"""
+
+import io
+import shutil
+from collections import Counter
+from xml.dom import minidom
+from xml.parsers.expat import ExpatError
+from zipfile import BadZipFile, ZipFile
+
+import pyarrow.parquet as pq
+import pytest
+
+from indicator_mart.plans import loading, loading_sql, spreadsheets, spreadsheets_sql, streams
+from indicator_mart.schema import MART_TABLES, SERVICE_CATALOG, SHEET_FILES, SHEET_ROWS
+from tests.builders import arrow_table
+from tests.comparing import assert_matches_sql, rows_of, run_sql
+
+
+def shown_text(node) -> str:
+    if node.nodeType == node.TEXT_NODE:
+        return node.data
+    if node.tagName == "text:s":
+        return " " * int(node.getAttribute("text:c") or 1)
+    return "" if node.tagName == "office:annotation" else "".join(map(shown_text, node.childNodes))
+
+
+def cell_text(cell) -> str | None:
+    kind = cell.getAttribute("office:value-type")
+    if cell.tagName != "table:table-cell" or not kind:
+        return None
+    if kind == "string":
+        return shown_text(cell)
+    return cell.getAttribute("office:date-value" if kind == "date" else "office:value")
+
+
+def naive_rows(content: bytes) -> list[tuple[int, list]]:
+    document = minidom.parseString(ZipFile(io.BytesIO(content)).read("content.xml"))
+    rows, number = [], 1
+    for row in document.getElementsByTagName("table:table")[0].getElementsByTagName("table:table-row"):
+        cells = []
+        for cell in row.childNodes:
+            cells += [cell_text(cell)] * int(cell.getAttribute("table:number-columns-repeated") or 1)
+        repeats = int(row.getAttribute("table:number-rows-repeated") or 1)
+        if any(cells):
+            rows += [(number + offset, cells) for offset in range(repeats)]
+        number += repeats
+    return rows
+
+
+@pytest.fixture(scope="module")
+def as_exports(sample_dir, tmp_path_factory) -> tuple[str, set[int]]:
+    """A table folder with the workbooks as text exports, and the ids of the unreadable ones."""
+    folder = tmp_path_factory.mktemp("exports")
+    files, rows, unreadable = [], [], set()
+    for workbook in pq.read_table(f"{sample_dir}/workbooks.parquet").to_pylist():
+        number, *place, content = workbook.values()
+        files.append((number, *place))
+        try:
+            rows += [(number, *row) for row in naive_rows(content)]
+        except (BadZipFile, KeyError, ExpatError):
+            unreadable.add(number)
+    for table, records in {SHEET_FILES: files, SHEET_ROWS: rows}.items():
+        pq.write_table(arrow_table(table, records), folder / f"{table.name}.parquet")
+    for table in (SERVICE_CATALOG, *MART_TABLES):
+        shutil.copyfile(f"{sample_dir}/{table.name}.parquet", folder / f"{table.name}.parquet")
+    return str(folder), unreadable
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (spreadsheets.decode_workbooks, spreadsheets_sql.FILLED_CELLS),
+        (loading.load_workbooks, loading_sql.FACTS_FROM_SHEETS),
+        (streams.stream_load_workbooks, loading_sql.FACTS_FROM_SHEETS),
+        (loading.workbooks_to_report, loading_sql.REPORT_FROM_SHEETS),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_job_agrees_with_the_naive_decoder(spark, sample_dir, as_exports, job, sql):
+    assert assert_matches_sql(job(spark, sample_dir), sql, as_exports[0]) > 0
+
+
+def test_the_load_report_accounts_for_every_file(spark, sample_dir, as_exports):
+    folder, unreadable = as_exports
+    expected = run_sql(loading_sql.SHEET_LOAD_REPORT, folder).to_pylist()
+    for row in expected:
+        if row["file_id"] in unreadable and row["status"] == "empty":
+            row["status"] = "unreadable"
+    report = rows_of(loading.workbook_load_report(spark, sample_dir))
+    assert report == sorted(tuple(row.values()) for row in expected)
+    assert len(Counter(status for _, status, *_ in report)) >= 6
