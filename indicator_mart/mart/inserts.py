@@ -15,19 +15,16 @@ from indicator_mart.functions.months import first_day
 from indicator_mart.functions.services import service_name
 from indicator_mart.mart.store import Mart
 from indicator_mart.operators.keys import highest_id, with_new_ids
-from indicator_mart.operators.star_joins import facts_in_months_of, with_ids, with_names
+from indicator_mart.operators.star_joins import facts_in_months_of, with_ids
 from indicator_mart.schema import (
     DIMENSIONS,
-    FACT_ID,
     FACTS,
     FIRST_DAY,
     MONTH,
     MONTHS,
-    NATURAL_KEY,
     SERVICE,
     SERVICE_NAME,
     SERVICES,
-    VALUE,
     Dimension,
     Table,
 )
@@ -74,16 +71,6 @@ def insert_values(mart: Mart, values: DataFrame, catalog: Catalog) -> Insertion:
     return _insert_missing(mart, FACTS, with_ids(values, mart), facts_in_months_of(values, mart))
 
 
-def facts_above(mart: Mart, fact_id: int) -> DataFrame:
-    """The facts stored since ``fact_id`` was the highest. Older files are skipped by statistics."""
-    return mart.facts.where(F.col(FACT_ID) > fact_id)
-
-
-def named_values(facts: DataFrame, mart: Mart) -> DataFrame:
-    """Facts as their natural key and value."""
-    return with_names(facts, mart, *DIMENSIONS).select(*NATURAL_KEY, VALUE)
-
-
 def _insert_missing(mart: Mart, table: Table, rows: DataFrame, stored: DataFrame) -> Insertion:
     key = list(table.unique_keys[0])
     last_stored = highest_id(mart.read(table), table.id)

@@ -17,6 +17,7 @@ from indicator_mart.schema import (
     MONTH,
     MONTH_ID,
     MONTHS,
+    NATURAL_KEY,
     VALUE,
     Dimension,
 )
@@ -36,6 +37,11 @@ def with_names(rows: DataFrame, star: Star, *dimensions: Dimension) -> DataFrame
     return rows
 
 
+def named_values(facts: DataFrame, star: Star) -> DataFrame:
+    """Facts as their natural key and value."""
+    return with_names(facts, star, *DIMENSIONS).select(*NATURAL_KEY, VALUE)
+
+
 def with_ids(rows: DataFrame, star: Star) -> DataFrame:
     """Add the four dimension ids for a row's natural keys; null where there is no such member."""
     # The dimensions that grow come first, so that probing them for hot keys repeats no join.

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from indicator_mart.analytics.summaries import control_totals
 from indicator_mart.mart import loads
-from indicator_mart.mart.inserts import add_members, named_values
+from indicator_mart.mart.inserts import add_members
 from indicator_mart.mart.report import with_plain_names
 from indicator_mart.mart.store import Mart
 from indicator_mart.operators.keys import union_all
 from indicator_mart.operators.screening import accepted, screen_readings
+from indicator_mart.operators.star_joins import named_values
 from indicator_mart.plans.workspace import working_copy
 from indicator_mart.schema import (
     DIMENSIONS,

@@ -3,10 +3,11 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from indicator_mart.mart.inserts import facts_above, named_values
 from indicator_mart.mart.report import with_plain_names
 from indicator_mart.operators.keys import highest_id
+from indicator_mart.operators.star_joins import named_values
 from indicator_mart.plans.workspace import working_copy
 from indicator_mart.schema import FACT_ID, READINGS, SHEET_FILES, SHEET_ROWS, WORKBOOKS
 from indicator_mart.sources.tables import TableFolder
@@ -21,7 +22,7 @@ def stream_load_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     last_stored = highest_id(mart.facts, FACT_ID)
     job = partial(sheets.workbook_load_job, mart=mart, catalog=data.catalog)
     replay(WORKBOOKS, data.read(WORKBOOKS), job, order="sent_at")
-    return named_values(facts_above(mart, last_stored), mart)
+    return named_values(mart.facts.where(F.col(FACT_ID) > last_stored), mart)
 
 
 def stream_tidy_sheets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
 from indicator_mart.schema import Table
 from indicator_mart.storage import Versions, make_folder, stage, temporary_stages, write_once
@@ -49,10 +50,15 @@ class StreamJob:
             self.handle(stage(portion, spark), number)
 
 
+def arriving_files(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A file stream that, unlike Spark's default, also takes files with an old modification time."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 def read_landing(spark: SparkSession, table: Table, folder: str) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with the table's declared schema."""
     make_folder(spark, folder)
-    return spark.readStream.schema(table.schema).parquet(folder)
+    return arriving_files(spark, table.schema).parquet(folder)
 
 
 def append_portion(rows: DataFrame, table: str, number: int) -> None:

@@ -21,7 +21,7 @@ from indicator_mart.settings import Catalog
 from indicator_mart.sources.folders import numbered_by_path
 from indicator_mart.sources.workbooks import decoded_sheets
 from indicator_mart.storage import Versions, stage, write_once
-from indicator_mart.streaming.job import StreamJob, append_portion, read_portions
+from indicator_mart.streaming.job import StreamJob, append_portion, arriving_files, read_portions
 
 
 def watch_drop_folders(spark: SparkSession, folders: str) -> DataFrame:
@@ -30,7 +30,7 @@ def watch_drop_folders(spark: SparkSession, folders: str) -> DataFrame:
     Files must be moved in whole, and each path is read once. Spark does not report empty files.
     """
     schema = "path string, modificationTime timestamp, length long, content binary"
-    files = spark.readStream.format("binaryFile").schema(schema).load(f"{folders}/*{EXTENSION}")
+    files = arriving_files(spark, schema).format("binaryFile").load(f"{folders}/*{EXTENSION}")
     in_utc = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
     return files.select(
         F.regexp_extract("path", "(.*)/", 1).alias("folder"),

@@ -4,11 +4,13 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from indicator_mart.mart.store import Mart
 from indicator_mart.operators.integrity import mart_violations
+from indicator_mart.plans.terms_sql import STORED
 from indicator_mart.schema import MART_TABLES
 
 
@@ -21,6 +23,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def stored_values(data_dir: str) -> pd.DataFrame:
+    """The facts that have a value, as floats, with the columns of all their dimensions."""
+    rows = run_sql(f"WITH {STORED} FROM stored WHERE valor IS NOT NULL", data_dir).to_pandas()
+    return rows.astype({"valor": float})
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples in sorted order, nulls first."""
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())

@@ -8,8 +8,8 @@ import pytest
 
 from indicator_mart.mart import loads
 from indicator_mart.mart.audit import audit_history
-from indicator_mart.mart.inserts import named_values
 from indicator_mart.mart.store import Mart
+from indicator_mart.operators.star_joins import named_values
 from indicator_mart.plans import loading, loading_sql
 from indicator_mart.schema import FACTS, GROUPS, MART_TABLES, PENDING_FACTS, READINGS, SERVICES
 from indicator_mart.settings import RESOLUTION_RATE as RATE
@@ -54,7 +54,7 @@ def one_value(month: str, group: str | None, value: object) -> bytes:
     return spreadsheet([*KEY_HEADERS, month], [group, RATE, value])
 
 
-def stored_values(mart: Mart) -> list[tuple]:
+def values_in(mart: Mart) -> list[tuple]:
     return rows_of(named_values(mart.facts, mart))
 
 
@@ -67,7 +67,7 @@ def test_a_dirty_sheet_loads_once_and_its_correction_only_adds(mart, tmp_path):
     counts = ("status", "n_values", "n_skipped", "n_submitted", "n_inserted")
 
     first = loads.load_folders(mart, folder)
-    assert stored_values(mart) == CLEAN_VALUES
+    assert values_in(mart) == CLEAN_VALUES
     assert rows_of(first.report, *counts) == [("loaded", 11, 4, 7, 6)]
     assert rows_of(first.rejects, "source_row", "reason") == [
         (15, "missing_key"),
@@ -110,7 +110,7 @@ def test_bad_files_add_nothing_and_do_not_stop_the_others(spark, mart, tmp_path)
     result = loads.load_folders(mart, folder, CATALOG)
     statuses = {name: status for name, (_, status) in outcomes.items()}
     assert dict(rows_of(result.report, "file_name", "status")) == statuses
-    assert stored_values(mart) == [("2015-01", "G", "SMP", RATE, 1)]
+    assert values_in(mart) == [("2015-01", "G", "SMP", RATE, 1)]
     assert rows_of(mart.read(GROUPS), GROUPS.key) == [("G",)]
     assert mart.read(SERVICES).count() == 1
 
@@ -131,7 +131,7 @@ def test_a_strict_load_ends_only_the_folder_with_the_bad_file(mart, tmp_path):
     other = {"x.ods": b"", "y.ods": b"", "SMP2010.ods": b"", "SMP2018.ods": one_value("2018-01", " ", 4)}
     folders = [drop(tmp_path / "stopping", stopping), drop(tmp_path / "other", other)]
     result = loads.load_folders(mart, folders, strict=True)
-    assert stored_values(mart) == [("2015-01", "nan", "SMP", RATE, 1), ("2018-01", "", "SMP", RATE, 4)]
+    assert values_in(mart) == [("2015-01", "nan", "SMP", RATE, 1), ("2018-01", "", "SMP", RATE, 4)]
     assert rows_of(result.report.where("status = 'not_reached'"), "file_name") == [("SCM2017.ods",)]
     stops = audit_history(mart, "stopped_folders")
     assert rows_of(stops, "file_name", "status") == [("SMP2016.ods", "bad_value")]
@@ -149,7 +149,7 @@ def test_readings_load_once_and_a_voided_batch_adds_no_member(spark, mart, star_
     ]
     readings = frame(spark, READINGS, rows * 2)
     result = loads.load_reading_batches(mart, readings, CATALOG)
-    assert stored_values(mart) == [("2015-01", "A", "SMP", RATE, None), ("2015-02", "A", "SMP", RATE, 0)]
+    assert values_in(mart) == [("2015-01", "A", "SMP", RATE, None), ("2015-02", "A", "SMP", RATE, 0)]
     assert mart.read(GROUPS).count() == 1
     reasons = rows_of(result.rejects, "reading_id", "reason")
     assert reasons == [(4, "missing_key"), (5, "batch_voided"), (6, "bad_value")]

@@ -5,10 +5,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from indicator_mart.mart import maintenance
-from indicator_mart.mart.inserts import named_values
 from indicator_mart.mart.layout import facts_of_member
 from indicator_mart.mart.store import Mart
 from indicator_mart.operators.integrity import mart_violations
+from indicator_mart.operators.star_joins import named_values
 from indicator_mart.plans import loading, publishing
 from indicator_mart.schema import (
     FACT_ID,
