@@ -52,7 +52,7 @@ def adjusted_means(star: Star, indicator: str = RESOLUTION_RATE) -> DataFrame:
 
 
 def _month_equations(block: Block) -> Iterator[dict[str, np.ndarray]]:
-    """How strongly groups ``link`` two months, and each month's ``excess`` over its groups' means."""
+    """How strongly groups ``link`` two months, and each month's ``excess`` over their means."""
     lengths = block.present.sum(axis=1, keepdims=True)
     links = (block.present / lengths).T @ block.present
     excess = block.values - block.present * block.values.sum(axis=1, keepdims=True) / lengths

@@ -70,7 +70,8 @@ def correlations(packed: DataFrame) -> DataFrame:
         )
     )
     pearson = F.pandas_udf(_pearson, "double")
-    return sums.withColumn("correlation", pearson(F.struct("n_pairs", *_DIGIT_SUMS))).drop(*_DIGIT_SUMS)
+    correlation = pearson(F.struct("n_pairs", *_DIGIT_SUMS))
+    return sums.withColumn("correlation", correlation).drop(*_DIGIT_SUMS)
 
 
 def _digit_sums(block: Block) -> Iterator[dict[str, np.ndarray]]:

@@ -26,20 +26,21 @@ def repair_proposals(readings: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("repaired", parse_decimal_comma(F.col("raw_value")))
     )
-    batches = faults.groupBy("batch_id").agg(F.bool_and(F.isnotnull("repaired")).alias("batch_repaired"))
+    all_repaired = F.bool_and(F.col("repaired").isNotNull())
+    batches = faults.groupBy("batch_id").agg(all_repaired.alias("batch_repaired"))
     return join_lookup(faults, batches, ["batch_id"]).select(*faults.columns, "batch_repaired")
 
 
 def dry_run(readings: DataFrame, catalog: Catalog, star: Star) -> DataFrame:
-    """Each well-formed reading with its ids, and whether it is stored, insertable or needs a member."""
+    """Each well-formed reading with its ids and status: stored, insertable or needs_member."""
     status = (
         F.when(F.greatest(*map(F.isnull, FACT_KEY)), "needs_member")
         .when(F.col(FACT_ID).isNotNull(), "stored")
         .otherwise("insertable")
     )
     sound = well_formed(readings, catalog).select("reading_id", *NATURAL_KEY, VALUE)
-    resolved = with_stored_fact(sound, star)
-    return resolved.select("reading_id", *FACT_KEY, VALUE, FACT_ID, status.alias("status")).distinct()
+    resolved = with_stored_fact(stage(sound.distinct()), star)
+    return resolved.select("reading_id", *FACT_KEY, VALUE, FACT_ID, status.alias("status"))
 
 
 def contradictions(readings: DataFrame, star: Star) -> DataFrame:
@@ -48,7 +49,8 @@ def contradictions(readings: DataFrame, star: Star) -> DataFrame:
     return (
         with_values(with_numbers(with_stored_fact(readings, star)))
         .where(F.col(FACT_ID).isNotNull() & ~sent.eqNullSafe(stored))
-        .select("reading_id", FACT_ID, stored, sent.alias("sent_valor"), (sent - stored).alias("difference"))
+        .withColumn("difference", sent - stored)
+        .select("reading_id", FACT_ID, stored, sent.alias("sent_valor"), "difference")
     )
 
 

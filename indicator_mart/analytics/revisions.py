@@ -23,10 +23,12 @@ def revision_history(readings: DataFrame, catalog: Catalog) -> DataFrame:
     values = well_formed(readings, catalog).select(*NATURAL_KEY, *_ORDER, VALUE)
     pieces = pieces_per_key(readings, NATURAL_KEY)
     ordinary = values if pieces is None else values.where(pieces == 1)
-    history = _versions(ordinary.repartition(*NATURAL_KEY).distinct(), NATURAL_KEY).select(*_COLUMNS)
+    ordinary = ordinary.repartition(*NATURAL_KEY).distinct()
+    history = _versions(ordinary, NATURAL_KEY).select(*_COLUMNS)
     if pieces is None:
         return history
-    chunks = with_ordered_chunks(values.where(pieces > 1).distinct(), [*NATURAL_KEY, *_ORDER], "chunk")
+    flooding = values.where(pieces > 1).distinct()
+    chunks = with_ordered_chunks(flooding, [*NATURAL_KEY, *_ORDER], "chunk")
     return history.unionByName(_stitched(_versions(chunks, [*NATURAL_KEY, "chunk"])))
 
 

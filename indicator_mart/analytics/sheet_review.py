@@ -101,7 +101,8 @@ def footnote_links(sheets: Sheets) -> DataFrame:
     )
     marked = (
         cells.where(~is_footnote(label))
-        .select("file_id", strip_markers(label).alias(GROUP), F.explode(markers_in(label)).alias("marker"))
+        .withColumn(GROUP, strip_markers(label))
+        .withColumn("marker", F.explode(markers_in(label)))
         .groupBy("file_id", GROUP, "marker")
         .agg(F.count("*").alias("n_rows"))
     )
@@ -115,7 +116,8 @@ def reconciliation(sheets: Sheets, star: Star) -> DataFrame:
     values = stage(with_numbers(unpivot_months(sheets.rows)).drop("sent_at"))
     usable = has_usable_names() & F.col(VALUE).isNotNull()
     stored = usable & F.col(FACT_ID).isNotNull()
-    equal = F.col(VALUE).eqNullSafe(F.col(STORED_VALUE))
+    difference = F.abs(F.col(VALUE) - F.col(STORED_VALUE))
+    equal = difference.eqNullSafe(0)
     return (
         with_stored_fact(values, star)
         .groupBy("file_id")
@@ -125,7 +127,7 @@ def reconciliation(sheets: Sheets, star: Star) -> DataFrame:
             F.count_if(usable & ~stored).alias("n_absent"),
             F.count_if(stored & equal).alias("n_equal"),
             F.count_if(stored & ~equal).alias("n_different"),
-            F.max(F.when(stored, F.abs(F.col(VALUE) - F.col(STORED_VALUE)))).alias("max_difference"),
+            F.max(F.when(stored, difference)).alias("max_difference"),
         )
     )
 
@@ -139,7 +141,8 @@ def unchanged_copies(workbooks: DataFrame, catalog: Catalog) -> DataFrame:
     digests = stage(
         identify_files(workbooks, catalog)
         .where("accepted")
-        .withColumns({"n_bytes": F.length("content").cast("long"), "digest": F.sha2("content", 256)})
+        .withColumn("n_bytes", F.length("content").cast("long"))
+        .withColumn("digest", F.sha2("content", 256))
         .select(*key, "workbook_id", "sent_at")
     )
     originals = first_per_key(digests, key, ["sent_at", "workbook_id"])

@@ -5,8 +5,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indicator_mart.analytics.summaries import ALL
+from indicator_mart.analytics.summaries import with_year_and_all
 from indicator_mart.functions.months import year_of
+from indicator_mart.operators.skew import shuffle_partitions
 from indicator_mart.operators.star_joins import MONTH_NO, with_month_number, with_names, with_values
 from indicator_mart.schema import (
     GROUP,
@@ -42,10 +43,9 @@ def group_sketches(star: Star) -> DataFrame:
 
 
 def estimated_group_counts(sketches: DataFrame) -> DataFrame:
-    """Distinct reporting groups per indicator and month, year and overall, from the sketches alone."""
-    periods = F.array(MONTH, F.substring(MONTH, 1, 4), F.lit(ALL))
+    """Distinct groups per indicator and month, year and overall, from the sketches alone."""
     return (
-        sketches.withColumn("period", F.explode(periods))
+        sketches.withColumn("period", F.explode(with_year_and_all(MONTH)))
         .groupBy(INDICATOR, "period")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_groups"))
     )
@@ -72,12 +72,20 @@ def frequent_groups(readings: DataFrame, share: float = 0.002) -> DataFrame:
     """Every group with at least ``share`` of the rows as received, and none with under half of it.
 
     A frequent-items sketch errs by under a quarter of ``share`` here, so cutting at three quarters
-    keeps both promises. No group name is shuffled.
+    keeps both promises. Only sketches are shuffled, and they are merged in two levels so that no
+    task receives one from every input file.
     """
-    top = F.expr(f"approx_top_k({GROUP}, {math.ceil(2 / share)}, {math.ceil(20 / share)})")
+    n_tracked, n_listed = math.ceil(20 / share), math.ceil(2 / share)
+    sketch = F.expr(f"approx_top_k_accumulate({GROUP}, {n_tracked})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_tracked}), {n_listed})")
     return (
         readings.where(F.col(GROUP).isNotNull())
-        .agg(top.alias("top"), F.count("*").alias("total_rows"))
+        .select(GROUP, (F.spark_partition_id() % shuffle_partitions(readings)).alias("lane"))
+        .groupBy("lane")
+        .agg(sketch.alias("sketch"), F.count("*").alias("n_rows"))
+        # Grouping by a constant gives no row for an empty feed, where there is no sketch to merge.
+        .groupBy(F.lit("feed"))
+        .agg(top.alias("top"), F.sum("n_rows").alias("total_rows"))
         .select(F.inline("top").alias(GROUP, "approx_rows"), "total_rows")
         .where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows"))
     )

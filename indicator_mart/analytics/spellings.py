@@ -37,8 +37,12 @@ def spelling_variants(star: Star) -> DataFrame:
 
 
 def alias_clusters(groups: DataFrame, min_length: int = 8) -> DataFrame:
-    """The groups linked by chains of single edits between lower-cased names of ``min_length`` or more."""
-    names = groups.select(GROUP_ID, F.lower(GROUP).alias("name")).where(F.length("name") >= min_length)
+    """The groups whose lower-cased names are linked by a chain of single edits.
+
+    Names under ``min_length`` are left out: one edit can make them a different company's.
+    """
+    names = groups.select(GROUP_ID, F.lower(GROUP).alias("name"))
+    names = names.where(F.length("name") >= min_length)
     spellings = names.groupBy("name").agg(F.min(GROUP_ID).alias("first_id"))
     equal_names = join_lookup(names, spellings, ["name"]).select(GROUP_ID, "first_id")
     links = equal_names.union(_one_edit_links(spellings))

@@ -4,13 +4,14 @@ Windows only ever run over one group's months, which the calendar bounds. Figure
 a month come from partial aggregation.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicator_mart.functions.months import first_day, label_of, month_number
 from indicator_mart.functions.numbers import TICKS_PER_UNIT, percent_change, ticks
+from indicator_mart.functions.quoting import sql_name
 from indicator_mart.operators.keys import first_per_key
 from indicator_mart.operators.screening import first_readings, screen_readings
 from indicator_mart.operators.star_joins import MONTH_NO, facts_of, with_month_number, with_names
@@ -64,7 +65,7 @@ def report_per_indicator(star: Star, groups: Sequence[str] = REPORT_GROUPS) -> D
         .groupBy(INDICATOR_ID, MONTH_NO)
         .agg(F.count("*").alias("n_rates"), F.avg("rate").alias("taxa_variacao_media"), *distances)
     )
-    figures = (report[index] for index in range(2, len(report.columns)))
+    figures = map(sql_name, report.columns[2:])
     return with_names(report, star, INDICATORS).select(INDICATOR, _month_label("mes"), *figures)
 
 
@@ -77,7 +78,8 @@ def service_changes(star: Star, indicator: str = RESOLUTION_RATE) -> DataFrame:
         .withColumn("rate", percent_change(ticks(F.col(VALUE)), ticks(F.col("previous_valor"))))
         .where(F.col("rate").isNotNull())
     )
-    return with_names(_with_mean_rate(rates, [MONTH_NO, SERVICE_ID]), star, GROUPS, SERVICES).select(
+    compared = _with_mean_rate(rates, [MONTH_NO, SERVICE_ID])
+    return with_names(compared, star, GROUPS, SERVICES).select(
         _month_label(),
         SERVICE,
         GROUP,
@@ -100,7 +102,7 @@ def largest_moves(star: Star, count: int = 5) -> DataFrame:
         _rates_of_all_indicators(star)
         .where(compared != 0)
         .withColumns(
-            {"direction": F.when(F.col("rate") > 0, "up").otherwise("down"), "size": F.abs(compared)}
+            {"direction": F.when(compared > 0, "up").otherwise("down"), "size": F.abs(compared)}
         )
     )
     board = Window.partitionBy(INDICATOR_ID, MONTH_NO, "direction").orderBy(F.desc("size"), GROUP)
@@ -114,6 +116,33 @@ def largest_moves(star: Star, count: int = 5) -> DataFrame:
     )
 
 
+def strongest_pulls(star: Star, indicator: str = RESOLUTION_RATE) -> DataFrame:
+    """Per month of the report: the group that moves the mean rate most, and the mean without it.
+
+    The mean is unweighted, so one misplaced decimal point in a tiny group can set a whole month's
+    figures. Rates are compared at six places; ties go to the fall, then to the lowest group id.
+    """
+    changes = monthly_changes(with_month_number(facts_of(star, indicator), star), [GROUP_ID])
+    group, compared = F.struct(GROUP_ID, "rate"), F.round("rate", 6)
+    months = (
+        changes.where(F.col("rate").isNotNull())
+        .groupBy(MONTH_NO)
+        .agg(
+            F.count("*").alias("n_rates"),
+            F.avg("rate").alias("mean_rate"),
+            F.min_by(group, F.struct(compared, GROUP_ID)).alias("lowest"),
+            F.min_by(group, F.struct(-compared, GROUP_ID)).alias("highest"),
+        )
+    )
+    mean, lowest, highest = F.col("mean_rate"), F.col("lowest"), F.col("highest")
+    pulls_up = F.round((highest["rate"] + lowest["rate"]) / 2 - mean, 6) > 0
+    strongest = months.select("*", F.inline(F.array(F.when(pulls_up, highest).otherwise(lowest))))
+    without = mean - F.try_divide(F.col("rate") - mean, F.col("n_rates") - 1)
+    return with_names(strongest, star, GROUPS).select(
+        _month_label(), "n_rates", mean, GROUP, "rate", without.alias("mean_rate_without")
+    )
+
+
 def yearly_changes(star: Star) -> DataFrame:
     """Each group's monthly mean against its mean exactly twelve calendar months earlier."""
     series = [GROUP_ID, INDICATOR_ID]
@@ -156,7 +185,8 @@ def restated_rates(
     states = F.when(F.col("is_new"), F.lit(["new"])).otherwise(F.lit(["old", "new"]))
     totals = _totals(loaded.withColumn("state", F.explode(states)), [GROUP, "state"])
     rates = _against_previous(totals, [GROUP, "state"]).groupBy(GROUP, MONTH_NO).agg(
-        *(F.max(F.when(F.col("state") == s, F.col("rate"))).alias(f"{s}_rate") for s in ("old", "new"))
+        F.max(F.when(F.col("state") == "old", F.col("rate"))).alias("old_rate"),
+        F.max(F.when(F.col("state") == "new", F.col("rate"))).alias("new_rate"),
     )
     old, new = F.col("old_rate"), F.col("new_rate")
     published = F.broadcast(rates.where(old.isNotNull()).select(MONTH_NO).distinct())
@@ -199,9 +229,14 @@ def _against_previous(totals: DataFrame, series: Sequence[str]) -> DataFrame:
     return _compared_with(totals, lambda name: F.lag(name).over(history))
 
 
-def _compared_with(totals: DataFrame, earlier) -> DataFrame:
-    """Add means and a rate. Cross-multiplying sums and counts gives equal means a rate of exactly 0."""
-    paired = totals.withColumns({f"earlier_{c}": earlier(c) for c in (MONTH_NO, "total", "n_values")})
+def _compared_with(totals: DataFrame, earlier: Callable[[str], Column]) -> DataFrame:
+    """Add the means of each month and of an ``earlier`` one, and the rate between them.
+
+    Cross-multiplying sums and counts gives equal means a rate of exactly 0.
+    """
+    paired = totals.withColumns(
+        {f"earlier_{name}": earlier(name) for name in (MONTH_NO, "total", "n_values")}
+    )
     total, n = F.col("total"), F.col("n_values")
     earlier_total, earlier_n = F.col("earlier_total"), F.col("earlier_n_values")
     return paired.select(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from indicator_mart.mart.audit import AuditLog
 from indicator_mart.mart.loads import load_folders
+from indicator_mart.mart.maintenance import compact_facts
 from indicator_mart.mart.store import Mart
 from indicator_mart.operators.integrity import mart_violations
 from indicator_mart.operators.screening import is_fatal
@@ -75,6 +76,11 @@ def _check(mart: Mart, options: argparse.Namespace) -> bool:
     return any(counts.values())
 
 
+def _compact(mart: Mart, options: argparse.Namespace) -> None:
+    """merge the small fact files that many loads leave behind"""
+    compact_facts(mart)
+
+
 def _export(mart: Mart, options: argparse.Namespace) -> None:
     """export all facts as comma-separated text, or as yearly sheets"""
     write = exports.write_yearly_sheets if options.yearly else exports.write_flat_export
@@ -125,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     command("report", _report).add_argument("--rows", type=int, default=MAX_PRINTED_ROWS)
     command("facts", _facts).add_argument("--rows", type=int, default=5)
     command("check", _check)
+    command("compact", _compact)
     export = command("export", _export)
     export.add_argument("root")
     export.add_argument("--yearly", action="store_true", help="write Parquet with month columns")

@@ -54,7 +54,7 @@ def is_missing(text: Column) -> Column:
 
 
 def is_longer(text: Column, limit: int) -> Column:
-    """Whether text has over ``limit`` code points. They are counted only if it has that many bytes."""
+    """Whether text has over ``limit`` code points. The cheap byte count settles most rows."""
     return (F.octet_length(text) > limit) & (F.length(text) > limit)
 
 

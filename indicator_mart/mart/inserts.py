@@ -35,7 +35,7 @@ from indicator_mart.storage import stage
 
 @dataclass(frozen=True)
 class Insertion:
-    """The staged input ``rows`` that were new, and the same rows as the mart now has them ``stored``."""
+    """The input ``rows`` that were new, staged, and the same rows as ``stored`` in the mart."""
 
     rows: DataFrame
     stored: DataFrame
@@ -79,4 +79,5 @@ def _insert_missing(mart: Mart, table: Table, rows: DataFrame, stored: DataFrame
     last_new = highest_id(new, table.id)
     if last_new > last_stored:
         mart.append(table, new)
-    return Insertion(new, mart.read(table).where(F.col(table.id).between(last_stored + 1, last_new)))
+    is_new = F.col(table.id).between(last_stored + 1, last_new)
+    return Insertion(new, mart.read(table).where(is_new))

@@ -49,7 +49,12 @@ from indicator_mart.storage import stage, temporary_stages
 
 Locations = str | Iterable[str] | DataFrame
 
-_TABLE_SIZES = {"n_facts": FACTS, "n_months": MONTHS, "n_groups": GROUPS, "n_indicators": INDICATORS}
+_TABLE_SIZES = {
+    "n_facts": FACTS,
+    "n_months": MONTHS,
+    "n_groups": GROUPS,
+    "n_indicators": INDICATORS,
+}
 _RUN_COUNTS = ("n_files", "n_submitted", "n_inserted", *_TABLE_SIZES)
 
 
@@ -113,9 +118,10 @@ def load_sheets(
     log = log or AuditLog(mart)
     with temporary_stages(mart.spark):
         files = screen_files(sheets, catalog, mart, strict)
+        turned_away = rejected(screen_sheet_values(sheets.rows, strict))
         rejects, insertion = run_together(
             mart.spark,
-            lambda: log.record("rejected_values", rejected(screen_sheet_values(sheets.rows, strict))),
+            lambda: log.record("rejected_values", turned_away),
             lambda: insert_values(mart, _first_values(sheets, files, strict), catalog),
         )
         if strict:
@@ -211,7 +217,7 @@ def load_submissions(mart: Mart, pending: DataFrame) -> LoadResult:
         refusals = rejects.groupBy("submission_id").agg(
             F.sort_array(F.collect_set("reason")).alias("refused_for")
         )
-        sound = join_lookup(pending, refusals.select("submission_id"), ["submission_id"], "left_anti")
+        sound = join_lookup(pending, refusals.drop("refused_for"), ["submission_id"], "left_anti")
         insertion = insert_facts(mart, first_per_key(with_numbers(sound), FACT_KEY, ["entry_id"]))
         sizes = pending.groupBy("submission_id").agg(F.count("*").alias("n_submitted"))
         submissions = sizes.join(refusals, "submission_id", "left")

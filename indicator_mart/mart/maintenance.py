@@ -1,7 +1,7 @@
-"""Changes that rewrite stored rows: corrections, merges and removals.
+"""Changes that rewrite stored rows: corrections, merges, removals and compaction.
 
 Each one publishes new versions of the tables it touches, in an order that never leaves a fact
-without its members, and returns its written record of what it did.
+without its members. What it changed is recorded in the audit tables.
 """
 
 from functools import partial
@@ -34,6 +34,7 @@ from indicator_mart.schema import (
     NATURAL_KEY,
     SERVICE_ID,
     VALUE,
+    Dimension,
 )
 from indicator_mart.session import run_together
 from indicator_mart.settings import Catalog
@@ -85,7 +86,8 @@ def merge_groups(mart: Mart) -> DataFrame:
         changes = AuditLog(mart).record(
             "merged_facts",
             join_lookup(affected, keepers, merged_key)
-            .select(FACT_ID, F.col(GROUP_ID).alias("old_group_id"), "new_group_id", action.alias("action"), VALUE)
+            .withColumns({"old_group_id": F.col(GROUP_ID), "action": action})
+            .select(FACT_ID, "old_group_id", "new_group_id", "action", VALUE)
             .where(F.col("action").isNotNull()),
         )
         if not merges.isEmpty():
@@ -95,7 +97,7 @@ def merge_groups(mart: Mart) -> DataFrame:
                 .withColumn(GROUP_ID, F.coalesce("new_group_id", GROUP_ID))
             )
             mart.replace(FACTS, facts)
-            mart.replace(GROUPS, mart.read(GROUPS).join(merges.where(is_merged), GROUP_ID, "left_anti"))
+            _delete_members(mart, GROUPS, merges.where(is_merged))
         return changes
 
 
@@ -117,17 +119,26 @@ def remove_members(mart: Mart, requests: DataFrame) -> DataFrame:
         .withColumn("outcome", outcome),
     )
 
-    def shrink(dimension) -> None:
+    def shrink(dimension: Dimension) -> None:
         removed = answers.where(
             (F.col("outcome") == "removed") & (F.col("dim_name") == dimension.name)
         ).select(F.col("member_id").alias(dimension.id))
         if not removed.isEmpty():
-            mart.replace(dimension, mart.read(dimension).join(removed.distinct(), dimension.id, "left_anti"))
+            _delete_members(mart, dimension, removed.distinct())
 
     run_together(mart.spark, *(partial(shrink, dimension) for dimension in DIMENSIONS))
     return answers
 
 
+def compact_facts(mart: Mart) -> None:
+    """Rewrite the facts in their layout, merging the small files that many loads leave behind."""
+    mart.replace(FACTS, mart.facts)
+
+
+def _delete_members(mart: Mart, dimension: Dimension, members: DataFrame) -> None:
+    mart.replace(dimension, mart.read(dimension).join(members, dimension.id, "left_anti"))
+
+
 def _spelling_merges(groups: DataFrame) -> DataFrame:
     """Each group that has another spelling, with the ``new_group_id`` that they all get."""
     folded = stage(groups.select(GROUP_ID, fold_spelling(F.col(GROUP)).alias("folded_name")))

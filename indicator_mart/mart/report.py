@@ -25,7 +25,9 @@ MONTH_HEADING = "Mes"
 MEAN_HEADING = "Taxa de variação media"
 
 
-def publish_report(star: Star, spec: ReportSpec = DEFAULT_REPORT, namespace: str | None = None) -> str:
+def publish_report(
+    star: Star, spec: ReportSpec = DEFAULT_REPORT, namespace: str | None = None
+) -> str:
     """Define the report as a view over the star's current rows, and return the view's name.
 
     The view is stored in ``namespace``; without one it lasts for the session.
@@ -75,7 +77,7 @@ def first_months(report: DataFrame, count: int) -> DataFrame:
 
 
 def _star_values(star: Star, spec: ReportSpec) -> str:
-    """The indicator's facts. Each broadcast side is bounded: one member, the calendar, the columns."""
+    """The indicator's facts. Each broadcast is bounded: one member, the calendar, the columns."""
     return f"""
         SELECT /*+ BROADCAST(i, t, g) */
                f.id_grupo_economico AS group_key, g.nome_grupo_economico AS group_name,

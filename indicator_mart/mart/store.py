@@ -4,14 +4,14 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicator_mart.functions.quoting import sql_name, sql_string
 from indicator_mart.mart.layout import PARTITION_COLUMN, arrange_facts
 from indicator_mart.mart.report import publish_report
 from indicator_mart.operators.keys import union_all
-from indicator_mart.schema import FACTS, MART_TABLES, Table
+from indicator_mart.schema import FACTS, MART_TABLES, Field, Table
 from indicator_mart.session import run_together
 from indicator_mart.settings import DEFAULT_REPORT, ReportSpec
 from indicator_mart.sources.tables import Star
@@ -70,7 +70,7 @@ class Mart(Star):
         run_together(self.spark, *(partial(self.append, t, source.read(t)) for t in tables))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Switch the table to a new version with these rows. Until then it keeps all its old ones."""
+        """Switch the table to a new version with these rows. A failed write changes nothing."""
         writer = _arranged(table, rows).write.partitionBy(*_partition_columns(table))
         self._versions(table).publish(writer.parquet)
         self._register(table)
@@ -115,7 +115,7 @@ class Mart(Star):
             properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {relation}").collect())
             registered = properties.get("mart.folder", "")
             if not registered.startswith(f"{versions.root}/"):
-                raise ValueError(f"{relation} exists, but not as part of the mart at {self.location}")
+                raise ValueError(f"{relation} exists, but not as part of the mart at this location")
             self.spark.sql(f"{'REFRESH' if registered == folder else 'DROP'} TABLE {relation}")
         make_folder(self.spark, folder)
         self.spark.sql(_definition(table, relation, folder))
@@ -128,10 +128,17 @@ def _partition_columns(table: Table) -> list[str]:
 
 
 def _arranged(table: Table, rows: DataFrame) -> DataFrame:
-    rows = rows.select(table.columns).to(table.schema)
+    rows = rows.select(*map(_checked, table.fields)).to(table.schema)
     return arrange_facts(rows) if table == FACTS else rows
 
 
+def _checked(field: Field) -> Column:
+    """Parquet accepts a null anywhere, so one in a required column is made to fail the write."""
+    if not field.required:
+        return F.col(field.name)
+    return F.coalesce(field.name, F.raise_error(f"{field.name} is required")).alias(field.name)
+
+
 def _definition(table: Table, relation: str, folder: str) -> str:
     columns = ", ".join(
         f"{field.name} {field.type.simpleString()} COMMENT {sql_string(field.description)}"

@@ -45,8 +45,10 @@ def forecast(star: Star, indicator: str = RESOLUTION_RATE, holdout_months: int =
     return examples.holdout.select(FACT_ID, "previous_valor", VALUE, predicted.alias("predicted"))
 
 
-def decline_risk(star: Star, indicator: str = RESOLUTION_RATE, holdout_months: int = 6) -> DataFrame:
-    """For the same facts, the ``probability`` of a value below the previous one, and the outcome."""
+def decline_risk(
+    star: Star, indicator: str = RESOLUTION_RATE, holdout_months: int = 6
+) -> DataFrame:
+    """For the same facts, the ``probability`` of a fall from the last value, and the outcome."""
     examples = _examples(star, indicator, holdout_months)
     n, n_declined = examples.training.agg(F.count("*"), F.count_if("declined")).first()
     if n_declined in (0, n):

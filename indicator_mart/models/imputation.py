@@ -42,8 +42,9 @@ def estimate_values(star: Star, hidden: Column | None = None) -> DataFrame:
     )
     step = capped(F.zeroifnull("slope"), 1.0) * pull
     estimate = F.coalesce(F.sinh(F.asinh("level") + step), "typical", F.lit(0.0))
+    estimate = F.when(F.col("whole"), F.rint(estimate)).otherwise(estimate)
     return join_lookup(examples.where(visible.isNull()), fits, [INDICATOR_ID], "left").select(
-        FACT_ID, VALUE, F.when(F.col("whole"), F.rint(estimate)).otherwise(estimate).alias("estimate")
+        FACT_ID, VALUE, estimate.alias("estimate")
     )
 
 

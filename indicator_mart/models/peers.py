@@ -22,7 +22,7 @@ MAX_ITERATIONS = 40
 
 
 def peer_sets(star: Star, count: int = 5, prefixes: Sequence[str] = QUALITY_PREFIXES) -> DataFrame:
-    """Each group's ``cluster_no``, and the ``distance`` from its profile to the set's mean profile."""
+    """Each group's ``cluster_no``, and the ``distance`` from its profile to its set's mean."""
     profiles = stage(quality_profiles(star, prefixes))
     if profiles.isEmpty():
         assigned = profiles.withColumn("cluster_no", F.lit(0))
@@ -64,7 +64,9 @@ def quality_profiles(star: Star, prefixes: Sequence[str] = QUALITY_PREFIXES) ->
     )
     deviation = F.when(F.min("median") < F.max("median"), F.stddev_pop("median"))
     scales = stage(
-        medians.groupBy(INDICATOR_ID).agg(F.avg("median").alias("mean"), deviation.alias("deviation"))
+        medians.groupBy(INDICATOR_ID).agg(
+            F.avg("median").alias("mean"), deviation.alias("deviation")
+        )
     )
     axes = sorted(axis for (axis,) in scales.select(INDICATOR_ID).collect())
     score = (F.col("median") - F.col("mean")) / F.col("deviation")

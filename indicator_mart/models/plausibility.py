@@ -56,7 +56,8 @@ def report_scores(star: Star) -> DataFrame:
     figures explain worst.
     """
     reports = stage(pack_reports(_standardized(star), F.col("z")).where(F.size("cells") > 1))
-    columns = f"{GROUP_ID} long, {MONTH_ID} long, {INDICATOR_ID} long, n_indicators long, misfit double"
+    ids = f"{GROUP_ID} long, {MONTH_ID} long, {INDICATOR_ID} long"
+    columns = f"{ids}, n_indicators long, misfit double"
     misfits = map_blocks(reports, partial(_misfits, _learn(reports)), columns)
     # The cube root of a chi-squared variable over its degrees of freedom is close to normal.
     variance = 2 / (9 * F.col("n_indicators"))

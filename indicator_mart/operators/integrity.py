@@ -1,4 +1,4 @@
-"""The mart's constraints, which Parquet does not enforce, as queries for the rows that break them."""
+"""The mart's constraints, which Parquet does not enforce, as queries for the offending rows."""
 
 from collections.abc import Mapping, Sequence
 
@@ -9,8 +9,7 @@ from indicator_mart.functions.months import is_month_label
 from indicator_mart.functions.numbers import is_bad_number
 from indicator_mart.functions.text import is_longer
 from indicator_mart.operators.keys import union_all
-from indicator_mart.operators.skew import join_lookup
-from indicator_mart.operators.star_joins import facts_in_months_of
+from indicator_mart.operators.star_joins import facts_in_months_of, with_known_names
 from indicator_mart.schema import (
     DIMENSIONS,
     FACT_ID,
@@ -72,19 +71,17 @@ def colliding_fact_keys(pending: DataFrame, star: Star) -> DataFrame:
 
 
 def with_unknown_ids(rows: DataFrame, star: Star) -> DataFrame:
-    """Add ``unknown_ids``: a ``column_name`` and ``missing_id`` per non-null id without a member."""
-    joined, findings = rows, []
-    for dimension in sorted(DIMENSIONS, key=lambda dimension: dimension.bounded):
-        members = star.lookup(dimension).select(dimension.id, F.lit(True).alias(dimension.name))
-        if dimension.bounded:
-            joined = joined.join(members, dimension.id, "left")
-        else:
-            joined = join_lookup(joined, members, [dimension.id], "left")
-        finding = F.struct(
-            F.lit(dimension.id).alias("column_name"), F.col(dimension.id).alias("missing_id")
+    """Add ``unknown_ids``: a ``column_name`` and ``missing_id`` per id that names no member."""
+    findings = (
+        _listed_if(
+            F.isnotnull(dimension.id) & F.isnull(dimension.key),
+            column_name=F.lit(dimension.id),
+            missing_id=F.col(dimension.id),
         )
-        findings.append(_listed_if(F.isnotnull(dimension.id) & F.isnull(dimension.name), finding))
-    return joined.select(*rows.columns, F.concat(*findings).alias("unknown_ids"))
+        for dimension in DIMENSIONS
+    )
+    named = with_known_names(rows, star)
+    return named.select(*rows.columns, F.concat(*findings).alias("unknown_ids"))
 
 
 def orphaned_ids(star: Star, tables: Mapping[Table, DataFrame]) -> DataFrame:
@@ -94,12 +91,12 @@ def orphaned_ids(star: Star, tables: Mapping[Table, DataFrame]) -> DataFrame:
 
 
 def broken_rules(table: Table, rows: DataFrame) -> DataFrame:
-    """One row per cell of ``rows`` that is missing, too long or malformed by the rules of ``table``."""
-    findings = []
-    for field in table.fields:
-        rule = _broken_rule(field)
-        finding = F.struct(F.lit(field.name).alias("column_name"), rule.alias("rule"))
-        findings.append(_listed_if(rule.isNotNull(), finding))
+    """One row per cell of ``rows`` that is missing, too long or malformed for ``table``."""
+    rules = {field.name: _broken_rule(field) for field in table.fields}
+    findings = (
+        _listed_if(rule.isNotNull(), column_name=F.lit(name), rule=rule)
+        for name, rule in rules.items()
+    )
     return rows.select(*_row_address(table), F.inline(F.concat(*findings))).distinct()
 
 
@@ -119,5 +116,6 @@ def _row_address(table: Table) -> tuple[Column, Column]:
     return F.lit(table.name).alias("table_name"), F.col(table.id).alias("row_id")
 
 
-def _listed_if(condition: Column, item: Column) -> Column:
+def _listed_if(condition: Column, **fields: Column) -> Column:
+    item = F.struct(*(value.alias(name) for name, value in fields.items()))
     return F.when(condition, F.array(item)).otherwise(F.array())

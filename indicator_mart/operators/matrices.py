@@ -31,15 +31,16 @@ class Block:
 def pack_rows(
     cells: DataFrame, matrix: str, row: Sequence[str], column: str, value: Column
 ) -> DataFrame:
-    """One record per matrix and row. ``column`` must be a small dimension, which bounds its size."""
+    """One record per matrix and row. ``column`` must be a small dimension, to bound its size."""
     cell = F.struct(F.col(column).alias("column"), value.alias("value"))
-    return cells.groupBy(*row, matrix).agg(F.collect_list(cell).alias("cells")).select(matrix, *row, "cells")
+    packed = cells.groupBy(*row, matrix).agg(F.collect_list(cell).alias("cells"))
+    return packed.select(matrix, *row, "cells")
 
 
 def map_blocks(
     packed: DataFrame, compute: Callable[[Block], Iterable[dict[str, np.ndarray]]], columns: str
 ) -> DataFrame:
-    """Apply ``compute`` to blocks of ``pack_rows``; the result has the matrix key and ``columns``."""
+    """Apply ``compute`` to blocks of ``pack_rows``, giving the matrix key and ``columns``."""
     schema = StructType([packed.schema[0], *StructType.fromDDL(columns)])
     arrow_schema = to_arrow_schema(schema)
 

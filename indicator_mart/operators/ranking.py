@@ -11,7 +11,7 @@ from indicator_mart.operators.skew import join_lookup
 def with_rank_from_top(
     rows: DataFrame, partition: Sequence[str], score: str, band: Column
 ) -> DataFrame:
-    """Add ``rank``, one plus the partition's rows with a higher ``score``, and its size ``n_ranked``.
+    """Add ``rank``, from the highest ``score`` with ties shared, and the total ``n_ranked``.
 
     ``band`` is a coarser score that never falls as the score rises, such as its whole part. Rows
     are counted per score and per band, and the counts are accumulated within each band and across

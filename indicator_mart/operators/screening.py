@@ -25,6 +25,7 @@ from indicator_mart.schema import (
     SERVICE,
     SERVICE_NAME,
     SERVICES,
+    SHEET_FILES,
     VALUE,
 )
 from indicator_mart.settings import Catalog
@@ -59,9 +60,14 @@ def well_formed(readings: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def has_service_conflict(catalog: Catalog, star: Star) -> Column:
-    """Whether a row's service is new to the mart, but a stored service already has its name."""
+    """Whether a row's service is new, but a stored or earlier new service has its name."""
     stored = dict(star.read(SERVICES).select(SERVICE, SERVICE_NAME).collect())
-    conflicting = [s for s in catalog if s.acronym not in stored and s.name in stored.values()]
+    taken, conflicting = set(stored.values()), []
+    for service in catalog:
+        if service.acronym not in stored:
+            if service.name in taken:
+                conflicting.append(service)
+            taken.add(service.name)
     return is_listed(F.col(SERVICE), conflicting)
 
 
@@ -70,23 +76,20 @@ def screen_readings(readings: DataFrame, catalog: Catalog, star: Star) -> DataFr
 
     Repeated rows stay, as they get the same answer and a load reduces them anyway.
     """
-    reason = (
+    skipped_for = (
         F.when(F.col(VALUE).isNull(), "no_value")
         .when(~is_listed(F.col(SERVICE), catalog), "unknown_service")
         .when(has_service_conflict(catalog, star), "service_conflict")
         .when(has_missing_key(), "missing_key")
         .when(~is_month_label(F.col(MONTH)), "bad_month")
         .when(name_too_long(), "name_too_long")
-        .when(is_bad_number(F.col(VALUE)), "bad_value")
-    )
-    judged = readings.withColumn("reason", reason)
-    voided = stage(
-        judged.where(F.col("reason") == "bad_value")
-        .select("batch_id", F.lit("batch_voided").alias("batch_reason"))
-        .distinct()
     )
-    return join_lookup(judged, voided, ["batch_id"], "left").select(
-        *readings.columns, F.coalesce("reason", "batch_reason").alias("reason")
+    is_bad = is_bad_number(F.col(VALUE))
+    faulty = readings.where(is_bad & skipped_for.isNull())
+    voided = stage(faulty.select("batch_id", F.lit(True).alias("voided")).distinct())
+    voided_for = F.when(F.col("voided"), F.when(is_bad, "bad_value").otherwise("batch_voided"))
+    return join_lookup(readings, voided, ["batch_id"], "left").select(
+        *readings.columns, F.coalesce(skipped_for, voided_for).alias("reason")
     )
 
 
@@ -138,7 +141,7 @@ def screen_files(
         .join(tallies, "file_id", "left")
         .fillna({"has_data": False, "n_values": 0, "n_skipped": 0})
         .withColumn("status", _file_status(has_service_conflict(catalog, star), strict))
-        .select("file_id", "folder", "file_name", "sent_at", "status", "error", "n_values", "n_skipped")
+        .select(*SHEET_FILES.columns, "status", "error", "n_values", "n_skipped")
     )
     if strict:
         files = _stop_at_first_fatal_file(stage(files))

@@ -5,6 +5,7 @@ its key and month columns, which travels with each data row. Sheets of any shape
 and unpivoted together by the same expressions.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from indicator_mart.schema import GROUP, INDICATOR, MONTH, NATURAL_KEY, SERVICE,
 from indicator_mart.settings import GROUP_HEADER, INDICATOR_HEADER, Catalog
 from indicator_mart.storage import stage
 
+ORIGIN = ("file_id", "source_row", "sent_at")
 LAYOUT = ("group_column", "indicator_column", "month_columns")
 
 
@@ -43,7 +45,7 @@ def exported_sheets(
 ) -> Sheets:
     """Sheets from text exports, whose rows may come in any order and more than once."""
     layouts = exported_files(files, rows, catalog, pattern)
-    return Sheets(layouts, data_rows(rows.distinct(), layouts.where("accepted")))
+    return Sheets(layouts, data_rows(rows.distinct(), layouts.where("accepted"), keys_from=rows))
 
 
 def exported_files(
@@ -91,10 +93,10 @@ def with_layout(frame: DataFrame) -> DataFrame:
     )
 
 
-def data_rows(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+def data_rows(rows: DataFrame, layouts: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """The rows below their file's header, with its layout. A very long file is split over tasks."""
     per_file = layouts.select("file_id", "sent_at", SERVICE, "skiprows", *LAYOUT)
-    joined = join_lookup(rows, per_file, ["file_id"])
+    joined = join_lookup(rows, per_file, ["file_id"], keys_from=keys_from)
     return joined.where(F.col("source_row") > F.col("skiprows") + 1).drop("skiprows")
 
 
@@ -115,19 +117,35 @@ def group_cell() -> Column:
     return cell_at("group_column")
 
 
-def unpivot_months(rows: DataFrame, blank_group: str | None = None) -> DataFrame:
-    """One row per filled month cell of the sheets that have both key headers.
+def unpivot_months(
+    rows: DataFrame, blank_group: str | None = None, origin: Sequence[str] = ORIGIN
+) -> DataFrame:
+    """One row per filled month cell of the sheets that have both key headers, with its ``origin``.
 
     Footnote rows are dropped and group names lose their markers. Indicators and values stay as
     they were sent. A blank group cell, or one of only white space, gives a null group. With
     ``blank_group`` they give that name and the empty name instead.
     """
-    group = strip_markers(group_cell())
-    group = F.nullif(group, F.lit("")) if blank_group is None else F.ifnull(group, F.lit(blank_group))
+    if blank_group is None:
+        group = F.nullif(strip_markers(group_cell()), F.lit(""))
+    else:
+        group = F.coalesce(strip_markers(group_cell()), F.lit(blank_group))
     return (
         rows.where(has_key_headers() & ~is_footnote(group_cell()))
         .withColumns({GROUP: group, INDICATOR: cell_at("indicator_column")})
         .select("*", F.inline("month_columns"))
-        .select("file_id", "source_row", "sent_at", *NATURAL_KEY, cell_at("column_no").alias(VALUE))
+        .select(*origin, *NATURAL_KEY, cell_at("column_no").alias(VALUE))
         .where(F.col(VALUE).isNotNull())
     )
+
+
+def tidy_wide_table(wide: DataFrame, service: str, year: int) -> DataFrame:
+    """``unpivot_months`` for one sheet that is already a table with its headers as column names."""
+    positions = [f"cell{index}" for index in range(len(wide.columns))]
+    rows = wide.toDF(*positions).select(
+        F.array(*(F.col(name).cast("string") for name in positions)).alias("cells"),
+        F.lit(wide.columns).alias("header"),
+        F.lit(service).alias(SERVICE),
+        F.lit(year).alias("file_year"),
+    )
+    return unpivot_months(with_layout(rows), origin=())

@@ -26,10 +26,15 @@ def spread(frame: DataFrame, *columns: str) -> DataFrame:
     return frame.repartition(max(cores, shuffle_partitions(frame)), *columns)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's estimate: the size on disk for a stored table, an upper bound for a join."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_in_broadcast(frame: DataFrame) -> bool:
     """Whether the optimizer puts ``frame`` within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(frame) <= limit
 
 
 def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -40,9 +45,11 @@ def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     n_pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(n_pieces * _BUCKETS_PER_PIECE))
-    sizes = rows.groupBy(bucket.alias("bucket")).count().rollup("bucket").agg(F.sum("count").alias("n"))
-    largest = dict(sizes.orderBy(F.desc("n"), "bucket").take(n_pieces + 1))
-    piece_size = max(MIN_ROWS_TO_SPLIT, largest.pop(None, 0) / n_pieces)
+    sizes = rows.groupBy(bucket.alias("bucket")).count()
+    with_total = sizes.rollup("bucket").agg(F.sum("count").alias("n"))
+    largest = dict(with_total.orderBy(F.desc("n"), "bucket").take(n_pieces + 1))
+    total = largest.pop(None, 0)
+    piece_size = max(MIN_ROWS_TO_SPLIT, total / n_pieces)
     hot = {number: math.ceil(n / piece_size) for number, n in largest.items() if n > piece_size}
     if not hot:
         return None
@@ -51,20 +58,25 @@ def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, which may crowd on a few keys, to a ``lookup`` with one row per key.
 
-    A lookup that passes the size check is broadcast. Otherwise the rows of crowded keys are salted
-    with a hash of their content, and only those keys of the lookup are copied. ``how`` is any join
-    type that keeps no unmatched lookup rows.
+    A lookup that passes the size check is broadcast. Otherwise the rows of crowded keys are salted,
+    and only those keys of the lookup are copied. ``how`` is any join type that keeps no unmatched
+    lookup rows. ``keys_from`` may name a frame with the same keys that is cheaper to count.
     """
     if fits_in_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    pieces = pieces_per_key(rows, keys)
+    pieces = pieces_per_key(rows if keys_from is None else keys_from, keys)
     if pieces is None:
         return rows.join(lookup, list(keys), how)
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), pieces))
+    # The partition separates exact copies. Unlike a random salt, it is the same in a repeated task.
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces))
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 

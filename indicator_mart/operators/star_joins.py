@@ -1,5 +1,7 @@
 """Moving between the names that inputs use and the ids that facts use."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,14 +46,23 @@ def named_values(facts: DataFrame, star: Star) -> DataFrame:
 
 def with_ids(rows: DataFrame, star: Star) -> DataFrame:
     """Add the four dimension ids for a row's natural keys; null where there is no such member."""
-    # The dimensions that grow come first, so that probing them for hot keys repeats no join.
-    for dimension in sorted(DIMENSIONS, key=lambda dimension: dimension.bounded):
-        members = star.lookup(dimension)
+    return _with_members(rows, star, lambda dimension: dimension.key)
+
+
+def with_known_names(rows: DataFrame, star: Star) -> DataFrame:
+    """Add the four natural keys for a row's unchecked ids; null where there is no such member."""
+    return _with_members(rows, star, lambda dimension: dimension.id)
+
+
+def _with_members(rows: DataFrame, star: Star, column_of: Callable[[Dimension], str]) -> DataFrame:
+    joined = rows
+    for dimension in DIMENSIONS:
+        members, on = star.lookup(dimension), [column_of(dimension)]
         if dimension.bounded:
-            rows = rows.join(members, dimension.key, "left")
+            joined = joined.join(members, on, "left")
         else:
-            rows = join_lookup(rows, members, [dimension.key], "left")
-    return rows
+            joined = join_lookup(joined, members, on, "left", keys_from=rows)
+    return joined
 
 
 def with_month_number(facts: DataFrame, star: Star) -> DataFrame:
@@ -106,7 +117,7 @@ def all_members(star: Star, *dimensions: Dimension) -> DataFrame:
 
 
 def members_with_fact_counts(star: Star, *dimensions: Dimension) -> DataFrame:
-    """``all_members`` with ``n_facts``, the facts that refer to each, from one scan of the facts."""
+    """``all_members`` with ``n_facts``, the facts that refer to each, from a single scan."""
     names = F.lit([dimension.name for dimension in dimensions])
     ids = F.array(*(dimension.id for dimension in dimensions))
     counts = (

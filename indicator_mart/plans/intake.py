@@ -11,11 +11,12 @@ from indicator_mart.storage import new_folder, save
 
 
 def quarantine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every reading to an accepted or a rejected folder, and return the reasons for rejection."""
+    """Write every reading to an accepted or a rejected folder, and return the rejections."""
     data = TableFolder(spark, data_dir)
     outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
     screened = screen_readings(data.read(READINGS), data.catalog, data).distinct()
-    written = save(screened.withColumn("outcome", outcome), new_folder(spark, "quarantine"), "outcome")
+    folder = new_folder(spark, "quarantine")
+    written = save(screened.withColumn("outcome", outcome), folder, "outcome")
     return written.where(F.col("outcome") == "rejected").select("reading_id", "batch_id", "reason")
 
 

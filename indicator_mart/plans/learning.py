@@ -9,7 +9,7 @@ from indicator_mart.sources.tables import TableFolder
 
 
 def forecast_next_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-step forecasts of the resolution rate for the latest half year, learned from before it."""
+    """Forecasts of the resolution rate for the latest half year, learned from before it."""
     return forecasting.forecast(TableFolder(spark, data_dir))
 
 
@@ -24,7 +24,7 @@ def cluster_group_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates for the null facts, and for a tenth of all facts that are held out to prove them."""
+    """Estimates for the null facts, and for a tenth of all facts held out to prove them."""
     return imputation.estimate_values(TableFolder(spark, data_dir), hidden=F.col(FACT_ID) % 10 == 0)
 
 

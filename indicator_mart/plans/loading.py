@@ -108,11 +108,11 @@ def restart_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
         if n_inserted:
             raise LoadStopped(year)
 
-    interrupted = working_copy(data)
+    interrupted, readings = working_copy(data), data.read(READINGS)
     with suppress(LoadStopped):
-        loads.load_readings_by_year(interrupted, data.read(READINGS), data.catalog, stop_at_first_facts)
+        loads.load_readings_by_year(interrupted, readings, data.catalog, stop_at_first_facts)
     restarted = Mart.open(spark, f"{interrupted.name}_restarted", interrupted.location)
-    loads.load_reading_batches(restarted, data.read(READINGS), data.catalog)
+    loads.load_reading_batches(restarted, readings, data.catalog)
     return control_totals(restarted)
 
 
@@ -133,7 +133,7 @@ def append_fact_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extend_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the members that the readings need, and list all members with their ids before and after."""
+    """Add the members that the readings need, and list all members' ids before and after."""
     data = TableFolder(spark, data_dir)
     mart = working_copy(data, DIMENSIONS)
     with temporary_stages(spark):

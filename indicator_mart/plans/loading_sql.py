@@ -74,7 +74,8 @@ offered AS (
     WHERE NOT is_blank AND (group_column IS NULL OR indicator_column IS NULL AND len(months) > 0)
 ), reached AS (
     SELECT file_id FROM layouts
-    QUALIFY NOT bool_or(file_id IN (FROM fatal)) OVER (PARTITION BY folder ORDER BY sent_at, file_id)
+    WINDOW so_far AS (PARTITION BY folder ORDER BY sent_at, file_id)
+    QUALIFY NOT bool_or(file_id IN (FROM fatal)) OVER so_far
 ), submitted AS (SELECT * FROM offered SEMI JOIN reached USING (file_id))
 SELECT {KEY}, valor FROM {first_unstored("submitted", _SHEET_ORDER)}
 """

@@ -38,7 +38,7 @@ def composition_adjusted_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_reporting_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write monthly sketches of the reporting groups, and estimate every period's count from them."""
+    """Write monthly sketches of the reporting groups, and estimate all counts from them."""
     monthly = sketches.group_sketches(TableFolder(spark, data_dir))
     return sketches.estimated_group_counts(save(monthly, new_folder(spark, "group_sketches")))
 

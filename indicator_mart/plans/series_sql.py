@@ -44,7 +44,8 @@ FROM gaps LEFT JOIN stored USING ({KEY})
 
 OUTLIER_VALUES = f"""
 WITH {_VALUES}, centred AS (
-    SELECT *, median(CAST(valor AS DECIMAL(20, 6))) OVER w AS middle, abs(valor - middle) AS distance
+    SELECT *, median(CAST(valor AS DECIMAL(20, 6))) OVER w AS middle,
+           abs(valor - middle) AS distance
     FROM points WINDOW w AS (PARTITION BY {SERIES})
     QUALIFY count(*) OVER w >= 8
 ), scaled AS (

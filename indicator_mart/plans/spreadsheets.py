@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from indicator_mart.analytics import sheet_review
 from indicator_mart.operators.files import identify_files
+from indicator_mart.operators.screening import rejected, screen_sheet_values
 from indicator_mart.operators.sheets import exported_files, unpivot_months
 from indicator_mart.schema import SHEET_FILES, SHEET_ROWS, WORKBOOKS
 from indicator_mart.sources.tables import TableFolder
@@ -48,6 +49,11 @@ def sheet_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet_review.cleaning_counts(TableFolder(spark, data_dir).sheets())
 
 
+def rejected_sheet_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells that a load would turn away, with their place and reason, to send back."""
+    return rejected(screen_sheet_values(TableFolder(spark, data_dir).sheets().rows)).drop("sent_at")
+
+
 def clean_group_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw group label with its cleaned name and stored member."""
     data = TableFolder(spark, data_dir)

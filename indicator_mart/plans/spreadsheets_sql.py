@@ -64,6 +64,16 @@ SELECT file_id, n_rows, n_blank, n_footnotes, n_rows - n_blank - n_footnotes AS
 FROM by_row LEFT JOIN by_value USING (file_id)
 """
 
+REJECTED_SHEET_VALUES = f"""
+WITH {SHEETS}
+SELECT file_id, source_row, {KEY}, valor, CASE
+    WHEN nome_grupo_economico IS NULL OR nome_indicador IS NULL THEN 'missing_key'
+    WHEN NOT {USABLE_NAMES} THEN 'name_too_long'
+    WHEN {number("valor")} IS NULL THEN 'bad_value'
+END AS reason
+FROM tidy WHERE reason IS NOT NULL
+"""
+
 CLEAN_GROUP_LABELS = f"""
 WITH {SHEETS}
 SELECT raw_label, nullif(cleaned, '') AS nome_grupo_economico, id_grupo_economico,
@@ -114,6 +124,6 @@ SELECT file_id AS workbook_id, source_row, CAST(place AS INTEGER) AS column_no,
             THEN {filled("header[place]")}
        END AS header,
        {filled("cells[place]")} AS cell_text
-FROM (SELECT file_id, source_row, header, cells, generate_subscripts(cells, 1) AS place FROM data_rows)
+FROM (SELECT *, generate_subscripts(cells, 1) AS place FROM data_rows)
 WHERE cell_text IS NOT NULL
 """

@@ -48,7 +48,8 @@ def stream_variation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_intake_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's daily volumes and fault counts per service."""
-    return replay(READINGS, TableFolder(spark, data_dir).read(READINGS), readings.intake_monitor_job)
+    feed = TableFolder(spark, data_dir).read(READINGS)
+    return replay(READINGS, feed, readings.intake_monitor_job)
 
 
 def stream_correction_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def loadable(files: str) -> str:
 
 
 def rates(values: str) -> str:
-    """Per indicator, group and month of a long table: the mean and its change since the last one."""
+    """Per indicator, group and month of a long table: the mean and its change since the last."""
     return f"""(
         SELECT nome_indicador, nome_grupo_economico, ano_mes, n_values,
                total / n_values AS mean_valor,

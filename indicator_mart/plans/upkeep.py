@@ -28,7 +28,7 @@ logger = logging.getLogger(__name__)
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact keys that the pending rows would repeat. Repeats in the mart itself go to a table."""
+    """The fact keys that the pending rows would repeat. The mart's own repeats go to a table."""
     data = TableFolder(spark, data_dir)
     findings = new_folder(spark, "repeated_mart_keys")
     if not save(integrity.repeated_mart_keys(data), findings).isEmpty():
@@ -39,17 +39,19 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every id of a pending or stored fact that refers to no member."""
     data = TableFolder(spark, data_dir)
-    return integrity.orphaned_ids(data, {table: data.read(table) for table in (PENDING_FACTS, FACTS)})
+    checked = {table: data.read(table) for table in (PENDING_FACTS, FACTS)}
+    return integrity.orphaned_ids(data, checked)
 
 
 def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incoming cell that breaks a rule on required columns, lengths or types."""
     data = TableFolder(spark, data_dir)
-    return union_all(integrity.broken_rules(table, data.read(table)) for table in (READINGS, PENDING_FACTS))
+    incoming = (READINGS, PENDING_FACTS)
+    return union_all(integrity.broken_rules(table, data.read(table)) for table in incoming)
 
 
 def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the readings so that the latest value wins, and return the inserted and updated facts."""
+    """Merge the readings so that the latest value wins, and return the facts that changed."""
     data = TableFolder(spark, data_dir)
     mart = working_copy(data)
     changes = maintenance.apply_corrections(mart, data.read(READINGS), data.catalog)

@@ -9,7 +9,7 @@ from indicator_mart.sources.tables import TableFolder
 
 
 def variation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish and read the main report: each month's mean change, and twelve groups' distance from it."""
+    """Publish and read the main report: each month's mean change, and the groups against it."""
     return with_plain_names(spark.table(publish_report(TableFolder(spark, data_dir))))
 
 
@@ -38,6 +38,11 @@ def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return variation.largest_moves(TableFolder(spark, data_dir))
 
 
+def mean_rate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's published mean rate hangs on a single group."""
+    return variation.strongest_pulls(TableFolder(spark, data_dir))
+
+
 def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes against the same month a year earlier, which are free of seasonal swings."""
     return variation.yearly_changes(TableFolder(spark, data_dir))

@@ -53,6 +53,21 @@ FROM {rates("stored")} WHERE round(rate, 6) <> 0
 QUALIFY rank_no <= 5
 """
 
+MEAN_RATE_SENSITIVITY = f"""
+WITH {STORED}, pulls AS (
+    SELECT *, count(*) OVER w AS n_rates, avg(rate) OVER w AS mean_rate,
+           (sum(rate) OVER w - rate) / nullif(n_rates - 1, 0) AS mean_rate_without
+    FROM {rates("stored")} JOIN dim_grupo_economico USING (nome_grupo_economico)
+    WHERE nome_indicador = '{RESOLUTION_RATE}' AND rate IS NOT NULL
+    WINDOW w AS (PARTITION BY ano_mes)
+)
+SELECT ano_mes, n_rates, mean_rate, nome_grupo_economico, rate, mean_rate_without FROM pulls
+QUALIFY row_number() OVER (
+    PARTITION BY ano_mes
+    ORDER BY round(abs(rate - mean_rate), 6) DESC, round(rate, 6), id_grupo_economico
+) = 1
+"""
+
 YEAR_OVER_YEAR = f"""
 WITH {STORED}, monthly AS (
     SELECT nome_indicador, nome_grupo_economico, ano_mes, month_no,

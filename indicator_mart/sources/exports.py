@@ -80,7 +80,7 @@ def read_flat_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def yearly_sheets(star: Star) -> DataFrame:
-    """The facts in the shape they are reported in: a row per series and year, a column per month."""
+    """The facts in the shape they arrive in: a row per series and year, a column per month."""
     month = F.col(MONTH_NO)
     cells = (
         F.max(F.when(month % 12 == offset, F.col(VALUE))).alias(name)

@@ -8,7 +8,9 @@ from functools import cache
 import pyarrow as pa
 from pyarrow import fs
 
-LISTING = pa.schema({"folder": pa.string(), "file_name": pa.string(), "sent_at": pa.timestamp("us")})
+LISTING = pa.schema(
+    {"folder": pa.string(), "file_name": pa.string(), "sent_at": pa.timestamp("us")}
+)
 
 _LOCATION = re.compile(r"(?:(?P<scheme>\w+):)?(?://(?P<host>[^/]*))?(?P<path>.*)", re.DOTALL)
 
@@ -61,7 +63,7 @@ def _locations(batch: pa.RecordBatch) -> Iterator[str]:
 
 
 def _resolver():
-    """A function from a Hadoop-style location to a file system and path, which reuses connections."""
+    """A function from a Hadoop-style location to a file system and path, reusing connections."""
     connect = cache(fs.FileSystem.from_uri)
 
     def resolve(location: str) -> tuple[fs.FileSystem, str]:

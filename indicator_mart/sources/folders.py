@@ -1,7 +1,7 @@
 """Drop folders as a table of workbooks, and such a table as drop folders again.
 
 Folders are listed by the executors. Spark's ``binaryFile`` source would keep the whole listing in
-one process, and it hides empty files and names that start with ``_``, which a load must account for.
+one process, and it hides empty files and names starting with ``_``, which a load must account for.
 """
 
 from collections.abc import Iterable
@@ -39,7 +39,8 @@ def find_workbooks(locations: DataFrame, manifest: DataFrame | None = None) -> D
     if manifest is None:
         found = numbered_by_path(listed)
     else:
-        found = manifest.join(listed, ["folder", "file_name"], "left_semi")
+        # The optimizer cannot know how large a listing is, so it must not broadcast one.
+        found = manifest.join(listed.hint("merge"), ["folder", "file_name"], "left_semi")
     return stage(found.select(_FILE_COLUMNS))
 
 

@@ -102,7 +102,10 @@ def _cells(row: ElementTree.Element) -> list[str | None]:
     n_empty = 0
     for cell in row:
         kind = cell.get(_VALUE_TYPE) if cell.tag == _CELL else None
-        text = _text(cell) if kind == "string" else kind and cell.get(_VALUE_ATTRIBUTES.get(kind, _VALUE))
+        if kind == "string":
+            text = "".join(map(_text, cell))
+        else:
+            text = kind and cell.get(_VALUE_ATTRIBUTES.get(kind, _VALUE))
         if text:
             cells += [None] * n_empty + [text] * _count(cell, _CELL_REPEATS)
             n_empty = 0
@@ -112,8 +115,6 @@ def _cells(row: ElementTree.Element) -> list[str | None]:
 
 
 def _text(element: ElementTree.Element) -> str:
-    if element.tag == _CELL:
-        return "".join(map(_text, element))
     if element.tag == _OFFICE + "annotation":
         return ""
     if element.tag == _TEXT + "s":

@@ -23,7 +23,7 @@ class Star(ABC):
         """The current rows of a table."""
 
     def relation(self, table: Table) -> str:
-        """A name under which SQL text finds the table: by default a temporary view of this star's."""
+        """A name under which SQL text finds the table; by default, that of a temporary view."""
         name = f"{table.name}_{sha256(repr(self).encode()).hexdigest()[:12]}"
         self.read(table).createOrReplaceTempView(name)
         return name

@@ -52,6 +52,7 @@ def unreadable_files(sheets: Sheets) -> DataFrame:
 def filled_cells(sheets: Sheets) -> DataFrame:
     """One row per filled data cell of ``decoded_sheets``, with the header that names its column."""
     header = null_if_blank(F.try_element_at("header", "column_no"))
+    is_leftmost = F.array_position("header", header) == F.col("column_no")
     return (
         sheets.rows.select("*", F.posexplode("cells").alias("offset", "cell_text"))
         .where(is_filled(F.col("cell_text")))
@@ -60,7 +61,7 @@ def filled_cells(sheets: Sheets) -> DataFrame:
             "file_id",
             "source_row",
             "column_no",
-            F.when(F.array_position("header", header) == F.col("column_no"), header).alias("header"),
+            F.when(is_leftmost, header).alias("header"),
             "cell_text",
         )
     )

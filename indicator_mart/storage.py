@@ -67,18 +67,27 @@ def stage(frame: DataFrame, session: SparkSession | None = None) -> DataFrame:
 
 
 @contextmanager
-def temporary_stages(spark: SparkSession) -> Iterator[None]:
-    """Put everything staged inside the block in a new folder, and remove that folder afterwards."""
-    folder = new_folder(spark, "stages")
-    token = _stage_folder.set(folder)
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder that is removed after the block. The library removes nothing else."""
+    folder = new_folder(spark, purpose)
     try:
-        yield
+        yield folder
     finally:
-        _stage_folder.reset(token)
         file_system, path = _resolve(spark, folder)
         file_system.delete(path, True)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Keep what is staged inside the block only until the block ends."""
+    with temporary_folder(spark, "stages") as folder:
+        token = _stage_folder.set(folder)
+        try:
+            yield
+        finally:
+            _stage_folder.reset(token)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, resolved = _resolve(spark, path)
     return file_system.exists(resolved)

@@ -12,10 +12,19 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from indicator_mart.schema import Table
+from indicator_mart.session import default_settings
 from indicator_mart.storage import Versions, make_folder, stage, temporary_stages, write_once
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Keys are never forgotten, so state is kept on disk and not on the executors' heaps.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -34,7 +43,8 @@ class StreamJob:
         """Start, or resume, in the background. The arguments are those of Spark's ``trigger``."""
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._process)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with default_settings(self.rows.sparkSession, STATE_STORE):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Process everything that has landed since the last run, then stop."""
@@ -51,7 +61,7 @@ class StreamJob:
 
 
 def arriving_files(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
-    """A file stream that, unlike Spark's default, also takes files with an old modification time."""
+    """A file stream that, unlike Spark's default, takes files however old their times are."""
     return spark.readStream.schema(schema).option("maxFileAge", "36500d")
 
 
@@ -87,4 +97,7 @@ def republishing(aggregate: DataFrame, folder: str, finish: Transform) -> Stream
     def handle(state: DataFrame, number: int) -> None:
         write_once(spark, output.path(number), finish(state).write.parquet)
 
-    return StreamJob(aggregate, folder, handle, lambda: spark.read.parquet(output.latest()), "complete")
+    def result() -> DataFrame:
+        return spark.read.parquet(output.latest())
+
+    return StreamJob(aggregate, folder, handle, result, "complete")

@@ -56,7 +56,7 @@ def workbook_load_job(workbooks: DataFrame, folder: str, mart: Mart, catalog: Ca
 def tidy_rows_job(rows: DataFrame, folder: str, files: DataFrame, catalog: Catalog) -> StreamJob:
     """Clean and unpivot sheet rows in any order of arrival, each as soon as its header is known.
 
-    A join of two streams would keep every row for ever, and all rows of a file in one task. Here the
+    A join of two streams would keep every row for ever, and a file's rows in one task. Here the
     headers go to a table, and only the rows that still lack theirs wait, in another.
     """
     spark = rows.sparkSession

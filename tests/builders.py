@@ -77,7 +77,7 @@ def star_rows(values: Iterable[Sequence]) -> dict[schema.Table, list[tuple]]:
     }
 
 
-def reading(number: int, month, group, indicator, value, batch=1, minutes=0, service="SMP") -> tuple:
+def reading(number, month, group, indicator, value, batch=1, minutes=0, service="SMP") -> tuple:
     return number, batch, moment(minutes), service, group, indicator, month, value
 
 

@@ -64,7 +64,7 @@ def mart(spark, tmp_path) -> Mart:
 
 @pytest.fixture
 def large_cluster(spark, monkeypatch):
-    """Makes small inputs take the paths of large ones: no size check passes, and few rows are hot."""
+    """Makes small inputs act like large ones: no size check passes, and a few rows are hot."""
     monkeypatch.setattr(skew, "MIN_ROWS_TO_SPLIT", 10)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield

@@ -1,4 +1,4 @@
-"""A small set of tables that is mostly edge cases. All of it is made up, much of it corrupt on purpose."""
+"""Small tables that are mostly edge cases. They are made up, and often corrupt on purpose."""
 
 from datetime import date
 from itertools import product
@@ -28,6 +28,7 @@ INDICATORS = [RESOLUTION_RATE, f"{RESOLUTION_RATE} ", SUBSCRIBERS, "Horas"]
 NUMBERS = ["0", "7.", ".5", " +8.5E+01 ", "85", "85.00004", "-0.00005", "-3", "99999999999.9999"]
 NON_NUMBERS = ["-", "85,3", "1.204,50", "12.04,5", "12.5d", "1e11", "7\n", " ", "Infinity", "٧"]
 BAD_MONTHS = [None, "", "2023-1", "2023-13", "0000-01", "2023-01\n", "2023-01-01"]
+FAR_MONTHS = ["0001-01", "9999-10"]
 BAD_NAMES = [None, "", LONGEST_NAME + "x"]
 GROUP_CELLS = [
     *GROUPS,
@@ -88,7 +89,7 @@ def _readings(random: Random):
             _pick(random, ["SMP", "SMP", "RAD"], ["DUP", "smp", "", "ELEVENCHARS"]),
             _pick(random, [*GROUPS[:5], "VIVO"], [*BAD_NAMES, *GROUPS]),
             _pick(random, [RESOLUTION_RATE, "Novo"], [*BAD_NAMES, *INDICATORS]),
-            _pick(random, [*MONTHS[3:7], "2022-06", "2024-02"], [*BAD_MONTHS, "0001-01", "9999-10"]),
+            _pick(random, [*MONTHS[3:7], "2022-06", "2024-02"], [*BAD_MONTHS, *FAR_MONTHS]),
             _pick(random, [*NUMBERS[:-1], None], [*NON_NUMBERS, "", "NaN"], 0.03),
         )
 
@@ -103,9 +104,11 @@ def _files(random: Random):
 
 def _sheet_rows(random: Random, files: list[tuple]):
     for number, _, name, _ in [*files[1:], (-1, None, "SMP2023.ods", None)]:
-        header_row = next((s.skiprows for s in CATALOG if name.upper().startswith(s.acronym)), 8) + 1
+        preambles = (s.skiprows for s in CATALOG if name.upper().startswith(s.acronym))
+        header_row = next(preambles, 8) + 1
         others = [f"{name[-8:-4]}-{month:02d}" for month in (1, 2, 2, 6)] + ["2019-01", "NA", None]
-        header = _pick(random, [KEY_HEADERS], [KEY_HEADERS[:1], KEY_HEADERS[1:], KEY_HEADERS * 2], 0.2)
+        drifted = [KEY_HEADERS[:1], KEY_HEADERS[1:], KEY_HEADERS * 2]
+        header = _pick(random, [KEY_HEADERS], drifted, 0.2)
         header = header + random.sample(others, random.randint(0, len(others)))
         random.shuffle(header)
         if random.random() < 0.95:
@@ -118,7 +121,8 @@ def _sheet_rows(random: Random, files: list[tuple]):
                 _pick(random, choices.get(label, [*NUMBERS, None, "n/a"]), NON_NUMBERS, 0.02)
                 for label in header
             ]
-            yield number, header_row + offset, _pick(random, [cells], [None, [], ["NA"], cells[:2]], 0.1)
+            cells = _pick(random, [cells], [None, [], ["NA"], cells[:2]], 0.1)
+            yield number, header_row + offset, cells
 
 
 def _pending_facts(random: Random, tables: dict):

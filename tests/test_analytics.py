@@ -41,8 +41,10 @@ def test_alias_clusters_miss_no_link_and_invent_none(spark):
     random = Random(4)
     letters = "aAb\N{SATELLITE ANTENNA}"
     names = {"".join(random.choices(letters, k=random.randint(7, 9))) for _ in range(500)}
-    groups = list(enumerate([*sorted(names), "swapped xy", "swapped yx", "trailing", "trailing ", ""]))
-    assert rows_of(spellings.alias_clusters(frame(spark, GROUPS, groups))) == clusters_by_all_pairs(groups)
+    near_misses = ["swapped xy", "swapped yx", "trailing", "trailing ", ""]
+    groups = list(enumerate([*sorted(names), *near_misses]))
+    clusters = spellings.alias_clusters(frame(spark, GROUPS, groups))
+    assert rows_of(clusters) == clusters_by_all_pairs(groups)
 
 
 def test_alias_clusters_of_the_sample_groups(spark, sample_dir):
@@ -67,7 +69,7 @@ def test_adjusted_means_equal_a_dense_least_squares_fit(spark, sample_dir):
 def test_unconnected_months_are_levelled_separately(star_of):
     points = [(1, "A", 10), (2, "A", 12), (2, "B", 50), (3, "B", 54), (4, "C", 7), (4, "A", None)]
     star = star_of((f"2015-0{month}", group, "SMP", RATE, value) for month, group, value in points)
-    adjusted = [mean for _, mean in rows_of(composition.adjusted_means(star), "ano_mes", "adjusted_mean")]
+    adjusted = [row[-1] for row in rows_of(composition.adjusted_means(star))]
     assert adjusted == pytest.approx([29, 31, 35, 7])
 
 
@@ -90,7 +92,8 @@ def test_the_history_of_a_flooding_key_is_stitched_across_tasks(spark, tmp_path)
     rows += [rows[0]] * 3000 + [reading(1, "2015-01", "B", "I", "1")]
     history = revision_history(frame(spark, READINGS, rows), CATALOG)
     assert "chunk" in history._jdf.queryExecution().optimizedPlan().toString()
-    assert_matches_sql(history, intake_sql.VALUE_REVISION_HISTORY, write_tables(tmp_path, {READINGS: rows}))
+    data_dir = write_tables(tmp_path, {READINGS: rows})
+    assert_matches_sql(history, intake_sql.VALUE_REVISION_HISTORY, data_dir)
 
 
 def test_group_counts_are_within_their_error_bound(spark, sample_dir):
@@ -98,7 +101,8 @@ def test_group_counts_are_within_their_error_bound(spark, sample_dir):
     periods = (values.ano_mes, values.ano_mes.str[:4], "(all)")
     levels = pd.concat(values.assign(period=period) for period in periods)
     exact = levels.groupby(["nome_indicador", "period"]).id_grupo_economico.nunique().to_dict()
-    estimates = {tuple(key): n for *key, n in rows_of(market.approx_reporting_groups(spark, sample_dir))}
+    rows = rows_of(market.approx_reporting_groups(spark, sample_dir))
+    estimates = {(indicator, period): n for indicator, period, n in rows}
     assert estimates == pytest.approx(exact, rel=0.05, abs=2)
 
 

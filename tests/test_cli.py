@@ -22,6 +22,7 @@ def test_from_a_drop_folder_to_report_export_and_database(spark, run, tmp_path):
     (tmp_path / "SMP2015.ods").write_bytes(spreadsheet(header, ["OI", RESOLUTION_RATE, 40, 50]))
     status, printed = run("load", tmp_path)
     assert status == 0 and "loaded" in printed
+    assert run("compact")[0] == 0
     assert "25.00" in run("report")[1]
     assert "50.0000" in run("facts")[1]
     assert DEFAULT_REPORT.view in run("describe")[1]

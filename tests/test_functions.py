@@ -46,7 +46,8 @@ def test_extreme_exponents_neither_stall_nor_fail(spark):
 
 
 def test_other_texts_are_not_numbers(spark):
-    texts = [None, "", " ", "-", ".", "85,3", "12.5d", "NaN", "Infinity", "0x1p3", "7\n", "\t7", "٧"]
+    texts = [None, "", " ", "-", ".", "85,3", "12.5d", "NaN", "Infinity", "0x1p3"]
+    texts += ["7\n", "\t7", "\N{ARABIC-INDIC DIGIT SEVEN}"]
     assert_maps(spark, numbers.parse_number, dict.fromkeys(texts))
 
 

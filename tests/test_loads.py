@@ -128,7 +128,7 @@ def test_a_strict_load_ends_only_the_folder_with_the_bad_file(mart, tmp_path):
         "SMP2016.ods": one_value("2016-01", "A", "-"),
         "SCM2017.ods": one_value("2017-01", "A", 3),
     }
-    other = {"x.ods": b"", "y.ods": b"", "SMP2010.ods": b"", "SMP2018.ods": one_value("2018-01", " ", 4)}
+    other = {"x.ods": b"", "SMP2010.ods": b"", "SMP2018.ods": one_value("2018-01", " ", 4)}
     folders = [drop(tmp_path / "stopping", stopping), drop(tmp_path / "other", other)]
     result = loads.load_folders(mart, folders, strict=True)
     assert values_in(mart) == [("2015-01", "nan", "SMP", RATE, 1), ("2018-01", "", "SMP", RATE, 4)]
@@ -149,7 +149,10 @@ def test_readings_load_once_and_a_voided_batch_adds_no_member(spark, mart, star_
     ]
     readings = frame(spark, READINGS, rows * 2)
     result = loads.load_reading_batches(mart, readings, CATALOG)
-    assert values_in(mart) == [("2015-01", "A", "SMP", RATE, None), ("2015-02", "A", "SMP", RATE, 0)]
+    assert values_in(mart) == [
+        ("2015-01", "A", "SMP", RATE, None),
+        ("2015-02", "A", "SMP", RATE, 0),
+    ]
     assert mart.read(GROUPS).count() == 1
     reasons = rows_of(result.rejects, "reading_id", "reason")
     assert reasons == [(4, "missing_key"), (5, "batch_voided"), (6, "bad_value")]
@@ -176,7 +179,7 @@ def test_a_stopped_load_is_sound_and_a_restart_completes_it(spark, mart):
     written = all_rows(mart)
     restarted = Mart.open(spark, f"{mart.name}_again", mart.location)
     commits = []
-    loads.load_readings_by_year(restarted, readings, CATALOG, lambda *commit: commits.append(commit))
+    loads.load_readings_by_year(restarted, readings, CATALOG, lambda *done: commits.append(done))
     assert commits == [("2015", 0), ("2016", 1), ("2017", 1)]
     assert all_rows(restarted) > written
     assert_sound(restarted)

@@ -30,8 +30,8 @@ def test_a_repeated_set_up_keeps_every_row_and_type(spark, odd_dir):
     for table in MART_TABLES:
         [counts] = run_sql(f"SELECT count(COLUMNS(*)) FROM {table.name}", odd_dir).to_pylist()
         expected += [
-            (table.name, field.name, field.type.simpleString(), counts[table.id], counts[field.name])
-            for field in table.fields
+            (table.name, f.name, f.type.simpleString(), counts[table.id], counts[f.name])
+            for f in table.fields
         ]
     assert rows_of(loading.create_mart(spark, odd_dir).drop("description")) == sorted(expected)
 
@@ -72,23 +72,27 @@ def test_a_failed_rewrite_loses_no_fact(spark, mart, star_of):
     assert rows_of(Mart.open(spark, mart.name, mart.location).facts) == before
 
 
+def test_a_null_in_a_required_column_fails_the_whole_write(spark, mart):
+    with pytest.raises(PySparkException, match="nome_grupo_economico is required"):
+        mart.append(GROUPS, frame(spark, GROUPS, [(1, "A"), (2, None)]))
+    assert mart.read(GROUPS).isEmpty()
+
+
 def test_planted_violations_are_found(spark, mart, star_of):
     mart.copy_from(star_of([("2015-01", "A", "SMP", "I", 1)]))
     assert_sound(mart)
-    mart.append(GROUPS, frame(spark, GROUPS, [(7, "A"), (8, None), (9, "x" * 256)]))
+    mart.append(GROUPS, frame(spark, GROUPS, [(7, "A"), (9, "x" * 256)]))
     mart.append(FACTS, frame(spark, FACTS, [(1, 99, 2, 2, 2, None), (5, 2, 2, 2, 2, None)]))
     found = {name: rows_of(rows) for name, rows in mart_violations(mart).items()}
+    fact_key = '{"id_tempo":2,"id_grupo_economico":2,"id_servico":2,"id_indicador":2}'
     assert found == {
         "repeated_keys": [
             (GROUPS.name, '{"nome_grupo_economico":"A"}', 2),
             (FACTS.name, '{"id_fato":1}', 2),
-            (FACTS.name, '{"id_tempo":2,"id_grupo_economico":2,"id_servico":2,"id_indicador":2}', 2),
+            (FACTS.name, fact_key, 2),
         ],
         "orphaned_ids": [(FACTS.name, 1, "id_tempo", 99)],
-        "broken_rules": [
-            (GROUPS.name, 8, GROUPS.key, "required"),
-            (GROUPS.name, 9, GROUPS.key, "too_long"),
-        ],
+        "broken_rules": [(GROUPS.name, 9, GROUPS.key, "too_long")],
     }
 
 
@@ -98,7 +102,8 @@ def test_corrections_keep_fact_ids_and_apply_once(spark, mart, star_of):
     sent = [("A", "5", 9), ("A", "4", 0), ("B", "0", 0), ("C", "3.00001", 0), ("D", "6", 0)]
     rows = [reading(n, "2015-01", g, "I", v, minutes=m) for n, (g, v, m) in enumerate(sent)]
     changes = maintenance.apply_corrections(mart, frame(spark, READINGS, rows), CATALOG)
-    assert rows_of(changes, "action", "old_valor") == [("insert", None), ("update", None), ("update", 1)]
+    actions = rows_of(changes, "action", "old_valor")
+    assert actions == [("insert", None), ("update", None), ("update", 1)]
     *kept, (_, inserted) = rows_of(mart.facts, FACT_ID, VALUE)
     assert (kept, inserted) == ([(1, 5), (2, 0), (3, 3)], 6)
     assert_sound(mart)
@@ -109,7 +114,12 @@ def test_corrections_keep_fact_ids_and_apply_once(spark, mart, star_of):
 
 
 def test_merged_groups_leave_one_fact_per_key(mart, star_of):
-    stored = [("2015-01", "OI", None), ("2015-01", "ói", 2), ("2015-02", "Oi ", 3), ("2015-01", "X", 4)]
+    stored = [
+        ("2015-01", "OI", None),
+        ("2015-01", "ói", 2),
+        ("2015-02", "Oi ", 3),
+        ("2015-01", "X", 4),
+    ]
     mart.copy_from(star_of((month, group, "SMP", "I", value) for month, group, value in stored))
     changes = maintenance.merge_groups(mart)
     assert rows_of(changes, FACT_ID, "action") == [(1, "moved"), (2, "dropped"), (3, "moved")]

@@ -33,8 +33,9 @@ def expected_holdout(data_dir: str):
 def test_forecasts_beat_repeating_the_last_value(spark, sample_dir):
     result = learning.forecast_next_value(spark, sample_dir).toPandas().astype(float)
     columns = ["id_fato", "previous_valor", "valor"]
-    np.testing.assert_allclose(result.sort_values("id_fato")[columns], expected_holdout(sample_dir)[columns])
-    errors = result[["predicted", "previous_valor"]].sub(result.valor, axis=0).abs().mean(skipna=False)
+    expected = expected_holdout(sample_dir)
+    np.testing.assert_allclose(result.sort_values("id_fato")[columns], expected[columns])
+    errors = result.sub(result.valor, axis=0).abs().mean(skipna=False)
     assert errors.predicted < 0.9 * errors.previous_valor
 
 
@@ -49,7 +50,8 @@ def test_decline_probabilities_rank_falls_first(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    ("model", "output"), [(forecasting.forecast, "predicted"), (forecasting.decline_risk, "probability")]
+    ("model", "output"),
+    [(forecasting.forecast, "predicted"), (forecasting.decline_risk, "probability")],
 )
 def test_a_prediction_ignores_its_own_and_later_months(star_of, model, output):
     values = noisy_values()
@@ -75,24 +77,28 @@ def test_predictions_for_a_series_that_never_moves(star_of):
 def test_estimates_halve_the_error_of_the_indicator_median(spark, sample_dir):
     result = learning.impute_missing_values(spark, sample_dir).toPandas().set_index("id_fato")
     facts = run_sql("FROM fact_indicador_desempenho", sample_dir).to_pandas()
-    assert sorted(result.index) == sorted(facts.id_fato[(facts.id_fato % 10 == 0) | facts.valor.isna()])
+    wanted = facts.id_fato[(facts.id_fato % 10 == 0) | facts.valor.isna()]
+    assert sorted(result.index) == sorted(wanted)
     assert np.isfinite(result.estimate).all()
 
     values = stored_values(sample_dir).set_index("id_fato")
     hidden, visible = values[values.index % 10 == 0], values[values.index % 10 != 0]
 
     def error(estimate) -> float:
-        return ((estimate - hidden.valor).abs() / (estimate.abs() + hidden.valor.abs())).fillna(0).mean()
+        errors = (estimate - hidden.valor).abs() / (estimate.abs() + hidden.valor.abs())
+        return errors.fillna(0).mean()
 
     medians = hidden.id_indicador.map(visible.groupby("id_indicador").valor.median())
     assert error(result.estimate[hidden.index]) < 0.5 * error(medians)
 
 
 def test_hidden_values_influence_no_estimate(star_of):
-    values = [*noisy_values(), ("2015-01", "lone", "SMP", RATE, None), ("2015-01", "G1", "SMP", "new", 3)]
+    without_past = [("2015-01", "lone", "SMP", RATE, None), ("2015-01", "G1", "SMP", "new", 3)]
+    values = noisy_values() + without_past
     changed = [(*key, 999 if number % 5 == 0 else v) for number, (*key, v) in enumerate(values, 1)]
+    hidden = F.col("id_fato") % 5 == 0
     before, after = (
-        dict(rows_of(imputation.estimate_values(star_of(rows), F.col("id_fato") % 5 == 0).drop("valor")))
+        dict(rows_of(imputation.estimate_values(star_of(rows), hidden), "id_fato", "estimate"))
         for rows in (values, changed)
     )
     assert before == pytest.approx(after)
@@ -111,7 +117,8 @@ def test_peer_sets_are_tight_and_distances_are_to_their_means(spark, sample_dir)
     assert set(result.cluster_no) == set(range(5))
     centres = profiles.groupby(result.cluster_no).mean().to_numpy()
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - centres, axis=2)
-    np.testing.assert_allclose(result.distance, distances[range(len(result)), result.cluster_no], atol=1e-9)
+    to_own_centre = distances[range(len(result)), result.cluster_no]
+    np.testing.assert_allclose(result.distance, to_own_centre, atol=1e-9)
     assert (distances.argmin(axis=1) == result.cluster_no).mean() >= 0.95
     assert (result.distance**2).sum() <= 0.8 * (profiles**2).sum().sum()
 

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from indicator_mart.operators.components import connected_components
 from indicator_mart.operators.keys import first_per_key, last_per_key, with_new_ids
 from indicator_mart.operators.ranking import with_rank_from_top
+from indicator_mart.operators.sheets import tidy_wide_table
 from indicator_mart.operators.skew import join_lookup, pieces_per_key
 from indicator_mart.storage import stage
+from tests.builders import KEY_HEADERS
 from tests.comparing import rows_of
 
 
@@ -30,7 +32,8 @@ def lookup(spark):
 @pytest.mark.usefixtures("large_cluster")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(crowded, lookup, how):
-    assert rows_of(join_lookup(crowded, lookup, ["key"], how)) == rows_of(crowded.join(lookup, "key", how))
+    salted = join_lookup(crowded, lookup, ["key"], how)
+    assert rows_of(salted) == rows_of(crowded.join(lookup, "key", how))
 
 
 @pytest.mark.usefixtures("large_cluster")
@@ -60,7 +63,8 @@ def test_only_a_lookup_of_checked_size_is_broadcast(spark, crowded, lookup):
 
 def test_one_row_per_key_keeps_null_values(spark):
     rows = spark.createDataFrame(
-        [("a", 1, 2, None), ("a", 1, 3, 5), ("a", 2, 1, 6), ("b", 9, 9, 7)], "k string, t int, n int, v int"
+        [("a", 1, 2, None), ("a", 1, 3, 5), ("a", 2, 1, 6), ("b", 9, 9, 7)],
+        "k string, t int, n int, v int",
     )
     assert rows_of(first_per_key(rows, ["k"], ["t", "n"]), "k", "v") == [("a", None), ("b", 7)]
     assert rows_of(last_per_key(rows, ["k"], ["t", "n"]), "k", "v") == [("a", 6), ("b", 7)]
@@ -102,3 +106,9 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     }
     components = connected_components(spark.createDataFrame(edges, "a long, b long"))
     assert rows_of(components) == sorted(expected.items())
+
+
+def test_a_wide_table_of_mixed_types_is_tidied_by_its_column_names(spark):
+    rows = [(" OI (*)", "I", 0.0, "NA", "x", 9), ("(*) nota", None, 1.0, "2", "x", 9)]
+    wide = spark.createDataFrame(rows).toDF(*KEY_HEADERS, "2015-01", "2015-02", "2015-02", "Obs.")
+    assert rows_of(tidy_wide_table(wide, "SMP", 2015)) == [("2015-01", "OI", "SMP", "I", "0.0")]

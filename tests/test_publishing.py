@@ -27,7 +27,8 @@ def database(spark):
 def test_any_name_survives_the_flat_export(spark, star_of, tmp_path):
     star = star_of(("0001-01", name, "SMP", name, None) for name in AWKWARD_NAMES)
     exports.write_flat_export(star, str(tmp_path))
-    assert rows_of(exports.read_flat_export(spark, str(tmp_path))) == rows_of(exports.flat_facts(star))
+    read_back = exports.read_flat_export(spark, str(tmp_path))
+    assert rows_of(read_back) == rows_of(exports.flat_facts(star))
 
 
 def test_a_rerun_replaces_the_export(spark, star_of, tmp_path):

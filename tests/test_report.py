@@ -21,8 +21,9 @@ MEAN = "Taxa de variação media"
 
 def figures(report) -> list[tuple[str, dict[str, str]]]:
     """The report's months in the order given, each with its non-null figures as text."""
+    names = report.columns[1:]
     return [
-        (month, {name: str(cell) for name, cell in zip(report.columns[1:], cells) if cell is not None})
+        (month, {name: str(cell) for name, cell in zip(names, cells) if cell is not None})
         for month, *cells in report.collect()
     ]
 
@@ -88,7 +89,8 @@ def test_a_tie_made_of_recurring_decimals_rounds_away_from_zero(star_of):
 @pytest.mark.parametrize("factor", [1, 7_000_000])
 def test_report_equals_exact_fractions_at_any_scale(star_of, factor):
     random = Random(3)
-    keys = product([f"2015-{month:02d}" for month in range(1, 13)], ["OI", "TIM", "X"], ["SMP", "SCM"])
+    year = [f"2015-{month:02d}" for month in range(1, 13)]
+    keys = product(year, ["OI", "TIM", "X"], ["SMP", "SCM"])
     choices = [None, 0, *(Decimal(random.randint(-999, 9999)).scaleb(-4) for _ in range(9))]
     values = {key: random.choice(choices) for key in keys if random.random() < 0.7}
 
@@ -106,7 +108,7 @@ def test_report_equals_exact_fractions_at_any_scale(star_of, factor):
     expected = []
     for month, by_group in sorted(rates.items()):
         average = mean(by_group.values())
-        distances = {group: rounded(rate - average) for group, rate in by_group.items() if group != "X"}
+        distances = {g: rounded(rate - average) for g, rate in by_group.items() if g != "X"}
         expected.append((month, {MEAN: rounded(average), **distances}))
     star = star_of((*key, RATE, value and value * factor) for key, value in values.items())
     assert figures(report_of(star)) == expected

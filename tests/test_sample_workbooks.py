@@ -40,10 +40,12 @@ def cell_text(cell) -> str | None:
 def naive_rows(content: bytes) -> list[tuple[int, list]]:
     document = minidom.parseString(ZipFile(io.BytesIO(content)).read("content.xml"))
     rows, number = [], 1
-    for row in document.getElementsByTagName("table:table")[0].getElementsByTagName("table:table-row"):
+    first_sheet = document.getElementsByTagName("table:table")[0]
+    for row in first_sheet.getElementsByTagName("table:table-row"):
         cells = []
         for cell in row.childNodes:
-            cells += [cell_text(cell)] * int(cell.getAttribute("table:number-columns-repeated") or 1)
+            width = int(cell.getAttribute("table:number-columns-repeated") or 1)
+            cells += [cell_text(cell)] * width
         repeats = int(row.getAttribute("table:number-rows-repeated") or 1)
         if any(cells):
             rows += [(number + offset, cells) for offset in range(repeats)]

@@ -2,7 +2,6 @@
 
 import os
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -53,7 +52,10 @@ def test_only_the_first_reading_of_a_key_is_ever_passed_on(feed):
         reading(1, "2015-01", "B", "I", "-"),
     ]
     assert rows_of(send(first, crash=True), "reading_id", "valor") == [(2, 2)]
-    later = [reading(4, "2015-01", "A", "I", "4"), reading(5, "2015-01", "B", "I", "5", minutes=-9e5)]
+    later = [
+        reading(4, "2015-01", "A", "I", "4"),
+        reading(5, "2015-01", "B", "I", "5", minutes=-9e5),
+    ]
     assert rows_of(send(first + later), "reading_id", "valor") == [(2, 2), (5, 5)]
 
 
@@ -72,7 +74,8 @@ def test_a_reading_is_counted_once_on_the_day_it_was_sent(feed):
     send = feed(READINGS, readings.intake_monitor_job)
     send([reading(1, "2015-01", "A", "I", "1", minutes=9e5)], crash=True)
     late = [reading(1, "2015-01", "A", "I", "1", minutes=9e5), reading(2, "", "A", "I", "-")]
-    assert rows_of(send(late), "n_readings", "n_missing_keys", "n_bad_values") == [(1, 0, 0), (1, 1, 1)]
+    counts = rows_of(send(late), "n_readings", "n_missing_keys", "n_bad_values")
+    assert counts == [(1, 0, 0), (1, 1, 1)]
 
 
 def test_each_contradicting_reading_alerts_once(feed, star_of):
@@ -97,7 +100,8 @@ def test_rows_wait_for_their_header_and_come_out_once(spark, feed):
 def test_a_watched_folder_is_loaded_file_by_file(spark, mart, tmp_path):
     def land(name: str, *values: int) -> None:
         months = [f"2015-0{n + 1}" for n in range(len(values))]
-        Path(tmp_path, "drop", name).write_bytes(spreadsheet([*KEY_HEADERS, *months], ["A", "I", *values]))
+        content = spreadsheet([*KEY_HEADERS, *months], ["A", "I", *values])
+        (tmp_path / "drop" / name).write_bytes(content)
 
     def job() -> StreamJob:
         arrivals = sheets.watch_drop_folders(spark, str(tmp_path / "drop"))
@@ -111,6 +115,7 @@ def test_a_watched_folder_is_loaded_file_by_file(spark, mart, tmp_path):
     land("smp2015.ods", 9, 2)
     os.utime(tmp_path / "drop" / "smp2015.ods", (0, 86_400))
     job().catch_up()
-    assert rows_of(named_values(mart.facts, mart), "ano_mes", "valor") == [("2015-01", 1), ("2015-02", 2)]
+    stored = rows_of(named_values(mart.facts, mart), "ano_mes", "valor")
+    assert stored == [("2015-01", 1), ("2015-02", 2)]
     logged = rows_of(audit_history(mart, "files"), "file_name", "n_inserted")
     assert logged == [("SMP2015.ods", 1), ("smp2015.ods", 1)]

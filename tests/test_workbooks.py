@@ -55,7 +55,15 @@ def test_cells_give_their_stored_value_and_keep_their_position(spark):
         ),
     ]
     texts = {column: text for _, column, _, text in cells_of(spark, spreadsheet(["h"], row))}
-    assert texts == {1: "0.853", 2: "1.50", 3: "1.50", 8: "2015-01-01", 9: "true", 11: " ", 12: "a  b cd "}
+    assert texts == {
+        1: "0.853",
+        2: "1.50",
+        3: "1.50",
+        8: "2015-01-01",
+        9: "true",
+        11: " ",
+        12: "a  b cd ",
+    }
 
 
 def test_only_the_leftmost_of_equal_filled_headers_names_a_column(spark):
@@ -123,7 +131,7 @@ def test_files_are_found_once_with_their_modification_time(spark, tmp_path):
 
 
 def test_restored_folders_hold_the_same_bytes_and_nothing_escapes(spark, tmp_path):
-    places = [("a/b", "SMP2015.ods"), ("..", "SMP2015.ods"), ("", "x y.ods"), ("a", "../../out.ods")]
+    places = [("a/b", "SMP2015.ods"), ("..", "SMP2015.ods"), ("", "x y.ods"), ("a", "../../x.ods")]
     rows = [(n, *place, moment(n), bytes(n)) for n, place in enumerate(places)]
     manifest = restore_folders(frame(spark, WORKBOOKS, rows), str(tmp_path / "root"))
     found = with_content(find_workbooks(manifest.select("folder"), manifest))
