@@ -73,7 +73,7 @@ def insert_values(mart: Mart, values: DataFrame, catalog: Catalog) -> Insertion:
 
 def _insert_missing(mart: Mart, table: Table, rows: DataFrame, stored: DataFrame) -> Insertion:
     key = list(table.unique_keys[0])
-    last_stored = highest_id(mart.read(table), table.id)
+    last_stored = mart.last_id(table)
     missing = rows.join(stored.select(key), key, "left_anti")
     new = stage(with_new_ids(missing, key, table.id, last_stored))
     last_new = highest_id(new, table.id)

@@ -13,7 +13,7 @@ from indicator_mart.functions.text import fold_spelling
 from indicator_mart.mart.audit import AuditLog
 from indicator_mart.mart.inserts import add_members
 from indicator_mart.mart.store import Mart
-from indicator_mart.operators.keys import highest_id, last_per_key, with_new_ids
+from indicator_mart.operators.keys import last_per_key, with_new_ids
 from indicator_mart.operators.screening import accepted, screen_readings
 from indicator_mart.operators.skew import join_lookup
 from indicator_mart.operators.star_joins import (
@@ -58,7 +58,7 @@ def apply_corrections(mart: Mart, readings: DataFrame, catalog: Catalog) -> Data
         )
         updates = differing.where(F.col(FACT_ID).isNotNull())
         unstored = differing.where(F.col(FACT_ID).isNull()).drop(FACT_ID)
-        inserts = with_new_ids(unstored, FACT_KEY, FACT_ID, highest_id(mart.facts, FACT_ID))
+        inserts = with_new_ids(unstored, FACT_KEY, FACT_ID, mart.last_id(FACTS))
         changes = updates.withColumn("action", F.lit("update")).unionByName(
             inserts.withColumn("action", F.lit("insert"))
         )

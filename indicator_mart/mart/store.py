@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from indicator_mart.functions.quoting import sql_name, sql_string
 from indicator_mart.mart.layout import PARTITION_COLUMN, arrange_facts
 from indicator_mart.mart.report import publish_report
-from indicator_mart.operators.keys import union_all
+from indicator_mart.operators.keys import highest_id, union_all
 from indicator_mart.schema import FACTS, MART_TABLES, Field, Table
 from indicator_mart.session import run_together
 from indicator_mart.settings import DEFAULT_REPORT, ReportSpec
@@ -60,6 +60,19 @@ class Mart(Star):
         """The published variation report, in order of month."""
         return self.spark.table(sql_name(self.name, self.report_spec.view))
 
+    def last_id(self, table: Table) -> int:
+        """The highest id that the table has held, which new ids must lie above.
+
+        The answer is noted beside the table. The next call then reads only the files with higher
+        ids, and the id of a deleted row is never given to another.
+        """
+        notes = Versions(self.spark, f"{self.location}/{table.name}/last_id")
+        noted = notes.latest_number() or 0
+        last = max(noted, highest_id(self.read(table).where(F.col(table.id) > noted), table.id))
+        if last > noted:
+            make_folder(self.spark, notes.path(last))
+        return last
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows as they are, in one commit. The loads are what keeps keys unique."""
         stored_order = self.spark.table(self.relation(table)).columns
@@ -72,6 +85,7 @@ class Mart(Star):
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Switch the table to a new version with these rows. A failed write changes nothing."""
         writer = _arranged(table, rows).write.partitionBy(*_partition_columns(table))
+        self.last_id(table)
         self._versions(table).publish(writer.parquet)
         self._register(table)
 

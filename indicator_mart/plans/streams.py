@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicator_mart.mart.report import with_plain_names
-from indicator_mart.operators.keys import highest_id
 from indicator_mart.operators.star_joins import named_values
 from indicator_mart.plans.workspace import working_copy
-from indicator_mart.schema import FACT_ID, READINGS, SHEET_FILES, SHEET_ROWS, WORKBOOKS
+from indicator_mart.schema import FACT_ID, FACTS, READINGS, SHEET_FILES, SHEET_ROWS, WORKBOOKS
 from indicator_mart.sources.tables import TableFolder
 from indicator_mart.streaming import readings, sheets
 from indicator_mart.streaming.replay import replay
@@ -19,7 +18,7 @@ def stream_load_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load workbooks as they land, in order of sending, and return the inserted facts."""
     data = TableFolder(spark, data_dir)
     mart = working_copy(data)
-    last_stored = highest_id(mart.facts, FACT_ID)
+    last_stored = mart.last_id(FACTS)
     job = partial(sheets.workbook_load_job, mart=mart, catalog=data.catalog)
     replay(WORKBOOKS, data.read(WORKBOOKS), job, order="sent_at")
     return named_values(mart.facts.where(F.col(FACT_ID) > last_stored), mart)

@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than the default keeps, so each run would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from indicator_mart.mart import maintenance
+from indicator_mart.mart.inserts import insert_members
 from indicator_mart.mart.layout import facts_of_member
 from indicator_mart.mart.store import Mart
 from indicator_mart.operators.integrity import mart_violations
@@ -142,6 +143,14 @@ def test_only_members_without_facts_are_removed(spark, mart, star_of):
     assert named_values(mart.facts, mart).count() == 1
 
 
+def test_the_id_of_a_deleted_member_is_not_given_out_again(spark, mart):
+    mart.append(GROUPS, frame(spark, GROUPS, [(1, "kept"), (5000, "deleted")]))
+    mart.replace(GROUPS, mart.read(GROUPS).where(F.col(GROUPS.id) == 1))
+    wanted = spark.createDataFrame([("kept",), ("new",)], [GROUPS.key])
+    [(number, name)] = rows_of(insert_members(mart, GROUPS, wanted).stored)
+    assert name == "new" and number > 5000
+
+
 def test_an_absent_member_has_no_facts(star_of):
     star = star_of([("2015-01", "A", "SMP", "I", 1)])
     assert [facts_of_member(star, GROUPS, key).count() for key in ("A", "a", None)] == [1, 0, 0]
