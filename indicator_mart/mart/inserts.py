@@ -22,6 +22,7 @@ from indicator_mart.schema import (
     FIRST_DAY,
     MONTH,
     MONTHS,
+    NATURAL_KEY,
     SERVICE,
     SERVICE_NAME,
     SERVICES,
@@ -68,7 +69,8 @@ def add_members(mart: Mart, values: DataFrame, catalog: Catalog) -> None:
 def insert_values(mart: Mart, values: DataFrame, catalog: Catalog) -> Insertion:
     """Add staged ``values``, one per natural key: first their members, then their facts."""
     add_members(mart, values, catalog)
-    return _insert_missing(mart, FACTS, with_ids(values, mart), facts_in_months_of(values, mart))
+    rows = with_ids(values, mart).drop(*NATURAL_KEY)
+    return _insert_missing(mart, FACTS, rows, facts_in_months_of(values, mart))
 
 
 def _insert_missing(mart: Mart, table: Table, rows: DataFrame, stored: DataFrame) -> Insertion:

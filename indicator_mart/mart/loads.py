@@ -7,7 +7,7 @@ that is stored. ``mart.maintenance.apply_corrections`` is the way to apply corre
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicator_mart.functions.months import quarter_label
@@ -116,7 +116,7 @@ def load_sheets(
     the audit table ``stopped_folders`` names it. The facts of all files are committed together.
     """
     log = log or AuditLog(mart)
-    with temporary_stages(mart.spark):
+    with mart.changing():
         files = screen_files(sheets, catalog, mart, strict)
         turned_away = rejected(screen_sheet_values(sheets.rows, strict))
         rejects, insertion = run_together(
@@ -149,7 +149,7 @@ def load_exports_by_quarter(
     quarter = quarter_label(F.col("sent_at"))
     no_runs = ", ".join(["run_quarter string", *(f"{name} long" for name in _RUN_COUNTS)])
     runs = []
-    with temporary_stages(mart.spark):
+    with mart.changing():
         sheets = exported_sheets(sheet_files, sheet_rows, catalog).staged()
         files = screen_files(sheets, catalog, mart)
         values = _first_values(sheets, files)
@@ -163,7 +163,7 @@ def load_exports_by_quarter(
 def load_reading_batches(mart: Mart, readings: DataFrame, catalog: Catalog) -> LoadResult:
     """Load unpivoted readings. The report has, per batch, how many were rejected and inserted."""
     log = AuditLog(mart)
-    with temporary_stages(mart.spark):
+    with mart.changing():
         screened = screen_readings(readings, catalog, mart)
         rejects, insertion = run_together(
             mart.spark,
@@ -192,7 +192,7 @@ def load_readings_by_year(
     readings completes it. ``on_commit`` hears each year and its number of new facts.
     """
     year = F.substring(MONTH, 1, 4)
-    with temporary_stages(mart.spark):
+    with mart.changing():
         screened = screen_readings(readings, catalog, mart)
         _, values = run_together(
             mart.spark,
@@ -212,7 +212,7 @@ def load_submissions(mart: Mart, pending: DataFrame) -> LoadResult:
     The report has, per submission, the reasons for a refusal and its submitted and inserted rows.
     """
     log = AuditLog(mart)
-    with temporary_stages(mart.spark):
+    with mart.changing():
         rejects = log.record("rejected_entries", rejected(screen_pending_facts(pending, mart)))
         refusals = rejects.groupBy("submission_id").agg(
             F.sort_array(F.collect_set("reason")).alias("refused_for")
@@ -236,7 +236,7 @@ def _with_inserted_counts(deliveries: DataFrame, inserted: DataFrame, key: str)
 
 
 def _run_counts(mart: Mart, label: str, files: DataFrame, insertion: Insertion) -> DataFrame:
-    def size(rows: DataFrame):
+    def size(rows: DataFrame) -> Column:
         return rows.agg(F.count("*")).scalar()
 
     return files.agg(

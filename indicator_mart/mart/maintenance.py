@@ -4,8 +4,6 @@ Each one publishes new versions of the tables it touches, in an order that never
 without its members. What it changed is recorded in the audit tables.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,9 +34,8 @@ from indicator_mart.schema import (
     VALUE,
     Dimension,
 )
-from indicator_mart.session import run_together
 from indicator_mart.settings import Catalog
-from indicator_mart.storage import stage, temporary_stages
+from indicator_mart.storage import stage
 
 
 def apply_corrections(mart: Mart, readings: DataFrame, catalog: Catalog) -> DataFrame:
@@ -46,7 +43,7 @@ def apply_corrections(mart: Mart, readings: DataFrame, catalog: Catalog) -> Data
 
     Returns the ``id_fato``, ``action`` and ``old_valor`` of every fact inserted or updated.
     """
-    with temporary_stages(mart.spark):
+    with mart.changing():
         offered = accepted(screen_readings(readings, catalog, mart))
         latest = last_per_key(offered, NATURAL_KEY, ["sent_at", "reading_id"])
         latest = stage(latest.select(*NATURAL_KEY, VALUE))
@@ -76,7 +73,7 @@ def merge_groups(mart: Mart) -> DataFrame:
     Where facts then share a key, the one stored first stays. Returns every fact that was moved or
     dropped, with its ``old_group_id`` and ``new_group_id``.
     """
-    with temporary_stages(mart.spark):
+    with mart.changing():
         merges = _spelling_merges(mart.read(GROUPS))
         affected = stage(mart.facts.join(merges, GROUP_ID))
         merged_key = [MONTH_ID, "new_group_id", SERVICE_ID, INDICATOR_ID]
@@ -111,28 +108,26 @@ def remove_members(mart: Mart, requests: DataFrame) -> DataFrame:
         .when(F.col("n_facts") > 0, "blocked")
         .otherwise("removed")
     )
-    members = members_with_fact_counts(mart, *DIMENSIONS)
-    answers = AuditLog(mart).record(
-        "removals",
-        join_lookup(requests, members, ["dim_name", "natural_key"], "left")
-        .fillna(0, ["n_facts"])
-        .withColumn("outcome", outcome),
-    )
-
-    def shrink(dimension: Dimension) -> None:
-        removed = answers.where(
-            (F.col("outcome") == "removed") & (F.col("dim_name") == dimension.name)
-        ).select(F.col("member_id").alias(dimension.id))
-        if not removed.isEmpty():
-            _delete_members(mart, dimension, removed.distinct())
-
-    run_together(mart.spark, *(partial(shrink, dimension) for dimension in DIMENSIONS))
-    return answers
+    with mart.changing():
+        members = members_with_fact_counts(mart, *DIMENSIONS)
+        answers = AuditLog(mart).record(
+            "removals",
+            join_lookup(requests, members, ["dim_name", "natural_key"], "left")
+            .fillna(0, ["n_facts"])
+            .withColumn("outcome", outcome),
+        )
+        removed = answers.where(F.col("outcome") == "removed")
+        for dimension in DIMENSIONS:
+            ids = removed.where(F.col("dim_name") == dimension.name).select("member_id")
+            if not ids.isEmpty():
+                _delete_members(mart, dimension, ids.distinct().toDF(dimension.id))
+        return answers
 
 
 def compact_facts(mart: Mart) -> None:
     """Rewrite the facts in their layout, merging the small files that many loads leave behind."""
-    mart.replace(FACTS, mart.facts)
+    with mart.changing():
+        mart.replace(FACTS, mart.facts)
 
 
 def _delete_members(mart: Mart, dimension: Dimension, members: DataFrame) -> None:

@@ -1,6 +1,7 @@
 """The stored mart: five Parquet tables and a report view, registered under one namespace."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +16,7 @@ from indicator_mart.schema import FACTS, MART_TABLES, Field, Table
 from indicator_mart.session import run_together
 from indicator_mart.settings import DEFAULT_REPORT, ReportSpec
 from indicator_mart.sources.tables import Star
-from indicator_mart.storage import Versions, absolute, make_folder
+from indicator_mart.storage import Versions, absolute, make_folder, temporary_stages
 
 DESCRIPTION = "Monthly service indicators of company groups, as a star schema."
 
@@ -46,10 +47,21 @@ class Mart(Star):
             f"CREATE DATABASE IF NOT EXISTS {sql_name(name)} "
             f"COMMENT {sql_string(DESCRIPTION)} LOCATION {sql_string(mart.location)}"
         )
-        run_together(spark, *(partial(mart._register, table) for table in MART_TABLES))
+        mart.refresh()
         publish_report(mart, report_spec, name)
         return mart
 
+    def refresh(self) -> None:
+        """Catch up with what other applications have written."""
+        run_together(self.spark, *(partial(self._register, table) for table in MART_TABLES))
+
+    @contextmanager
+    def changing(self) -> Iterator[None]:
+        """The scope of one change: it starts from the current files and leaves no staged tables."""
+        self.refresh()
+        with temporary_stages(self.spark):
+            yield
+
     def relation(self, table: Table) -> str:
         return sql_name(self.name, table.name)
 

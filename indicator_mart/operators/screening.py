@@ -117,9 +117,7 @@ def screen_sheet_values(rows: DataFrame, strict: bool = False) -> DataFrame:
     return unpivot_months(rows, STRICT_BLANK_GROUP if strict else None).withColumn("reason", reason)
 
 
-def screen_files(
-    sheets: Sheets, catalog: Catalog, star: Star, strict: bool = False
-) -> DataFrame:
+def screen_files(sheets: Sheets, catalog: Catalog, star: Star, strict: bool = False) -> DataFrame:
     """One staged row per file, with its ``status`` and how many values it holds and submits.
 
     Only files with the status ``loaded`` submit values. A ``strict`` load treats a folder as a

@@ -33,6 +33,7 @@ def with_names(rows: DataFrame, star: Star, *dimensions: Dimension) -> DataFrame
     """Add the natural keys of ``dimensions`` to rows that come from the fact table.
 
     A group has at most one fact per month, service and indicator, so no group can crowd this join.
+    An indicator can, but should theirs ever outgrow a broadcast, adaptive execution splits it.
     """
     for dimension in dimensions:
         rows = rows.join(star.lookup(dimension), dimension.id)

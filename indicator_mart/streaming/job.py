@@ -4,9 +4,10 @@ Spark numbers the portions of a stream and, after a stop, repeats the unfinished
 number and rows. Output is published once under that number, so nothing is lost or written twice.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
@@ -23,6 +24,7 @@ STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -71,6 +73,20 @@ def read_landing(spark: SparkSession, table: Table, folder: str) -> DataFrame:
     return arriving_files(spark, table.schema).parquet(folder)
 
 
+def without_repeats(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Each row of a stream once, where rows with equal ``keys`` are copies. Only keys are kept.
+
+    On a stream, ``dropDuplicates`` shuffles every copy of a row to one task. Thinning each batch
+    first keeps a resend loop from swamping that task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates(keys)
+
+
 def append_portion(rows: DataFrame, table: str, number: int) -> None:
     write_once(rows.sparkSession, f"{table}/portion={number}", rows.write.parquet)
 
@@ -79,14 +95,14 @@ def read_portions(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).drop("portion")
 
 
-def appending(rows: DataFrame, folder: str, finish: Transform, mode: str = "append") -> StreamJob:
-    """A job that appends ``finish`` of each portion to the table ``<folder>/output``."""
-    output = f"{folder}/output"
+def appending(aggregate: DataFrame, folder: str) -> StreamJob:
+    """A job that appends the rows of a running aggregate that each portion updates."""
+    spark, output = aggregate.sparkSession, f"{folder}/output"
 
     def handle(portion: DataFrame, number: int) -> None:
-        append_portion(finish(portion), output, number)
+        append_portion(portion, output, number)
 
-    return StreamJob(rows, folder, handle, lambda: read_portions(rows.sparkSession, output), mode)
+    return StreamJob(aggregate, folder, handle, lambda: read_portions(spark, output), "update")
 
 
 def republishing(aggregate: DataFrame, folder: str, finish: Transform) -> StreamJob:

@@ -14,7 +14,14 @@ from indicator_mart.operators.screening import well_formed
 from indicator_mart.schema import INDICATOR, NATURAL_KEY, VALUE
 from indicator_mart.settings import DEFAULT_REPORT, Catalog, ReportSpec
 from indicator_mart.sources.tables import Star
-from indicator_mart.streaming.job import StreamJob, appending, republishing
+from indicator_mart.streaming.job import (
+    StreamJob,
+    append_portion,
+    appending,
+    read_portions,
+    republishing,
+    without_repeats,
+)
 
 
 def first_readings_job(readings: DataFrame, folder: str, catalog: Catalog) -> StreamJob:
@@ -35,7 +42,7 @@ def first_readings_job(readings: DataFrame, folder: str, catalog: Catalog) -> St
             (F.min("portion_time") == F.max("portion_time")).alias("is_new"),
         )
     )
-    return appending(firsts.where("is_new"), folder, lambda new: new.drop("is_new"), "update")
+    return appending(firsts.where("is_new").drop("is_new"), folder)
 
 
 def live_report_job(
@@ -49,11 +56,22 @@ def live_report_job(
 
 def intake_monitor_job(readings: DataFrame, folder: str) -> StreamJob:
     """Keep the feed's daily volumes and fault counts per service."""
-    counts = daily_intake(readings.dropDuplicates(["reading_id"]))
+    counts = daily_intake(without_repeats(readings, ["reading_id"]))
     return republishing(counts, folder, lambda days: days.orderBy("sent_day"))
 
 
 def correction_alerts_job(readings: DataFrame, folder: str, star: Star) -> StreamJob:
-    """Raise one alert per reading that contradicts a stored fact."""
-    fresh = readings.select("reading_id", *NATURAL_KEY, VALUE).dropDuplicates(["reading_id"])
-    return appending(fresh, folder, lambda portion: contradictions(portion, star))
+    """Raise one alert per reading that contradicts a stored fact.
+
+    Alerts are rare, so repeats are looked up in the written alerts and no state is kept.
+    """
+    spark, output = readings.sparkSession, f"{folder}/output"
+
+    def handle(portion: DataFrame, number: int) -> None:
+        alerts = contradictions(portion, star).distinct()
+        if number > 0:
+            alerts = alerts.join(read_portions(spark, output), "reading_id", "left_anti")
+        append_portion(alerts, output, number)
+
+    compared = readings.select("reading_id", *NATURAL_KEY, VALUE)
+    return StreamJob(compared, folder, handle, lambda: read_portions(spark, output))

@@ -21,7 +21,13 @@ from indicator_mart.settings import Catalog
 from indicator_mart.sources.folders import numbered_by_path
 from indicator_mart.sources.workbooks import decoded_sheets
 from indicator_mart.storage import Versions, stage, write_once
-from indicator_mart.streaming.job import StreamJob, append_portion, arriving_files, read_portions
+from indicator_mart.streaming.job import (
+    StreamJob,
+    append_portion,
+    arriving_files,
+    read_portions,
+    without_repeats,
+)
 
 
 def watch_drop_folders(spark: SparkSession, folders: str) -> DataFrame:
@@ -80,5 +86,5 @@ def tidy_rows_job(rows: DataFrame, folder: str, files: DataFrame, catalog: Catal
             lambda: write_once(spark, waiting.path(number), early.write.parquet),
         )
 
-    fresh = rows.dropDuplicates(["file_id", "source_row"])
+    fresh = without_repeats(rows, ["file_id", "source_row"])
     return StreamJob(fresh, folder, handle, lambda: read_portions(spark, output))

@@ -1,5 +1,8 @@
 """Setting up, checking and maintaining the stored mart."""
 
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -7,6 +10,7 @@ from pyspark.sql import functions as F
 from indicator_mart.mart import maintenance
 from indicator_mart.mart.inserts import insert_members
 from indicator_mart.mart.layout import facts_of_member
+from indicator_mart.mart.loads import load_reading_batches
 from indicator_mart.mart.store import Mart
 from indicator_mart.operators.integrity import mart_violations
 from indicator_mart.operators.star_joins import named_values
@@ -14,10 +18,14 @@ from indicator_mart.plans import loading, publishing
 from indicator_mart.schema import (
     FACT_ID,
     FACTS,
+    GROUP_ID,
     GROUPS,
+    INDICATOR_ID,
     MART_TABLES,
+    MONTH_ID,
     READINGS,
     REMOVAL_REQUESTS,
+    SERVICE_ID,
     VALUE,
 )
 from indicator_mart.settings import DEFAULT_REPORT
@@ -59,6 +67,25 @@ def test_an_empty_catalog_finds_the_latest_rows_again(spark, mart, odd_dir):
     assert rows_of(reopened.report()) == report
 
 
+def test_a_long_running_job_sees_what_others_wrote_between_its_loads(spark, mart, star_of):
+    assert mart.facts.isEmpty()
+    other = Mart.open(spark.newSession(), f"{mart.name}_elsewhere", mart.location)
+    other.copy_from(star_of([("2015-01", "A", "SMP", "I", 1)]))
+    maintenance.compact_facts(other)
+    rows = [reading(1, "2015-01", "A", "I", "9"), reading(2, "2015-02", "A", "I", "2")]
+    load_reading_batches(mart, frame(spark, READINGS, rows), CATALOG)
+    other.refresh()
+    assert rows_of(other.facts, VALUE) == [(1,), (2,)]
+
+
+def test_fact_files_hold_one_indicator_in_sorted_order(spark, mart, odd_dir):
+    mart.copy_from(TableFolder(spark, odd_dir), [FACTS])
+    for file in mart.facts.inputFiles():
+        keys = pq.ParquetFile(urlparse(file).path).read([SERVICE_ID, MONTH_ID, GROUP_ID])
+        assert f"/{INDICATOR_ID}=" in file
+        assert keys == keys.sort_by([(name, "ascending") for name in keys.column_names])
+
+
 def test_a_name_in_use_for_another_location_is_refused(spark, mart, tmp_path):
     with pytest.raises(ValueError, match="not as part of the mart"):
         Mart.open(spark, mart.name, str(tmp_path / "elsewhere"))
