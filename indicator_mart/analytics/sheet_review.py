@@ -21,11 +21,14 @@ from indicator_mart.operators.sheets import (
     group_cell,
     has_filled_cell,
     has_key_headers,
+    indicator_cell,
+    month_at,
+    month_count,
     unpivot_months,
 )
 from indicator_mart.operators.skew import join_lookup
 from indicator_mart.operators.star_joins import STORED_VALUE, with_stored_fact
-from indicator_mart.schema import FACT_ID, GROUP, GROUP_ID, GROUPS, MONTH, SERVICE, VALUE
+from indicator_mart.schema import FACT_ID, GROUP, GROUP_ID, GROUPS, SERVICE, VALUE
 from indicator_mart.settings import Catalog
 from indicator_mart.sources.tables import Star
 from indicator_mart.storage import stage
@@ -36,13 +39,14 @@ def header_audit(files: DataFrame) -> DataFrame:
     headers = F.filter(F.coalesce("header", F.array()), is_filled)
     n_distinct = F.size(F.array_distinct(headers))
     n_keys = F.isnotnull("group_column").cast("int") + F.isnotnull("indicator_column").cast("int")
-    n_months = F.size("month_columns")
+    n_months = month_count()
+    months = F.transform("month_columns", lambda at, offset: F.when(at > 0, month_at(offset)))
     return files.where("accepted").select(
         "file_id",
         "group_column",
         "indicator_column",
         n_months.alias("n_months"),
-        F.array_max(f"month_columns.{MONTH}").alias("last_month"),
+        F.array_max(months).alias("last_month"),
         (F.size(headers) - n_distinct).alias("n_repeated"),
         (n_distinct - n_keys - n_months).alias("n_ignored"),
         (has_key_headers() & (n_months > 0)).alias("usable"),
@@ -52,17 +56,15 @@ def header_audit(files: DataFrame) -> DataFrame:
 def cleaning_counts(sheets: Sheets) -> DataFrame:
     """Per file with both key headers: how many rows and cells are left after each cleaning step."""
     is_blank, is_note = ~has_filled_cell(), is_footnote(group_cell())
-    is_keyless = is_missing(trim_label(group_cell())) | cell_at("indicator_column").isNull()
-    filled = F.filter(
-        "month_columns", lambda month: is_filled(F.try_element_at("cells", month["column_no"]))
-    )
+    is_keyless = is_missing(trim_label(group_cell())) | indicator_cell().isNull()
+    filled = F.filter("month_columns", lambda position: cell_at(position).isNotNull())
     n_values = F.when(~is_note, F.size(filled))
     counts = {
         "n_rows": F.count("*"),
         "n_blank": F.count_if(is_blank),
         "n_footnotes": F.count_if(is_note),
         "n_kept": F.count_if(~is_blank & ~is_note),
-        "n_cells": F.sum(F.when(~is_blank & ~is_note, F.size("month_columns"))),
+        "n_cells": F.sum(F.when(~is_blank & ~is_note, month_count())),
         "n_values": F.sum(n_values),
         "n_keyless": F.sum(F.when(is_keyless, n_values)),
     }
@@ -73,7 +75,7 @@ def cleaning_counts(sheets: Sheets) -> DataFrame:
 
 def group_labels(sheets: Sheets, star: Star) -> DataFrame:
     """Every raw group label with its cleaned name, its stored member and how often it occurs."""
-    labels = (
+    labels = stage(
         sheets.rows.select("file_id", group_cell().alias("raw_label"))
         .where(F.col("raw_label").isNotNull() & ~is_footnote(F.col("raw_label")))
         .groupBy("raw_label")

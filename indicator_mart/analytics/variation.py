@@ -171,7 +171,11 @@ def restated_rates(
     indicator: str = RESOLUTION_RATE,
     tolerance: float = 1e-6,
 ) -> DataFrame:
-    """The group rates of published months that loading ``readings`` would add, remove or change."""
+    """The group rates of published months that loading ``readings`` would add, remove or change.
+
+    Stored facts count in both the old and the new state of the mart, and the facts that a load
+    would insert only in the new one, so one shuffle by group serves both reports.
+    """
     columns = [GROUP, SERVICE, MONTH_NO, VALUE]
     stored = with_names(with_month_number(facts_of(star, indicator), star), star, GROUPS, SERVICES)
     offered = first_readings(screen_readings(readings, catalog, star))
@@ -184,7 +188,8 @@ def restated_rates(
     loaded = first_per_key(_clustered(both, [GROUP]), [GROUP, SERVICE, MONTH_NO], ["is_new"])
     states = F.when(F.col("is_new"), F.lit(["new"])).otherwise(F.lit(["old", "new"]))
     totals = _totals(loaded.withColumn("state", F.explode(states)), [GROUP, "state"])
-    rates = _against_previous(totals, [GROUP, "state"]).groupBy(GROUP, MONTH_NO).agg(
+    changes = _against_previous(totals, [GROUP, "state"])
+    rates = changes.groupBy(GROUP, MONTH_NO).agg(
         F.max(F.when(F.col("state") == "old", F.col("rate"))).alias("old_rate"),
         F.max(F.when(F.col("state") == "new", F.col("rate"))).alias("new_rate"),
     )

@@ -4,16 +4,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MONTH_LABEL = r"^(?!0000)[0-9]{4}-(0[1-9]|1[0-2])\z"
+_ENDINGS = [f"-{month:02d}" for month in range(1, 13)]
 
 
 def is_month_label(text: Column) -> Column:
     return text.rlike(_MONTH_LABEL)
 
 
-def month_labels(year: Column) -> Column:
-    """The twelve labels of a year. The calendar has no year 0, which gets none."""
-    labels = (F.concat(_digits(year, 4), F.lit(f"-{month:02d}")) for month in range(1, 13))
-    return F.when(year > 0, F.array(*labels)).otherwise(F.array())
+def month_labels(year: Column) -> list[Column]:
+    """The twelve labels of a year. They are null for year 0, which the calendar does not have."""
+    digits = F.when(year > 0, _year_digits(year))
+    return [F.concat(digits, F.lit(ending)) for ending in _ENDINGS]
 
 
 def first_day(label: Column) -> Column:
@@ -31,13 +32,13 @@ def year_of(number: Column) -> Column:
 
 
 def label_of(number: Column) -> Column:
-    return F.concat(_digits(year_of(number), 4), F.lit("-"), _digits(number % 12 + 1, 2))
+    return F.concat(_year_digits(year_of(number)), F.get(F.lit(_ENDINGS), number % 12))
 
 
 def quarter_label(moment: Column) -> Column:
     """A date's or timestamp's quarter, such as ``2024-Q1``. The labels sort in calendar order."""
-    return F.concat(_digits(F.year(moment), 4), F.lit("-Q"), _digits(F.quarter(moment), 1))
+    return F.concat(_year_digits(F.year(moment)), F.lit("-Q"), F.quarter(moment).cast("string"))
 
 
-def _digits(number: Column, width: int) -> Column:
-    return F.lpad(number.cast("string"), width, "0")
+def _year_digits(year: Column) -> Column:
+    return F.lpad(year.cast("string"), 4, "0")

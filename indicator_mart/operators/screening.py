@@ -13,7 +13,13 @@ from indicator_mart.functions.services import is_listed
 from indicator_mart.functions.text import is_longer, is_missing
 from indicator_mart.operators.integrity import with_unknown_ids
 from indicator_mart.operators.keys import first_per_key
-from indicator_mart.operators.sheets import Sheets, has_filled_cell, has_key_headers, unpivot_months
+from indicator_mart.operators.sheets import (
+    Sheets,
+    has_filled_cell,
+    has_key_headers,
+    month_count,
+    unpivot_months,
+)
 from indicator_mart.operators.skew import join_lookup
 from indicator_mart.schema import (
     FACT_KEY,
@@ -168,7 +174,7 @@ def is_fatal() -> Column:
 
 
 def _file_status(service_conflict: Column, strict: bool) -> Column:
-    no_months = F.size("month_columns") == 0
+    no_months = month_count() == 0
     missing_header = ~has_key_headers()
     if strict:
         # Without months no indicator is ever looked up, so its header is not worth a stop.

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indicator_mart.functions.months import month_labels
+from indicator_mart.functions.months import label_of, month_labels
 from indicator_mart.functions.text import is_filled, is_footnote, null_if_blank, strip_markers
 from indicator_mart.operators.files import FILE_NAME, identify_files
 from indicator_mart.operators.skew import join_lookup
@@ -20,7 +20,7 @@ from indicator_mart.settings import GROUP_HEADER, INDICATOR_HEADER, Catalog
 from indicator_mart.storage import stage
 
 ORIGIN = ("file_id", "source_row", "sent_at")
-LAYOUT = ("group_column", "indicator_column", "month_columns")
+POSITIONS = ("group_column", "indicator_column", "month_columns")
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,7 @@ class Sheets:
 
     ``files`` has a row per spreadsheet found: the columns of ``identify_files``, the ``error`` that
     made it unreadable, its ``header`` and its layout. ``rows`` has each data row of the accepted
-    files once: ``file_id``, ``source_row``, ``cells``, ``sent_at``, the service and the layout.
+    files once: ``file_id``, ``source_row``, ``cells``, ``sent_at``, service, year and layout.
     """
 
     files: DataFrame
@@ -75,27 +75,25 @@ def with_layout(frame: DataFrame) -> DataFrame:
     """Find the key columns and the months of ``file_year`` in ``header``.
 
     Headers must match exactly, and of equal ones the leftmost counts. Positions start at 1.
+    That of an absent key header is null. ``month_columns`` runs from January to December and has 0
+    for an absent month.
     """
 
-    def position(header: Column) -> Column:
-        return F.nullifzero(F.array_position("header", header)).cast("int")
+    def position(header: Column | str) -> Column:
+        return F.zeroifnull(F.array_position("header", header)).cast("int")
 
-    months = F.transform(
-        month_labels(F.col("file_year")),
-        lambda label: F.struct(label.alias(MONTH), position(label).alias("column_no")),
-    )
     return frame.withColumns(
         {
-            "group_column": position(F.lit(GROUP_HEADER)),
-            "indicator_column": position(F.lit(INDICATOR_HEADER)),
-            "month_columns": F.filter(months, lambda month: month["column_no"].isNotNull()),
+            "group_column": F.nullifzero(position(GROUP_HEADER)),
+            "indicator_column": F.nullifzero(position(INDICATOR_HEADER)),
+            "month_columns": F.array(*map(position, month_labels(F.col("file_year")))),
         }
     )
 
 
 def data_rows(rows: DataFrame, layouts: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """The rows below their file's header, with its layout. A very long file is split over tasks."""
-    per_file = layouts.select("file_id", "sent_at", SERVICE, "skiprows", *LAYOUT)
+    per_file = layouts.select("file_id", "sent_at", SERVICE, "file_year", "skiprows", *POSITIONS)
     joined = join_lookup(rows, per_file, ["file_id"], keys_from=keys_from)
     return joined.where(F.col("source_row") > F.col("skiprows") + 1).drop("skiprows")
 
@@ -104,17 +102,30 @@ def has_key_headers() -> Column:
     return F.col("group_column").isNotNull() & F.col("indicator_column").isNotNull()
 
 
+def month_count() -> Column:
+    return F.size(F.array_remove("month_columns", 0))
+
+
+def month_at(offset: Column) -> Column:
+    """The label of the month at an offset in ``month_columns``."""
+    return label_of(F.col("file_year") * 12 + offset)
+
+
 def has_filled_cell() -> Column:
     return F.coalesce(F.exists("cells", is_filled), F.lit(False))
 
 
-def cell_at(position: str) -> Column:
-    """The row's cell at the position in the named column; null if it is blank or absent."""
-    return null_if_blank(F.try_element_at("cells", position))
+def cell_at(position: Column) -> Column:
+    """The row's cell at a position; null if it is blank or absent."""
+    return null_if_blank(F.get("cells", position - 1))
 
 
 def group_cell() -> Column:
-    return cell_at("group_column")
+    return cell_at(F.col("group_column"))
+
+
+def indicator_cell() -> Column:
+    return cell_at(F.col("indicator_column"))
 
 
 def unpivot_months(
@@ -132,9 +143,10 @@ def unpivot_months(
         group = F.coalesce(strip_markers(group_cell()), F.lit(blank_group))
     return (
         rows.where(has_key_headers() & ~is_footnote(group_cell()))
-        .withColumns({GROUP: group, INDICATOR: cell_at("indicator_column")})
-        .select("*", F.inline("month_columns"))
-        .select(*origin, *NATURAL_KEY, cell_at("column_no").alias(VALUE))
+        .withColumns({GROUP: group, INDICATOR: indicator_cell()})
+        .select("*", F.posexplode_outer("month_columns").alias("offset", "column_no"))
+        .withColumn(MONTH, month_at(F.col("offset")))
+        .select(*origin, *NATURAL_KEY, cell_at(F.col("column_no")).alias(VALUE))
         .where(F.col(VALUE).isNotNull())
     )
 

@@ -33,7 +33,7 @@ def with_names(rows: DataFrame, star: Star, *dimensions: Dimension) -> DataFrame
     """Add the natural keys of ``dimensions`` to rows that come from the fact table.
 
     A group has at most one fact per month, service and indicator, so no group can crowd this join.
-    An indicator can, but should theirs ever outgrow a broadcast, adaptive execution splits it.
+    An indicator can; if that dimension ever outgrows a broadcast, adaptive execution splits it.
     """
     for dimension in dimensions:
         rows = rows.join(star.lookup(dimension), dimension.id)
@@ -93,7 +93,7 @@ def facts_in_months_of(rows: DataFrame, star: Star) -> DataFrame:
     so that the filter reaches the scan and the rest of the history is never shuffled.
     """
     column = MONTH if MONTH in rows.columns else MONTH_ID
-    months = rows.select(column).join(star.lookup(MONTHS), column).select(MONTH_ID).distinct()
+    months = rows.select(column).distinct().join(star.lookup(MONTHS), column)
     return star.facts.where(F.col(MONTH_ID).isin([row[MONTH_ID] for row in months.collect()]))
 
 

@@ -39,7 +39,7 @@ SHEET_LOAD_REPORT = f"""
 WITH {_LOADED_SHEETS}, held AS (
     SELECT file_id, count(*) AS n_held, count(*) FILTER ({USABLE_NAMES}) AS n_usable
     FROM tidy GROUP BY ALL
-), judged AS (
+), classed AS (
     SELECT file_id, n_held, n_usable, CASE
         WHEN sigla_servico IS NULL THEN 'bad_name'
         WHEN file_id NOT IN (SELECT file_id FROM data_rows WHERE NOT is_blank) THEN 'empty'
@@ -55,9 +55,9 @@ WITH {_LOADED_SHEETS}, held AS (
 SELECT file_id, status,
        if(status IN ('loaded', 'bad_value') AND n_held > 0, n_held, 0) AS n_values,
        if(n_values > 0, n_held - n_usable, 0) AS n_skipped,
-       (SELECT count(*) FROM submitted s WHERE s.file_id = judged.file_id) AS n_submitted,
-       (SELECT count(*) FROM inserted i WHERE i.file_id = judged.file_id) AS n_inserted
-FROM judged
+       (SELECT count(*) FROM submitted s WHERE s.file_id = classed.file_id) AS n_submitted,
+       (SELECT count(*) FROM inserted i WHERE i.file_id = classed.file_id) AS n_inserted
+FROM classed
 """
 
 LOAD_SHEETS_STOP_ON_ERROR = f"""

@@ -124,7 +124,7 @@ well_formed AS (
 )"""
 
 SCREENED_READINGS = f"""
-judged AS (
+classed AS (
     SELECT DISTINCT *, CASE
         WHEN valor IS NULL THEN 'no_value'
         WHEN sigla_servico NOT IN (SELECT sigla_servico FROM service_catalog) THEN 'unknown_service'
@@ -139,7 +139,7 @@ judged AS (
     SELECT *, coalesce(fault, CASE
         WHEN bool_or(fault = 'bad_value') OVER (PARTITION BY batch_id) THEN 'batch_voided'
     END) AS reason
-    FROM judged
+    FROM classed
 ), accepted AS (
     SELECT * REPLACE ({number("valor")} AS valor) FROM screened WHERE reason IS NULL
 )"""

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from indicator_mart.functions.text import is_filled, null_if_blank
 from indicator_mart.operators.files import FILE_NAME, identify_files
-from indicator_mart.operators.sheets import Sheets, with_layout
+from indicator_mart.operators.sheets import POSITIONS, Sheets, with_layout
 from indicator_mart.operators.skew import spread
 from indicator_mart.schema import SERVICE
 from indicator_mart.settings import Catalog
@@ -33,14 +33,15 @@ def decoded_sheets(workbooks: DataFrame, catalog: Catalog, pattern: str = FILE_N
     schema = StructType(
         [*found.select(carried).schema, *from_arrow_schema(opendocument.DECODED_FIELDS)]
     )
-    decoded = stage(loadable.mapInArrow(opendocument.decode_batches, schema))
+    decoded = stage(with_layout(loadable.mapInArrow(opendocument.decode_batches, schema)))
 
-    outcomes = decoded.where(F.col("first_row").isNull()).select("file_id", "header", "error")
-    runs = with_layout(decoded.where(F.col("first_row").isNotNull()))
+    has_rows = F.col("first_row").isNotNull()
+    outcomes = decoded.where(~has_rows).select("file_id", "error", "header", *POSITIONS)
+    runs = decoded.where(has_rows)
     rows = runs.withColumn("source_row", F.explode(F.sequence("first_row", "last_row")))
     return Sheets(
-        with_layout(found.drop("content").join(outcomes, "file_id", "left")),
-        rows.drop("first_row", "last_row", "error", "file_year"),
+        found.drop("content").join(outcomes, "file_id", "left"),
+        rows.drop("first_row", "last_row", "error"),
     )
 
 

@@ -36,6 +36,7 @@ def replay(
 
 
 def _by_range(rows: DataFrame, order: str, n_portions: int) -> Column:
+    """Portion numbers by quantile. The cuts travel as text, which no time zone can shift."""
     shares = [number / n_portions for number in range(1, n_portions + 1)]
     cuts = rows.agg(F.percentile_approx(order, shares, 100).cast("array<string>")).first()[0] or []
     kind = rows.schema[order].dataType

@@ -88,7 +88,8 @@ def test_month_labels_and_their_first_days(spark):
     }
     assert_maps(spark, months.first_day, expected)
     twelve = [f"0815-{month:02d}" for month in range(1, 13)]
-    assert_maps(spark, months.month_labels, {815: twelve, 0: [], None: []}, "int")
+    labels = evaluate(spark, lambda year: F.array(months.month_labels(year)), [815, 0], "int")
+    assert labels == [twelve, [None] * 12]
 
 
 def test_month_numbers_lead_back_to_their_labels(spark):
