@@ -89,7 +89,8 @@ def cell_xml(cell: object) -> str:
         return f'<table:table-cell office:value-type="float" office:value="{cell}"/>'
     if cell.startswith("<table:"):
         return cell
-    return text_cell(f"<text:p>{escape(cell)}</text:p>")
+    text = escape(cell, {"\r": "&#13;"})
+    return text_cell(f"<text:p>{text}</text:p>")
 
 
 def text_cell(markup: str) -> str:

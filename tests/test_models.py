@@ -145,6 +145,20 @@ def test_a_figure_that_fits_the_market_but_not_its_report_ranks_first(star_of):
     assert len(others) + 2 == len(MONTHS) * 50
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        learning.forecast_next_value,
+        learning.predict_decline,
+        learning.cluster_group_profiles,
+        learning.impute_missing_values,
+    ],
+)
+def test_zeros_negatives_and_gaps_give_finite_results(spark, odd_dir, job):
+    figures = [row[-1] for row in job(spark, odd_dir).collect()]
+    assert figures and np.isfinite(figures).all()
+
+
 def test_odd_reports_all_get_a_finite_score(spark, odd_dir):
     sizes = stored_values(odd_dir).groupby(["id_tempo", "id_grupo_economico", "id_servico"]).size()
     scores = learning.score_implausible_reports(spark, odd_dir).toPandas()

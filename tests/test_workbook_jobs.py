@@ -1,12 +1,12 @@
-"""The workbook jobs on the sample files.
+"""The workbook jobs against the SQL for the same sheets as text exports.
 
-SQL cannot open a spreadsheet, so a naive decoder turns the files into text exports first, and the
-SQL for loading those says what the jobs must return.
+SQL cannot open a spreadsheet. The sample files are therefore decoded by a naive reader first, and
+the made-up odd sheets are encoded as files.
 """
 
 import io
 import shutil
-from collections import Counter
+from collections import defaultdict
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 from zipfile import BadZipFile, ZipFile
@@ -15,9 +15,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from indicator_mart.plans import loading, loading_sql, spreadsheets, spreadsheets_sql, streams
-from indicator_mart.schema import MART_TABLES, SERVICE_CATALOG, SHEET_FILES, SHEET_ROWS
-from tests.builders import arrow_table
+from indicator_mart.schema import MART_TABLES, SERVICE_CATALOG, SHEET_FILES, SHEET_ROWS, WORKBOOKS
+from tests.builders import arrow_table, document_xml, row_xml, write_tables, zipped
 from tests.comparing import assert_matches_sql, rows_of, run_sql
+from tests.odd_tables import odd_tables
 
 
 def shown_text(node) -> str:
@@ -94,4 +95,30 @@ def test_the_load_report_accounts_for_every_file(spark, sample_dir, as_exports):
             row["status"] = "unreadable"
     report = rows_of(loading.workbook_load_report(spark, sample_dir))
     assert report == sorted(tuple(row.values()) for row in expected)
-    assert len(Counter(status for _, status, *_ in report)) >= 6
+    assert len({status for _, status, *_ in report}) >= 6
+
+
+@pytest.fixture(scope="module")
+def odd_workbooks(tmp_path_factory) -> str:
+    """The odd tables, with workbooks that hold the same cells as the text exports."""
+    tables, sheets = odd_tables(), defaultdict(dict)
+    for number, row, cells in tables[SHEET_ROWS]:
+        sheets[number][row] = cells
+
+    def encode(rows: dict) -> bytes:
+        numbers = range(1, max(rows, default=0) + 1)
+        return zipped(document_xml("".join(row_xml(rows.get(row) or []) for row in numbers)))
+
+    tables[WORKBOOKS] = [(*file, encode(sheets[file[0]])) for file in tables[SHEET_FILES]]
+    return write_tables(tmp_path_factory.mktemp("odd_workbooks"), tables)
+
+
+@pytest.mark.usefixtures("large_cluster")
+def test_odd_workbooks_decode_and_load_like_their_exports(spark, odd_workbooks):
+    cells = spreadsheets.decode_workbooks(spark, odd_workbooks)
+    assert assert_matches_sql(cells, spreadsheets_sql.FILLED_CELLS, odd_workbooks) > 0
+    facts = loading.load_workbooks(spark, odd_workbooks)
+    assert assert_matches_sql(facts, loading_sql.FACTS_FROM_SHEETS, odd_workbooks) > 0
+    report = loading.workbook_load_report(spark, odd_workbooks)
+    report = report.withColumnRenamed("workbook_id", "file_id")
+    assert assert_matches_sql(report, loading_sql.SHEET_LOAD_REPORT, odd_workbooks) > 0
