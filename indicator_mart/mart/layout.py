@@ -8,7 +8,7 @@ skips whole files, and a read of one month skips all but a few pages of each ban
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indicator_mart.operators.skew import estimated_bytes, shuffle_partitions
+from indicator_mart.operators.skew import partitions_for
 from indicator_mart.schema import GROUP_ID, INDICATOR_ID, MONTH_ID, SERVICE_ID, Dimension
 from indicator_mart.sources.tables import Star
 
@@ -17,17 +17,11 @@ PARTITION_COLUMN = INDICATOR_ID
 # One month of a band fills a few Parquet pages, the smallest unit that a reader can skip.
 GROUPS_PER_BAND = 65_536
 
-# A small load still writes its folders in parallel, but does not scatter them into tiny files.
-MIN_WRITE_TASKS = 8
-BYTES_PER_WRITE_TASK = 128 << 20
-
 
 def arrange_facts(facts: DataFrame) -> DataFrame:
     """Facts in writing order. Ranges keep tasks even, however large one indicator is."""
     band = F.floor(F.col(GROUP_ID) / GROUPS_PER_BAND)
-    n_tasks = max(MIN_WRITE_TASKS, estimated_bytes(facts) // BYTES_PER_WRITE_TASK)
-    n_tasks = min(n_tasks, shuffle_partitions(facts))
-    ranges = facts.repartitionByRange(n_tasks, PARTITION_COLUMN, SERVICE_ID, GROUP_ID)
+    ranges = facts.repartitionByRange(partitions_for(facts), PARTITION_COLUMN, SERVICE_ID, GROUP_ID)
     return ranges.sortWithinPartitions(PARTITION_COLUMN, SERVICE_ID, band, MONTH_ID, GROUP_ID)
 
 

@@ -11,6 +11,10 @@ from indicator_mart.storage import stage
 # A key with fewer rows than this is never worth splitting.
 MIN_ROWS_TO_SPLIT = 5_000
 
+# Small inputs are still written in parallel, but not scattered into thousands of tiny files.
+MIN_PARTITIONS = 8
+BYTES_PER_PARTITION = 128 << 20
+
 _PIECES_PER_PARTITION = 4
 _BUCKETS_PER_PIECE = 16
 _SALT = "_salt"
@@ -31,6 +35,12 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def partitions_for(frame: DataFrame) -> int:
+    """How many partitions suit ``frame`` where each of them costs files of its own."""
+    by_size = max(MIN_PARTITIONS, estimated_bytes(frame) // BYTES_PER_PARTITION)
+    return min(by_size, shuffle_partitions(frame))
+
+
 def fits_in_broadcast(frame: DataFrame) -> bool:
     """Whether the optimizer puts ``frame`` within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

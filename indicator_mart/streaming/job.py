@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from indicator_mart.schema import Table
-from indicator_mart.session import default_settings
+from indicator_mart.session import temporary_settings
 from indicator_mart.storage import Versions, make_folder, stage, temporary_stages, write_once
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -32,7 +32,8 @@ STATE_STORE = {
 class StreamJob:
     """Hands each portion of ``rows`` and its number to ``handle``, saving progress in ``folder``.
 
-    ``result`` reads what the job has written so far.
+    ``result`` reads what the job has written so far. ``state_partitions`` is fixed by the first
+    start, and defaults to the session's shuffle partitions.
     """
 
     rows: DataFrame
@@ -40,18 +41,27 @@ class StreamJob:
     handle: Callable[[DataFrame, int], object]
     result: Callable[[], DataFrame]
     output_mode: str = "append"
+    state_partitions: int | None = None
 
     def start(self, **trigger) -> StreamingQuery:
         """Start, or resume, in the background. The arguments are those of Spark's ``trigger``."""
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._process)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
-        with default_settings(self.rows.sparkSession, STATE_STORE):
+        with temporary_settings(self.rows.sparkSession, self._state_settings()):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Process everything that has landed since the last run, then stop."""
         self.start(availableNow=True).awaitTermination()
 
+    def _state_settings(self) -> dict[str, str]:
+        """``STATE_STORE`` where the session has made no choice of its own."""
+        conf = self.rows.sparkSession.conf
+        settings = {key: conf.get(key, value) for key, value in STATE_STORE.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        return settings
+
     def _process(self, portion: DataFrame, number: int) -> None:
         """Stage the portion, so that state advances once however often the handler reads it.
 

@@ -1,10 +1,12 @@
 """Running a streaming job over rows that are already in a table, such as for a backfill."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from indicator_mart.operators.skew import partitions_for
 from indicator_mart.schema import Table
 from indicator_mart.storage import new_folder
 from indicator_mart.streaming.job import StreamJob, read_landing
@@ -31,7 +33,7 @@ def replay(
     for number in range(n_portions):
         rows.where(portion == number).write.mode("append").parquet(landing)
         run = job(read_landing(spark, table, landing), folder)
-        run.catch_up()
+        replace(run, state_partitions=partitions_for(rows)).catch_up()
     return run.result()
 
 

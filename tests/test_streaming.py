@@ -59,6 +59,16 @@ def test_only_the_first_reading_of_a_key_is_ever_passed_on(feed):
     assert rows_of(send(first + later), "reading_id", "valor") == [(2, 2), (5, 5)]
 
 
+def test_a_job_sizes_its_state_without_changing_the_session(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    frame(spark, READINGS, [reading(1, "2015-01", "A", "I", "1")]).write.parquet(landing)
+    job = readings.intake_monitor_job(read_landing(spark, READINGS, landing), str(tmp_path))
+    before = spark.conf.getAll
+    replace(job, state_partitions=2).catch_up()
+    assert spark.conf.getAll == before
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == 2
+
+
 def test_a_correction_replaces_its_value_in_the_live_report(feed):
     send = feed(READINGS, readings.live_report_job, CATALOG)
     figures = ("Mes", "Taxa de variação media")
