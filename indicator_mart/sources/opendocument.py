@@ -26,6 +26,10 @@ _CELL_REPEATS = _TABLE + "number-columns-repeated"
 
 _ROWS_PER_BATCH = 4096
 
+# Far beyond any office suite. A few bytes that claim more would exhaust a task's memory.
+_MAX_ROWS = (1 << 31) - 1
+_MAX_RUN = 1 << 24
+
 DECODED_FIELDS = pa.schema(
     {
         "header": pa.list_(pa.string()),
@@ -56,23 +60,22 @@ def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _decode_file(content: bytes, header_row: int) -> Iterator[tuple]:
     """A record per run of equal data rows, then one without rows for the file as a whole."""
+    header = None
     try:
-        archive = _open_checked(content)
+        for first, last, cells in _first_sheet(_open_checked(content)):
+            if first <= header_row <= last:
+                header = cells
+            if last > header_row:
+                yield header, None, max(first, header_row + 1), last, cells
     except Exception as error:
-        # Damaged archives fail in many ways, and none of them may stop the other files.
+        # Damaged files fail in many ways, and none of them may stop the other files.
         yield None, f"{type(error).__name__}: {error}", None, None, None
-        return
-    header = None
-    for first, last, cells in _first_sheet(archive):
-        if first <= header_row <= last:
-            header = cells
-        if last > header_row:
-            yield header, None, max(first, header_row + 1), last, cells
-    yield header, None, None, None, None
+    else:
+        yield header, None, None, None, None
 
 
 def _open_checked(content: bytes) -> ZipFile:
-    """Read through the whole document first, so that no row leaves a file that breaks off later."""
+    """Check the whole document, later sheets included, without building any of its tree."""
     archive = ZipFile(io.BytesIO(content))
     parser = ElementTree.XMLParser(target=object())
     with archive.open("content.xml") as document:
@@ -90,7 +93,8 @@ def _first_sheet(archive: ZipFile) -> Iterator[tuple[int, int, list[str | None]]
             if element.tag == _ROW:
                 first, n_rows = n_rows + 1, n_rows + _count(element, _ROW_REPEATS)
                 if cells := _cells(element):
-                    yield first, n_rows, cells
+                    _at_most(_MAX_RUN, n_rows - first + 1, "equal rows")
+                    yield first, _at_most(_MAX_ROWS, n_rows, "rows"), cells
                 element.clear()
             elif element.tag == _SHEET:
                 return
@@ -106,11 +110,13 @@ def _cells(row: ElementTree.Element) -> list[str | None]:
             text = "".join(map(_text, cell))
         else:
             text = kind and cell.get(_VALUE_ATTRIBUTES.get(kind, _VALUE))
+        repeats = _count(cell, _CELL_REPEATS)
         if text:
-            cells += [None] * n_empty + [text] * _count(cell, _CELL_REPEATS)
+            _at_most(_MAX_RUN, len(cells) + n_empty + repeats, "columns")
+            cells += [None] * n_empty + [text] * repeats
             n_empty = 0
         else:
-            n_empty += _count(cell, _CELL_REPEATS)
+            n_empty += repeats
     return cells
 
 
@@ -118,10 +124,16 @@ def _text(element: ElementTree.Element) -> str:
     if element.tag == _OFFICE + "annotation":
         return ""
     if element.tag == _TEXT + "s":
-        return " " * _count(element, _TEXT + "c")
+        return " " * _at_most(_MAX_RUN, _count(element, _TEXT + "c"), "spaces")
     return (element.text or "") + "".join(_text(child) + (child.tail or "") for child in element)
 
 
 def _count(element: ElementTree.Element, attribute: str) -> int:
     count = element.get(attribute)
     return int(count) if count and count.isdecimal() else 1
+
+
+def _at_most(limit: int, count: int, what: str) -> int:
+    if count > limit:
+        raise ValueError(f"{count} {what} are more than a spreadsheet can hold")
+    return count

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from indicator_mart.functions.text import is_filled, null_if_blank
 from indicator_mart.operators.files import FILE_NAME, identify_files
 from indicator_mart.operators.sheets import POSITIONS, Sheets, with_layout
-from indicator_mart.operators.skew import spread
+from indicator_mart.operators.skew import join_lookup, spread
 from indicator_mart.schema import SERVICE
 from indicator_mart.settings import Catalog
 from indicator_mart.sources import opendocument
@@ -51,11 +51,13 @@ def unreadable_files(sheets: Sheets) -> DataFrame:
 
 
 def filled_cells(sheets: Sheets) -> DataFrame:
-    """One row per filled data cell of ``decoded_sheets``, with the header that names its column."""
+    """One row per filled data cell of the readable ``decoded_sheets``, with its column's header."""
+    failed = stage(unreadable_files(sheets).select("file_id"))
     header = null_if_blank(F.try_element_at("header", "column_no"))
     is_leftmost = F.array_position("header", header) == F.col("column_no")
     return (
-        sheets.rows.select("*", F.posexplode("cells").alias("offset", "cell_text"))
+        join_lookup(sheets.rows, failed, ["file_id"], "left_anti")
+        .select("*", F.posexplode("cells").alias("offset", "cell_text"))
         .where(is_filled(F.col("cell_text")))
         .withColumn("column_no", F.col("offset") + 1)
         .select(

@@ -106,6 +106,20 @@ def test_unreadable_files_give_an_error_and_no_rows(spark):
     assert rows_of(filled_cells(sheets)) == [(0, 10, 1, "h", "1")]
 
 
+def test_impossible_repeat_counts_make_only_their_own_file_unreadable(spark):
+    huge = 10**12
+    endings = [
+        row_xml([None], huge),
+        row_xml([None], huge) + row_xml([2]),
+        row_xml([2], 10**9),
+        [typed_cell("float", f'office:value="2" table:number-columns-repeated="{huge}"')],
+        [text_cell(f'<text:p><text:s text:c="{huge}"/></text:p>')],
+    ]
+    sheets = decode(spark, *(spreadsheet(["h"], [1], ending) for ending in endings))
+    assert rows_of(unreadable_files(sheets), "file_id") == [(1,), (2,), (3,), (4,)]
+    assert rows_of(filled_cells(sheets)) == [(0, 10, 1, "h", "1")]
+
+
 def test_names_decide_what_is_found_and_accepted(spark, tmp_path):
     expected = {
         "SMP2015.ods": ("SMP", 2015),
