@@ -17,7 +17,7 @@ _LOCATION = re.compile(r"(?:(?P<scheme>\w+):)?(?://(?P<host>[^/]*))?(?P<path>.*)
 
 def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The files at each ``location``: those directly in a folder, the file itself, or none."""
-    resolve = _resolver()
+    resolve = resolver()
     for batch in batches:
         for location in batch["location"].to_pylist():
             system, path = resolve(location)
@@ -34,7 +34,7 @@ def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add each file's ``content``, one file at a time. A file that has vanished has no bytes."""
-    resolve = _resolver()
+    resolve = resolver()
     for batch in batches:
         for index, location in enumerate(_locations(batch)):
             system, path = resolve(location)
@@ -48,7 +48,7 @@ def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each row's ``content`` to its file and pass the other columns on."""
-    resolve = _resolver()
+    resolve = resolver()
     for batch in batches:
         for location, content in zip(_locations(batch), batch["content"]):
             system, path = resolve(location)
@@ -62,7 +62,7 @@ def _locations(batch: pa.RecordBatch) -> Iterator[str]:
     return map("/".join, zip(batch["folder"].to_pylist(), batch["file_name"].to_pylist()))
 
 
-def _resolver():
+def resolver():
     """A function from a Hadoop-style location to a file system and path, reusing connections."""
     connect = cache(fs.FileSystem.from_uri)
 
