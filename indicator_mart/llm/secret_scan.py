@@ -42,8 +42,12 @@ class RandomnessModel:
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """Positive if ``token`` is likelier as a random string than as an identifier."""
-        table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
-        return F.aggregate(_transitions(token), F.lit(0.0), lambda total, pair: total + table[pair])
+        return bind(
+            F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>"),
+            lambda table: F.aggregate(
+                _transitions(token), F.lit(0.0), lambda total, pair: total + table[pair]
+            ),
+        )
 
     def spans(self, text: Column) -> Column:
         """The tokens of ``text`` that look random, each scored with its log-likelihood ratio."""
