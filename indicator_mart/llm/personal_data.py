@@ -129,7 +129,7 @@ FURTHER = (
     ),
     Recognizer(
         "national_phone",
-        r"[(\d](?<![\w+.-].|[\d)] .)\d{2,3}\)?[ .-]?\d{3}[ .-]\d{4}(?![\w-])",
+        r"[(\d](?<![\w+.(-].|[\d)] .)\d{2,3}\)?[ .-]?\d{3}[ .-]\d{4}(?![\w-])",
         _has_digits(10, 11),
         30,
         _PHONE_CUES,
