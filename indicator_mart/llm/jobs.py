@@ -1,4 +1,4 @@
-"""Complete jobs over a folder with ``documents``, ``pages``, ``benchmark`` and ``labels`` tables."""
+"""Complete jobs over a folder with ``documents``, ``pages``, ``benchmark`` and ``labels``."""
 
 from collections.abc import Sequence
 
@@ -40,11 +40,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the pages as WARC in the shared folder, and index what can be read back from there."""
+    """Archive the pages as WARC in the shared folder, and index what is read back from there."""
     files = write_archives(read_table(spark, data_dir, "pages"), new_folder(spark, "archives"))
-    return index_archives(files).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "n_segments", "error"
-    )
+    per_page = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return index_archives(files).select(*per_page, "n_segments", "error")
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +70,7 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that differ at most in their runs of white space, and keep one of each."""
+    """Group the documents that differ only in their runs of white space, and keep one of each."""
     return mark_exact_duplicates(read_table(spark, data_dir, "documents"))
 
 

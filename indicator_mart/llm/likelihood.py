@@ -93,8 +93,8 @@ def _adapt(vocabulary: Vocabulary, words: DataFrame) -> Vocabulary:
             totals += lattice.expected_counts(batch["n_training"].to_numpy())
         yield pa.record_batch({"piece": np.flatnonzero(totals), "count": totals[totals > 0]})
 
-    partial_counts = words.select("word", "n_training").mapInArrow(expect, "piece long, count double")
-    pieces, counts = partial_counts.groupBy("piece").sum("count").toArrow().columns
+    per_task = words.select("word", "n_training").mapInArrow(expect, "piece long, count double")
+    pieces, counts = per_task.groupBy("piece").sum("count").toArrow().columns
     totals = np.bincount(pieces.to_numpy(), counts.to_numpy(), len(vocabulary.log_probs))
     return vocabulary.reweighted(totals, PRIOR_COUNT)
 
@@ -176,4 +176,5 @@ def _sum_frequent(frequent: pa.Table, texts: pa.Array) -> pa.Array:
         np.bincount(owners, np.append(frequent[name], 0.0)[places], len(texts)).astype(float)
         for name in _TERMS
     )
-    return pa.StructArray.from_arrays([words.counts, rare_lists, *sums], ["n_words", "rare", *_TERMS])
+    columns = [words.counts, rare_lists, *sums]
+    return pa.StructArray.from_arrays(columns, ["n_words", "rare", *_TERMS])

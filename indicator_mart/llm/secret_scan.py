@@ -1,9 +1,9 @@
 """Secrets in texts: fixed patterns, and tokens that look more random than any identifier.
 
 Two character Markov models, one of random strings and one of ordinary identifiers, are counted
-from labelled samples. A token is a secret if the log-likelihood ratio between them is high. Training
-and scanning use Spark's built-in functions only; the model is a table over a fixed alphabet, and a
-scan is one pass without shuffles.
+from labelled samples. A token is a secret if the log-likelihood ratio between them is high.
+Training and scanning use Spark's built-in functions only; the model is a table over a fixed
+alphabet, and a scan is one pass without shuffles.
 """
 
 import json

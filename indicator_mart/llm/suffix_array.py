@@ -6,7 +6,7 @@ import numpy as np
 def repeated_suffixes(
     tokens: np.ndarray, depth: int, min_count: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes whose first ``depth`` tokens occur at least ``min_count`` times, and their ranks.
+    """The suffixes whose first ``depth`` tokens occur ``min_count`` times or more, with ranks.
 
     This is the suffix array of the non-negative ``tokens``, built by prefix doubling as far as
     ``depth``. Suffixes with equal ranks share that many tokens; they are adjacent and in the order

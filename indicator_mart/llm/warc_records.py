@@ -41,6 +41,7 @@ def segments_of(fields: Fields, block: bytes, segment_bytes: int) -> Iterator[tu
     origin = fields["WARC-Record-ID"]
     yield fields | {"WARC-Segment-Number": 1}, block[:segment_bytes]
     for number, start in enumerate(range(segment_bytes, len(block), segment_bytes), 2):
+        stop = start + segment_bytes
         continuation = {
             "WARC-Type": "continuation",
             "WARC-Record-ID": f"<urn:uuid:{uuid5(NAMESPACE_URL, f'{origin}#{number}')}>",
@@ -48,9 +49,9 @@ def segments_of(fields: Fields, block: bytes, segment_bytes: int) -> Iterator[tu
             "WARC-Target-URI": fields["WARC-Target-URI"],
             "WARC-Segment-Origin-ID": origin,
             "WARC-Segment-Number": number,
-            "WARC-Segment-Total-Length": len(block) if start + segment_bytes >= len(block) else None,
+            "WARC-Segment-Total-Length": len(block) if stop >= len(block) else None,
         }
-        yield continuation, block[start : start + segment_bytes]
+        yield continuation, block[start:stop]
 
 
 def http_response(payload: bytes, chunk_bytes: int) -> bytes:

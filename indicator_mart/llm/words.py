@@ -70,7 +70,7 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
 
 
 def code_point_spans(words: Words, first: np.ndarray, last: np.ndarray) -> pa.ListArray:
-    """Per text, the ``start`` and ``end`` of ordered, disjoint runs from word ``first`` to ``last``."""
+    """Per text, the ``start`` and ``end`` of the ordered runs from word ``first`` to ``last``."""
     owners = np.searchsorted(words.offsets, first, side="right") - 1
     continuations = np.flatnonzero(np.frombuffer(words.joined, np.int8) < -64)
     origins, starts, ends = (

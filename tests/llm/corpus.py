@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = """
-    blocks bucket component copies count digest found group_size hash host keep_id kept payload place
-    row score shard size source_key spans target toxic trains weight word
+    blocks bucket component copies count digest found group_size hash host keep_id kept payload
+    place row score shard size source_key spans target toxic trains weight word
 """.split()
 
 
@@ -39,7 +39,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def assert_same_columns(result: DataFrame, docs: DataFrame) -> None:
     assert result.dtypes == docs.dtypes
-    assert {tuple(row) for row in result.select(CLASHING_NAMES).collect()} <= {tuple(CLASHING_NAMES)}
+    assert set(result.select(CLASHING_NAMES).collect()) <= {tuple(CLASHING_NAMES)}
 
 
 def sample_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:

@@ -37,7 +37,8 @@ def test_the_suffix_array_agrees_with_sorting_all_runs(tokens, depth, min_count)
         ("<div><a href=/>Home</a> | <a href=/x>Our products</a></div><p>text", ["text"]),
         ("<body class=has-sidebar><form><main><p>text</p><form>Search</form></main>", ["text"]),
         (
-            "<header><h1>Site</h1></header><div>Cookies!</div><article><header><h1>Title</h1></header>"
+            "<header><h1>Site</h1></header><div>Cookies!</div>"
+            "<article><header><h1>Title</h1></header>"
             "<p>Text <a href=x>link</a></p><aside>Related</aside><footer>Tags</footer>"
             "<section id=userComments><article>First!</article></section></article>",
             ["Title", "Text link"],
@@ -91,7 +92,8 @@ def test_odd_pages(spark):
         *[(6, "http://d/", f"{reprint} six"), (7, "http://d/", f"{reprint} seven")],
         (8, "http://e/", "<div>" * 20_000 + "deep" + "<a " * 20_000),
     ]
-    assert [text for _, text in rows_of(extract_main_text(pages(spark, rows)), "page_id", "text")] == [
+    texts = rows_of(extract_main_text(pages(spark, rows)), "page_id", "text")
+    assert [text for _, text in texts] == [
         *["no id", "", "", "", "twice", "twice", long],
         *[f"{reprint} six", f"{reprint} seven", "deep"],
     ]

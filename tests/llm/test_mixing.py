@@ -25,8 +25,8 @@ def reshared_targets(sizes: dict, weights: dict) -> dict:
 
 
 def test_on_the_sample_tables(spark, sample_dir):
-    docs = sample_rows(sample_dir, "documents", "doc_id", "source", "text")
-    mix = jobs.source_mix(spark, sample_dir).toPandas().set_index("doc_id").loc[[d[0] for d in docs]]
+    docs = sorted(sample_rows(sample_dir, "documents", "doc_id", "source", "text"))
+    mix = jobs.source_mix(spark, sample_dir).toPandas().sort_values("doc_id")
     assert mix["size"].tolist() == [len(plain_words(text)) for *_, text in docs]
     assert (mix.taken <= 3 * mix["size"]).all()
     sources = mix.assign(source=[source for _, source, _ in docs]).groupby("source")
@@ -39,9 +39,10 @@ def test_on_the_sample_tables(spark, sample_dir):
 
 
 def test_weights_cycle_by_code_point_with_null_last(spark):
-    names = ["", "B", "a", "￿", "😀", None]
+    names = ["", "B", "a", "\uffff", "😀", None]
     docs = table(spark, DOCUMENTS, [(1, name, "x") for name in names * 2])
-    assert dict(cycling_weights(docs, [1, 2, 3, 4]).collect()) == dict(zip(names, [1, 2, 3, 4, 1, 2]))
+    weights = dict(cycling_weights(docs, [1, 2, 3, 4]).collect())
+    assert [weights[name] for name in names] == [1, 2, 3, 4, 1, 2]
 
 
 @pytest.mark.usefixtures("large_cluster")

@@ -137,7 +137,8 @@ def test_the_models_tell_unseen_random_strings_from_identifiers(spark, model):
 
 
 def test_a_model_without_samples_finds_only_the_patterns(spark):
-    samples = table(spark, "token string, is_random boolean", [(None, True), ("a", None), ("", True)])
+    rows = [(None, True), ("a", None), ("", True)]
+    samples = table(spark, "token string, is_random boolean", rows)
     docs = documents(spark, [(1, "q8Zr2LxV0mNf7KtB3wYc token=abcdef")])
     assert spans_by_id(find_secrets(docs, train_randomness(samples))) == {1: [("assign", 21, 33)]}
 

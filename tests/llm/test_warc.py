@@ -40,16 +40,16 @@ def test_odd_pages_survive_segments_chunks_and_rolling_files(spark, tmp_path):
     assert files.count() > 10
 
     stored = read_archives(files).where("record_type = 'response'")
-    assert rows_of(stored, "page_id", "payload") == [(n, (h or "").encode()) for n, _, h in rows[1:9]]
+    payloads = [(number, (html or "").encode()) for number, _, html in rows]
+    assert rows_of(stored, "page_id", "payload") == payloads[1:9]
     assert rows_of(stored.where("page_id < 3"), "url") == [
         ("about:blank",),
         ("http://a/%0D%0Ax:%20y",),
     ]
-    index = rows_of(index_archives(files), "page_id", "payload_bytes", "payload_digest", "refers_to")
-    assert index == [
-        (n, len(payload), sha256(payload).hexdigest(), 7 if html == copy and n != 7 else None)
-        for n, _, html in rows
-        for payload in [(html or "").encode()]
+    index = index_archives(files)
+    assert rows_of(index, "page_id", "payload_bytes", "payload_digest", "refers_to") == [
+        (n, len(body), sha256(body).hexdigest(), 7 if body == copy.encode() and n != 7 else None)
+        for n, body in payloads
     ]
 
 
@@ -85,7 +85,8 @@ def test_segments_are_reassembled_in_any_order_and_damage_is_named(spark, tmp_pa
     }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    files = table(spark, "location string", [(f"{tmp_path}/{name}",) for name in [*contents, "gone"]])
+    locations = [(f"{tmp_path}/{name}",) for name in [*contents, "gone"]]
+    files = table(spark, "location string", locations)
     found = rows_of(read_archives(files), "record_id", "error", "payload")
     assert [row[0] for row in found[:3]] == [None] * 3
     assert found[3:] == [
