@@ -12,7 +12,7 @@ from indicator_mart.operators.star_joins import STORED_VALUE, with_stored_fact,
 from indicator_mart.schema import FACT_ID, FACT_KEY, MONTH, NATURAL_KEY, SERVICE, VALUE
 from indicator_mart.settings import Catalog
 from indicator_mart.sources.tables import Star
-from indicator_mart.storage import stage
+from indicator_mart.storage import leaving_only_its_result, stage
 
 
 def repair_proposals(readings: DataFrame) -> DataFrame:
@@ -31,6 +31,7 @@ def repair_proposals(readings: DataFrame) -> DataFrame:
     return join_lookup(faults, batches, ["batch_id"]).select(*faults.columns, "batch_repaired")
 
 
+@leaving_only_its_result
 def dry_run(readings: DataFrame, catalog: Catalog, star: Star) -> DataFrame:
     """Each well-formed reading with its ids and status: stored, insertable or needs_member."""
     status = (

@@ -31,7 +31,7 @@ from indicator_mart.operators.star_joins import STORED_VALUE, with_stored_fact
 from indicator_mart.schema import FACT_ID, GROUP, GROUP_ID, GROUPS, SERVICE, VALUE
 from indicator_mart.settings import Catalog
 from indicator_mart.sources.tables import Star
-from indicator_mart.storage import stage
+from indicator_mart.storage import leaving_only_its_result, stage
 
 
 def header_audit(files: DataFrame) -> DataFrame:
@@ -115,7 +115,12 @@ def footnote_links(sheets: Sheets) -> DataFrame:
 
 def reconciliation(sheets: Sheets, star: Star) -> DataFrame:
     """Per file: how many of its values are unusable, absent from the mart, equal or different."""
-    values = stage(with_numbers(unpivot_months(sheets.rows)).drop("sent_at"))
+    return _reconciled(sheets.rows, star)
+
+
+@leaving_only_its_result
+def _reconciled(rows: DataFrame, star: Star) -> DataFrame:
+    values = stage(with_numbers(unpivot_months(rows)).drop("sent_at"))
     usable = has_usable_names() & F.col(VALUE).isNotNull()
     stored = usable & F.col(FACT_ID).isNotNull()
     difference = F.abs(F.col(VALUE) - F.col(STORED_VALUE))

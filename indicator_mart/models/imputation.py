@@ -8,7 +8,7 @@ from indicator_mart.operators.skew import join_lookup
 from indicator_mart.operators.star_joins import MONTH_NO, with_month_number
 from indicator_mart.schema import FACT_ID, INDICATOR_ID, SERIES_KEY, VALUE
 from indicator_mart.sources.tables import Star
-from indicator_mart.storage import stage
+from indicator_mart.storage import leaving_only_its_result, stage
 
 NEIGHBOURS_PER_SIDE = 3
 
@@ -28,8 +28,12 @@ def estimate_values(star: Star, hidden: Column | None = None) -> DataFrame:
     facts = with_month_number(star.facts, star).withColumn(
         "visible", shown if hidden is None else F.when(~hidden, shown)
     )
-    examples = stage(_with_neighbourhood(facts))
+    return _estimates(facts)
+
 
+@leaving_only_its_result
+def _estimates(facts: DataFrame) -> DataFrame:
+    examples = stage(_with_neighbourhood(facts))
     visible, pull = F.col("visible"), F.col("pull")
     fits = stage(
         examples.where(visible.isNotNull())

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indicator_mart.operators.skew import join_lookup
-from indicator_mart.storage import stage
+from indicator_mart.storage import leaving_only_its_result, stage
 
 
+@leaving_only_its_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of the two-column ``edges`` with the lowest id that it is connected to.
 

@@ -15,6 +15,9 @@ MIN_ROWS_TO_SPLIT = 5_000
 MIN_PARTITIONS = 8
 BYTES_PER_PARTITION = 128 << 20
 
+# In a frame whose keys are counted, this column, if present, says how many rows each stands for.
+N_ROWS = "_n_rows"
+
 _PIECES_PER_PARTITION = 4
 _BUCKETS_PER_PIECE = 16
 _SALT = "_salt"
@@ -30,6 +33,14 @@ def spread(frame: DataFrame, *columns: str) -> DataFrame:
     return frame.repartition(max(cores, shuffle_partitions(frame)), *columns)
 
 
+def spread_if_small(frame: DataFrame, *columns: str) -> DataFrame:
+    """``spread`` a stored table only if its scan has too few tasks to keep all cores busy."""
+    spark = frame.sparkSession
+    per_task = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    is_small = estimated_bytes(frame) < per_task * spark.sparkContext.defaultParallelism
+    return spread(frame, *columns) if is_small else frame
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's estimate: the size on disk for a stored table, an upper bound for a join."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -55,7 +66,8 @@ def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     n_pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(n_pieces * _BUCKETS_PER_PIECE))
-    sizes = rows.groupBy(bucket.alias("bucket")).count()
+    count = F.sum(N_ROWS) if N_ROWS in rows.columns else F.count("*")
+    sizes = rows.groupBy(bucket.alias("bucket")).agg(count.alias("count"))
     with_total = sizes.rollup("bucket").agg(F.sum("count").alias("n"))
     largest = dict(with_total.orderBy(F.desc("n"), "bucket").take(n_pieces + 1))
     total = largest.pop(None, 0)

@@ -19,6 +19,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One load generates more classes than the default keeps, so each run would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A load has a folder per indicator, and so few are listed faster without a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 

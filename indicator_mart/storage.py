@@ -12,6 +12,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +44,11 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid4().hex}"
 
 
+def dated_name() -> str:
+    """A unique name that sorts by the time it was made."""
+    return unique_name(f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/{unique_name(purpose)}"
@@ -88,6 +95,19 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
             _stage_folder.reset(token)
 
 
+def leaving_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Stage the result of a function of a DataFrame, and remove what it staged on the way."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        spark = rows.sparkSession
+        path = f"{_stage_folder.get() or shared_folder(spark)}/{unique_name('stage')}"
+        with temporary_stages(spark):
+            return save(operator(rows, *arguments, **options), path)
+
+    return run
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, resolved = _resolve(spark, path)
     return file_system.exists(resolved)
@@ -104,15 +124,48 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(resolved)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries, without hidden ones; none if it is absent."""
+    file_system, resolved = _resolve(spark, folder)
+    if not file_system.exists(resolved):
+        return []
+    names = (status.getPath().getName() for status in file_system.listStatus(resolved))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is not taken."""
+    file_system, resolved = _resolve(spark, target)
+    file_system.mkdirs(resolved.getParent())
+    if file_system.exists(resolved) or not file_system.rename(_resolve(spark, source)[1], resolved):
+        raise OSError(f"could not publish {target}; is another job writing to it?")
+
+
+def draft_of(path: str) -> str:
+    """A new path beside ``path`` that readers of the enclosing folder pass over."""
+    return f"{path.rpartition('/')[0]}/{unique_name('_draft')}"
+
+
 def write_once(spark: SparkSession, path: str, write: Writer) -> None:
     """Make ``path`` appear with everything that ``write`` produces, unless it is there already."""
+    if not exists(spark, path):
+        write(draft := draft_of(path))
+        move(spark, draft, path)
+
+
+def write_anew(spark: SparkSession, path: str, write: Writer) -> None:
+    """Put what ``write`` produces at ``path``, and keep what was there in ``<path>.earlier``.
+
+    Readers see the old result or the new one, or for the moment between two renames none. A folder
+    that holds anything but a finished Spark output is refused.
+    """
+    path = absolute(spark, path)
+    if names_in(spark, path) and not exists(spark, f"{path}/_SUCCESS"):
+        raise FileExistsError(f"{path} holds other files")
+    write(draft := draft_of(path))
     if exists(spark, path):
-        return
-    draft = f"{path.rpartition('/')[0]}/{unique_name('_draft')}"
-    write(draft)
-    file_system, target = _resolve(spark, path)
-    if file_system.exists(target) or not file_system.rename(_resolve(spark, draft)[1], target):
-        raise OSError(f"could not publish {path}; is another job writing to it?")
+        move(spark, path, f"{path}.earlier/{dated_name()}")
+    move(spark, draft, path)
 
 
 @dataclass(frozen=True)
@@ -129,10 +182,7 @@ class Versions:
         return f"{self.root}/v{number:06d}"
 
     def latest_number(self) -> int | None:
-        file_system, root = _resolve(self.spark, self.root)
-        if not file_system.exists(root):
-            return None
-        names = (status.getPath().getName() for status in file_system.listStatus(root))
+        names = names_in(self.spark, self.root)
         return max((int(name[1:]) for name in names if re.fullmatch(r"v\d+", name)), default=None)
 
     def latest(self) -> str:

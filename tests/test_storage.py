@@ -5,7 +5,15 @@ from urllib.parse import urlparse
 import pytest
 
 from indicator_mart.session import run_together
-from indicator_mart.storage import Versions, shared_folder, stage, temporary_stages, write_once
+from indicator_mart.storage import (
+    Versions,
+    leaving_only_its_result,
+    names_in,
+    shared_folder,
+    stage,
+    temporary_stages,
+    write_once,
+)
 
 
 def session_on(master: str, checkpoint_dir: str | None) -> SimpleNamespace:
@@ -30,6 +38,12 @@ def test_only_tables_staged_inside_the_block_are_removed(spark):
     assert is_on_disk(outside) and not is_on_disk(inside)
 
 
+def test_an_operator_can_leave_nothing_but_its_result(spark):
+    before = names_in(spark, shared_folder(spark))
+    result = leaving_only_its_result(lambda rows: stage(stage(rows)))(spark.range(3))
+    assert result.count() == 3 and len(names_in(spark, shared_folder(spark))) == len(before) + 1
+
+
 def test_a_result_is_written_once(spark, tmp_path):
     path = str(tmp_path / "result")
     write_once(spark, path, spark.range(3).write.parquet)
