@@ -1,7 +1,7 @@
 """Exports for tools outside the mart, in one folder per service and year.
 
-An export is published as a new version under its root, so a rerun replaces it without a reader ever
-seeing half of it.
+An export always lies at the path it was given. A rerun puts a complete new one in its place, and
+keeps the old one beside that path.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -28,7 +28,7 @@ from indicator_mart.schema import (
     VALUE_TYPE,
 )
 from indicator_mart.sources.tables import Star
-from indicator_mart.storage import Versions
+from indicator_mart.storage import write_anew
 
 FLAT_COLUMNS = (FACT_ID, MONTH, FIRST_DAY, GROUP, SERVICE, SERVICE_NAME, INDICATOR, VALUE)
 MONTH_COLUMNS = tuple(f"m{month:02d}" for month in range(1, 13))
@@ -65,16 +65,16 @@ def flat_facts(star: Star) -> DataFrame:
     return facts.select(*FLAT_COLUMNS)
 
 
-def write_flat_export(star: Star, root: str) -> str:
-    """Publish ``flat_facts`` as comma-separated text, and return the version's folder."""
+def write_flat_export(star: Star, root: str) -> None:
+    """Publish ``flat_facts`` as comma-separated text."""
     writer = _by_folder(flat_facts(star), F.year(FIRST_DAY)).options(**_CSV)
-    return Versions(star.spark, root).publish(writer.csv)
+    write_anew(star.spark, root, writer.csv)
 
 
 def read_flat_export(spark: SparkSession, root: str) -> DataFrame:
-    """The latest flat export, exactly as it was in the mart."""
+    """The flat export, exactly as it was in the mart."""
     reader = spark.read.schema(_FLAT_SCHEMA).options(**_CSV, multiLine=True, mode="FAILFAST")
-    rows = reader.option("recursiveFileLookup", True).csv(Versions(spark, root).latest())
+    rows = reader.option("recursiveFileLookup", True).csv(root)
     # Names are never null, so an empty field is an empty name.
     return rows.fillna("", [field.name for field in _FLAT_SCHEMA if field.dataType == StringType()])
 
@@ -93,16 +93,16 @@ def yearly_sheets(star: Star) -> DataFrame:
     )
 
 
-def write_yearly_sheets(star: Star, root: str) -> str:
-    """Publish ``yearly_sheets`` as Parquet, and return the version's folder."""
+def write_yearly_sheets(star: Star, root: str) -> None:
+    """Publish ``yearly_sheets`` as Parquet."""
     writer = _by_folder(yearly_sheets(star), F.col("file_year"))
-    return Versions(star.spark, root).publish(writer.parquet)
+    write_anew(star.spark, root, writer.parquet)
 
 
 def read_yearly_sheets(spark: SparkSession, root: str) -> DataFrame:
-    """The latest export of yearly sheets."""
+    """The export of yearly sheets."""
     reader = spark.read.schema(_YEARLY_SCHEMA).option("recursiveFileLookup", True)
-    return reader.parquet(Versions(spark, root).latest())
+    return reader.parquet(root)
 
 
 def _by_folder(rows: DataFrame, year: Column) -> DataFrameWriter:
