@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indicator_mart.functions.numbers import ticks
+from indicator_mart.operators.matrices import model_columns
 from indicator_mart.operators.skew import join_lookup
 from indicator_mart.operators.star_joins import with_values
 from indicator_mart.schema import GROUP_ID, INDICATOR, INDICATOR_ID, INDICATORS, VALUE
@@ -68,14 +69,13 @@ def quality_profiles(star: Star, prefixes: Sequence[str] = QUALITY_PREFIXES) ->
             F.avg("median").alias("mean"), deviation.alias("deviation")
         )
     )
-    axes = sorted(axis for (axis,) in scales.select(INDICATOR_ID).collect())
+    axes = F.lit(model_columns(scales, INDICATOR_ID)).cast("array<long>")
     score = (F.col("median") - F.col("mean")) / F.col("deviation")
-    coordinates = [F.zeroifnull(F.max(F.when(F.col(INDICATOR_ID) == axis, score))) for axis in axes]
+    scores = F.map_from_entries(F.collect_list(F.struct(INDICATOR_ID, score))).alias("scores")
+    profile = F.transform(axes, lambda axis: F.coalesce(F.col("scores")[axis], F.lit(0.0)))
     return (
         join_lookup(medians, scales, [INDICATOR_ID])
         .groupBy(GROUP_ID)
-        .agg(
-            F.count("*").alias("n_indicators"),
-            F.array(*coordinates).cast("array<double>").alias("profile"),
-        )
+        .agg(F.count("*").alias("n_indicators"), scores)
+        .select(GROUP_ID, "n_indicators", profile.alias("profile"))
     )

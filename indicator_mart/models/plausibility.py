@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from indicator_mart.analytics.correlations import correlations, pack_reports
 from indicator_mart.functions.numbers import capped, ticks
-from indicator_mart.operators.matrices import Block, map_blocks
+from indicator_mart.operators.matrices import Block, map_blocks, model_columns
 from indicator_mart.operators.ranking import with_rank_from_top
 from indicator_mart.operators.skew import join_lookup
 from indicator_mart.operators.star_joins import with_names, with_values
@@ -33,7 +33,7 @@ from indicator_mart.schema import (
     VALUE,
 )
 from indicator_mart.sources.tables import Star
-from indicator_mart.storage import stage
+from indicator_mart.storage import leaving_only_its_result, stage
 
 # While learning, a value counts as at most this many deviations, so errors do not shape the model.
 MAX_DEVIATIONS = 3.0
@@ -49,35 +49,48 @@ _DECILE_RANGE = 2.563
 
 
 def report_scores(star: Star) -> DataFrame:
-    """Every report with two or more values, ranked for audit within its month.
+    """Every report, ranked for audit within its month.
 
     ``score`` is on the scale of a standard normal variable whatever the number of indicators, so
     anything above 4 is rare by chance. ``suspect_indicator`` is the figure that the report's other
-    figures explain worst.
+    figures explain worst. A report with a single value has nothing to fit, and nulls in both and
+    in its rank.
     """
-    reports = stage(pack_reports(_standardized(star), F.col("z")).where(F.size("cells") > 1))
-    ids = f"{GROUP_ID} long, {MONTH_ID} long, {INDICATOR_ID} long"
-    columns = f"{ids}, n_indicators long, misfit double"
-    misfits = map_blocks(reports, partial(_misfits, _learn(reports)), columns)
-    # The cube root of a chi-squared variable over its degrees of freedom is close to normal.
-    variance = 2 / (9 * F.col("n_indicators"))
-    score = (F.cbrt(F.col("misfit") / F.col("n_indicators")) - 1 + variance) / F.sqrt(variance)
-    scored = stage(misfits.withColumn("score", F.round(score, 4)))
-    ranked = with_rank_from_top(scored, [MONTH_ID], "score", F.floor("score"))
+    scored = _scored_reports(with_values(star.facts))
+    has_score = F.col("score").isNotNull()
+    ranked = with_rank_from_top(scored.where(has_score), [MONTH_ID], "score", F.floor("score"))
+    ranked = ranked.unionByName(scored.where(~has_score), allowMissingColumns=True)
     return with_names(ranked, star, *DIMENSIONS).select(
         MONTH,
         GROUP,
         SERVICE,
         "n_indicators",
         "score",
-        F.col(INDICATOR).alias("suspect_indicator"),
+        F.when(has_score, F.col(INDICATOR)).alias("suspect_indicator"),
         F.col("rank").alias("audit_rank"),
     )
 
 
-def _standardized(star: Star) -> DataFrame:
+@leaving_only_its_result
+def _scored_reports(facts: DataFrame) -> DataFrame:
+    reports = stage(pack_reports(_standardized(facts), F.col("z")))
+    ids = f"{GROUP_ID} long, {MONTH_ID} long, {INDICATOR_ID} long"
+    columns = f"{ids}, n_indicators long, misfit double"
+    comparable = reports.where(F.size("cells") > 1)
+    misfits = map_blocks(comparable, partial(_misfits, _learn(comparable)), columns)
+    # The cube root of a chi-squared variable over its degrees of freedom is close to normal.
+    variance = 2 / (9 * F.col("n_indicators"))
+    score = (F.cbrt(F.col("misfit") / F.col("n_indicators")) - 1 + variance) / F.sqrt(variance)
+    single = reports.where(F.size("cells") == 1).withColumns(
+        {INDICATOR_ID: F.col("cells")[0]["column"], "n_indicators": F.lit(1)}
+    )
+    scored = misfits.withColumn("score", F.round(score, 4))
+    return scored.unionByName(single.drop("cells"), allowMissingColumns=True)
+
+
+def _standardized(facts: DataFrame) -> DataFrame:
     """The facts with ``z``: their logarithmic distance from the median, in robust deviations."""
-    facts = with_values(star.facts).withColumn("log", F.asinh(F.col(VALUE).cast("double")))
+    facts = facts.withColumn("log", F.asinh(F.col(VALUE).cast("double")))
     deciles = F.percentile_approx("log", [0.1, 0.5, 0.9], 1000)
     deviation = F.coalesce(
         F.nullifzero((deciles[2] - deciles[0]) / _DECILE_RANGE),
@@ -85,6 +98,7 @@ def _standardized(star: Star) -> DataFrame:
     )
     key = [SERVICE_ID, INDICATOR_ID]
     scales = stage(facts.groupBy(key).agg(deciles[1].alias("median"), deviation.alias("deviation")))
+    model_columns(scales, INDICATOR_ID)
     z = F.zeroifnull((F.col("log") - F.col("median")) / F.col("deviation"))
     return join_lookup(facts, scales, key).withColumn("z", z)
 
@@ -110,20 +124,23 @@ def _covariance(pairs: pd.DataFrame) -> pd.DataFrame:
 
 
 def _misfits(models: dict[int, pd.DataFrame], block: Block) -> Iterator[dict[str, np.ndarray]]:
-    """Squared Mahalanobis distances, solved together for all reports of the same length."""
+    """Squared Mahalanobis distances, with one inversion for each distinct set of indicators."""
     covariance = models[block.key].loc[block.columns, block.columns].to_numpy()
-    lengths = block.present.sum(axis=1).astype(np.int64)
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        stated = np.nonzero(block.present[rows])[1].reshape(-1, length)
+    _, kinds, sizes = np.unique(
+        np.packbits(block.present > 0, axis=1), axis=0, return_inverse=True, return_counts=True
+    )
+    misfits, worst = np.zeros(len(kinds)), np.zeros(len(kinds), np.int64)
+    for rows in np.split(np.argsort(kinds.ravel()), np.cumsum(sizes)[:-1]):
+        stated = np.flatnonzero(block.present[rows[0]])
         values = block.values[rows[:, None], stated]
-        precision = np.linalg.inv(covariance[stated[:, :, None], stated[:, None, :]])
-        residuals = np.einsum("rij,rj->ri", precision, values)
-        worst = (residuals**2 / np.einsum("rii->ri", precision)).argmax(axis=1)
-        yield {
-            GROUP_ID: block.rows[GROUP_ID].take(rows),
-            MONTH_ID: block.rows[MONTH_ID].take(rows),
-            INDICATOR_ID: block.columns[stated[np.arange(len(rows)), worst]],
-            "n_indicators": lengths[rows],
-            "misfit": (values * residuals).sum(axis=1),
-        }
+        precision = np.linalg.inv(covariance[stated[:, None], stated])
+        residuals = values @ precision
+        misfits[rows] = (values * residuals).sum(axis=1)
+        worst[rows] = stated[(residuals**2 / precision.diagonal()).argmax(axis=1)]
+    yield {
+        GROUP_ID: block.rows[GROUP_ID],
+        MONTH_ID: block.rows[MONTH_ID],
+        INDICATOR_ID: block.columns[worst],
+        "n_indicators": block.present.sum(axis=1).astype(np.int64),
+        "misfit": misfits,
+    }

@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 
 MAX_BLOCK_ROWS = 8192
 
+# The most columns of a model that is held in one process and sent to every task.
+MAX_MODEL_COLUMNS = 1024
+
 
 @dataclass(frozen=True)
 class Block:
@@ -28,6 +31,14 @@ class Block:
     present: np.ndarray
 
 
+def model_columns(cells: DataFrame, column: str) -> list[int]:
+    """The sorted values of ``column``. Too many for a dense model are refused, never cut short."""
+    values = cells.select(column).distinct().take(MAX_MODEL_COLUMNS + 1)
+    if len(values) > MAX_MODEL_COLUMNS:
+        raise ValueError(f"{column} has over {MAX_MODEL_COLUMNS} values; merge or drop some first")
+    return sorted(value for (value,) in values)
+
+
 def pack_rows(
     cells: DataFrame, matrix: str, row: Sequence[str], column: str, value: Column
 ) -> DataFrame:

@@ -159,8 +159,8 @@ def test_zeros_negatives_and_gaps_give_finite_results(spark, odd_dir, job):
     assert figures and np.isfinite(figures).all()
 
 
-def test_odd_reports_all_get_a_finite_score(spark, odd_dir):
+def test_every_odd_report_is_listed_and_scored_unless_it_has_one_value(spark, odd_dir):
     sizes = stored_values(odd_dir).groupby(["id_tempo", "id_grupo_economico", "id_servico"]).size()
     scores = learning.score_implausible_reports(spark, odd_dir).toPandas()
-    assert sorted(scores.n_indicators) == sorted(sizes[sizes > 1])
-    assert np.isfinite(scores.score).all()
+    assert sorted(scores.n_indicators) == sorted(sizes) and min(sizes) == 1
+    assert (np.isfinite(scores.score) == (scores.n_indicators > 1)).all()
