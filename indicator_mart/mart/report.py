@@ -9,21 +9,17 @@ month and service. The mean and the group columns then come from one partial agg
 so no task ever holds a month's groups.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicator_mart.functions.quoting import sql_name, sql_string
 from indicator_mart.schema import FACTS, GROUPS, INDICATORS, MONTHS
-from indicator_mart.settings import DEFAULT_REPORT, ReportSpec
+from indicator_mart.settings import DEFAULT_REPORT, MEAN_HEADING, MONTH_HEADING, ReportSpec
 from indicator_mart.sources.tables import Star
 from indicator_mart.storage import unique_name
 
-# The headings that readers of the view see before the group columns.
-MONTH_HEADING = "Mes"
-MEAN_HEADING = "Taxa de variação media"
-
 
 def publish_report(
     star: Star, spec: ReportSpec = DEFAULT_REPORT, namespace: str | None = None
@@ -42,26 +38,39 @@ def publish_report(
     )
     view = sql_name(namespace, spec.view) if namespace else sql_name(spec.view)
     purpose = f"Monthly change of '{spec.indicator}': the mean, and each group's distance from it."
+    query = _figures_query(_ratios_query(_star_values(star, spec)), spec.groups)
     star.spark.sql(
         f"CREATE OR REPLACE {'' if namespace else 'TEMPORARY'} VIEW {view} ({columns}) "
-        f"COMMENT {sql_string(purpose)} AS {_report_query(_star_values(star, spec), spec.groups)}"
+        f"COMMENT {sql_string(purpose)} AS {query}"
     )
     return view
 
 
 def report_from_values(values: DataFrame, spec: ReportSpec = DEFAULT_REPORT) -> DataFrame:
     """The report over a long table with one value per natural key, with no mart involved."""
-    spark, source = values.sparkSession, unique_name("values")
-    selection = f"""
-        SELECT nome_grupo_economico AS group_key, nome_grupo_economico AS group_name, ano_mes, valor
-        FROM {source}
-        WHERE nome_indicador = {sql_string(spec.indicator)}
+    return report_from_ratios(ratios_from_values(values, spec), spec)
+
+
+def ratios_from_values(values: DataFrame, spec: ReportSpec = DEFAULT_REPORT) -> DataFrame:
+    """Each group's monthly changes, as ``ano_mes``, ``ratio`` and a count ``n`` of 1.
+
+    ``group_name`` is null for the groups without a column. Rows may be summed by name and month.
     """
-    values.createOrReplaceTempView(source)
-    try:
-        return spark.sql(_report_query(selection, spec.groups))
-    finally:
-        spark.catalog.dropTempView(source)
+    return _queried(
+        values,
+        lambda source: _ratios_query(f"""
+            SELECT nome_grupo_economico AS group_key, ano_mes, valor,
+                   CASE WHEN nome_grupo_economico IN ({", ".join(map(sql_string, spec.groups))})
+                        THEN nome_grupo_economico END AS group_name
+            FROM {source}
+            WHERE nome_indicador = {sql_string(spec.indicator)}
+        """),
+    )
+
+
+def report_from_ratios(ratios: DataFrame, spec: ReportSpec = DEFAULT_REPORT) -> DataFrame:
+    """The report over ``ratios_from_values``, or over sums of them."""
+    return _queried(ratios, lambda source: _figures_query(f"SELECT * FROM {source}", spec.groups))
 
 
 def with_plain_names(report: DataFrame) -> DataFrame:
@@ -76,6 +85,15 @@ def first_months(report: DataFrame, count: int) -> DataFrame:
     return report.orderBy(month).limit(count).select(row_no.alias("row_no"), "*")
 
 
+def _queried(rows: DataFrame, query: Callable[[str], str]) -> DataFrame:
+    spark, source = rows.sparkSession, unique_name("rows")
+    rows.createOrReplaceTempView(source)
+    try:
+        return spark.sql(query(source))
+    finally:
+        spark.catalog.dropTempView(source)
+
+
 def _star_values(star: Star, spec: ReportSpec) -> str:
     """The indicator's facts. Each broadcast is bounded: one member, the calendar, the columns."""
     return f"""
@@ -92,17 +110,12 @@ def _star_values(star: Star, spec: ReportSpec) -> str:
     """
 
 
-def _report_query(values: str, groups: Sequence[str]) -> str:
+def _ratios_query(values: str) -> str:
     """Two means are compared through cross products of their sums and counts.
 
     That leaves a single division. Spark's decimal ``avg`` keeps only eight places, and a small
     previous mean would magnify the loss into the published digits.
     """
-    mean = "sum(ratio) / count(ratio)"
-    distances = ", ".join(
-        _percent(f"max(ratio) FILTER (WHERE group_name = {sql_string(group)}) - {mean}", group)
-        for group in groups
-    )
     return f"""
         WITH monthly AS (
             SELECT group_key, group_name, ano_mes, sum(valor) AS total, count(valor) AS n
@@ -114,15 +127,24 @@ def _report_query(values: str, groups: Sequence[str]) -> str:
                    CAST(lag(total) OVER history * n AS DECIMAL(19, 4)) AS earlier
             FROM monthly
             WINDOW history AS (PARTITION BY group_key ORDER BY ano_mes)
-        ), ratios AS (
-            SELECT group_name, ano_mes, try_divide(later - earlier, earlier) AS ratio
-            FROM paired
-            WHERE later IS NOT NULL AND earlier <> 0
         )
+        SELECT group_name, ano_mes, try_divide(later - earlier, earlier) AS ratio, 1L AS n
+        FROM paired
+        WHERE later IS NOT NULL AND earlier <> 0
+    """
+
+
+def _figures_query(ratios: str, groups: Sequence[str]) -> str:
+    mean = "sum(ratio) / sum(n)"
+    distances = ", ".join(
+        _percent(f"max(ratio) FILTER (WHERE group_name = {sql_string(group)}) - {mean}", group)
+        for group in groups
+    )
+    return f"""
         SELECT ano_mes AS {sql_name(MONTH_HEADING)},
                {_percent(mean, MEAN_HEADING)},
                {distances}
-        FROM ratios
+        FROM ({ratios})
         GROUP BY ano_mes
         ORDER BY ano_mes
     """

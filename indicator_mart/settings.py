@@ -33,6 +33,10 @@ SUBSCRIBERS = "Base de assinantes ativos"
 # How the names of service-quality indicators start: two kinds of percentage, and waiting times.
 QUALITY_PREFIXES = ("Taxa", "Parcela", "Horas")
 
+# The headings that readers of the report see before the group columns.
+MONTH_HEADING = "Mes"
+MEAN_HEADING = "Taxa de variação media"
+
 # The groups that have a column of their own in the variation report.
 REPORT_GROUPS = (
     "ALGAR",

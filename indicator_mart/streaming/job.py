@@ -4,11 +4,11 @@ Spark numbers the portions of a stream and, after a stop, repeats the unfinished
 number and rows. Output is published once under that number, so nothing is lost or written twice.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,9 @@ from indicator_mart.storage import Versions, make_folder, stage, temporary_stage
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# A backlog is taken in portions of about this size.
+PORTION_BYTES = 64 << 30
+
 # Keys are never forgotten, so state is kept on disk and not on the executors' heaps.
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -74,7 +77,8 @@ class StreamJob:
 
 def arriving_files(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
     """A file stream that, unlike Spark's default, takes files however old their times are."""
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFileAge="36500d", maxBytesPerTrigger=PORTION_BYTES)
 
 
 def read_landing(spark: SparkSession, table: Table, folder: str) -> DataFrame:
@@ -83,18 +87,16 @@ def read_landing(spark: SparkSession, table: Table, folder: str) -> DataFrame:
     return arriving_files(spark, table.schema).parquet(folder)
 
 
-def without_repeats(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Each row of a stream once, where rows with equal ``keys`` are copies. Only keys are kept.
+def first_seen(rows: DataFrame, keys: list[str], *figures: Column) -> DataFrame:
+    """For update mode: each key of a stream once, with ``figures`` over its first portion.
 
-    On a stream, ``dropDuplicates`` shuffles every copy of a row to one task. Thinning each batch
-    first keeps a resend loop from swamping that task.
+    Unlike ``dropDuplicates``, an aggregate reduces the copies of a row before they are shuffled,
+    so a resend loop swamps no task. A key is new while all its rows came in one portion, which
+    Spark stamps with one time.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
-
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates(keys)
+    is_new = (F.min("portion_time") == F.max("portion_time")).alias("is_new")
+    stamped = rows.withColumn("portion_time", F.current_timestamp())
+    return stamped.groupBy(keys).agg(*figures, is_new).where("is_new").drop("is_new")
 
 
 def append_portion(rows: DataFrame, table: str, number: int) -> None:
@@ -105,6 +107,14 @@ def read_portions(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).drop("portion")
 
 
+def earlier_portions(like: DataFrame, table: str, number: int) -> DataFrame:
+    """The rows, with the columns of ``like``, that the portions before ``number`` appended."""
+    if not number:
+        return like.limit(0)
+    written = like.sparkSession.read.schema(like.schema).parquet(table)
+    return written.where(F.col("portion") < number).drop("portion")
+
+
 def appending(aggregate: DataFrame, folder: str) -> StreamJob:
     """A job that appends the rows of a running aggregate that each portion updates."""
     spark, output = aggregate.sparkSession, f"{folder}/output"
@@ -115,15 +125,27 @@ def appending(aggregate: DataFrame, folder: str) -> StreamJob:
     return StreamJob(aggregate, folder, handle, lambda: read_portions(spark, output), "update")
 
 
-def republishing(aggregate: DataFrame, folder: str, finish: Transform) -> StreamJob:
-    """A job that publishes ``finish`` of a whole running aggregate as a version per portion."""
-    spark = aggregate.sparkSession
-    output = Versions(spark, f"{folder}/output")
-
-    def handle(state: DataFrame, number: int) -> None:
-        write_once(spark, output.path(number), finish(state).write.parquet)
+def summarizing(
+    updates: DataFrame,
+    folder: str,
+    summarize: Callable[[DataFrame, int], DataFrame],
+    merge: Transform,
+    finish: Transform,
+) -> StreamJob:
+    """A job that keeps a small summary of the ``updates`` of a running aggregate.
 
-    def result() -> DataFrame:
-        return spark.read.parquet(output.latest())
+    Each portion is summarized on its own, ``merge`` adds that to the summary before it, and
+    ``finish`` of the outcome is published as a version. The aggregate's state is never written out.
+    """
+    spark = updates.sparkSession
+    summaries, output = Versions(spark, f"{folder}/summary"), Versions(spark, f"{folder}/output")
 
-    return StreamJob(aggregate, folder, handle, result, "complete")
+    def handle(portion: DataFrame, number: int) -> None:
+        parts = summarize(portion, number)
+        if number:
+            parts = parts.unionByName(spark.read.parquet(summaries.path(number - 1)))
+        write_once(spark, summaries.path(number), merge(parts).write.parquet)
+        summary = spark.read.parquet(summaries.path(number))
+        write_once(spark, output.path(number), finish(summary).write.parquet)
+
+    return StreamJob(updates, folder, handle, lambda: spark.read.parquet(output.latest()), "update")

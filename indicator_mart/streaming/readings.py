@@ -8,56 +8,89 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indicator_mart.analytics.intake import contradictions, daily_intake
-from indicator_mart.mart.report import report_from_values
+from indicator_mart.mart.report import ratios_from_values, report_from_ratios
 from indicator_mart.operators.keys import last_per_key
 from indicator_mart.operators.screening import well_formed
-from indicator_mart.schema import INDICATOR, NATURAL_KEY, VALUE
+from indicator_mart.schema import GROUP, INDICATOR, MONTH, NATURAL_KEY, SERVICE, VALUE
 from indicator_mart.settings import DEFAULT_REPORT, Catalog, ReportSpec
 from indicator_mart.sources.tables import Star
+from indicator_mart.storage import stage
 from indicator_mart.streaming.job import (
     StreamJob,
     append_portion,
     appending,
+    earlier_portions,
+    first_seen,
     read_portions,
-    republishing,
-    without_repeats,
+    summarizing,
 )
 
+_LATEST = ["sent_at", "reading_id"]
+_GROUP_BUCKETS = 4096
 
-def first_readings_job(readings: DataFrame, folder: str, catalog: Catalog) -> StreamJob:
-    """Pass on each key's first well-formed reading, and never another.
 
-    ``dropDuplicates`` would pick any of a portion's readings for a key. An aggregate picks the
-    lowest id instead, and a key is new when all its readings came in one portion, which Spark
-    stamps with one time.
-    """
-    firsts = (
-        well_formed(readings, catalog)
-        .withColumn("portion_time", F.current_timestamp())
-        .groupBy(*NATURAL_KEY)
-        .agg(
-            F.min("reading_id").alias("reading_id"),
-            F.min_by("sent_at", "reading_id").alias("sent_at"),
-            F.min_by(VALUE, "reading_id").alias(VALUE),
-            (F.min("portion_time") == F.max("portion_time")).alias("is_new"),
-        )
+def first_readings_job(readings: DataFrame, folder: str, catalog: Catalog) -> StreamJob:
+    """Pass on each key's first well-formed reading, that with the lowest id, and never another."""
+    firsts = first_seen(
+        well_formed(readings, catalog),
+        list(NATURAL_KEY),
+        F.min("reading_id").alias("reading_id"),
+        F.min_by("sent_at", "reading_id").alias("sent_at"),
+        F.min_by(VALUE, "reading_id").alias(VALUE),
     )
-    return appending(firsts.where("is_new").drop("is_new"), folder)
+    return appending(firsts, folder)
 
 
 def live_report_job(
     readings: DataFrame, folder: str, catalog: Catalog, spec: ReportSpec = DEFAULT_REPORT
 ) -> StreamJob:
-    """Keep the variation report over each key's latest value, so that corrections show at once."""
+    """Keep the variation report over each key's latest value, so that corrections show at once.
+
+    A portion recomputes only the groups that it touches: their old rates are taken out of the
+    monthly sums and their new ones put in. Their history comes from a log that is sorted by a hash
+    of the group, so most of it is skipped.
+    """
     relevant = well_formed(readings.where(F.col(INDICATOR) == spec.indicator), catalog)
-    current = last_per_key(relevant.drop("batch_id"), NATURAL_KEY, ["sent_at", "reading_id"])
-    return republishing(current, folder, lambda values: report_from_values(values, spec))
+    log = f"{folder}/values"
+
+    def changes(portion: DataFrame, number: int) -> DataFrame:
+        portion = portion.withColumn("bucket", F.pmod(F.hash(GROUP), F.lit(_GROUP_BUCKETS)))
+        append_portion(portion.sortWithinPartitions("bucket"), log, number)
+        [buckets] = portion.agg(F.concat_ws(",", F.collect_set("bucket"))).first()
+        history = stage(
+            earlier_portions(portion, log, number)
+            .where(f"bucket IN ({buckets or 'NULL'})")
+            .join(portion.select(GROUP).distinct(), GROUP, "left_semi")
+        )
+        before, after = (
+            ratios_from_values(last_per_key(values, NATURAL_KEY, _LATEST), spec)
+            for values in (history, history.unionByName(portion))
+        )
+        return after.union(before.withColumns({"ratio": -F.col("ratio"), "n": -F.col("n")}))
+
+    def merge(parts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("ratio", "n"))
+        return parts.groupBy("group_name", MONTH).agg(*sums).where(F.col("n") > 0)
+
+    current = last_per_key(relevant.drop("batch_id"), NATURAL_KEY, _LATEST)
+    return summarizing(current, folder, changes, merge, lambda sums: report_from_ratios(sums, spec))
 
 
 def intake_monitor_job(readings: DataFrame, folder: str) -> StreamJob:
     """Keep the feed's daily volumes and fault counts per service."""
-    counts = daily_intake(without_repeats(readings, ["reading_id"]))
-    return republishing(counts, folder, lambda days: days.orderBy("sent_day"))
+
+    def merge(parts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in parts.columns if name.startswith("n_"))
+        latest = F.max("last_sent_at").alias("last_sent_at")
+        return parts.groupBy("sent_day", SERVICE).agg(*sums, latest)
+
+    return summarizing(
+        first_seen(readings, readings.columns),
+        folder,
+        lambda portion, _: daily_intake(portion),
+        merge,
+        lambda days: days.orderBy("sent_day"),
+    )
 
 
 def correction_alerts_job(readings: DataFrame, folder: str, star: Star) -> StreamJob:

@@ -20,13 +20,14 @@ from indicator_mart.session import run_together
 from indicator_mart.settings import Catalog
 from indicator_mart.sources.folders import numbered_by_path
 from indicator_mart.sources.workbooks import decoded_sheets
-from indicator_mart.storage import Versions, stage, write_once
+from indicator_mart.storage import stage
 from indicator_mart.streaming.job import (
     StreamJob,
     append_portion,
     arriving_files,
+    earlier_portions,
+    first_seen,
     read_portions,
-    without_repeats,
 )
 
 
@@ -62,29 +63,31 @@ def workbook_load_job(workbooks: DataFrame, folder: str, mart: Mart, catalog: Ca
 def tidy_rows_job(rows: DataFrame, folder: str, files: DataFrame, catalog: Catalog) -> StreamJob:
     """Clean and unpivot sheet rows in any order of arrival, each as soon as its header is known.
 
-    A join of two streams would keep every row for ever, and a file's rows in one task. Here the
-    headers go to a table, and only the rows that still lack theirs wait, in another.
+    A join of two streams would keep a file's rows in one task. Here the headers go to a table, and
+    the rows that still lack theirs to another. Such a row is written once, and read back by the
+    portion that brings its header.
     """
     spark = rows.sparkSession
     loadable = identify_files(files, catalog).where("accepted")
-    layouts, output = f"{folder}/layouts", f"{folder}/output"
-    waiting = Versions(spark, f"{folder}/waiting")
+    layouts, waiting, output = (f"{folder}/{name}" for name in ("layouts", "waiting", "output"))
+
+    def of_files(rows: DataFrame, files: DataFrame, how: str = "left_semi") -> DataFrame:
+        return join_lookup(rows, files.select("file_id"), ["file_id"], how)
 
     def handle(portion: DataFrame, number: int) -> None:
-        arrived = with_headers(loadable, possible_headers(portion, catalog), "inner")
-        append_portion(arrived, layouts, number)
-        known = spark.read.schema(arrived.schema).parquet(layouts)
-        offered = join_lookup(portion, loadable.select("file_id"), ["file_id"], "left_semi")
-        if number > 0:
-            earlier = spark.read.schema(portion.schema).parquet(waiting.path(number - 1))
-            offered = offered.unionByName(earlier)
-        ready = unpivot_months(data_rows(offered, known)).drop("sent_at")
-        early = join_lookup(offered, known.select("file_id"), ["file_id"], "left_anti")
+        arrived = stage(with_headers(loadable, possible_headers(portion, catalog)))
+        known = earlier_portions(arrived, layouts, number).unionByName(arrived)
+        lowest, highest = arrived.agg(F.min("file_id"), F.max("file_id")).first()
+        waited = earlier_portions(portion, waiting, number)
+        released = data_rows(waited.where(F.col("file_id").between(lowest, highest)), arrived)
+        ready = unpivot_months(data_rows(portion, known).unionByName(released)).drop("sent_at")
+        early = of_files(of_files(portion, loadable), known, "left_anti")
         run_together(
             spark,
+            lambda: append_portion(arrived, layouts, number),
             lambda: append_portion(ready, output, number),
-            lambda: write_once(spark, waiting.path(number), early.write.parquet),
+            lambda: append_portion(early.sortWithinPartitions("file_id"), waiting, number),
         )
 
-    fresh = without_repeats(rows, ["file_id", "source_row"])
-    return StreamJob(fresh, folder, handle, lambda: read_portions(spark, output))
+    fresh = first_seen(rows, rows.columns)
+    return StreamJob(fresh, folder, handle, lambda: read_portions(spark, output), "update")

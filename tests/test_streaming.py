@@ -69,7 +69,7 @@ def test_a_job_sizes_its_state_without_changing_the_session(spark, tmp_path):
     assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == 2
 
 
-def test_a_correction_replaces_its_value_in_the_live_report(feed):
+def test_a_correction_replaces_its_value_in_the_live_report(spark, feed, tmp_path):
     send = feed(READINGS, readings.live_report_job, CATALOG)
     figures = ("Mes", "Taxa de variação media")
     first = [reading(1, "2015-01", "A", RATE, "50"), reading(2, "2015-02", "A", RATE, "60")]
@@ -78,6 +78,7 @@ def test_a_correction_replaces_its_value_in_the_live_report(feed):
     corrected = send([reading(3, "2015-02", "A", RATE, "75"), outdated, *first], crash=True)
     assert rows_of(corrected, *figures) == [("2015-02", 50)]
     assert send([reading(4, "2015-01", "A", RATE, "0")]).isEmpty()
+    assert spark.read.parquet(str(tmp_path / "job" / "values" / "portion=2")).count() == 1
 
 
 def test_a_reading_is_counted_once_on_the_day_it_was_sent(feed):
@@ -97,7 +98,7 @@ def test_each_contradicting_reading_alerts_once(feed, star_of):
     assert rows_of(alerts, "reading_id", "difference") == [(1, 2), (3, None)]
 
 
-def test_rows_wait_for_their_header_and_come_out_once(spark, feed):
+def test_rows_wait_for_their_header_and_come_out_once(spark, feed, tmp_path):
     files = frame(spark, SHEET_FILES, [(n, f"d{n}", "SMP2015.ods", moment()) for n in (1, 2)])
     send = feed(SHEET_ROWS, sheets.tidy_rows_job, files, CATALOG)
     header, early = (1, 9, [*KEY_HEADERS, "2015-01"]), (1, 10, ["A (*)", "I", "1"])
@@ -105,6 +106,7 @@ def test_rows_wait_for_their_header_and_come_out_once(spark, feed):
     assert rows_of(send([header], crash=True), "nome_grupo_economico") == [("A",)]
     result = send([early, header, (1, 11, ["B", "I", "2"])])
     assert rows_of(result, "nome_grupo_economico") == [("A",), ("B",)]
+    assert spark.read.parquet(str(tmp_path / "job" / "waiting")).count() == 2
 
 
 def test_a_watched_folder_is_loaded_file_by_file(spark, mart, tmp_path):
