@@ -1,17 +1,15 @@
-"""What each load leaves beside the mart: its report and the rows that it turned away."""
+"""What each load leaves beside the mart: its report, its ids and the rows that it turned away."""
 
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from indicator_mart.mart.store import Mart
-from indicator_mart.storage import unique_name, write_once
-
-
-def new_run_id() -> str:
-    """A unique name that sorts by starting time."""
-    return unique_name(f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+from indicator_mart.schema import Table
+from indicator_mart.storage import dated_name, make_folder, names_in, write_once
 
 
 @dataclass(frozen=True)
@@ -19,13 +17,37 @@ class AuditLog:
     """The tables ``<mart>/audit/<name>/run=<run_id>`` of one run."""
 
     mart: Mart
-    run_id: str = field(default_factory=new_run_id)
+    run_id: str = field(default_factory=dated_name)
 
     def record(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` and return what is kept. A replayed run leaves its first record alone."""
-        path = f"{self.mart.location}/audit/{name}/run={self.run_id}"
-        write_once(self.mart.spark, path, rows.write.parquet)
-        return self.mart.spark.read.schema(rows.schema).parquet(path)
+        write_once(self.mart.spark, self._path(name), rows.write.parquet)
+        return self.mart.spark.read.schema(rows.schema).parquet(self._path(name))
+
+    def read(self, name: str) -> DataFrame:
+        return self.mart.spark.read.parquet(self._path(name))
+
+    def claim_ids(self, table: Table, first: int, last: int) -> None:
+        """Note a range of ids as this run's, before any row gets one. No other run will use it."""
+        self.mart.reserve_ids(table, last)
+        make_folder(self.mart.spark, f"{self._path('ids')}/{table.name}/{first}-{last}")
+
+    def has_inserted(self, table: Table) -> Column | None:
+        """Whether a row of ``table`` came from this run; None if the run has claimed no ids."""
+        names = names_in(self.mart.spark, f"{self._path('ids')}/{table.name}")
+        ranges = [F.col(table.id).between(*map(int, name.split("-"))) for name in names]
+        return reduce(or_, ranges) if ranges else None
+
+    def _path(self, name: str) -> str:
+        return f"{self.mart.location}/audit/{name}/run={self.run_id}"
+
+
+def run_ids(mart: Mart, *names: str) -> list[str]:
+    """The runs that have recorded one of the named audit tables, or any if none is named."""
+    root = f"{mart.location}/audit"
+    folders = (f"{root}/{name}" for name in names or names_in(mart.spark, root))
+    runs = {entry for folder in folders for entry in names_in(mart.spark, folder)}
+    return sorted(entry.removeprefix("run=") for entry in runs)
 
 
 def audit_history(mart: Mart, name: str) -> DataFrame:

@@ -2,22 +2,25 @@
 
 Every step adds only what an anti join finds missing, and members are committed before the facts
 that refer to them. Running a load again, also after a crash, therefore completes it and repeats
-nothing.
+nothing. A run notes its ids before it writes, so its rows can always be told from all others.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indicator_mart.functions.months import first_day
 from indicator_mart.functions.services import service_name
-from indicator_mart.mart.store import Mart
-from indicator_mart.operators.keys import highest_id, with_new_ids
-from indicator_mart.operators.star_joins import facts_in_months_of, with_ids
+from indicator_mart.mart.audit import AuditLog
+from indicator_mart.operators.keys import with_new_ids
+from indicator_mart.operators.star_joins import all_members, facts_in_months_of, with_ids
 from indicator_mart.schema import (
     DIMENSIONS,
+    FACT_KEY,
     FACTS,
     FIRST_DAY,
     MONTH,
@@ -36,50 +39,83 @@ from indicator_mart.storage import stage
 
 @dataclass(frozen=True)
 class Insertion:
-    """The input ``rows`` that were new, staged, and the same rows as ``stored`` in the mart."""
+    """The input ``rows`` that the run has inserted, and the same rows as ``stored`` in the mart."""
 
     rows: DataFrame
     stored: DataFrame
 
 
-def insert_members(mart: Mart, dimension: Dimension, members: DataFrame) -> Insertion:
-    """Add those of the distinct ``members`` whose natural key is not stored. None is updated."""
-    return _insert_missing(mart, dimension, members, mart.read(dimension))
+@dataclass(frozen=True)
+class Commits:
+    """Into how many commits new facts are cut, and what to call after each but the last.
+
+    A long backfill that is stopped keeps its finished commits. Two or more new facts always give
+    two or more commits, if that many are asked for.
+    """
 
+    count: int = 1
+    between: Callable[[], None] = lambda: None
 
-def insert_facts(mart: Mart, rows: DataFrame) -> Insertion:
+
+def insert_facts(log: AuditLog, rows: DataFrame) -> Insertion:
     """Add those of the ``rows``, one per four ids, that are not stored. A stored null stays too."""
-    return _insert_missing(mart, FACTS, rows, facts_in_months_of(rows, mart))
+    return _insert_missing(log, rows, facts_in_months_of(rows, log.mart), Commits())
 
 
-def add_members(mart: Mart, values: DataFrame, catalog: Catalog) -> None:
-    """Make sure that every month, group, service and indicator of ``values`` is a member."""
+def insert_values(
+    log: AuditLog, values: DataFrame, catalog: Catalog, commits: Commits = Commits()
+) -> Insertion:
+    """Add staged ``values``, one per natural key: first their members, then their facts."""
+    add_members(log, values, catalog)
+    rows, stored = run_together(
+        log.mart.spark,
+        lambda: with_ids(values, log.mart).drop(*NATURAL_KEY),
+        lambda: facts_in_months_of(values, log.mart),
+    )
+    return _insert_missing(log, rows, stored, commits)
+
+
+def add_members(log: AuditLog, values: DataFrame, catalog: Catalog) -> None:
+    """Make every month, group, service and indicator of ``values`` a member, from one pass."""
+    mart, key = log.mart, ["dim_name", "natural_key"]
+    named = values.select(*(F.col(dimension.key).alias(dimension.name) for dimension in DIMENSIONS))
+    wanted = named.unpivot([], named.columns, *key).distinct()
+    new = stage(wanted.join(all_members(mart, *DIMENSIONS), key, "left").where("member_id IS NULL"))
 
     def extend(dimension: Dimension) -> None:
-        members = values.select(dimension.key).distinct()
+        members = new.where(F.col("dim_name") == dimension.name).select("natural_key")
+        members = members.toDF(dimension.key)
         if dimension == MONTHS:
             members = members.withColumn(FIRST_DAY, first_day(F.col(MONTH)))
         if dimension == SERVICES:
             members = members.withColumn(SERVICE_NAME, service_name(F.col(SERVICE), catalog))
-        insert_members(mart, dimension, members)
+        _append_with_ids(log, dimension, members, Commits())
 
-    run_together(mart.spark, *(partial(extend, dimension) for dimension in DIMENSIONS))
-
-
-def insert_values(mart: Mart, values: DataFrame, catalog: Catalog) -> Insertion:
-    """Add staged ``values``, one per natural key: first their members, then their facts."""
-    add_members(mart, values, catalog)
-    rows = with_ids(values, mart).drop(*NATURAL_KEY)
-    return _insert_missing(mart, FACTS, rows, facts_in_months_of(values, mart))
+    growing = {name for (name,) in new.select("dim_name").distinct().collect()}
+    run_together(mart.spark, *(partial(extend, d) for d in DIMENSIONS if d.name in growing))
 
 
-def _insert_missing(mart: Mart, table: Table, rows: DataFrame, stored: DataFrame) -> Insertion:
-    key = list(table.unique_keys[0])
-    last_stored = mart.last_id(table)
+def _insert_missing(
+    log: AuditLog, rows: DataFrame, stored: DataFrame, commits: Commits
+) -> Insertion:
+    key, in_earlier_attempt = list(FACT_KEY), log.has_inserted(FACTS)
     missing = rows.join(stored.select(key), key, "left_anti")
-    new = stage(with_new_ids(missing, key, table.id, last_stored))
-    last_new = highest_id(new, table.id)
-    if last_new > last_stored:
-        mart.append(table, new)
-    is_new = F.col(table.id).between(last_stored + 1, last_new)
-    return Insertion(new, mart.read(table).where(is_new))
+    inserted = _append_with_ids(log, FACTS, missing, commits)
+    if in_earlier_attempt is not None:
+        earlier = stored.where(in_earlier_attempt).select(FACTS.id, *key)
+        inserted = inserted.unionByName(rows.join(earlier, key))
+    is_own = log.has_inserted(FACTS)
+    return Insertion(inserted, log.mart.facts.where(F.lit(False) if is_own is None else is_own))
+
+
+def _append_with_ids(log: AuditLog, table: Table, rows: DataFrame, commits: Commits) -> DataFrame:
+    new = stage(with_new_ids(rows, table.unique_keys[0], table.id, log.mart.last_id(table)))
+    first, last = new.agg(F.min(table.id), F.max(table.id)).first()
+    if first is not None:
+        log.claim_ids(table, first, last)
+        cuts = {first + (last + 1 - first) * n // commits.count for n in range(commits.count + 1)}
+        for start, stop in pairwise(sorted(cuts)):
+            if start > first:
+                commits.between()
+            log.mart.append(table, new.where(F.col(table.id).between(start, stop - 1)))
+    return new

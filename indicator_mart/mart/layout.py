@@ -1,28 +1,39 @@
 """How facts are arranged in their files, which does the work of an index on each dimension id.
 
-Every indicator has its own folder. Within it, a file holds a range of services and groups, and its
-rows go band of groups by band of groups, month by month. A read of one service or group therefore
-skips whole files, and a read of one month skips all but a few pages of each band.
+Every load has its own folder, so that one rename publishes it, and within that every indicator has
+one. Rows are ordered by month, service and group, and a file holds one range of that order. A read
+of one month or service therefore skips whole files of a large mart, and otherwise, like a read of
+one group, all but a few pages. A correction touches only the files of its indicator and month.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from indicator_mart.operators.skew import partitions_for
+from indicator_mart.operators.skew import estimated_bytes, partitions_for
 from indicator_mart.schema import GROUP_ID, INDICATOR_ID, MONTH_ID, SERVICE_ID, Dimension
 from indicator_mart.sources.tables import Star
 
-PARTITION_COLUMN = INDICATOR_ID
+LOAD_COLUMN = "load_id"
+PARTITION_COLUMNS = (LOAD_COLUMN, INDICATOR_ID)
+FILE_ORDER = (MONTH_ID, SERVICE_ID, GROUP_ID)
 
-# One month of a band fills a few Parquet pages, the smallest unit that a reader can skip.
-GROUPS_PER_BAND = 65_536
+# A page is the smallest unit that a reader can skip. Pages shrink with the table, so that a month
+# of one indicator still has pages of its own.
+MIN_PAGE_ROWS, MAX_PAGE_ROWS = 128, 20_000
+_TABLE_BYTES_PER_PAGE_ROW = 32 << 10
 
 
-def arrange_facts(facts: DataFrame) -> DataFrame:
-    """Facts in writing order. Ranges keep tasks even, however large one indicator is."""
-    band = F.floor(F.col(GROUP_ID) / GROUPS_PER_BAND)
-    ranges = facts.repartitionByRange(partitions_for(facts), PARTITION_COLUMN, SERVICE_ID, GROUP_ID)
-    return ranges.sortWithinPartitions(PARTITION_COLUMN, SERVICE_ID, band, MONTH_ID, GROUP_ID)
+def fact_writer(facts: DataFrame, n_ranges: int | None = None) -> DataFrameWriter:
+    """A writer of one load's folder. Ranges keep tasks even, however large one indicator is."""
+    order = (INDICATOR_ID, *FILE_ORDER)
+    ranges = facts.repartitionByRange(n_ranges or partitions_for(facts), *order)
+    writer = ranges.sortWithinPartitions(*order).write.partitionBy(INDICATOR_ID)
+    return with_pages_for(facts, writer)
+
+
+def with_pages_for(facts: DataFrame, writer: DataFrameWriter) -> DataFrameWriter:
+    n_rows = max(estimated_bytes(facts) // _TABLE_BYTES_PER_PAGE_ROW, MIN_PAGE_ROWS)
+    return writer.option("parquet.page.row.count.limit", min(n_rows, MAX_PAGE_ROWS))
 
 
 def facts_of_member(star: Star, dimension: Dimension, natural_key: str | None) -> DataFrame:

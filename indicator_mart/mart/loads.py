@@ -4,7 +4,7 @@ The first value for a key wins, within a load and across loads, so a corrected f
 that is stored. ``mart.maintenance.apply_corrections`` is the way to apply corrections.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,31 +12,29 @@ from pyspark.sql import functions as F
 
 from indicator_mart.functions.months import quarter_label
 from indicator_mart.mart.audit import AuditLog
-from indicator_mart.mart.inserts import Insertion, add_members, insert_facts, insert_values
+from indicator_mart.mart.inserts import Commits, insert_facts, insert_values
 from indicator_mart.mart.store import Mart
 from indicator_mart.operators.files import FILE_NAME
 from indicator_mart.operators.keys import first_per_key, union_all
 from indicator_mart.operators.screening import (
+    accepted,
+    faulty_entries,
     first_readings,
-    is_fatal,
     rejected,
-    screen_files,
-    screen_pending_facts,
-    screen_readings,
-    screen_sheet_values,
-    submitted_values,
-    with_numbers,
+    void_batches,
+    with_entry_faults,
+    with_reading_faults,
 )
+from indicator_mart.operators.sheet_screening import ScreenedSheets, is_fatal, screen_sheets
 from indicator_mart.operators.sheets import Sheets, exported_sheets
 from indicator_mart.operators.skew import join_lookup
-from indicator_mart.operators.star_joins import with_ids, with_stored_fact
+from indicator_mart.operators.star_joins import with_stored_fact
 from indicator_mart.schema import (
     FACT_ID,
     FACT_KEY,
     FACTS,
     GROUPS,
     INDICATORS,
-    MONTH,
     MONTHS,
     NATURAL_KEY,
 )
@@ -60,8 +58,9 @@ _RUN_COUNTS = ("n_files", "n_submitted", "n_inserted", *_TABLE_SIZES)
 
 @dataclass(frozen=True)
 class LoadResult:
-    """The ``inserted`` facts as the mart holds them, and the load's written audit tables."""
+    """A load's id, its ``inserted`` facts as the mart holds them, and its audit tables."""
 
+    run_id: str
     inserted: DataFrame
     report: DataFrame
     rejects: DataFrame
@@ -110,100 +109,73 @@ def load_sheets(
     strict: bool = False,
     log: AuditLog | None = None,
 ) -> LoadResult:
-    """Load decoded or staged sheets. The report has a status and counts for every file.
+    """Load decoded or exported sheets. The report has a status and counts for every file.
 
     A bad file is set aside whole and the others load; if ``strict``, it also ends its folder, and
     the audit table ``stopped_folders`` names it. The facts of all files are committed together.
     """
     log = log or AuditLog(mart)
     with mart.changing():
-        files = screen_files(sheets, catalog, mart, strict)
-        turned_away = rejected(screen_sheet_values(sheets.rows, strict))
+        screened = screen_sheets(sheets, catalog, mart, strict)
         rejects, insertion = run_together(
             mart.spark,
-            lambda: log.record("rejected_values", turned_away),
-            lambda: insert_values(mart, _first_values(sheets, files, strict), catalog),
+            lambda: log.record("rejected_values", rejected(screened.values)),
+            lambda: insert_values(log, _first_values(screened), catalog),
         )
         if strict:
-            log.record("stopped_folders", files.where(is_fatal()))
-        report = log.record("files", _with_inserted_counts(files, insertion.rows, "file_id"))
-        return LoadResult(insertion.stored, report, rejects)
+            log.record("stopped_folders", screened.files.where(is_fatal()))
+        report = _with_inserted_counts(screened.files, insertion.rows, "file_id")
+        return LoadResult(log.run_id, insertion.stored, log.record("files", report), rejects)
 
 
 def preview_sheet_load(star: Star, sheets: Sheets, catalog: Catalog) -> DataFrame:
     """The report that ``load_sheets`` would write, without changing anything."""
-    files = screen_files(sheets, catalog, star)
-    unstored = with_stored_fact(_first_values(sheets, files), star).where(F.col(FACT_ID).isNull())
-    return _with_inserted_counts(files, unstored, "file_id")
+    screened = screen_sheets(sheets, catalog, star)
+    unstored = with_stored_fact(_first_values(screened), star).where(F.col(FACT_ID).isNull())
+    return _with_inserted_counts(screened.files, unstored, "file_id")
 
 
 def load_exports_by_quarter(
     mart: Mart, sheet_files: DataFrame, sheet_rows: DataFrame, catalog: Catalog
 ) -> DataFrame:
-    """Catch up on piled-up text exports as a quarterly schedule would have, and return the run log.
+    """Load piled-up text exports as a quarterly schedule would have, and return the run log.
 
-    Each run is offered everything sent up to its quarter's end, and inserts what the mart lacks by
-    then. Screening happens once: a file's status does not depend on other files, and the earliest
-    value for a key is the same in every run that sees the key.
+    Each run is a whole load of everything sent up to its quarter's end, with its own file report
+    and rejects, and inserts what the mart lacks by then.
     """
     quarter = quarter_label(F.col("sent_at"))
     no_runs = ", ".join(["run_quarter string", *(f"{name} long" for name in _RUN_COUNTS)])
     runs = []
-    with mart.changing():
-        sheets = exported_sheets(sheet_files, sheet_rows, catalog).staged()
-        files = screen_files(sheets, catalog, mart)
-        values = _first_values(sheets, files)
-        for (label,) in sorted(sheet_files.select(quarter).distinct().collect()):
-            insertion = insert_values(mart, values.where(quarter <= label), catalog)
-            seen = files.where((quarter <= label) & (F.col("status") != "bad_name"))
-            runs.append(AuditLog(mart).record("runs", _run_counts(mart, label, seen, insertion)))
+    for (label,) in sorted(sheet_files.select(quarter).distinct().collect()):
+        log = AuditLog(mart)
+        with temporary_stages(mart.spark):
+            sheets = exported_sheets(sheet_files.where(quarter <= label), sheet_rows, catalog)
+            report = load_sheets(mart, sheets, catalog, log=log).report
+        runs.append(log.record("runs", _run_counts(mart, label, report)))
     return union_all(runs or [mart.spark.createDataFrame([], no_runs)])
 
 
-def load_reading_batches(mart: Mart, readings: DataFrame, catalog: Catalog) -> LoadResult:
+def load_reading_batches(
+    mart: Mart, readings: DataFrame, catalog: Catalog, commits: Commits = Commits()
+) -> LoadResult:
     """Load unpivoted readings. The report has, per batch, how many were rejected and inserted."""
     log = AuditLog(mart)
     with mart.changing():
-        screened = screen_readings(readings, catalog, mart)
+        checked = stage(with_reading_faults(readings, catalog, mart))
+        screened = void_batches(checked)
         rejects, insertion = run_together(
             mart.spark,
             lambda: log.record("rejected_readings", rejected(screened).distinct()),
-            lambda: insert_values(mart, stage(first_readings(screened)), catalog),
+            lambda: insert_values(log, stage(first_readings(screened)), catalog, commits),
         )
         faults = rejects.groupBy("batch_id").agg(
             F.bool_or(F.col("reason") == "bad_value").alias("voided"),
             F.count("*").alias("n_rejected"),
         )
-        batches = readings.select("batch_id").distinct().join(faults, "batch_id", "left")
+        batches = checked.select("batch_id").distinct().join(faults, "batch_id", "left")
         batches = batches.fillna({"voided": False, "n_rejected": 0})
         report = log.record("batches", _with_inserted_counts(batches, insertion.rows, "batch_id"))
-        return LoadResult(insertion.stored, report, rejects)
-
-
-def load_readings_by_year(
-    mart: Mart,
-    readings: DataFrame,
-    catalog: Catalog,
-    on_commit: Callable[[str, int], None] | None = None,
-) -> None:
-    """Load readings with one commit per reported year.
-
-    A long backfill that is stopped keeps the years it has finished, and any load of the same
-    readings completes it. ``on_commit`` hears each year and its number of new facts.
-    """
-    year = F.substring(MONTH, 1, 4)
-    with mart.changing():
-        screened = screen_readings(readings, catalog, mart)
-        _, values = run_together(
-            mart.spark,
-            lambda: AuditLog(mart).record("rejected_readings", rejected(screened).distinct()),
-            lambda: stage(first_readings(screened)),
-        )
-        add_members(mart, values, catalog)
-        for (label,) in sorted(values.select(year).distinct().collect()):
-            insertion = insert_facts(mart, with_ids(values.where(year == label), mart))
-            if on_commit:
-                on_commit(label, insertion.rows.count())
+        return LoadResult(log.run_id, insertion.stored, report, rejects)
 
 
 def load_submissions(mart: Mart, pending: DataFrame) -> LoadResult:
@@ -213,21 +185,22 @@ def load_submissions(mart: Mart, pending: DataFrame) -> LoadResult:
     """
     log = AuditLog(mart)
     with mart.changing():
-        rejects = log.record("rejected_entries", rejected(screen_pending_facts(pending, mart)))
+        checked = stage(with_entry_faults(pending))
+        rejects = log.record("rejected_entries", faulty_entries(checked, mart))
         refusals = rejects.groupBy("submission_id").agg(
             F.sort_array(F.collect_set("reason")).alias("refused_for")
         )
-        sound = join_lookup(pending, refusals.drop("refused_for"), ["submission_id"], "left_anti")
-        insertion = insert_facts(mart, first_per_key(with_numbers(sound), FACT_KEY, ["entry_id"]))
-        sizes = pending.groupBy("submission_id").agg(F.count("*").alias("n_submitted"))
+        sound = join_lookup(checked, refusals.drop("refused_for"), ["submission_id"], "left_anti")
+        insertion = insert_facts(log, first_per_key(accepted(sound), FACT_KEY, ["entry_id"]))
+        sizes = checked.groupBy("submission_id").agg(F.count("*").alias("n_submitted"))
         submissions = sizes.join(refusals, "submission_id", "left")
         report = _with_inserted_counts(submissions, insertion.rows, "submission_id")
-        return LoadResult(insertion.stored, log.record("submissions", report), rejects)
+        return LoadResult(log.run_id, insertion.stored, log.record("submissions", report), rejects)
 
 
-def _first_values(sheets: Sheets, files: DataFrame, strict: bool = False) -> DataFrame:
-    values = submitted_values(sheets, files, strict)
-    return stage(first_per_key(values, NATURAL_KEY, ["sent_at", "file_id", "source_row"]))
+def _first_values(screened: ScreenedSheets) -> DataFrame:
+    order = ["sent_at", "file_id", "source_row"]
+    return stage(first_per_key(accepted(screened.values), NATURAL_KEY, order))
 
 
 def _with_inserted_counts(deliveries: DataFrame, inserted: DataFrame, key: str) -> DataFrame:
@@ -235,15 +208,15 @@ def _with_inserted_counts(deliveries: DataFrame, inserted: DataFrame, key: str)
     return deliveries.join(counts, key, "left").fillna(0, ["n_inserted"])
 
 
-def _run_counts(mart: Mart, label: str, files: DataFrame, insertion: Insertion) -> DataFrame:
+def _run_counts(mart: Mart, label: str, report: DataFrame) -> DataFrame:
     def size(rows: DataFrame) -> Column:
         return rows.agg(F.count("*")).scalar()
 
-    return files.agg(
-        F.count("*").alias("n_files"), F.zeroifnull(F.sum("n_submitted")).alias("n_submitted")
+    return report.agg(
+        F.count_if(F.col("status") != "bad_name").alias("n_files"),
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_submitted", "n_inserted")),
     ).select(
         F.lit(label).alias("run_quarter"),
         "*",
-        size(insertion.rows).alias("n_inserted"),
         *(size(mart.read(table)).alias(name) for name, table in _TABLE_SIZES.items()),
     )

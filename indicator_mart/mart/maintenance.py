@@ -1,21 +1,24 @@
-"""Changes that rewrite stored rows: corrections, merges, removals and compaction.
+"""Changes that rewrite stored rows: corrections, merges, removals, undoing and compaction.
 
-Each one publishes new versions of the tables it touches, in an order that never leaves a fact
-without its members. What it changed is recorded in the audit tables.
+Each one replaces files or whole tables in an order that never leaves a fact without its members.
+What it is about to change is recorded in the audit tables first.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indicator_mart.functions.text import fold_spelling
-from indicator_mart.mart.audit import AuditLog
+from indicator_mart.mart.audit import AuditLog, run_ids
 from indicator_mart.mart.inserts import add_members
 from indicator_mart.mart.store import Mart
 from indicator_mart.operators.keys import last_per_key, with_new_ids
 from indicator_mart.operators.screening import accepted, screen_readings
-from indicator_mart.operators.skew import join_lookup
+from indicator_mart.operators.skew import BYTES_PER_PARTITION, estimated_bytes, join_lookup
 from indicator_mart.operators.star_joins import (
     STORED_VALUE,
+    is_in_months_of,
     members_with_fact_counts,
     with_stored_fact,
 )
@@ -41,13 +44,15 @@ from indicator_mart.storage import stage
 def apply_corrections(mart: Mart, readings: DataFrame, catalog: Catalog) -> DataFrame:
     """Merge readings so that each key's latest value wins. Updated facts keep their id.
 
-    Returns the ``id_fato``, ``action`` and ``old_valor`` of every fact inserted or updated.
+    Only the files that hold an updated fact are rewritten. Returns the ``id_fato``, ``action`` and
+    ``old_valor`` of every fact inserted or updated.
     """
+    log = AuditLog(mart)
     with mart.changing():
         offered = accepted(screen_readings(readings, catalog, mart))
         latest = last_per_key(offered, NATURAL_KEY, ["sent_at", "reading_id"])
         latest = stage(latest.select(*NATURAL_KEY, VALUE))
-        add_members(mart, latest, catalog)
+        add_members(log, latest, catalog)
         differing = stage(
             with_stored_fact(latest, mart)
             .where(~F.col(VALUE).eqNullSafe(F.col(STORED_VALUE)))
@@ -59,12 +64,34 @@ def apply_corrections(mart: Mart, readings: DataFrame, catalog: Catalog) -> Data
         changes = updates.withColumn("action", F.lit("update")).unionByName(
             inserts.withColumn("action", F.lit("insert"))
         )
-        if not updates.isEmpty():
-            untouched = mart.facts.join(updates.select(FACT_ID), FACT_ID, "left_anti")
-            mart.replace(FACTS, untouched.unionByName(changes.select(FACTS.columns)))
-        elif not unstored.isEmpty():
+        recorded = log.record("corrections", changes.select(FACT_ID, "action", "old_valor"))
+        _update_values(mart, updates)
+        first, last = inserts.agg(F.min(FACT_ID), F.max(FACT_ID)).first()
+        if first is not None:
+            log.claim_ids(FACTS, first, last)
             mart.append(FACTS, inserts)
-        return AuditLog(mart).record("corrections", changes.select(FACT_ID, "action", "old_valor"))
+        return recorded
+
+
+def undo_load(mart: Mart, run_id: str) -> None:
+    """Delete the facts that a run inserted, and the members it added that no other fact uses.
+
+    The run is known by the ids it claimed, so its input is not needed, and compaction in between
+    does no harm. Facts go before members. Undoing again finishes an undo that was stopped, and
+    otherwise changes nothing.
+    """
+    if run_id not in run_ids(mart):
+        raise ValueError(f"the mart has no record of a run {run_id}")
+    log = AuditLog(mart, run_id)
+    with mart.changing():
+        if (undone := log.has_inserted(FACTS)) is not None:
+            mart.rewrite_facts(lambda rows: rows.where(undone), lambda rows: rows.where(~undone))
+        for dimension in DIMENSIONS:
+            if (added := log.has_inserted(dimension)) is not None:
+                used = mart.facts.where(added).select(dimension.id).distinct()
+                unused = stage(mart.read(dimension).where(added).join(used, dimension.id, "anti"))
+                if not unused.isEmpty():
+                    _delete_members(mart, dimension, unused)
 
 
 def merge_groups(mart: Mart) -> DataFrame:
@@ -124,10 +151,28 @@ def remove_members(mart: Mart, requests: DataFrame) -> DataFrame:
         return answers
 
 
-def compact_facts(mart: Mart) -> None:
-    """Rewrite the facts in their layout, merging the small files that many loads leave behind."""
+def compact_facts(mart: Mart, target_bytes: int = BYTES_PER_PARTITION) -> None:
+    """Merge the small files of all loads into files of about ``target_bytes``, as a new version.
+
+    Indicators keep files of their own. If that cannot give fewer files, nothing is written.
+    """
     with mart.changing():
-        mart.replace(FACTS, mart.facts)
+        stored = mart.spark.table(mart.relation(FACTS))
+        n_ranges = max(1, math.ceil(estimated_bytes(stored) / target_bytes))
+        folders = [file.split("/")[-2] for file in stored.inputFiles()]
+        if len(set(folders)) + n_ranges - 1 < len(folders):
+            mart.replace(FACTS, mart.facts, n_ranges)
+
+
+def _update_values(mart: Mart, updates: DataFrame) -> None:
+    in_their_months = is_in_months_of(updates, mart)
+    new_values = updates.select(FACT_ID, F.col(VALUE).alias("new_valor"))
+    mart.rewrite_facts(
+        lambda rows: rows.where(in_their_months).join(new_values, FACT_ID, "left_semi"),
+        lambda rows: rows.join(new_values, FACT_ID, "left").withColumn(
+            VALUE, F.coalesce("new_valor", VALUE)
+        ),
+    )
 
 
 def _delete_members(mart: Mart, dimension: Dimension, members: DataFrame) -> None:

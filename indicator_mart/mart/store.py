@@ -1,25 +1,41 @@
 """The stored mart: five Parquet tables and a report view, registered under one namespace."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from indicator_mart.functions.quoting import sql_name, sql_string
-from indicator_mart.mart.layout import PARTITION_COLUMN, arrange_facts
+from indicator_mart.mart import rewrites
+from indicator_mart.mart.layout import LOAD_COLUMN, PARTITION_COLUMNS, fact_writer
 from indicator_mart.mart.report import publish_report
 from indicator_mart.operators.keys import highest_id, union_all
 from indicator_mart.schema import FACTS, MART_TABLES, Field, Table
-from indicator_mart.session import run_together
+from indicator_mart.session import run_together, temporary_settings
 from indicator_mart.settings import DEFAULT_REPORT, ReportSpec
 from indicator_mart.sources.tables import Star
-from indicator_mart.storage import Versions, absolute, make_folder, temporary_stages
+from indicator_mart.storage import (
+    Versions,
+    absolute,
+    dated_name,
+    make_folder,
+    temporary_stages,
+    write_once,
+)
+
+Transform = Callable[[DataFrame], DataFrame]
 
 DESCRIPTION = "Monthly service indicators of company groups, as a star schema."
 
+_LOAD_FIELD = Field(LOAD_COLUMN, StringType(), "The folder in which the fact was published.")
+
+# Partitions are found from the files, so a renamed folder needs no second step in the catalog.
+_UNTRACKED_PARTITIONS = {"spark.sql.hive.manageFilesourcePartitions": "false"}
+
 _DICTIONARY = (
     "kind string, table_name string, column_name string, data_type string, description string"
 )
@@ -52,7 +68,8 @@ class Mart(Star):
         return mart
 
     def refresh(self) -> None:
-        """Catch up with what other applications have written."""
+        """Catch up with what other applications have written, or were stopped in writing."""
+        rewrites.complete_swap(self.spark, self._folder(FACTS))
         run_together(self.spark, *(partial(self._register, table) for table in MART_TABLES))
 
     @contextmanager
@@ -78,29 +95,63 @@ class Mart(Star):
         The answer is noted beside the table. The next call then reads only the files with higher
         ids, and the id of a deleted row is never given to another.
         """
-        notes = Versions(self.spark, f"{self.location}/{table.name}/last_id")
-        noted = notes.latest_number() or 0
+        noted = self._id_notes(table).latest_number() or 0
         last = max(noted, highest_id(self.read(table).where(F.col(table.id) > noted), table.id))
         if last > noted:
-            make_folder(self.spark, notes.path(last))
+            self.reserve_ids(table, last)
         return last
 
+    def reserve_ids(self, table: Table, last: int) -> None:
+        """Keep all ids up to ``last`` from being given out, whether or not they get stored."""
+        make_folder(self.spark, self._id_notes(table).path(last))
+
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows as they are, in one commit. The loads are what keeps keys unique."""
-        stored_order = self.spark.table(self.relation(table)).columns
-        _arranged(table, rows).select(stored_order).write.insertInto(self.relation(table))
+        """Add rows as they are; the loads are what keeps keys unique.
+
+        Facts are published with one rename, so all of them appear or none.
+        """
+        rows = _conformed(table, rows)
+        if table == FACTS:
+            write_once(self.spark, _new_load(self._folder(table)), fact_writer(rows).parquet)
+            self.spark.catalog.refreshTable(self.relation(table))
+        else:
+            rows.write.insertInto(self.relation(table))
 
     def copy_from(self, source: Star, tables: Iterable[Table] = MART_TABLES) -> None:
         """Fill empty tables with the rows of another star, ids unchanged."""
         run_together(self.spark, *(partial(self.append, t, source.read(t)) for t in tables))
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
+    def replace(self, table: Table, rows: DataFrame, n_ranges: int | None = None) -> None:
         """Switch the table to a new version with these rows. A failed write changes nothing."""
-        writer = _arranged(table, rows).write.partitionBy(*_partition_columns(table))
+        rows = _conformed(table, rows)
+
+        def write(folder: str) -> None:
+            if table == FACTS:
+                fact_writer(rows, n_ranges).parquet(_new_load(folder))
+            else:
+                rows.write.parquet(folder)
+
         self.last_id(table)
-        self._versions(table).publish(writer.parquet)
+        self._versions(table).publish(write)
         self._register(table)
 
+    def rewrite_facts(self, affected: Transform, change: Transform) -> None:
+        """Apply ``change`` to the rows of the files that hold ``affected`` facts. Other files stay.
+
+        Both functions must pass on the columns that they do not know, and no key may change.
+        """
+        stored = self.spark.table(self.relation(FACTS))
+        located = stored.select(*FACTS.columns, rewrites.file_of_row())
+        files = [file for (file,) in affected(located).select(rewrites.FILE).distinct().collect()]
+        if files:
+            folder = self._folder(FACTS)
+            reader = self.spark.read.schema(stored.schema).option("basePath", folder)
+            rows = reader.parquet(*(f"{folder}/{file}" for file in files))
+            changed = change(rows.select(*FACTS.columns, rewrites.file_of_row()))
+            self.last_id(FACTS)
+            rewrites.replace_files(folder, files, changed.select(located.columns), stored)
+            self.spark.catalog.refreshTable(self.relation(FACTS))
+
     def describe(self) -> DataFrame:
         """The data dictionary: the namespace, tables, views and columns with their descriptions."""
         return self.spark.createDataFrame(list(self._dictionary()), _DICTIONARY).coalesce(1)
@@ -133,29 +184,37 @@ class Mart(Star):
     def _versions(self, table: Table) -> Versions:
         return Versions(self.spark, f"{self.location}/{table.name}")
 
+    def _folder(self, table: Table) -> str:
+        versions = self._versions(table)
+        return versions.path(versions.latest_number() or 0)
+
+    def _id_notes(self, table: Table) -> Versions:
+        return Versions(self.spark, f"{self.location}/{table.name}/last_id")
+
     def _register(self, table: Table) -> None:
-        """Point the catalog at the table's latest version. Dropping an entry deletes no file."""
-        versions, relation = self._versions(table), self.relation(table)
-        folder = versions.path(versions.latest_number() or 0)
-        if self.spark.catalog.tableExists(relation):
-            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {relation}").collect())
-            registered = properties.get("mart.folder", "")
-            if not registered.startswith(f"{versions.root}/"):
-                raise ValueError(f"{relation} exists, but not as part of the mart at this location")
-            self.spark.sql(f"{'REFRESH' if registered == folder else 'DROP'} TABLE {relation}")
-        make_folder(self.spark, folder)
-        self.spark.sql(_definition(table, relation, folder))
-        if _partition_columns(table):
-            self.spark.catalog.recoverPartitions(relation)
+        """Point the catalog at the table's latest version, without ever dropping its entry."""
+        folder, relation = self._folder(table), self.relation(table)
+        if not self.spark.catalog.tableExists(relation):
+            make_folder(self.spark, folder)
+            with temporary_settings(self.spark, _UNTRACKED_PARTITIONS if table == FACTS else {}):
+                self.spark.sql(_definition(table, relation, folder))
+            return
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {relation}").collect())
+        registered = properties.get("mart.folder", "")
+        if not registered.startswith(f"{self._versions(table).root}/"):
+            raise ValueError(f"{relation} exists, but not as part of the mart at this location")
+        if registered != folder:
+            for clause in _placement(folder):
+                self.spark.sql(f"ALTER TABLE {relation} SET {clause}")
+        self.spark.catalog.refreshTable(relation)
 
 
-def _partition_columns(table: Table) -> list[str]:
-    return [PARTITION_COLUMN] if table == FACTS else []
+def _new_load(folder: str) -> str:
+    return f"{folder}/{LOAD_COLUMN}={dated_name()}"
 
 
-def _arranged(table: Table, rows: DataFrame) -> DataFrame:
-    rows = rows.select(*map(_checked, table.fields)).to(table.schema)
-    return arrange_facts(rows) if table == FACTS else rows
+def _conformed(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.select(*map(_checked, table.fields)).to(table.schema)
 
 
 def _checked(field: Field) -> Column:
@@ -166,13 +225,19 @@ def _checked(field: Field) -> Column:
 
 
 def _definition(table: Table, relation: str, folder: str) -> str:
+    fields, partitioning = table.fields, ""
+    if table == FACTS:
+        fields += (_LOAD_FIELD,)
+        partitioning = f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)})"
     columns = ", ".join(
         f"{field.name} {field.type.simpleString()} COMMENT {sql_string(field.description)}"
-        for field in table.fields
+        for field in fields
     )
-    partitioning = "".join(f"PARTITIONED BY ({column}) " for column in _partition_columns(table))
     return (
-        f"CREATE TABLE IF NOT EXISTS {relation} ({columns}) USING parquet {partitioning}"
-        f"COMMENT {sql_string(table.description)} LOCATION {sql_string(folder)} "
-        f"TBLPROPERTIES ('mart.folder' = {sql_string(folder)})"
+        f"CREATE TABLE IF NOT EXISTS {relation} ({columns}) USING parquet {partitioning} "
+        f"COMMENT {sql_string(table.description)} {' '.join(_placement(folder))}"
     )
+
+
+def _placement(folder: str) -> tuple[str, str]:
+    return f"LOCATION {sql_string(folder)}", f"TBLPROPERTIES ('mart.folder' = {sql_string(folder)})"

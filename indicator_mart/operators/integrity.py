@@ -9,7 +9,8 @@ from indicator_mart.functions.months import is_month_label
 from indicator_mart.functions.numbers import is_bad_number
 from indicator_mart.functions.text import is_longer
 from indicator_mart.operators.keys import union_all
-from indicator_mart.operators.star_joins import facts_in_months_of, with_known_names
+from indicator_mart.operators.skew import N_ROWS, join_lookup
+from indicator_mart.operators.star_joins import facts_in_months_of
 from indicator_mart.schema import (
     DIMENSIONS,
     FACT_ID,
@@ -23,6 +24,9 @@ from indicator_mart.schema import (
     Table,
 )
 from indicator_mart.sources.tables import Star
+from indicator_mart.storage import stage
+
+_ID_BUCKETS = 1 << 14
 
 
 def mart_violations(star: Star) -> dict[str, DataFrame]:
@@ -70,24 +74,30 @@ def colliding_fact_keys(pending: DataFrame, star: Star) -> DataFrame:
     )
 
 
-def with_unknown_ids(rows: DataFrame, star: Star) -> DataFrame:
-    """Add ``unknown_ids``: a ``column_name`` and ``missing_id`` per id that names no member."""
-    findings = (
-        _listed_if(
-            F.isnotnull(dimension.id) & F.isnull(dimension.key),
-            column_name=F.lit(dimension.id),
-            missing_id=F.col(dimension.id),
-        )
-        for dimension in DIMENSIONS
-    )
-    named = with_known_names(rows, star)
-    return named.select(*rows.columns, F.concat(*findings).alias("unknown_ids"))
-
-
 def orphaned_ids(star: Star, tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """One row per row of the fact-shaped ``tables`` and id of it that refers to no member."""
-    rows = union_all(rows.select(*_row_address(table), *FACT_KEY) for table, rows in tables.items())
-    return with_unknown_ids(rows, star).select("table_name", "row_id", F.inline("unknown_ids"))
+    """One row per row of the fact-shaped ``tables`` and id of it that refers to no member.
+
+    Only the distinct ids are compared with the dimensions, so a sound table is read once and never
+    shuffled. In another, a bounded set of hash buckets narrows the rows to those worth joining.
+    """
+    key = ["table_name", "column_name", "missing_id"]
+    ids = union_all(
+        rows.select(*_row_address(table), *FACT_KEY) for table, rows in tables.items()
+    ).unpivot(["table_name", "row_id"], list(FACT_KEY), *key[1:])
+    members = union_all(star.read(d).select(F.lit(d.id), d.id).toDF(*key[1:]) for d in DIMENSIONS)
+    missing = stage(
+        ids.groupBy(key)
+        .agg(F.count("*").alias(N_ROWS))
+        .join(members.withColumn("is_member", F.lit(True)), key[1:], "left")
+        .where(F.isnull("is_member") & F.isnotnull("missing_id"))
+    )
+    bucket = f"pmod(hash(column_name, missing_id), {_ID_BUCKETS})"
+    names, buckets = missing.agg(F.collect_set("table_name"), F.collect_set(F.expr(bucket))).first()
+    suspects = ids.where(F.col("table_name").isin(names)).where(
+        f"{bucket} IN ({', '.join(map(str, buckets)) or 'NULL'})"
+    )
+    orphans = join_lookup(suspects, missing.select(key), key, "left_semi", keys_from=missing)
+    return orphans.select(ids.columns)
 
 
 def broken_rules(table: Table, rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Deciding which readings, files and submissions may be loaded, and why the others may not.
+"""Deciding which readings and submissions may be loaded, and why the others may not.
 
 A value with an unusable key is skipped on its own. A value that is not a number suggests that its
 whole delivery was exported wrongly, so it voids the batch, file or submission that it came in.
@@ -11,15 +11,8 @@ from indicator_mart.functions.months import is_month_label
 from indicator_mart.functions.numbers import is_bad_number, parse_number
 from indicator_mart.functions.services import is_listed
 from indicator_mart.functions.text import is_longer, is_missing
-from indicator_mart.operators.integrity import with_unknown_ids
+from indicator_mart.operators.integrity import orphaned_ids
 from indicator_mart.operators.keys import first_per_key
-from indicator_mart.operators.sheets import (
-    Sheets,
-    has_filled_cell,
-    has_key_headers,
-    month_count,
-    unpivot_months,
-)
 from indicator_mart.operators.skew import join_lookup
 from indicator_mart.schema import (
     FACT_KEY,
@@ -28,19 +21,16 @@ from indicator_mart.schema import (
     MAX_NAME_LENGTH,
     MONTH,
     NATURAL_KEY,
+    PENDING_FACTS,
     SERVICE,
     SERVICE_NAME,
     SERVICES,
-    SHEET_FILES,
     VALUE,
 )
 from indicator_mart.settings import Catalog
 from indicator_mart.sources.tables import Star
 from indicator_mart.storage import stage
 
-# The group that a strict load books rows to when their group cell is blank.
-STRICT_BLANK_GROUP = "nan"
-
 
 def name_too_long() -> Column:
     return is_longer(F.col(GROUP), MAX_NAME_LENGTH) | is_longer(F.col(INDICATOR), MAX_NAME_LENGTH)
@@ -82,21 +72,29 @@ def screen_readings(readings: DataFrame, catalog: Catalog, star: Star) -> DataFr
 
     Repeated rows stay, as they get the same answer and a load reduces them anyway.
     """
-    skipped_for = (
+    return void_batches(with_reading_faults(readings, catalog, star))
+
+
+def with_reading_faults(readings: DataFrame, catalog: Catalog, star: Star) -> DataFrame:
+    """Add ``reason``: what is wrong with the reading itself, if anything."""
+    reason = (
         F.when(F.col(VALUE).isNull(), "no_value")
         .when(~is_listed(F.col(SERVICE), catalog), "unknown_service")
         .when(has_service_conflict(catalog, star), "service_conflict")
         .when(has_missing_key(), "missing_key")
         .when(~is_month_label(F.col(MONTH)), "bad_month")
         .when(name_too_long(), "name_too_long")
+        .when(is_bad_number(F.col(VALUE)), "bad_value")
     )
-    is_bad = is_bad_number(F.col(VALUE))
-    faulty = readings.where(is_bad & skipped_for.isNull())
-    voided = stage(faulty.select("batch_id", F.lit(True).alias("voided")).distinct())
-    voided_for = F.when(F.col("voided"), F.when(is_bad, "bad_value").otherwise("batch_voided"))
-    return join_lookup(readings, voided, ["batch_id"], "left").select(
-        *readings.columns, F.coalesce(skipped_for, voided_for).alias("reason")
-    )
+    return readings.withColumn("reason", reason)
+
+
+def void_batches(checked: DataFrame) -> DataFrame:
+    """Give the sound readings of every batch with a bad value the reason ``batch_voided``."""
+    faulty = checked.where(F.col("reason") == "bad_value")
+    voided = stage(faulty.select("batch_id", F.lit("batch_voided").alias("voided")).distinct())
+    joined = join_lookup(checked, voided, ["batch_id"], "left")
+    return joined.withColumn("reason", F.coalesce("reason", "voided")).select(checked.columns)
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -113,100 +111,18 @@ def first_readings(screened: DataFrame) -> DataFrame:
     return first_per_key(accepted(screened), NATURAL_KEY, ["sent_at", "reading_id"])
 
 
-def screen_sheet_values(rows: DataFrame, strict: bool = False) -> DataFrame:
-    """Unpivot data rows and add ``reason``: what is wrong with the value itself, if anything."""
-    reason = (
-        F.when(F.col(GROUP).isNull() | F.col(INDICATOR).isNull(), "missing_key")
-        .when(name_too_long(), "name_too_long")
-        .when(is_bad_number(F.col(VALUE)), "bad_value")
-    )
-    return unpivot_months(rows, STRICT_BLANK_GROUP if strict else None).withColumn("reason", reason)
+def with_entry_faults(pending: DataFrame) -> DataFrame:
+    """Add ``reason``: what is wrong with a pending fact on its own. A null value is no fault."""
+    reason = F.when(F.greatest(*map(F.isnull, FACT_KEY)), "missing_id")
+    return pending.withColumn("reason", reason.when(is_bad_number(F.col(VALUE)), "bad_value"))
 
 
-def screen_files(sheets: Sheets, catalog: Catalog, star: Star, strict: bool = False) -> DataFrame:
-    """One staged row per file, with its ``status`` and how many values it holds and submits.
-
-    Only files with the status ``loaded`` submit values. A ``strict`` load treats a folder as a
-    sequence that ends at its first file with a missing header or a bad value; the files after that
-    one are ``not_reached``.
-    """
-    tallies = (
-        screen_sheet_values(sheets.rows, strict)
-        .groupBy("file_id")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.count_if(F.col("reason") != "bad_value").alias("n_skipped"),
-            F.count_if(F.col("reason") == "bad_value").alias("n_bad"),
-        )
-    )
-    filled = sheets.rows.groupBy("file_id").agg(F.bool_or(has_filled_cell()).alias("has_data"))
-    files = (
-        sheets.files.join(filled, "file_id", "left")
-        .join(tallies, "file_id", "left")
-        .fillna({"has_data": False, "n_values": 0, "n_skipped": 0})
-        .withColumn("status", _file_status(has_service_conflict(catalog, star), strict))
-        .select(*SHEET_FILES.columns, "status", "error", "n_values", "n_skipped")
-    )
-    if strict:
-        files = _stop_at_first_fatal_file(stage(files))
-
-    def only_if(count: Column, *statuses: str) -> Column:
-        return F.when(F.col("status").isin(*statuses), count).otherwise(0)
-
-    counts = {
-        "n_values": only_if(F.col("n_values"), "loaded", "bad_value"),
-        "n_skipped": only_if(F.col("n_skipped"), "loaded", "bad_value"),
-        "n_submitted": only_if(F.col("n_values") - F.col("n_skipped"), "loaded"),
-    }
-    return stage(files.withColumns(counts))
-
-
-def submitted_values(sheets: Sheets, files: DataFrame, strict: bool = False) -> DataFrame:
-    """The values, parsed, that the loaded files among ``screen_files`` put forward."""
-    loaded = files.where(F.col("status") == "loaded").select("file_id")
-    rows = join_lookup(sheets.rows, loaded, ["file_id"], "left_semi")
-    return accepted(screen_sheet_values(rows, strict))
-
-
-def is_fatal() -> Column:
-    """Whether a screened file ends its folder's strict load."""
-    return F.col("status").isin("missing_header", "bad_value")
-
-
-def _file_status(service_conflict: Column, strict: bool) -> Column:
-    no_months = month_count() == 0
-    missing_header = ~has_key_headers()
-    if strict:
-        # Without months no indicator is ever looked up, so its header is not worth a stop.
-        missing_header &= F.col("group_column").isNull() | ~no_months
-    return (
-        F.when(~F.col("accepted"), "bad_name")
-        .when(F.col("error").isNotNull(), "unreadable")
-        .when(~F.col("has_data"), "empty")
-        .when(missing_header, "missing_header")
-        .when(no_months, "no_months")
-        .when(service_conflict, "service_conflict")
-        .when(F.col("n_bad") > 0, "bad_value")
-        .otherwise("loaded")
-    )
-
-
-def _stop_at_first_fatal_file(files: DataFrame) -> DataFrame:
-    place = F.struct("sent_at", "file_id")
-    stops = files.where(is_fatal()).groupBy("folder").agg(F.min(place).alias("stop"))
-    not_reached = (place > F.col("stop")) & (F.col("status") != "bad_name")
-    return (
-        join_lookup(files, stops, ["folder"], "left")
-        .withColumn("status", F.when(not_reached, "not_reached").otherwise(F.col("status")))
-        .select(*files.columns)
-    )
-
-
-def screen_pending_facts(pending: DataFrame, star: Star) -> DataFrame:
-    """Add ``reason``: the constraint that the row breaks, if any. A null value breaks none."""
-    reason = (
-        F.when(F.greatest(*map(F.isnull, FACT_KEY)), "missing_id")
-        .when(F.size("unknown_ids") > 0, "unknown_id")
-        .when(is_bad_number(F.col(VALUE)), "bad_value")
+def faulty_entries(checked: DataFrame, star: Star) -> DataFrame:
+    """The rows of ``with_entry_faults`` that have a fault, or an id that names no member."""
+    orphans = orphaned_ids(star, {PENDING_FACTS: checked}).select(
+        F.col("row_id").alias(PENDING_FACTS.id), F.lit("unknown_id").alias("unknown")
     )
-    return with_unknown_ids(pending, star).select(*pending.columns, reason.alias("reason"))
+    lacks_id = F.when(F.col("reason") == "missing_id", F.col("reason"))
+    joined = checked.join(orphans.distinct(), PENDING_FACTS.id, "left")
+    reason = F.coalesce(lacks_id, "unknown", "reason")
+    return rejected(joined.withColumn("reason", reason).drop("unknown"))

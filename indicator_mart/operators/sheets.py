@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from indicator_mart.functions.months import label_of, month_labels
 from indicator_mart.functions.text import is_filled, is_footnote, null_if_blank, strip_markers
 from indicator_mart.operators.files import FILE_NAME, identify_files
-from indicator_mart.operators.skew import join_lookup
+from indicator_mart.operators.skew import N_ROWS, join_lookup
 from indicator_mart.schema import GROUP, INDICATOR, MONTH, NATURAL_KEY, SERVICE, VALUE
 from indicator_mart.settings import GROUP_HEADER, INDICATOR_HEADER, Catalog
 from indicator_mart.storage import stage
@@ -28,47 +28,58 @@ class Sheets:
     """Delivered sheets, whichever way they arrived.
 
     ``files`` has a row per spreadsheet found: the columns of ``identify_files``, the ``error`` that
-    made it unreadable, its ``header`` and its layout. ``rows`` has each data row of the accepted
-    files once: ``file_id``, ``source_row``, ``cells``, ``sent_at``, service, year and layout.
+    made it unreadable with its ``error_kind``, its ``header`` and its layout. ``rows`` has each
+    data row of the accepted files once: ``file_id``, ``source_row``, ``cells``, ``sent_at``,
+    service, year and layout.
     """
 
     files: DataFrame
     rows: DataFrame
 
-    def staged(self) -> "Sheets":
-        """The same sheets, for a job that reads their rows several times."""
-        return Sheets(self.files, stage(self.rows))
-
 
 def exported_sheets(
     files: DataFrame, rows: DataFrame, catalog: Catalog, pattern: str = FILE_NAME
 ) -> Sheets:
     """Sheets from text exports, whose rows may come in any order and more than once."""
-    layouts = exported_files(files, rows, catalog, pattern)
-    return Sheets(layouts, data_rows(rows.distinct(), layouts.where("accepted"), keys_from=rows))
+    layouts = stage(exported_files(files, rows, catalog, pattern))
+    wanted = data_rows(rows, layouts.where("accepted"), keys_from=layouts)
+    return Sheets(layouts.drop(N_ROWS), wanted.distinct())
 
 
 def exported_files(
     files: DataFrame, rows: DataFrame, catalog: Catalog, pattern: str = FILE_NAME
 ) -> DataFrame:
-    """The ``files`` of ``exported_sheets`` alone."""
-    layouts = with_headers(identify_files(files, catalog, pattern), possible_headers(rows, catalog))
-    return layouts.withColumn("error", F.lit(None).cast("string"))
+    """The ``files`` of ``exported_sheets``. The pass that finds their headers counts their rows."""
+    candidate = F.when(_may_be_header(catalog), F.struct(F.col("source_row") - 1, "cells"))
+    outlines = (
+        rows.groupBy("file_id", candidate.alias("candidate"))
+        .count()
+        .groupBy("file_id")
+        .agg(
+            F.sum("count").alias(N_ROWS),
+            F.map_from_entries(F.collect_list("candidate")).alias("header"),
+        )
+    )
+    found = identify_files(files, catalog, pattern).join(outlines, "file_id", "left")
+    return with_layout(
+        found.fillna(0, [N_ROWS]).withColumn("header", F.try_element_at("header", "skiprows"))
+    ).withColumns(dict.fromkeys(["error_kind", "error"], F.lit(None).cast("string")))
+
+
+def _may_be_header(catalog: Catalog) -> Column:
+    return F.col("source_row").isin([service.skiprows + 1 for service in catalog])
 
 
 def possible_headers(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """The few rows per file that lie where some service has its header."""
-    row = F.col("source_row")
-    return (
-        rows.where(row.isin([service.skiprows + 1 for service in catalog]))
-        .select("file_id", (row - 1).alias("skiprows"), F.col("cells").alias("header"))
-        .distinct()
-    )
+    skiprows = (F.col("source_row") - 1).alias("skiprows")
+    headers = rows.where(_may_be_header(catalog))
+    return headers.select("file_id", skiprows, F.col("cells").alias("header")).distinct()
 
 
-def with_headers(files: DataFrame, headers: DataFrame, how: str = "left") -> DataFrame:
-    """Give identified files their ``header`` from among ``possible_headers``, and its layout."""
-    return with_layout(files.join(headers, ["file_id", "skiprows"], how))
+def with_headers(files: DataFrame, headers: DataFrame) -> DataFrame:
+    """The identified files whose ``header`` is among ``possible_headers``, with its layout."""
+    return with_layout(files.join(headers, ["file_id", "skiprows"]))
 
 
 def with_layout(frame: DataFrame) -> DataFrame:
@@ -128,29 +139,32 @@ def indicator_cell() -> Column:
     return cell_at(F.col("indicator_column"))
 
 
-def unpivot_months(
-    rows: DataFrame, blank_group: str | None = None, origin: Sequence[str] = ORIGIN
-) -> DataFrame:
-    """One row per filled month cell of the sheets that have both key headers, with its ``origin``.
+def month_cells(rows: DataFrame, blank_group: str | None = None) -> DataFrame:
+    """Twelve rows per row, each with a month's ``offset``, the natural key and the value's text.
 
-    Footnote rows are dropped and group names lose their markers. Indicators and values stay as
-    they were sent. A blank group cell, or one of only white space, gives a null group. With
-    ``blank_group`` they give that name and the empty name instead.
+    The value is null if its cell is blank or its row a footnote. Group names lose their markers;
+    indicators and values stay as they were sent. A blank group cell, or one of only white space,
+    gives a null group. With ``blank_group`` they give that name and the empty name instead.
     """
     if blank_group is None:
         group = F.nullif(strip_markers(group_cell()), F.lit(""))
     else:
         group = F.coalesce(strip_markers(group_cell()), F.lit(blank_group))
+    labels = {GROUP: group, INDICATOR: indicator_cell(), "is_footnote": is_footnote(group_cell())}
+    value = F.when(~F.col("is_footnote"), cell_at(F.col("column_no")))
     return (
-        rows.where(has_key_headers() & ~is_footnote(group_cell()))
-        .withColumns({GROUP: group, INDICATOR: indicator_cell()})
+        rows.withColumns(labels)
         .select("*", F.posexplode_outer("month_columns").alias("offset", "column_no"))
-        .withColumn(MONTH, month_at(F.col("offset")))
-        .select(*origin, *NATURAL_KEY, cell_at(F.col("column_no")).alias(VALUE))
-        .where(F.col(VALUE).isNotNull())
+        .withColumns({MONTH: month_at(F.col("offset")), VALUE: value})
     )
 
 
+def unpivot_months(rows: DataFrame, origin: Sequence[str] = ORIGIN) -> DataFrame:
+    """The filled ``month_cells`` of the sheets with both key headers, and their ``origin``."""
+    cells = month_cells(rows.where(has_key_headers()))
+    return cells.select(*origin, *NATURAL_KEY, VALUE).where(F.col(VALUE).isNotNull())
+
+
 def tidy_wide_table(wide: DataFrame, service: str, year: int) -> DataFrame:
     """``unpivot_months`` for one sheet that is already a table with its headers as column names."""
     positions = [f"cell{index}" for index in range(len(wide.columns))]

@@ -1,8 +1,6 @@
 """Moving between the names that inputs use and the ids that facts use."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from indicator_mart.functions.months import month_number
@@ -20,11 +18,14 @@ from indicator_mart.schema import (
     MONTH_ID,
     MONTHS,
     NATURAL_KEY,
+    SERVICE_NAME,
+    SERVICES,
     VALUE,
     Dimension,
 )
 from indicator_mart.sources.tables import Star
 
+MEMBER_KEY = ["dim_name", "member_id"]
 MONTH_NO = "month_no"
 STORED_VALUE = "stored_valor"
 
@@ -47,18 +48,9 @@ def named_values(facts: DataFrame, star: Star) -> DataFrame:
 
 def with_ids(rows: DataFrame, star: Star) -> DataFrame:
     """Add the four dimension ids for a row's natural keys; null where there is no such member."""
-    return _with_members(rows, star, lambda dimension: dimension.key)
-
-
-def with_known_names(rows: DataFrame, star: Star) -> DataFrame:
-    """Add the four natural keys for a row's unchecked ids; null where there is no such member."""
-    return _with_members(rows, star, lambda dimension: dimension.id)
-
-
-def _with_members(rows: DataFrame, star: Star, column_of: Callable[[Dimension], str]) -> DataFrame:
     joined = rows
     for dimension in DIMENSIONS:
-        members, on = star.lookup(dimension), [column_of(dimension)]
+        members, on = star.lookup(dimension), [dimension.key]
         if dimension.bounded:
             joined = joined.join(members, on, "left")
         else:
@@ -87,14 +79,18 @@ def with_values(facts: DataFrame) -> DataFrame:
 
 
 def facts_in_months_of(rows: DataFrame, star: Star) -> DataFrame:
-    """The stored facts of the months that ``rows`` name, by label or else by id.
+    return star.facts.where(is_in_months_of(rows, star))
+
+
+def is_in_months_of(rows: DataFrame, star: Star) -> Column:
+    """Whether a stored fact is of a month that ``rows`` name, by label or else by id.
 
     Incoming data covers few of the mart's months. Their ids, bounded by the calendar, are fetched
     so that the filter reaches the scan and the rest of the history is never shuffled.
     """
     column = MONTH if MONTH in rows.columns else MONTH_ID
     months = rows.select(column).distinct().join(star.lookup(MONTHS), column)
-    return star.facts.where(F.col(MONTH_ID).isin([row[MONTH_ID] for row in months.collect()]))
+    return F.col(MONTH_ID).isin([row[MONTH_ID] for row in months.collect()])
 
 
 def with_stored_fact(rows: DataFrame, star: Star) -> DataFrame:
@@ -107,25 +103,45 @@ def with_stored_fact(rows: DataFrame, star: Star) -> DataFrame:
 
 def all_members(star: Star, *dimensions: Dimension) -> DataFrame:
     """The members of several dimensions as ``dim_name``, ``member_id`` and ``natural_key``."""
+    return described_members(star, *dimensions).drop("detail")
+
+
+def described_members(star: Star, *dimensions: Dimension) -> DataFrame:
+    """``all_members`` with a ``detail``: a month's first day, a service's name, or else null."""
+    details = {MONTHS: F.col(FIRST_DAY), SERVICES: F.col(SERVICE_NAME)}
     return union_all(
         star.read(dimension).select(
             F.lit(dimension.name).alias("dim_name"),
             F.col(dimension.id).alias("member_id"),
             F.col(dimension.key).alias("natural_key"),
+            details.get(dimension, F.lit(None)).cast("string").alias("detail"),
         )
         for dimension in dimensions
     )
 
 
+def per_member(facts: DataFrame, *dimensions: Dimension) -> GroupedData:
+    """``facts`` grouped by ``dim_name`` and ``member_id`` for several dimensions, in one scan."""
+    members = (
+        F.struct(F.lit(dimension.name).alias("dim_name"), F.col(dimension.id).alias("member_id"))
+        for dimension in dimensions
+    )
+    return facts.select("*", F.inline(F.array(*members))).groupBy(*MEMBER_KEY)
+
+
 def members_with_fact_counts(star: Star, *dimensions: Dimension) -> DataFrame:
-    """``all_members`` with ``n_facts``, the facts that refer to each, from a single scan."""
-    names = F.lit([dimension.name for dimension in dimensions])
-    ids = F.array(*(dimension.id for dimension in dimensions))
-    counts = (
-        star.facts.select(F.posexplode(ids).alias("place", "member_id"))
-        .groupBy("place", "member_id")
-        .agg(F.count("*").alias("n_facts"))
-        .select(names[F.col("place")].alias("dim_name"), "member_id", "n_facts")
+    """``all_members`` with ``n_facts``, the facts that refer to each."""
+    counts = per_member(star.facts, *dimensions).agg(F.count("*").alias("n_facts"))
+    return all_members(star, *dimensions).join(counts, MEMBER_KEY, "left").fillna(0, ["n_facts"])
+
+
+def member_totals(star: Star) -> DataFrame:
+    """``described_members`` of all dimensions, with the count, ids and exact sum of their facts."""
+    totals = per_member(star.facts, *DIMENSIONS).agg(
+        F.count("*").alias("n_facts"),
+        F.min(FACT_ID).alias("first_id_fato"),
+        F.max(FACT_ID).alias("last_id_fato"),
+        F.sum(F.col(VALUE).cast("decimal(38,4)")).alias("sum_valor"),
     )
-    members = all_members(star, *dimensions)
-    return members.join(counts, ["dim_name", "member_id"], "left").fillna(0, ["n_facts"])
+    members = described_members(star, *DIMENSIONS)
+    return members.join(totals, MEMBER_KEY, "left").fillna(0, ["n_facts"])

@@ -7,22 +7,19 @@ from pyspark.sql import functions as F
 
 from indicator_mart.analytics.summaries import control_totals
 from indicator_mart.mart import loads
-from indicator_mart.mart.inserts import add_members
+from indicator_mart.mart.audit import AuditLog
+from indicator_mart.mart.inserts import Commits, add_members
 from indicator_mart.mart.report import with_plain_names
 from indicator_mart.mart.store import Mart
-from indicator_mart.operators.keys import union_all
 from indicator_mart.operators.screening import accepted, screen_readings
-from indicator_mart.operators.star_joins import named_values
+from indicator_mart.operators.sheet_screening import failed_files
+from indicator_mart.operators.star_joins import all_members, described_members, named_values
 from indicator_mart.plans.workspace import working_copy
 from indicator_mart.schema import (
     DIMENSIONS,
     FACT_KEY,
-    FIRST_DAY,
-    MONTHS,
-    NATURAL_KEY,
     PENDING_FACTS,
     READINGS,
-    SERVICE_NAME,
     SERVICES,
     SHEET_FILES,
     SHEET_ROWS,
@@ -30,10 +27,10 @@ from indicator_mart.schema import (
     WORKBOOKS,
 )
 from indicator_mart.session import run_together
-from indicator_mart.sources.folders import restore_folders
+from indicator_mart.sources.folders import folders_of, restore_folders
 from indicator_mart.sources.tables import TableFolder
 from indicator_mart.sources.workbooks import decoded_sheets
-from indicator_mart.storage import new_folder, stage, temporary_stages
+from indicator_mart.storage import new_folder, temporary_stages
 
 
 class LoadStopped(Exception):
@@ -50,20 +47,28 @@ def load_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived drop folders, load their spreadsheets, and return the inserted facts."""
     data = TableFolder(spark, data_dir)
     mart, manifest = run_together(spark, lambda: working_copy(data), lambda: _drop_folders(data))
-    folders = manifest.select("folder").distinct()
-    result = loads.load_folders(mart, folders, data.catalog, manifest=manifest)
+    result = loads.load_folders(mart, folders_of(manifest), data.catalog, manifest=manifest)
     return named_values(result.inserted, mart)
 
 
 def workbooks_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first start: from the drop folders and the known services to the variation report."""
     data = TableFolder(spark, data_dir)
-    mart, manifest = working_copy(data, [SERVICES]), _drop_folders(data)
-    folders = manifest.select("folder").distinct()
+    mart, manifest = _first_start(data)
+    folders = folders_of(manifest)
     report = loads.build_report(spark, mart.name, mart.location, folders, data.catalog, manifest)
     return with_plain_names(report)
 
 
+def diagnose_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the drop folders into a new mart, and explain each failed file from its records."""
+    data = TableFolder(spark, data_dir)
+    mart, manifest = _first_start(data)
+    load = loads.load_folders(mart, folders_of(manifest), data.catalog, manifest=manifest)
+    failed = failed_files(AuditLog(mart, load.run_id).read("files"))
+    return failed.withColumnRenamed("file_id", "workbook_id")
+
+
 def workbook_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load does with each workbook, and how many values it holds, submits and inserts."""
     data = TableFolder(spark, data_dir)
@@ -81,7 +86,7 @@ def workbook_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_sheets_stop_on_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the text exports strictly, ending each folder at its first bad file."""
     data = TableFolder(spark, data_dir)
-    mart, sheets = run_together(spark, lambda: working_copy(data), lambda: data.sheets().staged())
+    mart, sheets = run_together(spark, lambda: working_copy(data), data.sheets)
     return named_values(loads.load_sheets(mart, sheets, data.catalog, strict=True).inserted, mart)
 
 
@@ -101,16 +106,15 @@ def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restart_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a load after its first new facts, finish it from the files alone, and total the mart."""
+    """Stop a load halfway through its new facts, finish it from the files alone, total the mart."""
     data = TableFolder(spark, data_dir)
 
-    def stop_at_first_facts(year: str, n_inserted: int) -> None:
-        if n_inserted:
-            raise LoadStopped(year)
+    def stop() -> None:
+        raise LoadStopped
 
     interrupted, readings = working_copy(data), data.read(READINGS)
     with suppress(LoadStopped):
-        loads.load_readings_by_year(interrupted, readings, data.catalog, stop_at_first_facts)
+        loads.load_reading_batches(interrupted, readings, data.catalog, Commits(2, between=stop))
     restarted = Mart.open(spark, f"{interrupted.name}_restarted", interrupted.location)
     loads.load_reading_batches(restarted, readings, data.catalog)
     return control_totals(restarted)
@@ -138,19 +142,16 @@ def extend_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = working_copy(data, DIMENSIONS)
     with temporary_stages(spark):
         needed = accepted(screen_readings(data.read(READINGS), data.catalog, mart))
-        add_members(mart, stage(needed.select(*NATURAL_KEY)), data.catalog)
-    details = {MONTHS: F.col(FIRST_DAY), SERVICES: F.col(SERVICE_NAME)}
-    return union_all(
-        mart.read(dimension)
-        .join(data.lookup(dimension).toDF("stored_id", dimension.key), dimension.key, "left")
-        .select(
-            F.lit(dimension.name).alias("dim_name"),
-            F.col(dimension.key).alias("natural_key"),
-            details.get(dimension, F.lit(None)).cast("string").alias("detail"),
-            "stored_id",
-            F.col(dimension.id).alias("member_id"),
-        )
-        for dimension in DIMENSIONS
+        add_members(AuditLog(mart), needed, data.catalog)
+    before = all_members(data, *DIMENSIONS).withColumnRenamed("member_id", "stored_id")
+    after = described_members(mart, *DIMENSIONS).join(before, ["dim_name", "natural_key"], "left")
+    return after.select("dim_name", "natural_key", "detail", "stored_id", "member_id")
+
+
+def _first_start(data: TableFolder) -> list:
+    """A mart with nothing but the known services, and the manifest of the drop folders."""
+    return run_together(
+        data.spark, lambda: working_copy(data, [SERVICES]), lambda: _drop_folders(data)
     )
 
 

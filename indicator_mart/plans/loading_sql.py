@@ -10,6 +10,7 @@ from indicator_mart.plans.terms_sql import (
     SHEETS,
     STORED,
     USABLE_NAMES,
+    by_member,
     first_unstored,
     number,
     report,
@@ -17,7 +18,7 @@ from indicator_mart.plans.terms_sql import (
 
 _SHEET_ORDER = "sent_at, file_id, source_row"
 
-_LOADED_SHEETS = f"""
+LOADED_SHEETS = f"""
 {STORED}, {SHEETS},
 submitted AS (
     SELECT * REPLACE ({number("valor")} AS valor) FROM tidy
@@ -25,10 +26,10 @@ submitted AS (
     QUALIFY bool_and({number("tidy.valor")} IS NOT NULL) OVER (PARTITION BY file_id)
 ), inserted AS {first_unstored("submitted", _SHEET_ORDER)}"""
 
-FACTS_FROM_SHEETS = f"WITH {_LOADED_SHEETS} SELECT {KEY}, valor FROM inserted"
+FACTS_FROM_SHEETS = f"WITH {LOADED_SHEETS} SELECT {KEY}, valor FROM inserted"
 
 REPORT_FROM_SHEETS = f"""
-WITH {_LOADED_SHEETS}, firsts AS (
+WITH {LOADED_SHEETS}, firsts AS (
     SELECT * FROM submitted
     QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY {_SHEET_ORDER}) = 1
 )
@@ -36,7 +37,7 @@ WITH {_LOADED_SHEETS}, firsts AS (
 """
 
 SHEET_LOAD_REPORT = f"""
-WITH {_LOADED_SHEETS}, held AS (
+WITH {LOADED_SHEETS}, held AS (
     SELECT file_id, count(*) AS n_held, count(*) FILTER ({USABLE_NAMES}) AS n_usable
     FROM tidy GROUP BY ALL
 ), classed AS (
@@ -81,7 +82,7 @@ SELECT {KEY}, valor FROM {first_unstored("submitted", _SHEET_ORDER)}
 """
 
 INCREMENTAL_SHEET_LOADS = f"""
-WITH {_LOADED_SHEETS}, runs AS (
+WITH {LOADED_SHEETS}, runs AS (
     SELECT DISTINCT printf('%04d-Q%d', year(sent_at), quarter(sent_at)) AS run_quarter,
            date_trunc('quarter', sent_at) + INTERVAL 3 MONTH AS ends_at
     FROM sheet_files
@@ -119,11 +120,7 @@ FROM after_load GROUP BY ALL
 REPORT_VIEW_AFTER_LOAD = f"WITH {MART_AFTER_READINGS} {report('after_load')}"
 
 MEMBERS_AFTER_READINGS = f"""
-WITH {MEMBERS}, {SCREENED_READINGS}, needed AS (
-    UNPIVOT accepted ON ano_mes AS dim_tempo, nome_grupo_economico AS dim_grupo_economico,
-                        sigla_servico AS dim_servico, nome_indicador AS dim_indicador
-    INTO NAME dim_name VALUE natural_key
-)
+WITH {MEMBERS}, {SCREENED_READINGS}, needed AS {by_member("accepted")}
 SELECT DISTINCT dim_name, natural_key, CASE dim_name
     WHEN 'dim_tempo' THEN natural_key || '-01'
     WHEN 'dim_servico' THEN coalesce(s.nome_servico, c.nome_servico)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from indicator_mart.analytics import sheet_review
 from indicator_mart.operators.files import identify_files
-from indicator_mart.operators.screening import rejected, screen_sheet_values
+from indicator_mart.operators.screening import rejected
+from indicator_mart.operators.sheet_screening import screen_sheets
 from indicator_mart.operators.sheets import exported_files, unpivot_months
 from indicator_mart.schema import SHEET_FILES, SHEET_ROWS, WORKBOOKS
 from indicator_mart.sources.tables import TableFolder
-from indicator_mart.sources.workbooks import decoded_sheets, filled_cells, unreadable_files
+from indicator_mart.sources.workbooks import decoded_cells
 from indicator_mart.storage import new_folder, save
 
 
@@ -21,9 +22,9 @@ def discover_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled data cells of all loadable workbooks. Unreadable ones are written to a table."""
     data = TableFolder(spark, data_dir)
-    sheets = decoded_sheets(data.read(WORKBOOKS), data.catalog)
-    save(unreadable_files(sheets), new_folder(spark, "unreadable_workbooks"))
-    return filled_cells(sheets).withColumnRenamed("file_id", "workbook_id")
+    cells, unreadable = decoded_cells(data.read(WORKBOOKS), data.catalog)
+    save(unreadable, new_folder(spark, "unreadable_workbooks"))
+    return cells.withColumnRenamed("file_id", "workbook_id")
 
 
 def resent_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +51,9 @@ def sheet_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_sheet_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells that a load would turn away, with their place and reason, to send back."""
-    return rejected(screen_sheet_values(TableFolder(spark, data_dir).sheets().rows)).drop("sent_at")
+    """Every value that a load would turn away, for its own fault or its file's, to send back."""
+    data = TableFolder(spark, data_dir)
+    return rejected(screen_sheets(data.sheets(), data.catalog, data).values).drop("sent_at")
 
 
 def clean_group_labels(spark: SparkSession, data_dir: str) -> DataFrame:

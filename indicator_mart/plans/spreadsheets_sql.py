@@ -1,6 +1,7 @@
 """The spreadsheet jobs' results, stated in DuckDB SQL."""
 
 from indicator_mart.plans.terms_sql import (
+    CONFLICTING_SERVICE,
     KEY,
     MARKER,
     SHEETS,
@@ -65,13 +66,20 @@ FROM by_row LEFT JOIN by_value USING (file_id)
 """
 
 REJECTED_SHEET_VALUES = f"""
-WITH {SHEETS}
-SELECT file_id, source_row, {KEY}, valor, CASE
-    WHEN nome_grupo_economico IS NULL OR nome_indicador IS NULL THEN 'missing_key'
-    WHEN NOT {USABLE_NAMES} THEN 'name_too_long'
-    WHEN {number("valor")} IS NULL THEN 'bad_value'
-END AS reason
-FROM tidy WHERE reason IS NOT NULL
+WITH {SHEETS}, checked AS (
+    SELECT *, CASE
+        WHEN NOT has_key_headers THEN 'missing_header'
+        WHEN {CONFLICTING_SERVICE} THEN 'service_conflict'
+        WHEN nome_grupo_economico IS NULL OR nome_indicador IS NULL THEN 'missing_key'
+        WHEN NOT {USABLE_NAMES} THEN 'name_too_long'
+        WHEN {number("valor")} IS NULL THEN 'bad_value'
+    END AS fault
+    FROM month_cells
+)
+SELECT file_id, source_row, {KEY}, valor, coalesce(fault, CASE
+    WHEN bool_or(fault = 'bad_value') OVER (PARTITION BY file_id) THEN 'file_voided'
+END) AS reason
+FROM checked QUALIFY reason IS NOT NULL
 """
 
 CLEAN_GROUP_LABELS = f"""

@@ -84,6 +84,15 @@ def report(values: str) -> str:
     """
 
 
+def by_member(values: str) -> str:
+    """Each row of a long table four times, under its ``dim_name`` and ``natural_key``."""
+    return f"""(
+        UNPIVOT {values} ON ano_mes AS dim_tempo, nome_grupo_economico AS dim_grupo_economico,
+                            sigla_servico AS dim_servico, nome_indicador AS dim_indicador
+        INTO NAME dim_name VALUE natural_key
+    )"""
+
+
 def first_unstored(values: str, order: str) -> str:
     """Each key's first row of a long table, unless ``stored`` has the key."""
     return f"""(
@@ -171,10 +180,13 @@ layouts AS (
            coalesce(list_count([{filled("cell")} FOR cell IN cells]), 0) = 0 AS is_blank
     FROM sheet JOIN layouts USING (file_id)
     WHERE source_row > skiprows + 1
-), tidy AS (
+), month_cells AS (
     SELECT file_id, source_row, sent_at, ano_mes, sigla_servico, nome_indicador, cleaned,
            nullif(cleaned, '') AS nome_grupo_economico,
-           {filled("cells[list_position(header, ano_mes)]")} AS valor
+           {filled("cells[list_position(header, ano_mes)]")} AS valor,
+           (group_column > 0 AND indicator_column > 0) IS TRUE AS has_key_headers
     FROM (SELECT *, unnest(months) AS ano_mes FROM data_rows)
-    WHERE group_column > 0 AND indicator_column > 0 AND NOT is_footnote AND valor IS NOT NULL
+    WHERE NOT is_footnote AND valor IS NOT NULL
+), tidy AS (
+    SELECT * EXCLUDE (has_key_headers) FROM month_cells WHERE has_key_headers
 )"""

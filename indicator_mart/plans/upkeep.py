@@ -1,28 +1,41 @@
 """Jobs that check, correct and tidy up the mart."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from indicator_mart.analytics import spellings
-from indicator_mart.mart import maintenance
+from indicator_mart.mart import loads, maintenance
 from indicator_mart.operators import integrity
 from indicator_mart.operators.keys import union_all
-from indicator_mart.operators.star_joins import with_names
+from indicator_mart.operators.star_joins import (
+    MEMBER_KEY,
+    all_members,
+    member_totals,
+    members_with_fact_counts,
+    with_names,
+)
 from indicator_mart.plans.workspace import working_copy
 from indicator_mart.schema import (
     DIMENSIONS,
     FACT_ID,
     FACTS,
+    FIRST_DAY,
     GROUPS,
+    MONTH_ID,
+    MONTHS,
     NATURAL_KEY,
     PENDING_FACTS,
     READINGS,
     REMOVAL_REQUESTS,
+    SERVICE_ID,
     VALUE,
 )
+from indicator_mart.session import run_together
 from indicator_mart.sources.tables import TableFolder
-from indicator_mart.storage import new_folder, save
+from indicator_mart.storage import new_folder, save, stage
 
 logger = logging.getLogger(__name__)
 
@@ -59,6 +72,51 @@ def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed.select(*NATURAL_KEY, "action", "old_valor", VALUE)
 
 
+def undo_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the text exports, then the readings; undo the first load and list what members lost."""
+    data = TableFolder(spark, data_dir)
+    mart, sheets = run_together(spark, lambda: working_copy(data), data.sheets)
+    wrong = loads.load_sheets(mart, sheets, data.catalog)
+    after_sheets = stage(all_members(mart, *DIMENSIONS))
+    loads.load_reading_batches(mart, data.read(READINGS), data.catalog)
+    members = stage(members_with_fact_counts(mart, *DIMENSIONS))
+    maintenance.undo_load(mart, wrong.run_id)
+
+    members = members.withColumnRenamed("n_facts", "n_had")
+    for origin, known in (("given", all_members(data, *DIMENSIONS)), ("sheets", after_sheets)):
+        marked = known.select(*MEMBER_KEY, F.lit(origin).alias(origin))
+        members = members.join(marked, MEMBER_KEY, "left")
+    n_facts = F.zeroifnull("n_facts")
+    return members.join(member_totals(mart).drop("natural_key"), MEMBER_KEY, "left").select(
+        "dim_name",
+        "natural_key",
+        F.coalesce("given", "sheets", F.lit("readings")).alias("origin"),
+        (F.col("n_had") - n_facts).alias("n_undone"),
+        F.isnotnull("n_facts").alias("kept"),
+        n_facts.alias("n_facts"),
+        "sum_valor",
+    )
+
+
+def compact_fact_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the facts as one load per service and year, compact them, and count the files."""
+    data = TableFolder(spark, data_dir)
+    mart = working_copy(data, DIMENSIONS)
+    facts = data.facts.join(data.lookup(MONTHS, FIRST_DAY), MONTH_ID)
+
+    def load(service: int, year: int) -> None:
+        is_delivered = (F.col(SERVICE_ID) == service) & (F.year(FIRST_DAY) == year)
+        mart.append(FACTS, facts.where(is_delivered))
+
+    deliveries = facts.select(SERVICE_ID, F.year(FIRST_DAY)).distinct().collect()
+    run_together(spark, *(partial(load, *delivery) for delivery in deliveries))
+    mart.refresh()
+    counts = {"files_before": len(mart.facts.inputFiles())}
+    maintenance.compact_facts(mart)
+    counts["files_after"] = len(mart.facts.inputFiles())
+    return mart.facts.withColumns({name: F.lit(n).cast("long") for name, n in counts.items()})
+
+
 def remove_unused_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the requested members that have no facts, and answer every request."""
     data = TableFolder(spark, data_dir)

@@ -1,11 +1,14 @@
 """The results of the checks and maintenance jobs, stated in DuckDB SQL."""
 
+from indicator_mart.plans.loading_sql import LOADED_SHEETS
 from indicator_mart.plans.terms_sql import (
     IDS,
     KEY,
     MEMBERS,
     SCREENED_READINGS,
     STORED,
+    by_member,
+    first_unstored,
     folded,
     is_month,
     number,
@@ -101,3 +104,21 @@ END AS action, valor
 FROM fact_indicador_desempenho JOIN merges USING (id_grupo_economico)
 QUALIFY action = 'dropped' OR old_group_id <> new_group_id
 """
+
+UNDO_LOAD = f"""
+WITH {LOADED_SHEETS}, {SCREENED_READINGS}, {MEMBERS}, facts AS (
+    SELECT {KEY}, valor, 1 AS step FROM stored
+    UNION ALL SELECT {KEY}, valor, 2 FROM inserted
+    UNION ALL SELECT {KEY}, valor, 3
+    FROM {first_unstored("accepted", "sent_at, reading_id")} ANTI JOIN inserted USING ({KEY})
+)
+SELECT dim_name, natural_key,
+       CASE WHEN count(member_id) > 0 THEN 'given'
+            WHEN min(step) = 2 THEN 'sheets' ELSE 'readings' END AS origin,
+       count(*) FILTER (step = 2) AS n_undone,
+       origin <> 'sheets' OR max(step) = 3 AS kept,
+       count(*) FILTER (step <> 2) AS n_facts,
+       sum(valor) FILTER (step <> 2) AS sum_valor
+FROM members FULL JOIN {by_member("facts")} USING (dim_name, natural_key)
+GROUP BY dim_name, natural_key
+"""

@@ -2,15 +2,22 @@
 
 from collections.abc import Iterable
 
+from pyspark.sql import SparkSession
+
 from indicator_mart.mart.store import Mart
 from indicator_mart.schema import MART_TABLES, Table
 from indicator_mart.sources.tables import Star
 from indicator_mart.storage import shared_folder, unique_name
 
 
+def unused_place(spark: SparkSession) -> tuple[str, str]:
+    """A name and a location in the shared folder for a new mart."""
+    name = unique_name("mart")
+    return name, f"{shared_folder(spark)}/{name}"
+
+
 def working_copy(source: Star, tables: Iterable[Table] = MART_TABLES) -> Mart:
     """A new mart in the shared folder, with the source's rows in ``tables`` and the rest empty."""
-    name = unique_name("mart")
-    mart = Mart.open(source.spark, name, f"{shared_folder(source.spark)}/{name}")
+    mart = Mart.open(source.spark, *unused_place(source.spark))
     mart.copy_from(source, tables)
     return mart

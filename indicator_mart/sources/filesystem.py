@@ -1,16 +1,17 @@
-"""The per-task helpers that list, read and write whole files."""
+"""The per-task helpers that list and write whole files."""
 
+import os
 import posixpath
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyarrow import fs
 
-LISTING = pa.schema(
-    {"folder": pa.string(), "file_name": pa.string(), "sent_at": pa.timestamp("us")}
-)
+LISTING = pa.schema({"location": pa.string(), "modified_at": pa.timestamp("us")})
+FILES_PER_BATCH = 10_000
 
 _LOCATION = re.compile(r"(?:(?P<scheme>\w+):)?(?://(?P<host>[^/]*))?(?P<path>.*)", re.DOTALL)
 
@@ -18,39 +19,26 @@ _LOCATION = re.compile(r"(?:(?P<scheme>\w+):)?(?://(?P<host>[^/]*))?(?P<path>.*)
 def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The files at each ``location``: those directly in a folder, the file itself, or none."""
     resolve = resolver()
-    for batch in batches:
-        for location in batch["location"].to_pylist():
-            system, path = resolve(location)
-            folder, entries = posixpath.dirname(location), [system.get_file_info(path)]
-            if entries[0].type == fs.FileType.Directory:
-                folder, entries = location, system.get_file_info(fs.FileSelector(path))
-            files = [
-                {"folder": folder, "file_name": entry.base_name, "sent_at": entry.mtime_ns // 1000}
-                for entry in entries
-                if entry.is_file
-            ]
-            yield pa.RecordBatch.from_pylist(files, LISTING)
-
-
-def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each file's ``content``, one file at a time. A file that has vanished has no bytes."""
-    resolve = resolver()
-    for batch in batches:
-        for index, location in enumerate(_locations(batch)):
-            system, path = resolve(location)
-            try:
-                with system.open_input_file(path) as file:
-                    content = file.read()
-            except (FileNotFoundError, PermissionError):
-                content = b""
-            yield batch.slice(index, 1).append_column("content", pa.array([content]))
+
+    def files_at(location: str) -> Iterator[tuple[str, int]]:
+        system, path = resolve(location)
+        folder, entries = posixpath.dirname(location), [system.get_file_info(path)]
+        if entries[0].type == fs.FileType.Directory:
+            folder, entries = location, _entries(system, path)
+        for entry in entries:
+            if entry.is_file:
+                yield f"{folder}/{entry.base_name}", entry.mtime_ns // 1000
+
+    locations = (location for batch in batches for location in batch["location"].to_pylist())
+    for files in batched(chain.from_iterable(map(files_at, locations)), FILES_PER_BATCH):
+        yield pa.record_batch(list(zip(*files)), schema=LISTING)
 
 
 def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each row's ``content`` to its file and pass the other columns on."""
+    """Write each row's ``content`` to its ``location`` and pass the other columns on."""
     resolve = resolver()
     for batch in batches:
-        for location, content in zip(_locations(batch), batch["content"]):
+        for location, content in zip(batch["location"].to_pylist(), batch["content"]):
             system, path = resolve(location)
             system.create_dir(posixpath.dirname(path))
             with system.open_output_stream(path, compression=None) as file:
@@ -58,10 +46,6 @@ def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.drop_columns("content")
 
 
-def _locations(batch: pa.RecordBatch) -> Iterator[str]:
-    return map("/".join, zip(batch["folder"].to_pylist(), batch["file_name"].to_pylist()))
-
-
 def resolver():
     """A function from a Hadoop-style location to a file system and path, reusing connections."""
     connect = cache(fs.FileSystem.from_uri)
@@ -73,3 +57,12 @@ def resolver():
         return system, root.rstrip("/") + path
 
     return resolve
+
+
+def _entries(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """A mounted folder is walked entry by entry; other stores only offer a whole listing."""
+    if isinstance(system, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from (system.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from system.get_file_info(fs.FileSelector(folder))

@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicator_mart.operators.files import spreadsheets_among
-from indicator_mart.operators.skew import spread
+from indicator_mart.operators.skew import spread, spread_if_small
 from indicator_mart.schema import WORKBOOKS
 from indicator_mart.sources import filesystem
 from indicator_mart.storage import absolute, stage, write_once
 
-_FILE_COLUMNS = [name for name in WORKBOOKS.columns if name != "content"]
+# No restored folder can have this name, because theirs are URL-encoded.
+_MANIFEST = "@manifest"
+_MANIFEST_COLUMNS = [name for name in WORKBOOKS.columns if name != "content"] + ["location"]
 
 
 def locations_of(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
@@ -25,23 +27,33 @@ def locations_of(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
 
 
 def find_workbooks(locations: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
-    """The spreadsheets at the one-column ``locations``, as staged workbook rows without content.
+    """The spreadsheets at the one-column ``locations``, staged, each with its ``location``.
 
     A missing or empty folder gives no rows. Files are ordered by modification time and then by
-    path. Copying files loses their times, so a ``manifest`` may state each one's ``sent_at`` and
-    ``workbook_id`` instead; files that it does not announce are left alone.
+    path. Copying files loses their times and their origin, so a ``manifest`` may state those for
+    each ``location`` instead; a file that it does not announce gets no ``workbook_id``.
     """
-    listed = spreadsheets_among(
-        spread(locations.toDF("location"), "location").mapInArrow(
-            filesystem.list_batches, "folder string, file_name string, sent_at timestamp_ntz"
-        )
-    ).dropDuplicates(["folder", "file_name"])
+    listed = (
+        spread(locations.toDF("location"), "location")
+        .mapInArrow(filesystem.list_batches, "location string, modified_at timestamp_ntz")
+        .dropDuplicates(["location"])
+    )
+    as_found = {
+        "folder": _parent(F.col("location")),
+        "file_name": F.substring_index("location", "/", -1),
+        "sent_at": F.col("modified_at"),
+    }
     if manifest is None:
-        found = numbered_by_path(listed)
+        found = numbered_by_path(listed.withColumns(as_found))
     else:
-        # The optimizer cannot know how large a listing is, so it must not broadcast one.
-        found = manifest.join(listed.hint("merge"), ["folder", "file_name"], "left_semi")
-    return stage(found.select(_FILE_COLUMNS))
+        announced = listed.join(manifest, "location", "left")
+        found = announced.withColumns({name: F.coalesce(name, as_found[name]) for name in as_found})
+    return stage(spreadsheets_among(found).select(_MANIFEST_COLUMNS))
+
+
+def folders_of(manifest: DataFrame) -> DataFrame:
+    """The folders that hold the spreadsheets of a manifest, as input for ``find_workbooks``."""
+    return spreadsheets_among(manifest).select(_parent(F.col("location"))).distinct()
 
 
 def numbered_by_path(files: DataFrame) -> DataFrame:
@@ -50,12 +62,6 @@ def numbered_by_path(files: DataFrame) -> DataFrame:
     return in_order.withColumn("workbook_id", F.monotonically_increasing_id())
 
 
-def with_content(files: DataFrame) -> DataFrame:
-    """Add the bytes of each file, read in the task that holds its row."""
-    schema = files.withColumn("content", F.lit(None).cast("binary")).schema
-    return files.mapInArrow(filesystem.read_batches, schema)
-
-
 def restore_folders(workbooks: DataFrame, root: str) -> DataFrame:
     """Write an archive table of workbooks back into drop folders below the new folder ``root``.
 
@@ -63,24 +69,26 @@ def restore_folders(workbooks: DataFrame, root: str) -> DataFrame:
     """
     spark = workbooks.sparkSession
 
-    def below(folder: str) -> DataFrame:
-        prefix = F.lit(absolute(spark, folder) + "/")
-        return workbooks.select(WORKBOOKS.columns).withColumns(
-            {
-                "folder": F.concat(prefix, _safe_path(F.url_encode("folder"))),
-                "file_name": _safe_path(F.col("file_name")),
-            }
-        )
+    def below(folder: str, files: DataFrame) -> DataFrame:
+        parts = _safe_path(F.url_encode("folder")), _safe_path(F.col("file_name"))
+        location = F.concat_ws("/", F.lit(absolute(spark, folder)), *parts)
+        return files.withColumn("location", location)
 
     def write(folder: str) -> None:
-        files = spread(below(folder), "workbook_id")
+        files = spread_if_small(below(folder, workbooks.select(WORKBOOKS.columns)), "workbook_id")
         written = files.mapInArrow(filesystem.write_batches, files.drop("content").schema)
-        written.write.parquet(f"{folder}/_manifest")
+        written.drop("location").write.parquet(f"{folder}/{_MANIFEST}")
 
     write_once(spark, root, write)
-    return below(root).drop("content")
+    restored = spark.read.schema(WORKBOOKS.schema).parquet(f"{root}/{_MANIFEST}")
+    return below(root, restored).select(_MANIFEST_COLUMNS)
+
+
+def _parent(location: Column) -> Column:
+    return F.regexp_extract(location, "(?s)(.*)/", 1)
 
 
 def _safe_path(name: Column) -> Column:
     unsafe = name.rlike(r"(^|/)\.{0,2}(/|\z)|\x00") | (F.octet_length(name) > 255)
-    return F.when(unsafe, F.sha2(name, 256)).otherwise(name)
+    extension = F.regexp_extract(name, r"^[^/]*(\.ods)\z", 1)
+    return F.when(unsafe, F.concat(F.sha2(name, 256), extension)).otherwise(name)

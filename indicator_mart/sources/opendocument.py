@@ -1,17 +1,14 @@
-"""The per-task helper that turns the bytes of OpenDocument spreadsheets into rows of cell texts.
+"""The per-task helper that reads the first sheet of an OpenDocument spreadsheet.
 
-Spark's XML reader cannot do this: it loses the order between plain and merged cells. Everything
-else, including what counts as blank, is left to Spark expressions.
+Spark's XML reader cannot do this: it loses the order between plain and merged cells. Repeated rows
+and cells stay runs here, so the work follows the size of the file and not the counts it states.
 """
 
 import io
 from collections.abc import Iterator
-from itertools import islice
 from xml.etree import ElementTree
 from zipfile import ZipFile
 
-import pyarrow as pa
-
 _OFFICE = "{urn:oasis:names:tc:opendocument:xmlns:office:1.0}"
 _TABLE = "{urn:oasis:names:tc:opendocument:xmlns:table:1.0}"
 _TEXT = "{urn:oasis:names:tc:opendocument:xmlns:text:1.0}"
@@ -23,117 +20,114 @@ _VALUE_TYPE = _OFFICE + "value-type"
 _SHEET, _ROW, _CELL = _TABLE + "table", _TABLE + "table-row", _TABLE + "table-cell"
 _ROW_REPEATS = _TABLE + "number-rows-repeated"
 _CELL_REPEATS = _TABLE + "number-columns-repeated"
+_ANNOTATION, _SPACES, _SPACE_COUNT = _OFFICE + "annotation", _TEXT + "s", _TEXT + "c"
 
-_ROWS_PER_BATCH = 4096
-
-# Far beyond any office suite. A few bytes that claim more would exhaust a task's memory.
-_MAX_ROWS = (1 << 31) - 1
-_MAX_RUN = 1 << 24
-
-DECODED_FIELDS = pa.schema(
-    {
-        "header": pa.list_(pa.string()),
-        "error": pa.string(),
-        "first_row": pa.int32(),
-        "last_row": pa.int32(),
-        "cells": pa.list_(pa.string()),
-    }
-)
-
-
-def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace ``content`` and ``skiprows`` with ``DECODED_FIELDS``, in batches of bounded size."""
-    for batch in batches:
-        carried = batch.drop_columns(["content", "skiprows"])
-        records = (
-            (index, *record)
-            for index, (content, skiprows) in enumerate(zip(batch["content"], batch["skiprows"]))
-            for record in _decode_file(content.as_py(), skiprows.as_py() + 1)
-        )
-        while chunk := list(islice(records, _ROWS_PER_BATCH)):
-            indices, *columns = zip(*chunk)
-            decoded = carried.take(list(indices))
-            for field, values in zip(DECODED_FIELDS, columns):
-                decoded = decoded.append_column(field, pa.array(values, field.type))
-            yield decoded
-
-
-def _decode_file(content: bytes, header_row: int) -> Iterator[tuple]:
-    """A record per run of equal data rows, then one without rows for the file as a whole."""
-    header = None
-    try:
-        for first, last, cells in _first_sheet(_open_checked(content)):
-            if first <= header_row <= last:
-                header = cells
-            if last > header_row:
-                yield header, None, max(first, header_row + 1), last, cells
-    except Exception as error:
-        # Damaged files fail in many ways, and none of them may stop the other files.
-        yield None, f"{type(error).__name__}: {error}", None, None, None
-    else:
-        yield header, None, None, None, None
+# The largest position that a Spark int holds, and the most bytes that a Spark string does.
+_MAX_INT = (1 << 31) - 1
+
+# A first column, a last column, and the text of each cell from one to the other.
+CellRun = tuple[int, int, str]
+
+
+class Unreadable(Exception):
+    """A file that cannot be decoded. Its arguments are the kind of fault and a message."""
+
+
+def row_runs(content: bytes) -> Iterator[tuple[int, int, list[CellRun]]]:
+    """Stream the runs of equal rows that hold anything, as first row, last row and cells.
+
+    A table inside a cell or a drawing is no part of the sheet's own rows.
+    """
+    n_rows = depth = 0
+    with _open_checked(content).open("content.xml") as document:
+        for event, element in ElementTree.iterparse(document, ("start", "end")):
+            if element.tag == _SHEET:
+                depth += 1 if event == "start" else -1
+                if not depth:
+                    return
+            elif element.tag == _ROW and event == "end" and depth == 1:
+                first, n_rows = n_rows + 1, n_rows + _count(element, _ROW_REPEATS)
+                if cells := _cells(element):
+                    yield first, _as_int(n_rows, "rows"), cells
+                element.clear()
 
 
 def _open_checked(content: bytes) -> ZipFile:
     """Check the whole document, later sheets included, without building any of its tree."""
-    archive = ZipFile(io.BytesIO(content))
+    if not content:
+        raise Unreadable("no_bytes", "the file has no bytes")
+    try:
+        archive = ZipFile(io.BytesIO(content))
+        with archive.open("content.xml") as document:
+            fault = _syntax_error(iter(lambda: document.read(1 << 20), b""))
+    except KeyError as error:
+        raise Unreadable("no_content", _described(error)) from error
+    except MemoryError:
+        raise
+    except Exception as error:
+        # Damaged archives fail in many ways, and none of them may stop the other files.
+        raise Unreadable("bad_archive", _described(error)) from error
+    if fault:
+        raise Unreadable("bad_xml", _described(fault))
+    return archive
+
+
+def _syntax_error(blocks: Iterator[bytes]) -> Exception | None:
+    """Reads all ``blocks`` in any case, so that a damaged archive is not taken for bad XML."""
     parser = ElementTree.XMLParser(target=object())
-    with archive.open("content.xml") as document:
-        while block := document.read(1 << 20):
+    try:
+        for block in blocks:
             parser.feed(block)
-    parser.close()
-    return archive
+        parser.close()
+    except (ElementTree.ParseError, LookupError, ValueError) as error:
+        for _ in blocks:
+            pass
+        return error
+    return None
 
 
-def _first_sheet(archive: ZipFile) -> Iterator[tuple[int, int, list[str | None]]]:
-    """Stream the runs of equal rows that hold anything, as first row, last row and cells."""
-    n_rows = 0
-    with archive.open("content.xml") as document:
-        for _, element in ElementTree.iterparse(document):
-            if element.tag == _ROW:
-                first, n_rows = n_rows + 1, n_rows + _count(element, _ROW_REPEATS)
-                if cells := _cells(element):
-                    _at_most(_MAX_RUN, n_rows - first + 1, "equal rows")
-                    yield first, _at_most(_MAX_ROWS, n_rows, "rows"), cells
-                element.clear()
-            elif element.tag == _SHEET:
-                return
+def _described(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"
 
 
-def _cells(row: ElementTree.Element) -> list[str | None]:
-    """A row's texts by position. Empty cells are only counted until a filled one follows."""
-    cells: list[str | None] = []
-    n_empty = 0
+def _cells(row: ElementTree.Element) -> list[CellRun]:
+    cells, n_columns = [], 0
     for cell in row:
         kind = cell.get(_VALUE_TYPE) if cell.tag == _CELL else None
         if kind == "string":
             text = "".join(map(_text, cell))
         else:
             text = kind and cell.get(_VALUE_ATTRIBUTES.get(kind, _VALUE))
-        repeats = _count(cell, _CELL_REPEATS)
+        first, n_columns = n_columns + 1, n_columns + _count(cell, _CELL_REPEATS)
         if text:
-            _at_most(_MAX_RUN, len(cells) + n_empty + repeats, "columns")
-            cells += [None] * n_empty + [text] * repeats
-            n_empty = 0
-        else:
-            n_empty += repeats
+            _as_int(len(text), "characters")
+            cells.append((first, _as_int(n_columns, "columns"), text))
     return cells
 
 
-def _text(element: ElementTree.Element) -> str:
-    if element.tag == _OFFICE + "annotation":
-        return ""
-    if element.tag == _TEXT + "s":
-        return " " * _at_most(_MAX_RUN, _count(element, _TEXT + "c"), "spaces")
-    return (element.text or "") + "".join(_text(child) + (child.tail or "") for child in element)
+def _text(paragraph: ElementTree.Element) -> str:
+    fragments, ahead = [], [paragraph]
+    while ahead:
+        item = ahead.pop()
+        if isinstance(item, str):
+            fragments.append(item)
+        elif item.tag == _SPACES:
+            fragments.append(" " * _as_int(_count(item, _SPACE_COUNT), "spaces"))
+        elif item.tag != _ANNOTATION:
+            fragments.append(item.text or "")
+            for child in reversed(item):
+                ahead += child.tail or "", child
+    return "".join(fragments)
 
 
 def _count(element: ElementTree.Element, attribute: str) -> int:
     count = element.get(attribute)
-    return int(count) if count and count.isdecimal() else 1
+    if not (count and count.isdecimal()):
+        return 1
+    return int(min(float(count), _MAX_INT + 1)) or int(attribute != _SPACE_COUNT)
 
 
-def _at_most(limit: int, count: int, what: str) -> int:
-    if count > limit:
-        raise ValueError(f"{count} {what} are more than a spreadsheet can hold")
+def _as_int(count: int, what: str) -> int:
+    if count > _MAX_INT:
+        raise Unreadable("too_large", f"the sheet has more than {_MAX_INT} {what}")
     return count

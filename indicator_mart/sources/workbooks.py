@@ -1,70 +1,100 @@
-"""Decoding many spreadsheet files at once."""
+"""Decoding many spreadsheet files at once.
+
+A ZIP archive cannot be split, so decoding is spread by file, but a long file is streamed and never
+held as a tree. Tasks return runs of equal rows and cells as they are; Spark expands them, and deals
+long ones out over the cluster first.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from indicator_mart.functions.text import is_filled, null_if_blank
+from indicator_mart.functions.months import month_labels
 from indicator_mart.operators.files import FILE_NAME, identify_files
-from indicator_mart.operators.sheets import POSITIONS, Sheets, with_layout
-from indicator_mart.operators.skew import join_lookup, spread
+from indicator_mart.operators.sheets import Sheets, with_layout
+from indicator_mart.operators.skew import join_lookup, spread, spread_if_small
 from indicator_mart.schema import SERVICE
-from indicator_mart.settings import Catalog
-from indicator_mart.sources import opendocument
-from indicator_mart.sources.folders import with_content
+from indicator_mart.settings import GROUP_HEADER, INDICATOR_HEADER, Catalog
+from indicator_mart.sources import sheet_records
 from indicator_mart.storage import stage
 
+# The most rows or columns that are expanded from one record where it lies.
+RUN_PIECE = 1 << 12
+
+_RUN_FIELDS = "first_row int, n_rows int, error_kind string, error string"
+
 
 def decoded_sheets(workbooks: DataFrame, catalog: Catalog, pattern: str = FILE_NAME) -> Sheets:
-    """The first sheets of the workbooks with a loadable name; ``workbook_id`` becomes ``file_id``.
+    """What a load needs of the workbooks' first sheets; ``workbook_id`` becomes ``file_id``.
 
-    Workbooks without ``content`` are read from their folders, after their names have been checked.
-    Each file is decoded once and the rows are staged. A ZIP archive cannot be split, so the work is
-    spread by file, but a long file is streamed and never held as a tree. Its rows leave the task
-    with their header, which saves the join that text exports need.
+    Workbooks without ``content`` are read from their ``location``, after their names have been
+    checked. Each file is decoded once. Its rows keep only their key and month cells, in a fixed
+    order, which saves the join that text exports need.
     """
-    found = identify_files(workbooks.withColumnRenamed("workbook_id", "file_id"), catalog, pattern)
-    carried = ["file_id", "sent_at", SERVICE, "file_year"]
-    loadable = spread(found.where("accepted"), "file_id")
-    if "content" not in loadable.columns:
-        loadable = with_content(loadable)
-    loadable = loadable.select(*carried, "skiprows", "content")
-    schema = StructType(
-        [*found.select(carried).schema, *from_arrow_schema(opendocument.DECODED_FIELDS)]
+    found = _identified(workbooks, catalog, pattern)
+    months = month_labels(F.col("file_year"))
+    decoded = _decode(
+        found.withColumn("wanted", F.array(F.lit(GROUP_HEADER), F.lit(INDICATOR_HEADER), *months)),
+        sheet_records.wanted_cells,
+        ["file_id", "sent_at", SERVICE, "file_year"],
+        "cells array<string>, header array<string>",
     )
-    decoded = stage(with_layout(loadable.mapInArrow(opendocument.decode_batches, schema)))
-
-    has_rows = F.col("first_row").isNotNull()
-    outcomes = decoded.where(~has_rows).select("file_id", "error", "header", *POSITIONS)
-    runs = decoded.where(has_rows)
-    rows = runs.withColumn("source_row", F.explode(F.sequence("first_row", "last_row")))
-    return Sheets(
-        found.drop("content").join(outcomes, "file_id", "left"),
-        rows.drop("first_row", "last_row", "error"),
+    per_file = ["error_kind", "error", "header"]
+    outcomes = decoded.where(F.isnull("first_row")).select("file_id", *per_file)
+    layout = {
+        "group_column": F.lit(1),
+        "indicator_column": F.lit(2),
+        "month_columns": F.sequence(F.lit(3), F.lit(14)),
+    }
+    rows = _expand(decoded.drop(*per_file), "first_row", "n_rows", "source_row")
+    files = with_layout(found.drop("content").join(outcomes, "file_id", "left"))
+    return Sheets(files, rows.withColumns(layout))
+
+
+def decoded_cells(
+    workbooks: DataFrame, catalog: Catalog, pattern: str = FILE_NAME
+) -> tuple[DataFrame, DataFrame]:
+    """The filled data cells of the loadable workbooks, and the files that are unreadable."""
+    found = _identified(workbooks, catalog, pattern)
+    fields = "first_column int, n_columns int, header string, cell_text string"
+    decoded = _decode(found, sheet_records.all_cells, ["file_id"], fields)
+    errors = stage(decoded.where(F.isnotnull("error")).select("file_id", "error_kind", "error"))
+    blocks = join_lookup(decoded, errors.select("file_id"), ["file_id"], "left_anti")
+    rows = _expand(blocks, "first_row", "n_rows", "source_row")
+    cells = _expand(rows, "first_column", "n_columns", "column_no")
+    return (
+        cells.select("file_id", "source_row", "column_no", "header", "cell_text"),
+        found.select("file_id", "folder", "file_name").join(errors, "file_id"),
     )
 
 
-def unreadable_files(sheets: Sheets) -> DataFrame:
-    failed = sheets.files.where(F.col("error").isNotNull())
-    return failed.select("file_id", "folder", "file_name", "error")
+def _identified(workbooks: DataFrame, catalog: Catalog, pattern: str) -> DataFrame:
+    return identify_files(workbooks.withColumnRenamed("workbook_id", "file_id"), catalog, pattern)
 
 
-def filled_cells(sheets: Sheets) -> DataFrame:
-    """One row per filled data cell of the readable ``decoded_sheets``, with its column's header."""
-    failed = stage(unreadable_files(sheets).select("file_id"))
-    header = null_if_blank(F.try_element_at("header", "column_no"))
-    is_leftmost = F.array_position("header", header) == F.col("column_no")
-    return (
-        join_lookup(sheets.rows, failed, ["file_id"], "left_anti")
-        .select("*", F.posexplode("cells").alias("offset", "cell_text"))
-        .where(is_filled(F.col("cell_text")))
-        .withColumn("column_no", F.col("offset") + 1)
-        .select(
-            "file_id",
-            "source_row",
-            "column_no",
-            F.when(is_leftmost, header).alias("header"),
-            "cell_text",
-        )
+def _decode(
+    found: DataFrame, extract: sheet_records.Extractor, carried: list[str], fields: str
+) -> DataFrame:
+    """Staged records. Contents are shuffled only if they are too few to fill the cluster."""
+    loadable = found.where(F.col("accepted") & F.isnotnull("file_id"))
+    loadable = (spread_if_small if "content" in found.columns else spread)(loadable, "file_id")
+    schema = StructType(
+        [*found.select(carried).schema, *StructType.fromDDL(f"{_RUN_FIELDS}, {fields}")]
+    )
+    decode = partial(sheet_records.decode_batches, extract, to_arrow_schema(schema))
+    return stage(loadable.mapInArrow(decode, schema))
+
+
+def _expand(runs: DataFrame, first: str, count: str, name: str) -> DataFrame:
+    """A row for each of ``count`` positions from ``first`` on, with the position as ``name``."""
+    start, size = F.col(first), F.col(count)
+    skipped = F.explode(F.sequence(F.lit(0), size - 1, F.lit(RUN_PIECE))).alias("skipped")
+    pieces = spread(runs.where(size > RUN_PIECE).select("*", skipped)).withColumns(
+        {first: start + F.col("skipped"), count: F.least(size - F.col("skipped"), F.lit(RUN_PIECE))}
     )
+    short = runs.where(size <= RUN_PIECE).unionByName(pieces.drop("skipped"))
+    position = F.explode(F.sequence(start, start + (size - 1)))
+    return short.withColumn(name, position).drop(first, count)

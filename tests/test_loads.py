@@ -6,14 +6,30 @@ from pathlib import Path
 
 import pytest
 
-from indicator_mart.mart import loads
-from indicator_mart.mart.audit import audit_history
+from indicator_mart import storage
+from indicator_mart.mart import loads, maintenance
+from indicator_mart.mart.audit import AuditLog, audit_history
+from indicator_mart.mart.inserts import Commits
 from indicator_mart.mart.store import Mart
+from indicator_mart.operators.sheet_screening import failed_files
 from indicator_mart.operators.star_joins import named_values
 from indicator_mart.plans import loading, loading_sql
-from indicator_mart.schema import FACTS, GROUPS, MART_TABLES, PENDING_FACTS, READINGS, SERVICES
+from indicator_mart.schema import (
+    FACTS,
+    GROUPS,
+    MART_TABLES,
+    MONTHS,
+    PENDING_FACTS,
+    READINGS,
+    SERVICES,
+    SHEET_FILES,
+    SHEET_ROWS,
+    WORKBOOKS,
+)
 from indicator_mart.settings import RESOLUTION_RATE as RATE
-from tests.builders import CATALOG, KEY_HEADERS, frame, reading, spreadsheet
+from indicator_mart.sources.folders import folders_of, restore_folders
+from indicator_mart.sources.workbooks import decoded_sheets
+from tests.builders import CATALOG, KEY_HEADERS, frame, moment, reading, spreadsheet
 from tests.comparing import assert_matches_sql, assert_sound, rows_of, table_files
 
 DIRTY_SHEET = spreadsheet(
@@ -97,7 +113,7 @@ def test_bad_files_add_nothing_and_do_not_stop_the_others(spark, mart, tmp_path)
         "TV2015.ods": (one_value("2015-01", "A", 1), "bad_name"),
         "SMP2010.ods": (b"", "unreadable"),
         "SMP2011.ods": (spreadsheet(["x"], ["NA"]), "empty"),
-        "SMP2012.ods": (spreadsheet(["Grupo Econômico", "VARIÁVEL"], ["B"]), "missing_header"),
+        "SMP2012.ods": (spreadsheet(["VARIÁVEL", "2012-01"], ["B", 1]), "missing_header"),
         "SMP2013.ods": (one_value("2015-01", "C", 1), "no_months"),
         "DUP2015.ods": (one_value("2015-01", "D", "-"), "service_conflict"),
         "SCM2015.ods": (
@@ -113,6 +129,100 @@ def test_bad_files_add_nothing_and_do_not_stop_the_others(spark, mart, tmp_path)
     assert values_in(mart) == [("2015-01", "G", "SMP", RATE, 1)]
     assert rows_of(mart.read(GROUPS), GROUPS.key) == [("G",)]
     assert mart.read(SERVICES).count() == 1
+    assert rows_of(result.rejects, "reason", "valor") == [
+        ("bad_value", "85,3"),
+        ("file_voided", "1"),
+        ("missing_header", "1"),
+        ("service_conflict", "-"),
+    ]
+    failed = failed_files(AuditLog(mart, result.run_id).read("files"))
+    assert rows_of(failed, "file_name", "cause", "source_row", "ano_mes", "cell_text") == [
+        ("DUP2015.ods", "service_conflict", None, None, None),
+        ("SCM2015.ods", "bad_value", 11, "2015-01", "85,3"),
+        ("SMP2010.ods", "no_bytes", None, None, None),
+        ("SMP2011.ods", "empty", None, None, None),
+        ("SMP2012.ods", "no_group_header", None, None, None),
+        ("SMP2013.ods", "no_months", None, None, None),
+        ("TV2015.ods", "bad_name", None, None, None),
+    ]
+    assert all(message for (message,) in rows_of(failed, "message"))
+
+
+def test_a_file_that_the_manifest_does_not_announce_is_reported(spark, mart, tmp_path):
+    names = enumerate(["SMP2015.ods", "SCM2015.ods"])
+    rows = [(n, "drop", name, moment(), one_value("2015-01", "A", n)) for n, name in names]
+    manifest = restore_folders(frame(spark, WORKBOOKS, rows), str(tmp_path / "restored"))
+    announced = manifest.where("workbook_id = 0")
+    result = loads.load_folders(mart, folders_of(manifest), manifest=announced)
+    statuses = dict(rows_of(result.report, "file_name", "status"))
+    assert statuses == {"SMP2015.ods": "loaded", "SCM2015.ods": "not_announced"}
+    assert values_in(mart) == [("2015-01", "A", "SMP", RATE, 0)]
+
+
+@pytest.mark.parametrize(("failing_at", "n_visible"), [("/load_id=", 0), ("/audit/files/", 6)])
+def test_a_crash_shows_all_facts_or_none_and_a_replay_counts_them(
+    spark, mart, monkeypatch, failing_at, n_visible
+):
+    move = storage.move
+
+    def fail_once(session, source: str, target: str) -> None:
+        if failing_at in target:
+            monkeypatch.undo()
+            raise OSError("power cut")
+        move(session, source, target)
+
+    workbooks = frame(spark, WORKBOOKS, [(1, "drop", "SMP2015.ods", moment(), DIRTY_SHEET)])
+    sheets, log = decoded_sheets(workbooks, CATALOG), AuditLog(mart)
+    monkeypatch.setattr(storage, "move", fail_once)
+    with pytest.raises(OSError, match="power cut"):
+        loads.load_sheets(mart, sheets, CATALOG, log=log)
+    assert Mart.open(spark, mart.name, mart.location).facts.count() == n_visible
+    replayed = loads.load_sheets(mart, sheets, CATALOG, log=log)
+    assert rows_of(replayed.report, "n_inserted") == [(6,)]
+    assert rows_of(named_values(replayed.inserted, mart)) == values_in(mart) == CLEAN_VALUES
+
+
+def test_every_quarterly_run_is_a_whole_load_of_the_files_so_far(spark, mart):
+    files = [(1, "a", "SMP2015.ods", moment()), (2, "b", "SMP2015.ods", moment(200_000))]
+    header = [*KEY_HEADERS, "2015-01", "2015-02"]
+    rows = [(1, 9, header), (1, 10, ["A", RATE, "1"]), (1, 11, [None, RATE, "7"])]
+    rows += [(2, 9, header), (2, 10, ["A", RATE, "9", "2"])]
+    runs = loads.load_exports_by_quarter(
+        mart, frame(spark, SHEET_FILES, files), frame(spark, SHEET_ROWS, rows), CATALOG
+    )
+    assert rows_of(runs) == [("2024-Q1", 1, 1, 1, 1, 1, 1, 1), ("2024-Q3", 2, 3, 1, 2, 2, 1, 1)]
+    reports = rows_of(audit_history(mart, "files"), "run", "file_id", "n_inserted")
+    assert [row[1:] for row in reports] == [(1, 1), (1, 0), (2, 1)]
+    assert rows_of(audit_history(mart, "rejected_values"), "valor") == [("7",), ("7",)]
+
+
+def test_an_undo_frees_a_load_s_keys_and_spares_what_others_use(spark, mart, star_of, monkeypatch):
+    def load(*values: tuple) -> str:
+        rows = [reading(n, month, group, RATE, "1") for n, (month, group) in enumerate(values)]
+        return loads.load_reading_batches(mart, frame(spark, READINGS, rows), CATALOG).run_id
+
+    mart.copy_from(star_of([("2015-01", "given", "SMP", RATE, 5)]))
+    wrong = load(("2015-01", "given"), ("2015-01", "shared"), ("2015-02", "only wrong"))
+    load(("2015-01", "shared"), ("2015-03", "shared"))
+    maintenance.compact_facts(mart)
+    before = all_rows(mart)
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Mart, "replace", lambda *_: 1 / 0)
+        maintenance.undo_load(mart, wrong)
+    assert_sound(mart)
+    maintenance.undo_load(mart, wrong)
+    assert [row[:2] for row in values_in(mart)] == [("2015-01", "given"), ("2015-03", "shared")]
+    assert rows_of(mart.read(GROUPS), GROUPS.key) == [("given",), ("shared",)]
+    assert rows_of(mart.read(MONTHS), MONTHS.key) == [("2015-01",), ("2015-03",)]
+    assert all_rows(mart) < before
+
+    load(("2015-02", "only wrong"))
+    files = table_files(mart)
+    maintenance.undo_load(mart, wrong)
+    assert table_files(mart) == files and mart.facts.count() == 3
+    with pytest.raises(ValueError, match="no record"):
+        maintenance.undo_load(mart, "unknown")
 
 
 def test_missing_and_empty_folders_load_nothing(spark, tmp_path):
@@ -164,23 +274,20 @@ def test_readings_load_once_and_a_voided_batch_adds_no_member(spark, mart, star_
     assert table_files(mart) == files
 
 
-def test_a_stopped_load_is_sound_and_a_restart_completes_it(spark, mart):
-    rows = [reading(year, f"{year}-01", f"G{year}", RATE, "1") for year in (2015, 2016, 2017)]
-    readings = frame(spark, READINGS, rows)
+def test_a_stopped_load_of_one_month_is_incomplete_but_sound_until_restarted(spark, mart):
+    readings = frame(spark, READINGS, [reading(n, "2015-01", f"G{n}", RATE, "1") for n in (1, 2)])
 
-    def stop(year: str, n_inserted: int) -> None:
-        raise loading.LoadStopped(year)
+    def stop() -> None:
+        raise loading.LoadStopped
 
-    with pytest.raises(loading.LoadStopped, match="2015"):
-        loads.load_readings_by_year(mart, readings, CATALOG, stop)
-    assert (mart.facts.count(), mart.read(GROUPS).count()) == (1, 3)
+    with pytest.raises(loading.LoadStopped):
+        loads.load_reading_batches(mart, readings, CATALOG, Commits(2, between=stop))
+    assert (mart.facts.count(), mart.read(GROUPS).count()) == (1, 2)
     assert_sound(mart)
 
     written = all_rows(mart)
     restarted = Mart.open(spark, f"{mart.name}_again", mart.location)
-    commits = []
-    loads.load_readings_by_year(restarted, readings, CATALOG, lambda *done: commits.append(done))
-    assert commits == [("2015", 0), ("2016", 1), ("2017", 1)]
+    assert loads.load_reading_batches(restarted, readings, CATALOG).inserted.count() == 1
     assert all_rows(restarted) > written
     assert_sound(restarted)
 

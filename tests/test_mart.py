@@ -7,14 +7,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from indicator_mart.mart import maintenance
-from indicator_mart.mart.inserts import insert_members
+from indicator_mart.mart import maintenance, rewrites
+from indicator_mart.mart.audit import audit_history
 from indicator_mart.mart.layout import facts_of_member
 from indicator_mart.mart.loads import load_reading_batches
 from indicator_mart.mart.store import Mart
 from indicator_mart.operators.integrity import mart_violations
 from indicator_mart.operators.star_joins import named_values
-from indicator_mart.plans import loading, publishing
+from indicator_mart.plans import loading, publishing, upkeep
 from indicator_mart.schema import (
     FACT_ID,
     FACTS,
@@ -81,7 +81,7 @@ def test_a_long_running_job_sees_what_others_wrote_between_its_loads(spark, mart
 def test_fact_files_hold_one_indicator_in_sorted_order(spark, mart, odd_dir):
     mart.copy_from(TableFolder(spark, odd_dir), [FACTS])
     for file in mart.facts.inputFiles():
-        keys = pq.ParquetFile(urlparse(file).path).read([SERVICE_ID, MONTH_ID, GROUP_ID])
+        keys = pq.ParquetFile(urlparse(file).path).read([MONTH_ID, SERVICE_ID, GROUP_ID])
         assert f"/{INDICATOR_ID}=" in file
         assert keys == keys.sort_by([(name, "ascending") for name in keys.column_names])
 
@@ -141,6 +141,44 @@ def test_corrections_keep_fact_ids_and_apply_once(spark, mart, star_of):
     assert table_files(mart) == files
 
 
+def test_a_correction_rewrites_one_file_and_survives_a_stop_in_the_swap(
+    spark, mart, star_of, monkeypatch
+):
+    mart.copy_from(star_of((f"2015-0{n}", "A", "SMP", i, n) for n in (1, 2, 3) for i in "IJ"))
+    files, move = set(mart.facts.inputFiles()), rewrites.move
+
+    def stop_after_retiring(session, source: str, target: str) -> None:
+        monkeypatch.undo()
+        move(session, source, target)
+        raise OSError("power cut")
+
+    monkeypatch.setattr(rewrites, "move", stop_after_retiring)
+    correction = frame(spark, READINGS, [reading(1, "2015-02", "A", "I", "9")])
+    with pytest.raises(OSError, match="power cut"):
+        maintenance.apply_corrections(mart, correction, CATALOG)
+    reopened = Mart.open(spark, mart.name, mart.location)
+    assert rows_of(reopened.facts, FACT_ID, VALUE) == list(enumerate([1, 1, 9, 2, 3, 3], 1))
+    assert len(files) > 2 and len(files - set(reopened.facts.inputFiles())) == 1
+    assert rows_of(audit_history(mart, "corrections").drop("run")) == [(3, "update", 2)]
+
+
+def test_compaction_gives_fewer_files_with_the_same_facts(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    compacted = upkeep.compact_fact_files(spark, folder)
+    assert rows_of(compacted, *FACTS.columns) == rows_of(TableFolder(spark, folder).facts)
+    [(before, after)] = set(rows_of(compacted, "files_before", "files_after"))
+    assert before > 5 * after and after == compacted.select(INDICATOR_ID).distinct().count()
+
+
+def test_compaction_follows_its_target_size_and_never_adds_files(mart, star_of):
+    mart.copy_from(star_of(("2015-01", f"G{n}", "SMP", "I", n) for n in range(100)))
+    counts = [len(mart.facts.inputFiles())]
+    for target_bytes in (1, 5000, 1 << 20, 5000):
+        maintenance.compact_facts(mart, target_bytes)
+        counts.append(len(mart.facts.inputFiles()))
+    assert counts[0] == counts[1] > counts[2] > counts[3] == counts[4] == 1
+
+
 def test_merged_groups_leave_one_fact_per_key(mart, star_of):
     stored = [
         ("2015-01", "OI", None),
@@ -173,9 +211,10 @@ def test_only_members_without_facts_are_removed(spark, mart, star_of):
 def test_the_id_of_a_deleted_member_is_not_given_out_again(spark, mart):
     mart.append(GROUPS, frame(spark, GROUPS, [(1, "kept"), (5000, "deleted")]))
     mart.replace(GROUPS, mart.read(GROUPS).where(F.col(GROUPS.id) == 1))
-    wanted = spark.createDataFrame([("kept",), ("new",)], [GROUPS.key])
-    [(number, name)] = rows_of(insert_members(mart, GROUPS, wanted).stored)
-    assert name == "new" and number > 5000
+    rows = [reading(1, "2015-01", "new", "I", "1")]
+    load_reading_batches(mart, frame(spark, READINGS, rows), CATALOG)
+    kept, (number, name) = rows_of(mart.read(GROUPS))
+    assert kept == (1, "kept") and name == "new" and number > 5000
 
 
 def test_an_absent_member_has_no_facts(star_of):

@@ -6,9 +6,9 @@ import pytest
 
 from indicator_mart.mart.layout import facts_of_member
 from indicator_mart.operators.star_joins import facts_in_months_of
-from indicator_mart.plans import market, series, spreadsheets, variation
+from indicator_mart.plans import loading, market, series, spreadsheets, upkeep, variation
 from indicator_mart.plans.workspace import working_copy
-from indicator_mart.schema import FACTS, GROUPS, INDICATORS, MONTH
+from indicator_mart.schema import FACTS, GROUPS, INDICATORS, MONTH, MONTHS
 from indicator_mart.settings import RESOLUTION_RATE
 from indicator_mart.sources.tables import TableFolder
 
@@ -75,3 +75,46 @@ def test_reads_by_member_reach_the_scan(spark, stored):
     assert "EqualTo(id_grupo_economico" in final_plan(facts_of_member(stored, GROUPS, "CLARO"))
     incoming = spark.createDataFrame([("2023-01",), ("2023-02",), ("2099-01",)], [MONTH])
     assert "In(id_tempo" in final_plan(facts_in_months_of(incoming, stored))
+
+
+def test_a_read_of_one_month_scans_a_small_share_of_the_rows(spark, data_root):
+    mart = working_copy(TableFolder(spark, str(data_root / "sf0.1")), [MONTHS, FACTS])
+    month = facts_of_member(mart, MONTHS, "2022-06")
+    n_found = len(month.collect())
+    scan = month._jdf.queryExecution().executedPlan().collectLeaves().head()
+    n_scanned = scan.metrics().apply("numOutputRows").value()
+    assert 0 < n_found <= n_scanned < min(2 * n_found, mart.facts.count() / 20)
+
+
+def scans_while(spark, action, table: str) -> int:
+    """How often the plans that ``action`` runs scan the given input table."""
+    store, bus = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+    spark.range(1).collect()
+    bus.waitUntilEmpty()
+    last_before = store.executionsList().last().executionId()
+    action()
+    bus.waitUntilEmpty()
+    n_scans = 0
+    for number in range(last_before + 1, store.executionsList().last().executionId() + 1):
+        if store.execution(number).isDefined():
+            nodes = store.planGraph(number).allNodes()
+            descriptions = (nodes.apply(index).desc() for index in range(nodes.size()))
+            n_scans += sum(bool(re.match(rf"FileScan .*/{table}\.", text)) for text in descriptions)
+    return n_scans
+
+
+@pytest.mark.usefixtures("large_cluster")
+@pytest.mark.parametrize(
+    ("job", "table", "most"),
+    [
+        (loading.load_readings, "readings", 1),
+        (loading.append_fact_batches, "pending_facts", 1),
+        (loading.load_workbooks, "workbooks", 1),
+        (spreadsheets.tidy_sheets, "sheet_rows", 2),
+        (upkeep.check_foreign_keys, FACTS.name, 1),
+    ],
+)
+def test_raw_inputs_are_not_read_again_and_again(spark, data_root, job, table, most):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    folder = str(data_root / "sf0.001")
+    assert 1 <= scans_while(spark, lambda: job(spark, folder).collect(), table) <= most

@@ -97,6 +97,15 @@ def test_the_load_report_accounts_for_every_file(spark, sample_dir, as_exports):
     assert report == sorted(tuple(row.values()) for row in expected)
     assert len({status for _, status, *_ in report}) >= 6
 
+    statuses = dict.fromkeys(["no_bytes", "bad_archive", "no_content", "bad_xml"], "unreadable")
+    statuses |= dict.fromkeys(["no_group_header", "no_indicator_header"], "missing_header")
+    given = run_sql("SELECT file_id, folder, file_name FROM sheet_files", folder).to_pylist()
+    places = {file["file_id"]: tuple(file.values()) for file in given}
+    failed = rows_of(loading.diagnose_failed_files(spark, sample_dir))
+    assert [(*row[:3], statuses.get(row[3], row[3])) for row in failed] == [
+        (*places[number], status) for number, status, *_ in report if status != "loaded"
+    ]
+
 
 @pytest.fixture(scope="module")
 def odd_workbooks(tmp_path_factory) -> str:

@@ -1,16 +1,17 @@
 """Finding and decoding spreadsheet files. The damaged files are made up for the tests."""
 
 import os
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 from indicator_mart.operators.files import identify_files
 from indicator_mart.schema import WORKBOOKS
-from indicator_mart.sources.folders import (
-    find_workbooks,
-    locations_of,
-    restore_folders,
-    with_content,
-)
-from indicator_mart.sources.workbooks import decoded_sheets, filled_cells, unreadable_files
+from indicator_mart.sources import filesystem, sheet_records
+from indicator_mart.sources.folders import find_workbooks, folders_of, locations_of, restore_folders
+from indicator_mart.sources.workbooks import decoded_cells
 from tests.builders import (
     CATALOG,
     document_xml,
@@ -26,11 +27,11 @@ from tests.comparing import rows_of
 
 def decode(spark, *contents: bytes, name="SMP2015.ods"):
     rows = [(n, f"drop{n}", name, moment(), content) for n, content in enumerate(contents)]
-    return decoded_sheets(frame(spark, WORKBOOKS, rows), CATALOG)
+    return decoded_cells(frame(spark, WORKBOOKS, rows), CATALOG)
 
 
 def cells_of(spark, content: bytes, name="SMP2015.ods") -> list[tuple]:
-    return rows_of(filled_cells(decode(spark, content, name=name)).drop("file_id"))
+    return rows_of(decode(spark, content, name=name)[0].drop("file_id"))
 
 
 def typed_cell(kind: str, attributes: str) -> str:
@@ -101,23 +102,85 @@ def test_unreadable_files_give_an_error_and_no_rows(spark):
     sound = spreadsheet(["h"], [1])
     cut_after_first_sheet = zipped(document_xml(row_xml(["x"], 12), "")[:-30])
     damaged = [b"", b"text", sound[:-20], zipped("<a/>", "other.xml"), cut_after_first_sheet]
-    sheets = decode(spark, sound, zipped(document_xml()), *damaged)
-    assert rows_of(unreadable_files(sheets), "file_id") == [(2,), (3,), (4,), (5,), (6,)]
-    assert rows_of(filled_cells(sheets)) == [(0, 10, 1, "h", "1")]
+    cells, unreadable = decode(spark, sound, zipped(document_xml()), *damaged)
+    kinds = ["no_bytes", "bad_archive", "bad_archive", "no_content", "bad_xml"]
+    assert rows_of(unreadable, "file_id", "error_kind") == list(enumerate(kinds, 2))
+    assert rows_of(cells) == [(0, 10, 1, "h", "1")]
+
+
+def test_a_vanished_file_is_not_called_damaged(spark, tmp_path):
+    listed = frame(spark, WORKBOOKS, [(1, "drop", "SMP2015.ods", moment(), b"")]).drop("content")
+    _, unreadable = decoded_cells(listed.withColumn("location", F.lit(f"{tmp_path}/gone")), CATALOG)
+    [(kind, error)] = rows_of(unreadable, "error_kind", "error")
+    assert kind == "not_opened" and error.startswith("FileNotFoundError")
+
+
+def test_a_table_inside_a_cell_neither_ends_the_sheet_nor_adds_rows(spark):
+    inner = text_cell(f"<table:table>{row_xml(['in'], 5)}{row_xml(['side'])}</table:table>")
+    assert cells_of(spark, spreadsheet(["h"], [1], [2, inner], [3])) == [
+        (10, 1, "h", "1"),
+        (11, 1, "h", "2"),
+        (11, 2, None, "inside"),
+        (12, 1, "h", "3"),
+    ]
+
+
+def test_runs_of_many_million_rows_columns_and_spaces_are_decoded_whole(spark):
+    many = (1 << 24) + 5
+    endings = [
+        row_xml([2], many),
+        [typed_cell("float", f'office:value="2" table:number-columns-repeated="{many}"')],
+        [text_cell(f'<text:p><text:s text:c="{many}"/></text:p>')],
+    ]
+    cells, _ = decode(spark, *(spreadsheet(["h"], ending) for ending in endings))
+    totals = cells.withColumn("task", F.spark_partition_id()).groupBy("file_id").agg(
+        F.sum(F.col("source_row") - 9).cast("long"),
+        F.sum("column_no"),
+        F.count("header"),
+        F.sum(F.length("cell_text")),
+        F.count_distinct("task") > 1,
+    )
+    triangle = many * (many + 1) // 2
+    assert rows_of(totals) == [
+        (0, triangle, many, many, many, True),
+        (1, many, triangle, 1, many, True),
+        (2, 1, 1, 1, many, False),
+    ]
 
 
-def test_impossible_repeat_counts_make_only_their_own_file_unreadable(spark):
+def test_only_positions_and_texts_beyond_the_output_types_are_errors(spark):
     huge = 10**12
     endings = [
         row_xml([None], huge),
+        row_xml([None], (1 << 31) - 12) + row_xml([2]),
         row_xml([None], huge) + row_xml([2]),
-        row_xml([2], 10**9),
         [typed_cell("float", f'office:value="2" table:number-columns-repeated="{huge}"')],
         [text_cell(f'<text:p><text:s text:c="{huge}"/></text:p>')],
     ]
-    sheets = decode(spark, *(spreadsheet(["h"], [1], ending) for ending in endings))
-    assert rows_of(unreadable_files(sheets), "file_id") == [(1,), (2,), (3,), (4,)]
-    assert rows_of(filled_cells(sheets)) == [(0, 10, 1, "h", "1")]
+    cells, unreadable = decode(spark, *(spreadsheet(["h"], [1], ending) for ending in endings))
+    assert rows_of(unreadable, "file_id", "error_kind") == [(n, "too_large") for n in (2, 3, 4)]
+    assert rows_of(cells, "file_id", "source_row") == [(0, 10), (1, 10), (1, (1 << 31) - 1)]
+
+
+def test_a_wide_header_and_long_texts_leave_batches_small():
+    header = ["h" * 100_000, *map(str, range(16_000))]
+    content = spreadsheet(header, *(["x" * 5000] for _ in range(2000)))
+    file = pa.record_batch({"content": [content], "skiprows": [8], "wanted": [["7"]]})
+    for extract, column in (
+        (sheet_records.wanted_cells, pa.field("cells", pa.list_(pa.string()))),
+        (sheet_records.all_cells, pa.field("header", pa.string())),
+    ):
+        batches = sheet_records.decode_batches(extract, pa.schema([column]), [file])
+        sizes, counts = zip(*((batch.nbytes, len(batch)) for batch in batches))
+        assert sum(counts) == 2001 and max(sizes) < 1.1 * sheet_records.BATCH_BYTES
+
+
+def test_a_large_folder_is_listed_in_batches(tmp_path, monkeypatch):
+    monkeypatch.setattr(filesystem, "FILES_PER_BATCH", 10)
+    for number in range(25):
+        (tmp_path / f"{number}.ods").touch()
+    batches = filesystem.list_batches([pa.record_batch({"location": [str(tmp_path)]})])
+    assert list(map(len, batches)) == [10, 10, 5]
 
 
 def test_names_decide_what_is_found_and_accepted(spark, tmp_path):
@@ -141,13 +204,13 @@ def test_files_are_found_once_with_their_modification_time(spark, tmp_path):
         os.utime(tmp_path / name, (0, 1_709_251_260))
     paths = [tmp_path, tmp_path / "a.ods", tmp_path / "missing"]
     found = rows_of(find_workbooks(locations_of(spark, map(str, paths))))
-    assert [row[2:] for row in found] == [("a.ods", moment(1)), ("b.ods", moment(1))]
+    assert [row[2:4] for row in found] == [("a.ods", moment(1)), ("b.ods", moment(1))]
 
 
 def test_restored_folders_hold_the_same_bytes_and_nothing_escapes(spark, tmp_path):
     places = [("a/b", "SMP2015.ods"), ("..", "SMP2015.ods"), ("", "x y.ods"), ("a", "../../x.ods")]
     rows = [(n, *place, moment(n), bytes(n)) for n, place in enumerate(places)]
     manifest = restore_folders(frame(spark, WORKBOOKS, rows), str(tmp_path / "root"))
-    found = with_content(find_workbooks(manifest.select("folder"), manifest))
-    assert rows_of(found.drop("folder")) == [(n, *rest) for n, _, *rest in rows[:3]]
+    found = rows_of(find_workbooks(folders_of(manifest), manifest))
+    assert [(*row, Path(urlparse(place).path).read_bytes()) for *row, place in found] == rows[:3]
     assert os.listdir(tmp_path) == ["root"]
