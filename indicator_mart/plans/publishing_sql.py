@@ -1,6 +1,6 @@
 """What lookups, exports and deliveries hand to their readers, stated in DuckDB SQL."""
 
-from indicator_mart.plans.terms_sql import IDS, STORED
+from indicator_mart.plans.terms_sql import IDS, MEMBERS, STORED, by_member, report
 from indicator_mart.settings import RESOLUTION_RATE
 
 FACT_LAYOUT = f"""
@@ -37,3 +37,18 @@ SELECT ano_mes, sigla_servico, nome_indicador, count(*) AS n_facts,
        count(DISTINCT nome_grupo_economico) AS n_groups, sum(valor) AS sum_valor
 FROM stored GROUP BY ALL
 """
+
+PUBLISH_REPORT_IN_DATABASE = f"WITH {STORED} {report('stored')}"
+
+IMPORT_MART_FROM_DATABASE = f"""
+WITH {STORED}, {MEMBERS}, details(dim_name, member_id, detail) AS (
+    SELECT 'dim_tempo', id_tempo, CAST(data_completa AS VARCHAR) FROM dim_tempo
+    UNION ALL SELECT 'dim_servico', id_servico, nome_servico FROM dim_servico
+)
+SELECT dim_name, member_id, natural_key, detail, count(id_fato) AS n_facts,
+       min(id_fato) AS first_id_fato, max(id_fato) AS last_id_fato, sum(valor) AS sum_valor
+FROM members
+LEFT JOIN details USING (dim_name, member_id)
+LEFT JOIN {by_member("stored")} USING (dim_name, natural_key)
+GROUP BY ALL
+"""

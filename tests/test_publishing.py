@@ -1,15 +1,21 @@
 """Exports and database deliveries."""
 
-from dataclasses import replace
-from pathlib import Path
+from decimal import Decimal
 
+import duckdb
 import pytest
+from py4j.protocol import Py4JJavaError
 
+from indicator_mart.mart.imports import import_mart
 from indicator_mart.operators.star_joins import named_values
-from indicator_mart.schema import FACTS, GROUPS
+from indicator_mart.plans import publishing_sql
+from indicator_mart.schema import DIMENSIONS, FACTS, GROUPS, MART_TABLES
+from indicator_mart.settings import DEFAULT_REPORT, REPORT_GROUPS, RESOLUTION_RATE
 from indicator_mart.sources import exports
 from indicator_mart.sources.database import Database, deliver, embedded_database
-from tests.comparing import rows_of
+from indicator_mart.sources.database_ddl import Definitions
+from indicator_mart.storage import unique_name
+from tests.comparing import rows_of, run_sql, table_files
 
 # Made-up names that are hard on delimited text.
 AWKWARD_NAMES = [
@@ -20,8 +26,8 @@ AWKWARD_NAMES = [
 
 @pytest.fixture
 def database(spark):
-    with embedded_database(spark) as embedded:
-        yield replace(embedded, foreign_keys=True, max_connections=2)
+    with embedded_database(spark, schema="telecom", max_connections=2) as embedded:
+        yield embedded
 
 
 def test_any_name_survives_the_flat_export(spark, star_of, tmp_path):
@@ -31,13 +37,16 @@ def test_any_name_survives_the_flat_export(spark, star_of, tmp_path):
     assert rows_of(read_back) == rows_of(exports.flat_facts(star))
 
 
-def test_a_rerun_replaces_the_export(spark, star_of, tmp_path):
-    exports.write_flat_export(star_of([("2014-01", "A", "STFC", "I", 1)]), str(tmp_path))
+def test_after_a_rerun_a_plain_reader_sees_only_the_new_export(star_of, tmp_path):
+    root = tmp_path / "export"
+    exports.write_flat_export(star_of([("2014-01", "A", "STFC", "I", 1)]), str(root))
     star = star_of([("2015-01", "A", "SMP", "I", 2), ("2016-01", "A", "SCM", "I", 3)])
-    version = Path(exports.write_flat_export(star, str(tmp_path)))
-    folders = {str(file.parent.relative_to(version)) for file in version.rglob("*.csv")}
+    exports.write_flat_export(star, str(root))
+    folders = {str(file.parent.relative_to(root)) for file in root.rglob("*.csv")}
     assert folders == {"service=SMP/year=2015", "service=SCM/year=2016"}
-    assert rows_of(exports.read_flat_export(spark, str(tmp_path)), "valor") == [(2,), (3,)]
+    assert sorted(duckdb.read_csv(f"{root}/**/*.csv").select("valor").fetchall()) == [(2,), (3,)]
+    with pytest.raises(FileExistsError):
+        exports.write_flat_export(star, str(tmp_path))
 
 
 def test_a_delivery_adds_only_what_is_missing_and_matches_names_exactly(star_of, database):
@@ -62,3 +71,75 @@ def test_a_task_repeated_after_its_commit_delivers_nothing_twice(star_of, databa
     values = [("2015-01", group, "SMP", "I", 1) for group in "ABCDEF"]
     deliver(star_of(values), database)
     assert rows_of(named_values(database.facts, database)) == values
+
+
+def test_a_repeated_delivery_fetches_no_fact_keys(star_of, database, monkeypatch):
+    star = star_of([("2015-01", "A", "SMP", "I", 1), ("2015-02", "B", "SMP", "I", 2)])
+    deliver(star, database)
+    read, fetched = Database.read, []
+    monkeypatch.setattr(Database, "read", lambda self, t: fetched.append(t) or read(self, t))
+    deliver(star, database)
+    assert FACTS not in fetched
+    deliver(star_of([("2015-01", "B", "SMP", "I", 3)]), database)
+    assert database.facts.count() == 3
+
+
+def test_the_view_in_the_database_is_current_exact_and_rounds_ties_away(star_of, database):
+    database.set_up()
+    assert database.report().columns == ["Mes", "Taxa de variação media", *REPORT_GROUPS]
+    assert database.report().isEmpty()
+    later = {"OI": "200.01", "OI ": "199.97"}
+    values = [("2015-01", group, "SMP", RESOLUTION_RATE, 200) for group in later]
+    values += [("2015-04", group, "SMP", RESOLUTION_RATE, later[group]) for group in later]
+    deliver(star_of([*values, ("2015-03", "OI", "SMP", f"{RESOLUTION_RATE} ", 1)]), database)
+    shown = rows_of(database.report(), "Mes", "Taxa de variação media", "OI", "TIM")
+    assert shown == [("2015-04", Decimal("-0.01"), Decimal("0.01"), None)]
+
+
+def test_the_standard_form_of_the_view_states_the_same_report(odd_dir):
+    views = Definitions("", is_derby=False).views(DEFAULT_REPORT)
+    parts = ", ".join(f"{name} AS ({query})" for name, query in views.items())
+    shown = run_sql(f"WITH {parts} FROM {DEFAULT_REPORT.view}", odd_dir)
+    expected = run_sql(publishing_sql.PUBLISH_REPORT_IN_DATABASE, odd_dir)
+    assert shown.rename_columns(expected.column_names).sort_by("mes") == expected
+
+
+def test_the_database_enforces_keys_and_indexes_the_facts(star_of, database):
+    deliver(star_of([("2015-01", "A", "SMP", "I", 1)]), database)
+    facts, ids = f"telecom.{FACTS.name}", ", ".join(dimension.id for dimension in DIMENSIONS)
+    months = "INSERT INTO telecom.dim_tempo (id_tempo, data_completa, ano_mes) VALUES"
+    groups = f"INSERT INTO telecom.{GROUPS.name} ({', '.join(GROUPS.columns)}) VALUES"
+    refused = [
+        f"{months} (999, '2015-01-01', '2015-02')",
+        f"{groups} (999, 'A')",
+        f"{groups} (999, NULL)",
+        f"INSERT INTO {facts} SELECT 999, {ids}, valor FROM {facts}",
+        f"INSERT INTO {facts} VALUES (999, 999, 999, 999, 999, 1)",
+        *(f"DELETE FROM telecom.{dimension.name}" for dimension in DIMENSIONS),
+    ]
+    with database.statement() as statement:
+        for change in refused:
+            with pytest.raises(Py4JJavaError, match="IntegrityConstraintViolation"):
+                statement.executeUpdate(change)
+        catalog = statement.getConnection().getMetaData()
+        indexes = catalog.getIndexInfo(None, "TELECOM", FACTS.name.upper(), False, True)
+        leading = set()
+        while indexes.next():
+            if indexes.getInt("ORDINAL_POSITION") == 1:
+                leading.add(indexes.getString("COLUMN_NAME").lower())
+    assert leading == set(FACTS.columns[:5])
+
+
+def test_an_import_keeps_ids_is_repeatable_and_refuses_clashes(star_of, database, tmp_path):
+    star = star_of([("2015-01", "A", "SMP", "I", None), ("2015-02", "A ", "SMP", "I", "0.0001")])
+    database.set_up()
+    for table in MART_TABLES:
+        database.append(table, star.read(table))
+    mart = import_mart(database, unique_name("imported"), str(tmp_path))
+    assert all(rows_of(mart.read(table)) == rows_of(star.read(table)) for table in MART_TABLES)
+    assert mart.last_id(GROUPS) == 5 and mart.report().isEmpty()
+    files = table_files(mart)
+    import_mart(database, mart.name, mart.location)
+    with pytest.raises(ValueError, match="other rows"):
+        import_mart(star_of([("2015-01", "B", "SMP", "I", 1)]), mart.name, mart.location)
+    assert table_files(mart) == files
