@@ -9,12 +9,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indicator_mart.mart.audit import AuditLog
+from indicator_mart.mart.audit import AuditLog, run_ids
+from indicator_mart.mart.imports import import_mart
 from indicator_mart.mart.loads import load_folders
-from indicator_mart.mart.maintenance import compact_facts
+from indicator_mart.mart.maintenance import compact_facts, undo_load
 from indicator_mart.mart.store import Mart
 from indicator_mart.operators.integrity import mart_violations
-from indicator_mart.operators.screening import is_fatal
+from indicator_mart.operators.sheet_screening import failed_files, is_fatal
 from indicator_mart.session import start_session
 from indicator_mart.settings import DEFAULT_CATALOG, Catalog, Service
 from indicator_mart.sources import exports
@@ -41,12 +42,42 @@ def _describe(mart: Mart, options: argparse.Namespace) -> None:
 
 def _load(mart: Mart, options: argparse.Namespace) -> bool:
     """load folders or single spreadsheets; fails if a file has a bad header or value"""
-    report = load_folders(mart, options.paths, options.catalog, strict=options.strict).report
+    load = load_folders(mart, options.paths, options.catalog, strict=options.strict)
+    report = load.report
+    print(f"run {load.run_id}")
     sums = (F.sum(name).alias(name) for name in ("n_values", "n_submitted", "n_inserted"))
     _show(report.groupBy("status").agg(F.count("*").alias("n_files"), *sums).orderBy("status"))
+    _print_failed_files(report)
     return not report.where(is_fatal()).isEmpty()
 
 
+def _runs(mart: Mart, options: argparse.Namespace) -> None:
+    """list the recorded runs"""
+    for run_id in run_ids(mart):
+        print(run_id)
+
+
+def _failures(mart: Mart, options: argparse.Namespace) -> bool:
+    """show a past load's failed files and skipped values, from its records alone"""
+    loads = run_ids(mart, "files")
+    run_id = options.run_id or max(loads, default=None)
+    if run_id not in loads:
+        print("there is no record of such a load")
+        return True
+    log = AuditLog(mart, run_id)
+    files = log.read("files")
+    print(f"run {run_id}")
+    _print_failed_files(files)
+    skipped = files.select("file_id", "file_name").join(log.read("rejected_values"), "file_id")
+    _show(skipped.orderBy("file_id", "source_row").drop("file_id", "sent_at"), options.rows)
+    return False
+
+
+def _undo(mart: Mart, options: argparse.Namespace) -> None:
+    """take back a load's facts, and the members that only it used"""
+    undo_load(mart, options.run_id)
+
+
 def _watch(mart: Mart, options: argparse.Namespace) -> None:
     """keep loading the spreadsheets that land in a folder"""
     arrivals = watch_drop_folders(mart.spark, options.folders)
@@ -78,21 +109,35 @@ def _check(mart: Mart, options: argparse.Namespace) -> bool:
 
 def _compact(mart: Mart, options: argparse.Namespace) -> None:
     """merge the small fact files that many loads leave behind"""
-    compact_facts(mart)
+    compact_facts(mart, options.target_mb << 20)
 
 
 def _export(mart: Mart, options: argparse.Namespace) -> None:
     """export all facts as comma-separated text, or as yearly sheets"""
     write = exports.write_yearly_sheets if options.yearly else exports.write_flat_export
-    print(write(mart, options.root))
+    write(mart, options.root)
 
 
 def _deliver(mart: Mart, options: argparse.Namespace) -> None:
-    """add what a relational database lacks; reads DB_USER and DB_PASSWORD"""
+    """set up the tables and the report view in a relational database, and add what it lacks"""
+    deliver(mart, _database(mart, options), mart.report_spec)
+
+
+def _import(mart: Mart, options: argparse.Namespace) -> None:
+    """take over the mart that lives in a relational database, keeping its ids"""
+    import_mart(_database(mart, options), mart.name, mart.location)
+
+
+def _database(mart: Mart, options: argparse.Namespace) -> Database:
     credentials = {
         key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ
     }
-    deliver(mart, Database(mart.spark, options.url, credentials))
+    return Database(mart.spark, options.url, credentials, options.schema)
+
+
+def _print_failed_files(files: DataFrame) -> None:
+    for file in failed_files(files).orderBy("folder", "file_name").toLocalIterator():
+        print(f"{file.folder}/{file.file_name}: {file.cause}: {file.message}")
 
 
 def _show(rows: DataFrame, count: int = MAX_PRINTED_ROWS) -> None:
@@ -131,9 +176,16 @@ def _parser() -> argparse.ArgumentParser:
     command("report", _report).add_argument("--rows", type=int, default=MAX_PRINTED_ROWS)
     command("facts", _facts).add_argument("--rows", type=int, default=5)
     command("check", _check)
-    command("compact", _compact)
+    command("runs", _runs)
+    failures = command("failures", _failures)
+    failures.add_argument("run_id", nargs="?", help="by default the last load that runs lists")
+    failures.add_argument("--rows", type=int, default=MAX_PRINTED_ROWS)
+    command("undo", _undo).add_argument("run_id")
+    command("compact", _compact).add_argument("--target-mb", type=int, default=128)
     export = command("export", _export)
     export.add_argument("root")
     export.add_argument("--yearly", action="store_true", help="write Parquet with month columns")
-    command("deliver", _deliver).add_argument("url", help="the database's JDBC URL")
+    for transfer in (command("deliver", _deliver), command("import", _import)):
+        transfer.add_argument("url", help="a JDBC URL; DB_USER and DB_PASSWORD are read if set")
+        transfer.add_argument("--schema", help="the schema that holds the tables")
     return parser

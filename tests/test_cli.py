@@ -28,13 +28,23 @@ def test_from_a_drop_folder_to_report_export_and_database(spark, run, tmp_path):
     assert DEFAULT_REPORT.view in run("describe")[1]
     assert run("check")[0] == 0
     assert run("export", tmp_path / "out")[0] == 0 and list(tmp_path.glob("out/**/*.csv"))
-    with embedded_database(spark) as database:
-        assert run("deliver", database.url)[0] == 0 and database.facts.count() == 2
+    with embedded_database(spark, schema="telecom") as database:
+        assert run("deliver", database.url, "--schema", "telecom")[0] == 0
+        assert database.facts.count() == 2
+        assert run("undo", run("runs")[1].split()[0])[0] == 0 and "25.00" not in run("report")[1]
+        assert run("import", database.url, "--schema", "telecom")[0] == 0
+    assert "25.00" in run("report")[1]
 
 
 def test_an_own_catalog_and_a_bad_file(run, tmp_path):
     catalog = tmp_path / "services.json"
     catalog.write_text(json.dumps([{"acronym": "TV", "name": "Televisão", "skiprows": 8}]))
     (tmp_path / "tv2015.ods").write_bytes(spreadsheet([*KEY_HEADERS, "2015-01"], ["OI", "I", "-"]))
+    (tmp_path / "tv2016.ods").write_bytes(b"made up, and no archive")
+    assert run("failures")[0] == 1
     status, printed = run("--catalog", catalog, "load", tmp_path)
-    assert status == 1 and "bad_value" in printed
+    later = run("failures")[1]
+    assert status == 1 and "|OI" in later
+    for text in (printed, later):
+        assert "tv2015.ods: bad_value: row 10 has no number under 2015-01, but '-'" in text
+        assert "tv2016.ods: bad_archive: BadZipFile" in text
