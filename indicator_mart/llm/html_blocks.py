@@ -1,7 +1,7 @@
 """The text blocks of one HTML page, with what its markup says about each."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -36,17 +36,20 @@ _FURNITURE_WORDS = set(
 _CONTENT_WORDS = set("article articlebody content entry main post story".split())
 _DESCRIBES_PAGE = ("category-", "has-", "no-", "tag-", "with-")
 
-FURNITURE, UNMARKED, CONTENT, ARTICLE = range(4)
+UNMARKED, CONTENT, ARTICLE = range(3)
 
 
 @dataclass(slots=True, eq=False)
 class _Element:
-    tag: str
-    parent: "_Element | None"
-    block_tag: str
-    zone: int
-    in_header: bool
-    in_link: bool
+    """An open element. ``furniture`` is the innermost piece of furniture that it is part of."""
+
+    tag: str = ""
+    parent: "_Element | None" = None
+    block_tag: str = ""
+    zone: int = UNMARKED
+    furniture: "_Element | None" = None
+    in_header: bool = False
+    in_link: bool = False
 
     def ancestry(self) -> Iterator["_Element"]:
         element = self
@@ -59,7 +62,6 @@ class _Element:
 class _Block:
     text: str
     element: _Element
-    zone: int
 
 
 def main_blocks(html: str) -> tuple[list[str], bool]:
@@ -69,33 +71,54 @@ def main_blocks(html: str) -> tuple[list[str], bool]:
     quarter of the text is taken. Outside an article, that part is narrowed to the element which
     holds both the headline and the longest block.
     """
-    blocks = list(_blocks(html))
-    n_chars = sum(len(block.text) for block in blocks)
+    blocks = _without_furniture(list(_blocks(html)))
+    headlines = _headlines(blocks)
     for zone in (ARTICLE, CONTENT, UNMARKED):
-        chosen = [block for block in blocks if block.zone >= zone]
-        size = sum(len(block.text) for block in chosen)
-        if 4 * size >= n_chars or (len(chosen) > 1 and any(map(_is_headline, chosen))):
+        chosen = [block for block in blocks if block.element.zone >= zone]
+        if 4 * _size(chosen) >= _size(blocks) or (len(chosen) > 1 and headlines & set(chosen)):
             break
     if not chosen:
         return [], False
-    longest = max(chosen, key=lambda block: 0 if _is_headline(block) else len(block.text))
-    headline = next(filter(_is_headline, reversed(blocks[: blocks.index(longest)])), None)
+    longest = max(chosen, key=lambda block: 0 if block in headlines else len(block.text))
+    earlier = reversed(blocks[: blocks.index(longest)])
+    headline = next((block for block in earlier if block in headlines), None)
     if headline and zone != ARTICLE:
         around = set(headline.element.ancestry())
         holder = next(element for element in longest.element.ancestry() if element in around)
         chosen = [block for block in chosen if holder in block.element.ancestry()]
-    if headline and not any(map(_is_headline, chosen)):
+    if headline and headline.element.block_tag == "h1" and headlines.isdisjoint(chosen):
         chosen.insert(0, headline)
     return [block.text for block in chosen], zone != UNMARKED
 
 
-def _is_headline(block: _Block) -> bool:
-    return block.element.block_tag == "h1"
+def _size(blocks: list[_Block]) -> int:
+    return sum(len(block.text) for block in blocks)
+
+
+def _headlines(blocks: list[_Block]) -> set[_Block]:
+    """The first-level headings, or without any, a lone second-level one near the start."""
+    if found := {block for block in blocks if block.element.block_tag == "h1"}:
+        return found
+    places = [place for place, block in enumerate(blocks) if block.element.block_tag == "h2"]
+    is_title = len(places) == 1 and 4 * _size(blocks[: places[0]]) < _size(blocks)
+    return {blocks[places[0]]} if is_title else set()
+
+
+def _without_furniture(blocks: list[_Block]) -> list[_Block]:
+    """A form or a ``sidebar-layout`` that has the only headline and most text wraps the page."""
+    parts = defaultdict(list)
+    for block in blocks:
+        parts[block.element.furniture].append(block)
+    titled = {block.element.furniture for block in blocks if block.element.block_tag == "h1"}
+    largest = max(parts, key=lambda furniture: _size(parts[furniture]), default=None)
+    wrapper = largest if largest in titled and None not in titled else None
+    return [block for block in blocks if block.element.furniture in (None, wrapper)]
 
 
 def _blocks(html: str) -> Iterator[_Block]:
     for pieces in _pieces_by_block(html):
-        element = pieces[0][1]
+        element = next((own for _, own in pieces if not own.furniture), pieces[0][1])
+        pieces = [(piece, own) for piece, own in pieces if own.furniture is element.furniture]
         if element.in_header and (element.zone == UNMARKED or element.block_tag not in _HEADINGS):
             continue
         text = " ".join("".join([piece for piece, _ in pieces]).split())
@@ -103,13 +126,12 @@ def _blocks(html: str) -> Iterator[_Block]:
             if sum(len(piece.strip()) for piece, own in pieces if own.in_link) > 0.6 * len(text):
                 continue
         if text:
-            yield _Block(text, element, element.zone)
+            yield _Block(text, element)
 
 
 def _pieces_by_block(html: str) -> Iterator[list[tuple[str, _Element]]]:
     """The decoded texts between tags, with their elements. Unclosed elements end with a parent."""
-    current = _Element("", None, "", UNMARKED, False, False)
-    n_open, pieces = Counter(), []
+    current, n_open, pieces = _Element(), Counter(), []
 
     def close(tag: str) -> _Element:
         for element in current.ancestry():
@@ -119,7 +141,7 @@ def _pieces_by_block(html: str) -> Iterator[list[tuple[str, _Element]]]:
 
     parts = [*_MARKUP.split(html), None, "/", "html", ""]
     for text, closes, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
-        if text and current.zone != FURNITURE:
+        if text:
             pieces.append((unescape(text), current))
         if not tag:
             continue
@@ -143,26 +165,30 @@ def _pieces_by_block(html: str) -> Iterator[list[tuple[str, _Element]]]:
 
 
 def _open(tag: str, attributes: str, parent: _Element) -> _Element:
-    zone, in_header, is_block = parent.zone, parent.in_header, tag in _BLOCKS
-    if zone != FURNITURE and tag not in ("html", "body"):
-        hidden, words = _hints(attributes) if attributes else (False, set())
-        if hidden or tag in _FURNITURE_TAGS or (is_block and words & _FURNITURE_WORDS):
-            zone = FURNITURE
-        elif tag == "article":
-            zone = ARTICLE
-        elif tag == "main" or (is_block and words & _CONTENT_WORDS):
-            zone = max(zone, CONTENT)
-        in_header = in_header or tag == "header" or (is_block and "header" in words)
-    if tag == "main":
-        zone, in_header = max(zone, CONTENT), False
-    in_link = parent.in_link or (tag == "a" and "href" in attributes.lower())
-    return _Element(tag, parent, tag if is_block else parent.block_tag, zone, in_header, in_link)
-
-
-def _hints(attributes: str) -> tuple[bool, set[str]]:
-    """Whether the element is hidden, and the words of its class names, id and roles."""
+    is_hidden, words = _hints(tag, attributes) if attributes else (False, set())
+    zone = CONTENT if tag == "main" or words & _CONTENT_WORDS else UNMARKED
+    element = _Element(
+        tag,
+        parent,
+        block_tag=tag if tag in _BLOCKS else parent.block_tag,
+        zone=ARTICLE if tag == "article" else max(zone, parent.zone),
+        furniture=None if tag == "main" else parent.furniture,
+        in_header=tag != "main" and (parent.in_header or tag == "header" or "header" in words),
+        in_link=parent.in_link or (tag == "a" and "href" in attributes.lower()),
+    )
+    if is_hidden or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
+        element.furniture = element
+    return element
+
+
+def _hints(tag: str, attributes: str) -> tuple[bool, set[str]]:
+    """Whether the element is hidden, and for a block the words of its class names, id and roles."""
+    if tag in ("html", "body", "main"):
+        return False, set()
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    # The id of a heading usually just repeats its words.
+    keys = ("class",) if tag in _HEADINGS else ("class", "id", "role", "itemprop")
+    names = " ".join(values.get(key, "") for key in keys).split() if tag in _BLOCKS else []
     own = " ".join(name for name in names if not name.startswith(_DESCRIBES_PAGE))
-    return hidden, {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", own)}
+    return is_hidden, {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", own)}

@@ -35,6 +35,8 @@ def test_the_suffix_array_agrees_with_sorting_all_runs(tokens, depth, min_count)
         ('<script>x="</p><p>"</script><!-- <p>no --><p title="a>b">yes<style>p{}', ["yes"]),
         ("<ul><li class=ad>buy<li>one<ul><li>two</ul></ul><p hidden>no", ["one", "two"]),
         ("<div><a href=/>Home</a> | <a href=/x>Our products</a></div><p>text", ["text"]),
+        ("<form><h1>Title</h1><p>Long text<button>OK</button><nav>Menu", ["Title", "Long text"]),
+        ("<div><h2 id=related-work>Title</h2><p>Long text</div><p>Reply", ["Title", "Long text"]),
         ("<body class=has-sidebar><form><main><p>text</p><form>Search</form></main>", ["text"]),
         (
             "<header><h1>Site</h1></header><div>Cookies!</div>"
