@@ -12,6 +12,9 @@ returns just one link per document.
    every pair in every bucket.
 3. Before that, a bucket crowded by unrelated documents around one shared passage is taken apart
    with a prefix filter, which loses no link.
+
+Only where very many documents lie just short of the threshold from one another does the work, but
+never the memory of a task, grow with the square of their number.
 """
 
 import math
@@ -27,9 +30,9 @@ from pyspark.sql import functions as F
 
 from indicator_mart.llm.superminhash import SLOTS, band_keys, shingle_sets, signatures
 from indicator_mart.llm.union_find import group_links
-from indicator_mart.llm.words import mix, offsets_of, sliced_batches, slices, text_function
+from indicator_mart.llm.words import offsets_of, sliced_batches, slices, text_function
 from indicator_mart.operators.skew import join_lookup, spread
-from indicator_mart.storage import stage
+from indicator_mart.storage import leaving_only_its_result, stage
 
 # Bands are sized so that a pair right at the threshold shares none with at most this chance.
 MISS_RATE = 1e-4
@@ -61,6 +64,7 @@ class Similarity:
         raise ValueError(f"{SLOTS} slots cannot find a similarity of {self.percent} percent")
 
 
+@leaving_only_its_result
 def mark_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -101,13 +105,7 @@ def _links_between(classes: DataFrame, texts: DataFrame, similarity: Similarity)
     """Links that connect the representatives of ``classes`` as all pairs in their buckets would."""
     weight = F.greatest("n_shingles", F.lit(MIN_WEIGHT)).alias("weight")
     entries = classes.select(F.explode("buckets").alias("bucket"), "doc_id", weight)
-    shared = stage(
-        entries.groupBy("bucket")
-        .agg(F.min("doc_id").alias("home"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
-        .drop("n")
-    )
-    members = stage(join_lookup(entries, shared, ["bucket"]))
+    members = _in_shared_buckets(entries)
     homes = stage(_home_tiles(members))
     candidates = stage(texts.join(homes, "doc_id"))
 
@@ -129,16 +127,26 @@ def _links_between(classes: DataFrame, texts: DataFrame, similarity: Similarity)
     return groups.union(_verify(tiles, ["bucket", "blocks"], similarity))
 
 
+def _in_shared_buckets(entries: DataFrame) -> DataFrame:
+    """The entries that are not alone in their bucket, with its lowest id as ``home``."""
+    shared = stage(
+        entries.groupBy("bucket")
+        .agg(F.min("doc_id").alias("home"), F.count("*").alias("n"))
+        .where(F.col("n") > 1)
+        .drop("n")
+    )
+    return stage(join_lookup(entries, shared, ["bucket"]))
+
+
 def _n_blocks(weight: Column) -> Column:
     return F.ceil(weight / BLOCK_WEIGHT)
 
 
 def _home_tiles(members: DataFrame) -> DataFrame:
     """Each candidate's ``home``, the lowest id in any of its buckets, and its ``piece`` of that."""
-    docs = members.groupBy("doc_id").agg(
-        F.min("home").alias("home"), F.max("weight").alias("weight")
+    docs = stage(
+        members.groupBy("doc_id").agg(F.min("home").alias("home"), F.max("weight").alias("weight"))
     )
-    docs = stage(docs)
     pieces = docs.groupBy("home").agg(_n_blocks(F.sum("weight")).alias("n_pieces"))
     large = stage(pieces.where(F.col("n_pieces") > 1))
     piece = F.pmod(F.xxhash64("doc_id"), F.coalesce("n_pieces", F.lit(1)))
@@ -198,10 +206,11 @@ def _take_apart(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
         .groupBy("bucket")
         .agg(F.concat_ws(" ", F.min("text"), F.max("text")).alias("common"))
     )
-    rows = members.select("bucket", "doc_id", "weight").join(texts, "doc_id")
-    return join_lookup(rows, commons, ["bucket"], keys_from=members).mapInArrow(
+    rows = spread(members.select("bucket", "doc_id", "weight"), "doc_id").join(texts, "doc_id")
+    entries = join_lookup(rows, commons, ["bucket"], keys_from=members).mapInArrow(
         partial(_prefix_buckets, similarity), "bucket long, doc_id long, weight long"
     )
+    return _in_shared_buckets(stage(entries.distinct())).drop("home")
 
 
 def _verify(visits: DataFrame, tile: list[str], similarity: Similarity) -> DataFrame:
@@ -244,7 +253,7 @@ def _prefix_buckets(
         for own, common, bucket in zip(*sets, batch["bucket"].to_numpy().view(np.uint64)):
             n_prefix = len(own) - math.ceil(len(own) * similarity.percent / 100) + 1
             rare = np.setdiff1d(own, common, assume_unique=True)
-            keys.append(np.append(mix(rare ^ bucket), bucket)[:n_prefix].view(np.int64))
+            keys.append(np.append(rare, bucket)[:n_prefix].view(np.int64))
         rows = np.repeat(np.arange(len(batch)), list(map(len, keys)))
         members = batch.select(["doc_id", "weight"]).take(rows)
         yield members.add_column(0, "bucket", pa.array(np.concatenate(keys)))
