@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from indicator_mart.llm.lattice import Lattice, Vocabulary
 from indicator_mart.llm.words import sliced_batches, split_words, text_function
-from indicator_mart.storage import stage
+from indicator_mart.storage import leaving_only_its_result, stage
 
 # What is added to every token count in the plain word model.
 SMOOTHING = 0.1
@@ -33,11 +33,13 @@ PRIOR_COUNT = 1000.0
 # The memory that the frequent words may take in a task, with _ROW_BYTES for each beside its text.
 FREQUENT_BYTES = 8 << 20
 _ROW_BYTES = 28
+_LONGEST_FREQUENT = 1024
 
 _WORDS_PER_FLUSH = 1 << 19
 _TERMS = ("n_known", "base_score", "score")
 
 
+@leaving_only_its_result
 def score_likelihood(
     docs: DataFrame, vocabulary: Vocabulary, is_training: Column, adaptation_steps: int = 1
 ) -> DataFrame:
@@ -125,7 +127,11 @@ def _sum_over_words(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def _frequent_words(lexicon: DataFrame) -> pa.Table:
-    """The most frequent words that fit in ``FREQUENT_BYTES``, found from a histogram of counts."""
+    """The most frequent words that fit in ``FREQUENT_BYTES``, found from a histogram of counts.
+
+    Very long words are passed over, so thousands fit, and no other word can crowd the shuffle.
+    """
+    lexicon = lexicon.where(F.length("word") <= _LONGEST_FREQUENT)
     level = F.floor(4 * F.log2("n_all"))
     sizes = lexicon.groupBy(level).agg(F.sum(F.length("word") + _ROW_BYTES)).collect()
     lowest, room = math.inf, FREQUENT_BYTES
