@@ -68,8 +68,8 @@ def stage(frame: DataFrame, session: SparkSession | None = None) -> DataFrame:
     sources do, and tells the optimizer its true size.
     """
     spark = session or frame.sparkSession
-    path = f"{_stage_folder.get() or shared_folder(spark)}/{unique_name('stage')}"
-    frame.write.parquet(path)
+    path = _stage_path(spark)
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -100,9 +100,8 @@ def leaving_only_its_result(operator: Callable[..., DataFrame]) -> Callable[...,
 
     @wraps(operator)
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
-        spark = rows.sparkSession
-        path = f"{_stage_folder.get() or shared_folder(spark)}/{unique_name('stage')}"
-        with temporary_stages(spark):
+        path = _stage_path(rows.sparkSession)
+        with temporary_stages(rows.sparkSession):
             return save(operator(rows, *arguments, **options), path)
 
     return run
@@ -199,6 +198,10 @@ class Versions:
         return path
 
 
+def _stage_path(spark: SparkSession) -> str:
+    return f"{_stage_folder.get() or shared_folder(spark)}/{unique_name('stage')}"
+
+
 def _resolve(spark: SparkSession, path: str):
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

@@ -1,4 +1,5 @@
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,8 @@ from indicator_mart.storage import unique_name
 from tests.builders import star_rows, write_tables
 from tests.odd_tables import odd_tables
 
+ON_LINUX = sys.platform == "linux"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +21,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Hadoop starts a process for each local file it writes; this makes that cheaper.
+            "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork" * ON_LINUX,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         }
