@@ -27,7 +27,7 @@ from indicator_mart.operators.screening import (
 )
 from indicator_mart.operators.sheet_screening import ScreenedSheets, is_fatal, screen_sheets
 from indicator_mart.operators.sheets import Sheets, exported_sheets
-from indicator_mart.operators.skew import join_lookup
+from indicator_mart.operators.skew import join_lookup, spread_if_small
 from indicator_mart.operators.star_joins import with_stored_fact
 from indicator_mart.schema import (
     FACT_ID,
@@ -161,7 +161,7 @@ def load_reading_batches(
     """Load unpivoted readings. The report has, per batch, how many were rejected and inserted."""
     log = AuditLog(mart)
     with mart.changing():
-        checked = stage(with_reading_faults(readings, catalog, mart))
+        checked = stage(with_reading_faults(spread_if_small(readings, "reading_id"), catalog, mart))
         screened = void_batches(checked)
         rejects, insertion = run_together(
             mart.spark,
@@ -185,7 +185,7 @@ def load_submissions(mart: Mart, pending: DataFrame) -> LoadResult:
     """
     log = AuditLog(mart)
     with mart.changing():
-        checked = stage(with_entry_faults(pending))
+        checked = stage(with_entry_faults(spread_if_small(pending, "entry_id")))
         rejects = log.record("rejected_entries", faulty_entries(checked, mart))
         refusals = rejects.groupBy("submission_id").agg(
             F.sort_array(F.collect_set("reason")).alias("refused_for")

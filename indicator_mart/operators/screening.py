@@ -72,7 +72,8 @@ def screen_readings(readings: DataFrame, catalog: Catalog, star: Star) -> DataFr
 
     Repeated rows stay, as they get the same answer and a load reduces them anyway.
     """
-    return void_batches(with_reading_faults(readings, catalog, star))
+    checked = with_reading_faults(readings, catalog, star)
+    return void_batches(checked, suspects=checked.where(is_bad_number(F.col(VALUE))))
 
 
 def with_reading_faults(readings: DataFrame, catalog: Catalog, star: Star) -> DataFrame:
@@ -89,9 +90,12 @@ def with_reading_faults(readings: DataFrame, catalog: Catalog, star: Star) -> Da
     return readings.withColumn("reason", reason)
 
 
-def void_batches(checked: DataFrame) -> DataFrame:
-    """Give the sound readings of every batch with a bad value the reason ``batch_voided``."""
-    faulty = checked.where(F.col("reason") == "bad_value")
+def void_batches(checked: DataFrame, suspects: DataFrame | None = None) -> DataFrame:
+    """Give the sound readings of every batch with a bad value the reason ``batch_voided``.
+
+    ``suspects`` may name a part of ``checked`` that has all bad values and is cheaper to compute.
+    """
+    faulty = (checked if suspects is None else suspects).where(F.col("reason") == "bad_value")
     voided = stage(faulty.select("batch_id", F.lit("batch_voided").alias("voided")).distinct())
     joined = join_lookup(checked, voided, ["batch_id"], "left")
     return joined.withColumn("reason", F.coalesce("reason", "voided")).select(checked.columns)
