@@ -97,8 +97,9 @@ def join_lookup(
     pieces = pieces_per_key(rows if keys_from is None else keys_from, keys)
     if pieces is None:
         return rows.join(lookup, list(keys), how)
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
     # The partition separates exact copies. Unlike a random salt, it is the same in a repeated task.
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces))
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *hashable), pieces))
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 

@@ -99,10 +99,12 @@ def leaving_only_its_result(operator: Callable[..., DataFrame]) -> Callable[...,
     """Stage the result of a function of a DataFrame, and remove what it staged on the way."""
 
     @wraps(operator)
-    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
-        path = _stage_path(rows.sparkSession)
-        with temporary_stages(rows.sparkSession):
-            return save(operator(rows, *arguments, **options), path)
+    def run(*arguments, **options) -> DataFrame:
+        given = (*arguments, *options.values())
+        spark = next(value for value in given if isinstance(value, DataFrame)).sparkSession
+        path = _stage_path(spark)
+        with temporary_stages(spark):
+            return save(operator(*arguments, **options), path)
 
     return run
 
