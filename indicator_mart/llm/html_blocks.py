@@ -27,11 +27,11 @@ _ENDED_BY_SIBLING = set("dd dt li td th tr".split())
 # Tags, roles and words in class names or ids that mark page furniture, and those that mark content.
 _FURNITURE_TAGS = set("aside button dialog footer form menu nav select svg template".split())
 _FURNITURE_WORDS = set(
-    """ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus
-    foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo related replies reply search share sharing side sidebar social sponsor sponsored subscribe
-    topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement adverts alert aside banner breadcrumb breadcrumbs
+    comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
+    discussion disqus foot footer gdpr login masthead menu modal nav navbar navigation newsletter
+    notice pagination popup promo recommended related replies reply responses search share sharing
+    side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _CONTENT_WORDS = set("article articlebody content entry main post story".split())
 _DESCRIBES_PAGE = ("category-", "has-", "no-", "tag-", "with-")

@@ -1,5 +1,6 @@
 import math
 import os
+import struct
 from collections import Counter
 from zlib import crc32
 
@@ -63,6 +64,20 @@ def test_the_recursions_agree_with_listing_all_segmentations():
     assert lattice.expected_counts(times) == pytest.approx(expected)
 
 
+def test_the_scores_of_a_unigram_model_are_taken_as_they_are(tmp_path):
+    def entry(piece: str, probability: float, kind: int = 1) -> bytes:
+        """One piece of a made-up SentencePiece model, in its file format."""
+        text, score = piece.encode(), struct.pack("<f", math.log(probability))
+        fields = b"\x0a%c%s\x15%s\x18%c" % (len(text), text, score, kind)
+        return b"\x0a%c%s" % (len(fields), fields)
+
+    model = tmp_path / "unigram.model"
+    pieces = [entry("<unk>", 1, kind=2), entry("▁a", 0.7), entry("▁b", 0.3), entry("c", 1e-12)]
+    model.write_bytes(b"".join(pieces))
+    lattice = Lattice(Vocabulary.load(str(model)), pa.array([b"a", b"b"]))
+    assert np.exp(lattice.log_marginals()) == pytest.approx([0.7, 0.3])
+
+
 def test_a_very_long_word_does_not_underflow():
     [score] = Lattice(TOY, pa.array([b"x" * 20_000])).log_marginals()
     assert score == pytest.approx(TOY.log_probs[ord(" ")] + 20_000 * TOY.log_probs[ord("x")])
