@@ -112,7 +112,7 @@ def _text(paragraph: ElementTree.Element) -> str:
         if isinstance(item, str):
             fragments.append(item)
         elif item.tag == _SPACES:
-            fragments.append(" " * _as_int(_count(item, _SPACE_COUNT), "spaces"))
+            fragments.append(" " * _as_int(_count(item, _SPACE_COUNT, least=0), "spaces"))
         elif item.tag != _ANNOTATION:
             fragments.append(item.text or "")
             for child in reversed(item):
@@ -120,11 +120,12 @@ def _text(paragraph: ElementTree.Element) -> str:
     return "".join(fragments)
 
 
-def _count(element: ElementTree.Element, attribute: str) -> int:
+def _count(element: ElementTree.Element, attribute: str, least: int = 1) -> int:
+    """A repeat count, 1 if absent or malformed. One beyond an int is just known to be so."""
     count = element.get(attribute)
     if not (count and count.isdecimal()):
         return 1
-    return int(min(float(count), _MAX_INT + 1)) or int(attribute != _SPACE_COUNT)
+    return max(least, int(min(float(count), _MAX_INT + 1)))
 
 
 def _as_int(count: int, what: str) -> int:
