@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicator_mart.llm.words import (
@@ -29,7 +29,7 @@ from indicator_mart.llm.words import (
     split_words,
     text_function,
 )
-from indicator_mart.storage import stage
+from indicator_mart.storage import leaving_only_its_result, stage
 
 N_FEATURES = 1 << 22
 STEM_BYTES = (4, 5, 6, 7, 8)
@@ -111,23 +111,43 @@ def train_toxicity(
     example the model has no weights and flags nothing. The sample is fitted in one task, and only
     the weights, at most ``N_FEATURES``, come back.
     """
+    fitted = (
+        _sample(docs, labels, training)
+        .repartition(1)
+        .sortWithinPartitions(*_sample_order())
+        .mapInArrow(partial(_fit_sample, training), "feature long, weight double")
+        .toArrow()
+    )
+    features, weights = (column.to_numpy() for column in fitted.columns)
+    return ToxicityModel(features, weights, training.clean_logit)
+
+
+def _sample_order() -> list[Column]:
+    return [F.xxhash64("doc_id"), F.col("doc_id")]
+
+
+@leaving_only_its_result
+def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
+    """One labelled text per id, within both bounds of ``training``."""
     chosen = stage(
         labels.groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
         .dropna()
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .orderBy(*_sample_order())
         .limit(training.max_documents)
     )
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    fitted = (
-        sample.repartition(1)
-        .sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text")
-        .mapInArrow(partial(_fit_sample, training), "feature long, weight double")
-        .toArrow()
+    texts = stage(
+        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+        .join(F.broadcast(chosen), "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(F.min("text").alias("text"))
     )
-    features, weights = (column.to_numpy() for column in fitted.columns)
-    return ToxicityModel(features, weights, training.clean_logit)
+    # This window sees only the sizes of the chosen documents.
+    before = F.sum("size").over(Window.orderBy(*_sample_order())) - F.col("size")
+    sizes = texts.select("doc_id", F.octet_length("text").alias("size"))
+    fitting = sizes.withColumn("before", before).where(F.col("before") < training.max_bytes)
+    return texts.join(F.broadcast(fitting), "doc_id", "left_semi")
 
 
 def _word_features(vocabulary: pa.Array) -> np.ndarray:
@@ -186,12 +206,7 @@ class _Bags:
 
 
 def _fit_sample(training: Training, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts, room = [], training.max_bytes
-    for batch in sliced_batches(batches, "text"):
-        taken = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 1)
-        if room > 0:
-            parts.append(_Bags.of(batch[: np.searchsorted(taken, room)]))
-        room -= taken[-1]
+    parts = [_Bags.of(batch) for batch in sliced_batches(batches, "text")]
     if parts:
         features, weights = _fit(parts, training)
         yield pa.record_batch({"feature": features.astype(np.int64), "weight": weights})
