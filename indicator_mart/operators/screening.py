@@ -72,12 +72,11 @@ def screen_readings(readings: DataFrame, catalog: Catalog, star: Star) -> DataFr
 
     Repeated rows stay, as they get the same answer and a load reduces them anyway.
     """
-    checked = with_reading_faults(readings, catalog, star)
-    return void_batches(checked, suspects=checked.where(is_bad_number(F.col(VALUE))))
+    return void_batches(with_reading_faults(readings, catalog, star))
 
 
 def with_reading_faults(readings: DataFrame, catalog: Catalog, star: Star) -> DataFrame:
-    """Add ``reason``: what is wrong with the reading itself, if anything."""
+    """Add ``reason``: why the reading is skipped on its own, if it is."""
     reason = (
         F.when(F.col(VALUE).isNull(), "no_value")
         .when(~is_listed(F.col(SERVICE), catalog), "unknown_service")
@@ -85,20 +84,18 @@ def with_reading_faults(readings: DataFrame, catalog: Catalog, star: Star) -> Da
         .when(has_missing_key(), "missing_key")
         .when(~is_month_label(F.col(MONTH)), "bad_month")
         .when(name_too_long(), "name_too_long")
-        .when(is_bad_number(F.col(VALUE)), "bad_value")
     )
     return readings.withColumn("reason", reason)
 
 
-def void_batches(checked: DataFrame, suspects: DataFrame | None = None) -> DataFrame:
-    """Give the sound readings of every batch with a bad value the reason ``batch_voided``.
-
-    ``suspects`` may name a part of ``checked`` that has all bad values and is cheaper to compute.
-    """
-    faulty = (checked if suspects is None else suspects).where(F.col("reason") == "bad_value")
-    voided = stage(faulty.select("batch_id", F.lit("batch_voided").alias("voided")).distinct())
+def void_batches(checked: DataFrame) -> DataFrame:
+    """Give a reason to all unskipped readings of a batch in which one of them is no number."""
+    is_bad = is_bad_number(F.col(VALUE))
+    faulty = checked.where(is_bad & F.col("reason").isNull())
+    voided = stage(faulty.select("batch_id", F.lit(True).alias("voided")).distinct())
+    voided_for = F.when(F.col("voided"), F.when(is_bad, "bad_value").otherwise("batch_voided"))
     joined = join_lookup(checked, voided, ["batch_id"], "left")
-    return joined.withColumn("reason", F.coalesce("reason", "voided")).select(checked.columns)
+    return joined.withColumn("reason", F.coalesce("reason", voided_for)).select(checked.columns)
 
 
 def accepted(screened: DataFrame) -> DataFrame:
