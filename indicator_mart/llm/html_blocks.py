@@ -15,6 +15,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
+# Eight digits already lie beyond the last code point, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
+
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _HEADINGS | set(
@@ -85,7 +88,7 @@ def main_blocks(html: str) -> tuple[list[str], bool]:
     if headline and zone != ARTICLE:
         around = set(headline.element.ancestry())
         holder = next(element for element in longest.element.ancestry() if element in around)
-        chosen = [block for block in chosen if holder in block.element.ancestry()]
+        chosen = list(_inside(holder, chosen))
     if headline and headline.element.block_tag == "h1" and headlines.isdisjoint(chosen):
         chosen.insert(0, headline)
     return [block.text for block in chosen], zone != UNMARKED
@@ -95,6 +98,19 @@ def _size(blocks: list[_Block]) -> int:
     return sum(len(block.text) for block in blocks)
 
 
+def _inside(holder: _Element, blocks: list[_Block]) -> Iterator[_Block]:
+    """The blocks within ``holder``. Each element is climbed once, however deep the page nests."""
+    is_inside = {holder: True, None: False}
+    for block in blocks:
+        element, climbed = block.element, []
+        while element not in is_inside:
+            climbed.append(element)
+            element = element.parent
+        is_inside.update(dict.fromkeys(climbed, is_inside[element]))
+        if is_inside[element]:
+            yield block
+
+
 def _headlines(blocks: list[_Block]) -> set[_Block]:
     """The first-level headings, or without any, a lone second-level one near the start."""
     if found := {block for block in blocks if block.element.block_tag == "h1"}:
@@ -142,7 +158,7 @@ def _pieces_by_block(html: str) -> Iterator[list[tuple[str, _Element]]]:
     parts = [*_MARKUP.split(html), None, "/", "html", ""]
     for text, closes, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         if text:
-            pieces.append((unescape(text), current))
+            pieces.append((_decoded(text), current))
         if not tag:
             continue
         tag = tag.lower()
@@ -164,6 +180,10 @@ def _pieces_by_block(html: str) -> Iterator[list[tuple[str, _Element]]]:
             n_open[tag] += 1
 
 
+def _decoded(text: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
+
+
 def _open(tag: str, attributes: str, parent: _Element) -> _Element:
     is_hidden, words = _hints(tag, attributes) if attributes else (False, set())
     zone = CONTENT if tag == "main" or words & _CONTENT_WORDS else UNMARKED

@@ -1,4 +1,5 @@
 import re
+import time
 from collections import Counter
 from html import unescape
 
@@ -56,6 +57,18 @@ def test_markup_rules_out_furniture(html, blocks):
     assert main_blocks(html)[0] == blocks
 
 
+def test_character_references_may_have_any_number_of_digits():
+    html = f"<p>a &#{'9' * 5000}; &#{'0' * 5000}66;c &#{'0' * 5000}"
+    assert main_blocks(html)[0] == ["a \ufffd Bc \ufffd"]
+
+
+def test_a_page_that_never_closes_its_blocks_takes_linear_time():
+    start = time.process_time()
+    blocks, _ = main_blocks("<h1>Title</h1>" + "<div>some text" * 30_000)
+    assert blocks == ["Title", *["some text"] * 30_000]
+    assert time.process_time() - start < 5
+
+
 def test_on_the_sample_tables_pages_are_parsed_and_shuffled_once(spark, sample_dir):
     expected = []
     for number, url, html in sample_rows(sample_dir, "pages", "page_id", "url", "html"):
