@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, repeat
 from operator import itemgetter
 from string import punctuation
 from urllib.parse import quote
@@ -111,6 +111,7 @@ def read_archives(files: DataFrame) -> DataFrame:
     ``n_segments`` and the decoded ``payload`` with its size and SHA-256. A record with missing or
     conflicting segments, a wrong length, broken framing or a wrong digest has an ``error`` instead.
     So has one further row for a file that is missing or damaged; its earlier records are kept.
+    A record that was stored several times, whole or from its first segment, has as many rows.
     """
     locations = spread(files.select("location"))
     whole = locations.mapInArrow(_read_whole_records, from_arrow_schema(_RECORD))
@@ -233,18 +234,25 @@ def _read_segments(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def join(group: Iterator[dict]) -> dict:
-        parts = list({(row["number"], row["block"]): row for row in group}.values())
-        if [row["number"] for row in parts] != list(range(1, len(parts) + 1)):
-            return parts[0] | {"error": "segments are missing or in conflict"}
-        if parts[-1]["total"] is None:
-            return parts[0] | {"error": "the last segment is missing"}
-        if parts[-1]["total"] != sum(len(row["block"]) for row in parts):
-            return parts[0] | {"error": "the segments do not add up to the total length"}
-        return _decode(parts[0], parts)
+    def copies(segments: Iterator[dict]) -> Iterator[dict]:
+        parts, n_starts = {}, 0
+        for row in segments:
+            parts[row["number"], row["block"]] = row
+            n_starts += row["number"] == 1
+        return repeat(_join_segments(list(parts.values())), max(n_starts, 1))
 
     groups = groupby(_rows(batches), itemgetter("record_id"))
-    return _batched((join(group) for _, group in groups), _RECORD)
+    return _batched((record for _, group in groups for record in copies(group)), _RECORD)
+
+
+def _join_segments(parts: list[dict]) -> dict:
+    if [row["number"] for row in parts] != list(range(1, len(parts) + 1)):
+        return parts[0] | {"error": "segments are missing or in conflict"}
+    if parts[-1]["total"] is None:
+        return parts[0] | {"error": "the last segment is missing"}
+    if parts[-1]["total"] != sum(len(row["block"]) for row in parts):
+        return parts[0] | {"error": "the segments do not add up to the total length"}
+    return _decode(parts[0], parts)
 
 
 def _decode(header: dict, parts: list[dict]) -> dict:

@@ -22,10 +22,7 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     for version in filter(bytes.strip, stream):
         if not version.startswith(b"WARC/"):
             raise ValueError("a record does not start with a WARC version")
-        fields = {}
-        while line := stream.readline().strip():
-            name, _, value = line.decode(errors="replace").partition(":")
-            fields[name.lower()] = value.strip(" \t")
+        fields = _read_fields(stream)
         length = int(fields.get("content-length", ""))
         block = stream.read(max(length, 0))
         if len(block) != length:
@@ -79,3 +76,15 @@ def http_payload(response: bytes) -> bytes | None:
         chunks.append(body[header.end() : end])
         place = end + 2
     return None
+
+
+def _read_fields(stream: BinaryIO) -> dict[str, str]:
+    """The fields up to the empty line. An indented line goes on with the value before it."""
+    fields, name = {}, None
+    while line := stream.readline().rstrip(b"\r\n").decode(errors="replace"):
+        if name and line[0] in " \t":
+            value = f"{fields[name.lower()]} {line.lstrip()}"
+        else:
+            name, _, value = line.partition(":")
+        fields[name.lower()] = value.strip(" \t")
+    return fields

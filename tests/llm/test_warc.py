@@ -2,6 +2,7 @@
 
 import gzip
 from hashlib import sha256
+from io import BytesIO
 
 import pytest
 
@@ -13,7 +14,13 @@ from indicator_mart.llm.warc import (
     read_archives,
     write_archives,
 )
-from indicator_mart.llm.warc_records import encode_record, http_payload, http_response, segments_of
+from indicator_mart.llm.warc_records import (
+    encode_record,
+    http_payload,
+    http_response,
+    parse_records,
+    segments_of,
+)
 from tests.comparing import assert_matches_sql, rows_of
 from tests.llm.corpus import pages, prose, table
 
@@ -53,6 +60,20 @@ def test_odd_pages_survive_segments_chunks_and_rolling_files(spark, tmp_path):
     ]
 
 
+def test_a_repeated_page_is_read_back_as_often_whatever_its_size(spark, tmp_path):
+    rows = [(1, "u", "short")] * 3 + [(2, "u", prose(2, 1000))] * 3
+    files = write_archives(pages(spark, rows), str(tmp_path), ArchiveLayout(segment_bytes=1000))
+    assert rows_of(read_archives(files), "page_id", "payload") == [
+        (number, html.encode()) for number, _, html in rows
+    ]
+
+
+def test_a_field_may_be_folded_over_lines():
+    record = b"WARC/1.1\r\nNote: a\r\n \tb: c\r\n \r\nContent-Length:\r\n\t2\r\n\r\nok\r\n\r\n"
+    fields = {"note": "a b: c", "content-length": "2"}
+    assert list(parse_records(BytesIO(record))) == [(fields, b"ok")]
+
+
 def test_segments_are_reassembled_in_any_order_and_damage_is_named(spark, tmp_path):
     def segments(name: str, block: bytes = http_response(b"0123456789" * 9, 16)) -> list:
         fields = {
