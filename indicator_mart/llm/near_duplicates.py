@@ -97,7 +97,8 @@ def mark_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs`` that ``mark_near_duplicates`` keeps."""
-    dropped = mark_near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id")
+    marked = mark_near_duplicates(docs, similarity)
+    dropped = marked.where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
@@ -107,7 +108,7 @@ def _links_between(classes: DataFrame, texts: DataFrame, similarity: Similarity)
     entries = classes.select(F.explode("buckets").alias("bucket"), "doc_id", weight)
     members = _in_shared_buckets(entries)
     homes = stage(_home_tiles(members))
-    candidates = stage(texts.join(homes, "doc_id"))
+    candidates = stage(texts.join(homes, "doc_id").distinct())
 
     # A few documents of each piece also visit another, so that a large group is found as one.
     is_bridge = (F.col("piece") > 0) & (F.pmod(F.hash("doc_id"), F.lit(_ONE_BRIDGE_IN)) == 0)

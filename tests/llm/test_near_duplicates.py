@@ -100,3 +100,17 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark, monkeypatch):
     expected = brute_force_groups(texts, Similarity())
     assert [row[2] for row in found] == expected
     assert 50 < len(set(expected)) < 200
+
+
+def test_a_much_repeated_row_is_verified_once(spark, monkeypatch):
+    verify, n_visits = near_duplicates._verify, []
+
+    def counting(visits, *arguments):
+        n_visits.append(visits.count())
+        return verify(visits, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    text = prose("repeated", 100)
+    marked = mark_near_duplicates(documents(spark, [(1, f"{text} more"), *[(2, text)] * 500]))
+    assert rows_of(marked, "doc_id", "component_id") == [(1, 1), *[(2, 1)] * 500]
+    assert sum(n_visits) == 2
