@@ -36,15 +36,16 @@ def mark_exact_duplicates(docs: DataFrame, counters: int | None = None) -> DataF
 
     Exactly one row of each group is ``kept``, even if that row is repeated or no row has an id.
     """
-    rows = stage(docs.select("doc_id", text_digest(F.col("text")).alias("digest")))
+    serial = F.monotonically_increasing_id().alias("serial")
+    rows = stage(docs.select("doc_id", text_digest(F.col("text")).alias("digest"), serial))
     matched = rows.join(F.broadcast(frequent_digests(rows, counters)), "digest", "left")
-    settled = matched.where(_has_lost()).withColumn("kept", F.lit(False))
+    settled = _mark_winners(matched.where(_is_frequent()))
     in_order = _by_digest()
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    shuffled = matched.where(~_has_lost()).withColumns(
+    shuffled = matched.where(~_is_frequent()).withColumns(
         {
             "keep_id": F.min("doc_id").over(whole_group),
-            "group_size": F.coalesce("group_size", F.count("*").over(whole_group)),
+            "group_size": F.count("*").over(whole_group),
             "kept": F.row_number().over(in_order) == 1,
         }
     )
@@ -98,8 +99,19 @@ def misra_gries(counters: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     yield from summary.to_batches()
 
 
+def _mark_winners(frequent: DataFrame) -> DataFrame:
+    """Keep one row per frequent digest; the staged ``serial`` tells a winner from its repeats."""
+    winners = frequent.where(~_has_lost()).groupBy("digest").agg(F.min("serial").alias("winner"))
+    marked = frequent.join(F.broadcast(winners), "digest")
+    return marked.withColumn("kept", F.col("serial") == F.col("winner")).drop("winner")
+
+
+def _is_frequent() -> Column:
+    return F.col("group_size").isNotNull()
+
+
 def _has_lost() -> Column:
-    return F.col("group_size").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    return _is_frequent() & ~F.col("doc_id").eqNullSafe(F.col("keep_id"))
 
 
 def _by_digest():

@@ -57,6 +57,15 @@ def test_a_text_with_a_third_of_the_rows_is_counted_exactly(spark):
     assert rows_of(frequent_digests(rows, 4), "keep_id", "group_size") == [(1, 10_000)]
 
 
+def test_the_repeats_of_a_winning_row_do_not_meet_in_one_task(spark):
+    number = F.when(F.col("id") % 3 == 1, 1).otherwise(F.col("id"))
+    docs = spark.range(0, 30_000, 1, 5).select(number, number.cast("string")).toDF("doc_id", "text")
+    marked = mark_exact_duplicates(docs, 4).withColumn("task", F.spark_partition_id())
+    repeats = marked.where("keep_id = 1").collect()
+    assert Counter(row.kept for row in repeats) == {True: 1, False: 9_999}
+    assert len({row.task for row in repeats}) > 1
+
+
 def test_a_summary_keeps_its_size_and_its_error_bound():
     random = Random(1)
     stream = [b"%d" % int(random.paretovariate(0.5)) for _ in range(5000)]
