@@ -5,6 +5,10 @@ words and their beginnings, and the document's score is their noisy-or, ``1 - pr
 that to document labels teaches the sentence model where the offence lies, and one offending
 sentence is not averaged away by a thousand harmless ones. An ambiguous word says more in a short
 text than in a long one, so brevity, up to ``LONG_TEXT_WORDS``, is a learned feature as well.
+
+Once one sentence accounts for a label, noisy-or learns nothing from the others. A weight therefore
+costs less the more documents speak for its feature, and the middle third of the training steps hides
+some sentences of the toxic documents. The last third sees them all, which calibrates the scores.
 """
 
 from collections.abc import Iterator
@@ -47,15 +51,18 @@ class Training:
 
     ``max_documents`` and ``max_bytes`` bound the sample: labelled documents are taken whole, in the
     order of a hash of their id, until either is reached. ``penalty`` is the cost, in nats, of one
-    unit of weight, ``clean_logit`` the score of a sentence without any weighted feature, and
-    ``leak`` the chance that a document is labelled toxic although none of its sentences is.
+    unit of weight, before it is divided by the root of the feature's evidence. ``clean_logit`` is
+    the score of a sentence without any weighted feature, ``dropout`` the share of a toxic
+    document's sentences that a step hides, and ``leak`` the chance that a document is labelled
+    toxic although none of its visible sentences is.
     """
 
     max_documents: int = 20_000
     max_bytes: int = 24 << 20
-    penalty: float = 0.2
+    penalty: float = 0.6
     clean_logit: float = -14.0
-    leak: float = 0.002
+    dropout: float = 0.5
+    leak: float = 0.01
     steps: int = 150
     step_size: float = 0.4
 
@@ -107,9 +114,9 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model on a bounded sample of the documents that ``labels`` marks as ``toxic`` or not.
 
-    Null labels and null ids are ignored; of conflicting labels, toxic wins. Without any toxic
-    example the model has no weights and flags nothing. The sample is fitted in one task, and only
-    the weights, at most ``N_FEATURES``, come back.
+    Null labels and null ids are ignored; of conflicting labels, toxic wins. Without examples of
+    both kinds the model has no weights and flags nothing. The sample is fitted in one task, and
+    only the weights, at most ``N_FEATURES``, come back.
     """
     fitted = (
         _sample(docs, labels, training)
@@ -221,21 +228,29 @@ def _fit(parts: list[_Bags], training: Training) -> tuple[np.ndarray, np.ndarray
     shifts = offsets_of([len(part.sentence_sizes) for part in parts])
     sentences = np.concatenate([own + shift for (own, _), shift in zip(found, shifts)])
     features, columns = np.unique(np.concatenate([own for _, own in found]), return_inverse=True)
+    if not len(features):
+        return features, np.zeros(0)
     features = np.append(features, _BREVITY)
     brevity = np.concatenate([part.brevity for part in parts])[documents]
+    in_toxic = toxic[documents]
+    evidence = _evidence(columns, documents[sentences], toxic, in_toxic.mean())
+    penalties = training.penalty / np.sqrt(np.append(evidence, 1).clip(min=0.5))
 
+    random = np.random.default_rng(0)
     weights, momentum, spread = np.zeros((3, len(features)))
     for step in range(1, training.steps + 1):
         # Brevity and the leak join late, or they would explain the labels before any word could.
         late = step > training.steps // 3
         logits = training.clean_logit + weights[-1] * brevity
         logits += np.bincount(sentences, weights[columns], len(documents))
-        sentence_hazards = np.logaddexp(0, logits)
-        hazards = np.bincount(documents, sentence_hazards, len(toxic)) + late * training.leak
-        pull = np.where(toxic, -1 / np.expm1(hazards.clip(1e-12, 50)), 1)
-        blame = pull[documents] * -np.expm1(-sentence_hazards)
-        slope = np.bincount(columns, blame[sentences], len(features)) + training.penalty
-        slope[-1] += late * (blame @ brevity)
+        hazards, leak = np.logaddexp(0, logits), late * training.leak
+        dropout = training.dropout if late and 3 * step <= 2 * training.steps else 0
+        hidden = in_toxic & (random.random(len(documents)) < dropout)
+        blame = _blame(np.where(hidden, 0, hazards), documents, toxic, leak)
+        slope = np.bincount(columns, blame[sentences], len(features)) + penalties
+        if late:
+            # Brevity sees whole documents, or it would take the blame for the hidden sentences.
+            slope[-1] += _blame(hazards, documents, toxic, leak) @ brevity
         momentum += 0.1 * (slope - momentum)
         spread += 0.01 * (slope**2 - spread)
         move = (momentum / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1)
@@ -243,12 +258,35 @@ def _fit(parts: list[_Bags], training: Training) -> tuple[np.ndarray, np.ndarray
     return features[weights > 0], weights[weights > 0]
 
 
+def _blame(
+    hazards: np.ndarray, documents: np.ndarray, toxic: np.ndarray, leak: float
+) -> np.ndarray:
+    """The slope of the noisy-or loss by each sentence's logit, given its ``-log(1 - p)``."""
+    totals = np.bincount(documents, hazards, len(toxic)) + leak
+    pull = np.where(toxic, -1 / np.expm1(totals.clip(1e-12, 50)), 1)
+    return pull[documents] * -np.expm1(-hazards)
+
+
+def _evidence(
+    features: np.ndarray, documents: np.ndarray, toxic: np.ndarray, base_rate: float
+) -> np.ndarray:
+    """Per feature, the log-likelihood ratio for its documents being toxic above ``base_rate``.
+
+    ``features`` and ``documents`` list the occurrences. A document counts once for each feature.
+    """
+    features, documents = np.divmod(np.unique(features * len(toxic) + documents), len(toxic))
+    n_documents = np.bincount(features)
+    rate = (np.bincount(features, toxic[documents]) / n_documents).clip(base_rate, 1 - 1e-9)
+    gain = rate * np.log(rate / base_rate) + (1 - rate) * np.log((1 - rate) / (1 - base_rate))
+    return n_documents * gain
+
+
 def _overrepresented(parts: list[_Bags]) -> np.ndarray:
-    """Marks the features that recur in toxic documents, and twice as often as in clean ones."""
+    """Marks the features that recur in toxic documents, over twice as often as in clean ones."""
     in_clean, in_toxic = counts = np.zeros((2, N_FEATURES), np.float32)
     for part in parts:
         for label in (0, 1):
             np.add.at(counts[label], part.feature_uses(bool(label)), np.float32(1))
-    wanted = (in_toxic >= 2) & (in_toxic * in_clean.sum() >= 2 * in_clean * in_toxic.sum())
+    wanted = (in_toxic >= 2) & (in_toxic * in_clean.sum() > 2 * in_clean * in_toxic.sum())
     wanted[_ABSENT] = False
     return wanted

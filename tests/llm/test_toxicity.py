@@ -34,6 +34,21 @@ def test_one_offending_sentence_is_located_in_a_very_long_text(spark, model):
     assert [text[start:end] for start, end in row.offending] == [offence]
 
 
+def test_insults_that_were_only_seen_together_each_offend_alone(spark):
+    # Made-up insults: every toxic document has the first, and three of the others.
+    insults = [f"{letter}rumbler" for letter in "bcdfgkpt"]
+
+    def abuse(n: int) -> str:
+        used = [insults[0], *(insults[1 + (n + k) % 7] for k in range(3))]
+        return "".join(f" {prose((n, insult), 5)} {insult}." for insult in used)
+
+    docs = documents(spark, [(n, essay(n, 20) + abuse(n) * (n % 4 == 0)) for n in range(400)])
+    model = train_toxicity(docs, table(spark, LABELS, [(n, int(n % 4 == 0)) for n in range(400)]))
+    unseen = documents(spark, [(1, f"You {insult}. {essay(1000, 20)}") for insult in insults])
+    for row in score_toxicity(unseen, model).collect():
+        assert row.score > 0.5 and row.offending == [(0, 12)]
+
+
 def test_odd_rows_are_scored_and_only_toxic_ones_go(spark, model):
     clean = [(1, None), (2, ""), (3, "?!"), (4, essay(2000, 9)), (4, essay(2000, 9)), (None, "w1")]
     docs = documents(spark, [*clean, (5, "you grumbler"), (None, "grumbles")])
@@ -54,6 +69,7 @@ def test_training_does_not_depend_on_partitioning(corpus, model):
     [
         ("false", Training()),
         ("toxic = 0 AND doc_id > 4", Training()),
+        ("toxic = 1", Training()),
         ("doc_id = 900", Training()),
         ("true", Training(max_documents=1)),
         ("true", Training(max_bytes=1)),
