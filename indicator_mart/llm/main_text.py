@@ -2,27 +2,32 @@
 
 The word streams of a host's pages are concatenated, and a suffix array finds the runs of
 ``RUN_WORDS`` words that recur on distinct pages; a shorter block counts if it recurs whole. Words
-covered by runs that most of the host's pages have are removed, and the unique runs are kept.
+covered by runs that most of the host's pages have are removed, and the unique runs are kept. A
+section's notice or a rotating advert is on a small share of the pages only, so a long passage also
+goes once it stands beside enough different texts, however large the host is.
 
 Repetition cannot tell a comment from an article, and knows nothing of a host's only page, so
 whatever the markup itself calls furniture is left out first. Where the markup names the content, a
 run must be on nearly all pages to go, which protects quotations and reprinted articles.
 
 A large host is cut into shards of bounded size. Each has its own suffix array, and their counts are
-added up, so all pages of a host are cleaned with the same template. Pages are shuffled once, as
-compressed text.
+added up exactly, so all pages of a host are cleaned with the same template. Most runs are unique;
+a compact tally of hash slots, which can only count too high, spares shuffling a row for each. Pages
+are shuffled once, as compressed text.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from indicator_mart.llm.html_blocks import main_blocks
@@ -41,32 +46,54 @@ from indicator_mart.storage import stage
 
 RUN_WORDS = 8
 
+# This many words are more than a stock phrase, or than a headline with its date.
+PASSAGE_WORDS = 2 * RUN_WORDS
+
+# A page with this share of its words in repeated runs is taken for a reprint.
+REPRINT_SHARE = 0.95
+
 # A shard holds about this much html, and a small page counts as MIN_PAGE_BYTES.
 SHARD_BYTES = 4 << 20
 MIN_PAGE_BYTES = 8 << 10
 
-# A shard reports the runs that are on at least this share of its pages. Shards are random, so a
-# run near either threshold below is reported by all of them.
-_REPORTED_SHARE = 1 / 16
+# A host's runs are tallied in this many hash slots per shard, and added up a range at a time.
+_SLOTS_PER_SHARD = 1 << 20
+_SLOTS_PER_RANGE = 1 << 22
 
 _SHARD = ["host", "shard"]
 
 
 @dataclass(frozen=True)
 class Repetition:
-    """A run is boilerplate on at least this many, and this share, of a host's distinct pages."""
+    """When a run is boilerplate.
+
+    Any run is if it is on at least ``pages``, and ``share``, of a host's distinct pages. A long
+    passage also is, whatever its share, if its pages have ``texts`` different remaining texts.
+    """
 
     pages: int
     share: float
+    texts: int = 30
+
+    def pages_among(self, of_pages: int) -> int:
+        return max(self.pages, math.ceil(self.share * of_pages))
+
+
+@dataclass(frozen=True)
+class _Rules:
+    unmarked: Repetition
+    marked: Repetition
 
-    def is_reached(self, n_pages: Column, of_pages: Column) -> Column:
-        return (n_pages >= self.pages) & (n_pages >= self.share * of_pages)
+    def fewest_pages(self, of_pages: int) -> int:
+        """No rule applies to a run on fewer pages, if the host has ``of_pages`` or more."""
+        rules = self.unmarked, self.marked
+        return min(min(rule.texts, rule.pages_among(of_pages)) for rule in rules)
 
 
 def extract_main_text(
     pages: DataFrame,
-    unmarked: Repetition = Repetition(pages=2, share=0.5),
-    marked: Repetition = Repetition(pages=5, share=0.8),
+    unmarked: Repetition = Repetition(pages=2, share=0.5, texts=12),
+    marked: Repetition = Repetition(pages=5, share=0.8, texts=30),
 ) -> DataFrame:
     """For every row: ``page_id``, ``url``, ``text`` and the number of ``template_words`` removed.
 
@@ -89,30 +116,55 @@ def extract_main_text(
         _parse, f"{sharded.drop('html').schema.toDDL()}, blocks binary, is_marked boolean"
     )
     shards = spread(parsed, *_SHARD).groupBy(*_SHARD)
-    counts = shards.applyInArrow(_count_runs, "host string, n_shards long, run long, n_pages long")
-    templates = _templates(counts, unmarked, marked)
-    return shards.cogroup(templates.groupBy("own_host", "own_shard")).applyInArrow(
-        _remove_runs, "page_id long, url string, text string, template_words long"
+    rules = _Rules(unmarked, marked)
+    templates = _templates(shards, _run_counts(shards, rules), rules)
+    return _with_own(shards, templates).applyInArrow(
+        lambda shard, template: _remove_runs(shard, template, rules),
+        "page_id long, url string, text string, template_words long",
     )
 
 
-def _templates(counts: DataFrame, unmarked: Repetition, marked: Repetition) -> DataFrame:
-    """Each shard's copy of its host's boilerplate runs, of which there are a few pages' worth."""
-    runs = counts.groupBy("host", "n_shards", "run").agg(F.sum("n_pages").alias("n_pages"))
-    # The row without a run counts all pages, so it has the host's highest count.
-    pages = F.col("n_pages"), F.max("n_pages").over(Window.partitionBy("host"))
+def _with_own(shards: GroupedData, rows: DataFrame) -> PandasCogroupedOps:
+    """Each shard's pages, with the ``rows`` that name that shard."""
+    own = rows.withColumnsRenamed({"host": "own_host", "shard": "own_shard"})
+    return shards.cogroup(own.groupBy("own_host", "own_shard"))
+
+
+def _run_counts(shards: GroupedData, rules: _Rules) -> DataFrame:
+    """For each shard's runs that may be frequent, on how many of the host's pages they are."""
+    tallies = shards.applyInArrow(
+        _tally_slots, "host string, shard long, n_pages long, slot_range long, slots binary"
+    )
+    crowded = tallies.groupBy("host", "slot_range").applyInArrow(
+        lambda tally: _crowded_slots(tally, rules), "host string, shard long, slots binary"
+    )
+    counts = _with_own(shards, crowded).applyInArrow(
+        lambda shard, own: _count_runs(shard, own, rules),
+        "host string, shard long, run long, n_pages long",
+    )
+    return _across_shards(counts, ["run"], n_pages=F.sum("n_pages"))
+
+
+def _templates(shards: GroupedData, counts: DataFrame, rules: _Rules) -> DataFrame:
+    """Each shard's frequent runs, with their pages and remaining texts counted over the host."""
+    rests = _with_own(shards, counts).applyInArrow(
+        lambda shard, own: _rests_of_runs(shard, own, rules),
+        "host string, shard long, run long, n_pages long, of_pages long,"
+        " n_with_rest long, rests array<long>",
+    )
+    n_texts = F.size(F.array_distinct(F.flatten(F.collect_list("rests"))))
+    return _across_shards(
+        rests, ["run", "n_pages", "of_pages"], n_with_rest=F.sum("n_with_rest"), n_texts=n_texts
+    )
+
+
+def _across_shards(rows: DataFrame, keys: list[str], **totals: Column) -> DataFrame:
+    """Aggregate by host and ``keys``, and give the result to each shard that had such a row."""
+    named = (total.alias(name) for name, total in totals.items())
     return (
-        runs.withColumns(
-            {"if_unmarked": unmarked.is_reached(*pages), "if_marked": marked.is_reached(*pages)}
-        )
-        .where(F.col("run").isNotNull() & (F.col("if_unmarked") | F.col("if_marked")))
-        .select(
-            F.col("host").alias("own_host"),
-            F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("own_shard"),
-            "run",
-            "if_unmarked",
-            "if_marked",
-        )
+        rows.groupBy("host", *keys)
+        .agg(F.collect_list("shard").alias("shard"), *named)
+        .withColumn("shard", F.explode("shard"))
     )
 
 
@@ -130,13 +182,34 @@ class _Stream:
         self.word_places = np.arange(len(words.codes)) + (bounds - words.offsets)[words.owners]
         self.tokens = np.zeros(bounds[-1], np.int32)
         self.tokens[self.word_places] = words.codes + 1
-        self.page_of = owners_of(self.blocks_per_page)[block_of]
-        self.starts_run = np.arange(bounds[-1]) + RUN_WORDS <= bounds[block_of + 1]
+        self.block_of, self.page_of = block_of, owners_of(self.blocks_per_page)[block_of]
+        self.starts = np.flatnonzero(np.arange(bounds[-1]) + RUN_WORDS <= bounds[block_of + 1])
+        self.n_pages = np.count_nonzero(self.blocks_per_page)
 
-    def run_hashes(self) -> np.ndarray:
+    @cached_property
+    def runs(self) -> np.ndarray:
+        """The hash of the run at each place. Only those at ``starts`` lie within one block."""
         hashes = np.append(np.uint64(1), hash_all(self.words.vocabulary))[self.tokens]
         return window_hashes(hashes, RUN_WORDS).view(np.int64)
 
+    def slots(self, n_shards: int) -> np.ndarray:
+        return self.runs[self.starts] % (n_shards * _SLOTS_PER_SHARD)
+
+    def starts_of(self, runs: np.ndarray) -> np.ndarray:
+        return self.starts[_is_in(self.runs[self.starts], runs)]
+
+    def cover(self, starts: np.ndarray) -> np.ndarray:
+        """Whether each place lies in one of the runs at ``starts``."""
+        covered = np.zeros(len(self.tokens), bool)
+        for step in range(RUN_WORDS):
+            covered[starts + step] = True
+        return covered
+
+    def words_per_page(self, is_chosen: np.ndarray) -> np.ndarray:
+        """How many words each page has at the chosen places."""
+        places = self.word_places[is_chosen[self.word_places]]
+        return np.bincount(self.page_of[places], minlength=len(self.blocks_per_page))
+
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pack = zstandard.ZstdCompressor(level=1).compress
@@ -150,37 +223,141 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _count_runs(shard: pa.Table) -> pa.Table:
-    """On how many distinct pages each frequent run is, and in a last row how many have any text."""
-    host, n_shards = shard["host"][0], shard["n_shards"][0]
+def _tally_slots(shard: pa.Table) -> pa.Table:
+    """The hash slots of all runs, in a row per range. A host's only shard needs no tally."""
+    n_shards, n_pages, ranges, parts = shard["n_shards"][0].as_py(), 0, [], []
+    if n_shards > 1:
+        stream = _Stream(pc.unique(shard["blocks"]))
+        slots = np.sort(stream.slots(n_shards))
+        ranges, firsts = np.unique(slots // _SLOTS_PER_RANGE, return_index=True)
+        n_pages, parts = stream.n_pages, np.split(slots, firsts)[1:]
+    return _rows_of(
+        shard,
+        n_pages=np.full(len(parts), n_pages, np.int64),
+        slot_range=pa.array(ranges, pa.int64()),
+        slots=pa.array(map(_pack_slots, parts), pa.binary()),
+    )
+
+
+def _crowded_slots(tally: pa.Table, rules: _Rules) -> pa.Table:
+    """Of each shard's slots in one range, those that the host fills often enough for some rule."""
+    slots = list(map(_unpack_slots, as_objects(tally["slots"])))
+    fewest = rules.fewest_pages(pc.max(tally["n_pages"]).as_py())
+    is_crowded = np.bincount(np.concatenate(slots) % _SLOTS_PER_RANGE) >= fewest
+    crowded = [_pack_slots(np.unique(own[is_crowded[own % _SLOTS_PER_RANGE]])) for own in slots]
+    return tally.select(_SHARD).append_column("slots", pa.array(crowded, pa.binary()))
+
+
+def _pack_slots(slots: np.ndarray) -> bytes:
+    """Sorted slots as their gaps, with the high bytes, which are mostly zero, side by side."""
+    gaps = np.diff(slots, prepend=0).astype("<i8")
+    return zstandard.compress(gaps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpack_slots(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    return np.cumsum(np.frombuffer(planes.T.tobytes(), "<i8"))
+
+
+def _count_runs(shard: pa.Table, own: pa.Table, rules: _Rules) -> pa.Table:
+    """On how many distinct pages each candidate run is, and in a last row how many have text."""
+    n_shards = shard["n_shards"][0].as_py()
     stream = _Stream(pc.unique(shard["blocks"]))
-    n_pages = np.count_nonzero(stream.blocks_per_page)
-    fewest = max(math.ceil(_REPORTED_SHARE * n_pages), 2 if n_shards.as_py() == 1 else 1)
-    suffixes, ranks = repeated_suffixes(stream.tokens, RUN_WORDS, fewest)
-    suffixes, ranks = (values[stream.starts_run[suffixes]] for values in (suffixes, ranks))
+    starts, fewest = stream.starts, rules.fewest_pages(stream.n_pages)
+    if n_shards > 1:
+        crowded = [np.empty(0, np.int64), *map(_unpack_slots, as_objects(own["slots"]))]
+        starts, fewest = starts[_is_in(stream.slots(n_shards), np.concatenate(crowded))], 1
+    places = np.flatnonzero(stream.cover(starts))
+    suffixes, ranks = repeated_suffixes(stream.tokens[places], RUN_WORDS, fewest)
+    is_run = np.isin(places, starts, kind="table")[suffixes]
+    suffixes, ranks = places[suffixes[is_run]], ranks[is_run]
     is_new_run = np.diff(ranks, prepend=-1) != 0
     is_new_page = is_new_run | (np.diff(stream.page_of[suffixes], prepend=-1) != 0)
     counts = np.add.reduceat(is_new_page, np.flatnonzero(is_new_run), dtype=np.int64)
-    runs = stream.run_hashes()[suffixes[is_new_run][counts >= fewest]]
-    return pa.table(
-        {
-            "host": pa.repeat(host, len(runs) + 1),
-            "n_shards": pa.repeat(n_shards, len(runs) + 1),
-            "run": pa.array([*runs.tolist(), None], pa.int64()),
-            "n_pages": np.append(counts[counts >= fewest], n_pages),
+    runs = stream.runs[suffixes[is_new_run][counts >= fewest]]
+    return _rows_of(
+        shard,
+        run=pa.array([*runs.tolist(), None], pa.int64()),
+        n_pages=np.append(counts[counts >= fewest], stream.n_pages),
+    )
+
+
+def _rests_of_runs(shard: pa.Table, counts: pa.Table, rules: _Rules) -> pa.Table:
+    """For each frequent run, how many of its pages have a remaining text, and the texts' hashes."""
+    # The row without a run counts all pages, so it has the host's highest count.
+    of_pages = pc.max(counts["n_pages"]).as_py()
+    counts = counts.filter(pc.greater_equal(counts["n_pages"], rules.fewest_pages(of_pages)))
+    counts = counts.drop_null().sort_by("run")
+    n_with_rest, rests = pa.array([], pa.int64()), pa.array([], pa.list_(pa.int64()))
+    if len(counts):
+        stream = _Stream(pc.unique(shard["blocks"]))
+        starts = stream.starts_of(counts["run"].to_numpy())
+        pages = stream.page_of[starts]
+        hashes, has_rest = _remaining_texts(stream, _own_text(stream, starts))
+        beside = {
+            "run": stream.runs[starts],
+            "page": pa.array(pages, mask=~has_rest[pages]),
+            "rest": pa.array(hashes[pages], mask=~has_rest[pages]),
         }
+        by_run = pa.table(beside).group_by("run", use_threads=False)
+        found = by_run.aggregate([("page", "count_distinct"), ("rest", "distinct")]).sort_by("run")
+        n_with_rest, rests = found["page_count_distinct"], found["rest_distinct"]
+        # This many texts meet both rules by themselves, so further ones cannot change the result.
+        rests = pc.list_slice(rests, 0, max(rules.unmarked.texts, rules.marked.texts))
+    return _rows_of(
+        shard,
+        run=counts["run"],
+        n_pages=counts["n_pages"],
+        of_pages=np.full(len(counts), of_pages, np.int64),
+        n_with_rest=n_with_rest,
+        rests=rests,
+    )
+
+
+def _own_text(stream: _Stream, frequent: np.ndarray) -> np.ndarray:
+    """Whether each place is in a block or long passage that no run at ``frequent`` touches.
+
+    Shorter gaps between such runs are filled-in dates and names, or the edits of a near copy.
+    Where they make up over a fifth of a block's gaps, its long gaps are only clusters of edits.
+    """
+    covered = stream.cover(frequent)
+    stretches = np.cumsum(np.diff(2 * stream.block_of + covered, prepend=-1) != 0)
+    is_long = ~covered & (np.bincount(stretches)[stretches] >= PASSAGE_WORDS)
+    n_covered, n_long, n_short = (
+        np.bincount(stream.block_of, kind) for kind in (covered, is_long, ~covered & ~is_long)
     )
+    return (n_covered == 0)[stream.block_of] | (is_long & (n_long >= 4 * n_short)[stream.block_of])
+
+
+def _remaining_texts(stream: _Stream, is_own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per page a hash of its own text, and whether that is more than a reprint would have."""
+    starts = stream.starts[is_own[stream.starts] & is_own[stream.starts + RUN_WORDS - 1]]
+    hashes = np.zeros(len(stream.blocks_per_page), np.int64)
+    np.add.at(hashes, stream.page_of[starts], stream.runs[starts])
+    n_own, n_other = stream.words_per_page(is_own), stream.words_per_page(~is_own)
+    return hashes, (n_own >= PASSAGE_WORDS) & (n_other < REPRINT_SHARE * (n_own + n_other))
+
+
+def _rows_of(shard: pa.Table, **columns) -> pa.Table:
+    """A table of ``columns``, led by the keys of ``shard``."""
+    n_rows = len(next(iter(columns.values())))
+    return pa.table({key: pa.repeat(shard[key][0], n_rows) for key in _SHARD} | columns)
+
 
+def _is_in(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Like ``np.isin``, but by hashing, which spares sorting the many ``values``."""
+    return pc.is_in(values, pa.array(among)).to_numpy(zero_copy_only=False)
 
-def _remove_runs(shard: pa.Table, template: pa.Table) -> pa.Table:
+
+def _remove_runs(shard: pa.Table, template: pa.Table, rules: _Rules) -> pa.Table:
     texts, n_removed = [], []
     if len(shard):
         stream = _Stream(shard["blocks"].combine_chunks())
-        covered = _covered_words(stream, shard["is_marked"].to_numpy(), template)
+        covered = _covered_words(stream, shard["is_marked"].to_numpy(), template, rules)
         offsets = stream.words.offsets
         for start, stop in pairwise(offsets_of(stream.blocks_per_page)):
             blocks, own = stream.blocks[start:stop], covered[offsets[start] : offsets[stop]]
-            is_cleaned = 0 < own.sum() < 0.95 * len(own)
+            is_cleaned = 0 < own.sum() < REPRINT_SHARE * len(own)
             if is_cleaned:
                 masks = np.split(~own, offsets[start + 1 : stop] - offsets[start])
                 blocks = map(_unique_runs, blocks, masks)
@@ -193,20 +370,61 @@ def _remove_runs(shard: pa.Table, template: pa.Table) -> pa.Table:
     )
 
 
-def _covered_words(stream: _Stream, is_marked: np.ndarray, template: pa.Table) -> np.ndarray:
+def _covered_words(
+    stream: _Stream, is_marked: np.ndarray, template: pa.Table, rules: _Rules
+) -> np.ndarray:
     covered = np.zeros(len(stream.tokens), bool)
     if len(template):
-        starts = np.flatnonzero(stream.starts_run)
-        runs = stream.run_hashes()[starts]
-        if_marked, if_unmarked = (
-            np.isin(runs, template["run"].filter(template[rule]).to_numpy())
-            for rule in ("if_marked", "if_unmarked")
+        template = template.sort_by("run")
+        runs, n_pages, of_pages, n_texts = (
+            template[name].to_numpy() for name in ("run", "n_pages", "of_pages", "n_texts")
         )
-        repeated = starts[np.where(is_marked[stream.page_of[starts]], if_marked, if_unmarked)]
-        covered[repeated[:, None] + np.arange(RUN_WORDS)] = True
+        # Most pages of a reprinted article have nothing else, however many of them have a preface.
+        is_reprinted = 2 * template["n_with_rest"].to_numpy() < n_pages
+        protected = _reprint_starts(stream, runs, runs[is_reprinted])
+        for marked in np.unique(is_marked):
+            rule = rules.marked if marked else rules.unmarked
+            is_common = n_pages >= rule.pages_among(of_pages[0])
+            is_spread = is_common | (n_texts >= rule.texts)
+            passages = _passages(stream, runs[is_spread], n_pages[is_spread], marked)
+            passages = passages[~_is_in(passages, protected)]
+            starts = np.append(stream.starts_of(runs[is_common]), passages)
+            covered |= stream.cover(starts[is_marked[stream.page_of[starts]] == marked])
     return covered[stream.word_places]
 
 
+def _reprint_starts(stream: _Stream, frequent: np.ndarray, reprinted: np.ndarray) -> np.ndarray:
+    """The starts of the ``reprinted`` runs on pages that have more of them than of own text."""
+    starts = stream.starts_of(reprinted)
+    n_own = stream.words_per_page(_own_text(stream, stream.starts_of(frequent)))
+    is_reprint = stream.words_per_page(stream.cover(starts)) > n_own
+    return starts[is_reprint[stream.page_of[starts]]]
+
+
+def _passages(stream: _Stream, runs: np.ndarray, n_pages: np.ndarray, marked: bool) -> np.ndarray:
+    """The starts of those of the sorted ``runs`` that join up to a long passage.
+
+    That is one of ``PASSAGE_WORDS`` or, in unmarked content, one that fills half of its block.
+    Anything shorter may be a stock phrase or a usual heading, which articles share by chance.
+    """
+    starts = stream.starts_of(runs)
+    chains = np.cumsum(np.diff(starts, prepend=-2) != 1)
+    # A run that overlaps a far more frequent one is the end of a notice with the first words of an
+    # article, and many articles begin alike.
+    counts = np.zeros(len(stream.tokens), np.int64)
+    counts[starts] = n_pages[np.searchsorted(runs, stream.runs[starts])]
+    overlapping = sliding_window_view(np.pad(counts, RUN_WORDS - 1), 2 * RUN_WORDS - 1)[starts]
+    is_inside = 2 * counts[starts] > overlapping.max(axis=1)
+    starts, chains = starts[is_inside], chains[is_inside]
+    first, after = (np.searchsorted(chains, chains, side) for side in ("left", "right"))
+    n_words = starts[after - 1] - starts[first] + RUN_WORDS
+    is_long = n_words >= PASSAGE_WORDS
+    if not marked:
+        block_words = stream.words.counts[stream.block_of[starts]]
+        is_long |= (RUN_WORDS <= block_words) & (block_words <= 2 * n_words)
+    return starts[is_long]
+
+
 def _unique_runs(block: str, is_unique: np.ndarray) -> str:
     """What is not covered, unless it is only the date or name filled into a repeated block."""
     return " ".join(compress(block.split(" "), is_unique)) if is_unique.mean() > 0.5 else ""

@@ -2,6 +2,7 @@ import re
 import time
 from collections import Counter
 from html import unescape
+from random import Random
 
 import numpy as np
 import pytest
@@ -99,6 +100,51 @@ def test_unmarked_boilerplate_goes_however_the_host_is_cut(spark, monkeypatch, p
     assert [text for _, text in texts] == [*map("\n\n".join, articles), notice]
 
 
+def texts_of_one_host(spark, htmls: list[str]) -> list[str]:
+    rows = [(n, f"https://example.org/{n}", html) for n, html in enumerate(htmls)]
+    texts = extract_main_text(pages(spark, rows)).select("page_id", "text").collect()
+    return [text for _, text in sorted(texts)]
+
+
+@pytest.mark.parametrize(("tag", "pages_per_shard"), [("div", 50), ("div", 500), ("article", 50)])
+def test_section_notices_and_rotating_adverts_go(spark, monkeypatch, tag, pages_per_shard):
+    monkeypatch.setattr(main_text, "SHARD_BYTES", pages_per_shard * main_text.MIN_PAGE_BYTES)
+    # Made-up pages. Each advert is on just enough of them, so no shard's count may be missed.
+    n_adverts = 30 if tag == "div" else 12
+    articles = [f"{'The' if n % 7 < 2 else n} {prose(n, 40)}" for n in range(360)]
+    htmls = [
+        f"<{tag}><p>{prose(('notice', n % 3), 20)}<br>{article}"
+        f"<div>{prose(('advert', n % n_adverts), 10 if tag == 'div' else 16)}</div></{tag}>"
+        for n, article in enumerate(articles)
+    ]
+    assert texts_of_one_host(spark, htmls) == articles
+
+
+def test_reprints_stock_phrases_and_rare_quotations_stay(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "SHARD_BYTES", 50 * main_text.MIN_PAGE_BYTES)
+    reprint, phrase, quotation = prose("reprint", 60), prose("phrase", 9), prose("quotation", 30)
+    articles = [
+        *([f"Edition {n} of day {n}", reprint] for n in range(40)),
+        *([f"Edition {n}", reprint, prose(("preface", n % 2), 30)] for n in range(30)),
+        *(["Summary", f"{prose(n, 20)} {phrase} {prose(-n, 20)}"] for n in range(1, 60)),
+        *([prose(n, 40), quotation] for n in range(60, 71)),
+        *([prose(n, 40)] for n in range(71, 120)),
+    ]
+    texts = texts_of_one_host(spark, ["<p>".join(blocks) for blocks in articles])
+    assert texts == list(map("\n\n".join, articles))
+
+
+def test_a_large_group_of_edited_reprints_stays_whole(spark):
+    random, words = Random(0), prose("reprint", 150).split()
+    # Made-up near copies, in each of which a tenth of the words is deliberately replaced.
+    articles = [
+        " ".join(f"edit{n}" if random.random() < 0.1 else word for word in words)
+        for n in range(400)
+    ]
+    articles += [prose(n, 40) for n in range(400)]
+    assert texts_of_one_host(spark, articles) == articles
+
+
 def test_odd_pages(spark):
     long, reprint = prose("long", 250_000), prose("reprint", 200)
     rows = [
