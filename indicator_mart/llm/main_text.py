@@ -13,7 +13,8 @@ run must be on nearly all pages to go, which protects quotations and reprinted a
 A large host is cut into shards of bounded size. Each has its own suffix array, and their counts are
 added up exactly, so all pages of a host are cleaned with the same template. Most runs are unique;
 a compact tally of hash slots, which can only count too high, spares shuffling a row for each. Pages
-are shuffled once, as compressed text.
+are shuffled once, as compressed text. Copies are spread over the shards, so that they do not crowd
+one task, and only the first shard that has a page's text counts it.
 """
 
 import math
@@ -25,6 +26,7 @@ from itertools import compress, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
@@ -117,7 +119,8 @@ def extract_main_text(
     )
     shards = spread(parsed, *_SHARD).groupBy(*_SHARD)
     rules = _Rules(unmarked, marked)
-    templates = _templates(shards, _run_counts(shards, rules), rules)
+    copies = _counted_elsewhere(shards)
+    templates = _templates(shards, copies, _run_counts(shards, copies, rules), rules)
     return _with_own(shards, templates).applyInArrow(
         lambda shard, template: _remove_runs(shard, template, rules),
         "page_id long, url string, text string, template_words long",
@@ -130,7 +133,7 @@ def _with_own(shards: GroupedData, rows: DataFrame) -> PandasCogroupedOps:
     return shards.cogroup(own.groupBy("own_host", "own_shard"))
 
 
-def _run_counts(shards: GroupedData, rules: _Rules) -> DataFrame:
+def _run_counts(shards: GroupedData, copies: DataFrame, rules: _Rules) -> DataFrame:
     """For each shard's runs that may be frequent, on how many of the host's pages they are."""
     tallies = shards.applyInArrow(
         _tally_slots, "host string, shard long, n_pages long, slot_range long, slots binary"
@@ -138,16 +141,26 @@ def _run_counts(shards: GroupedData, rules: _Rules) -> DataFrame:
     crowded = tallies.groupBy("host", "slot_range").applyInArrow(
         lambda tally: _crowded_slots(tally, rules), "host string, shard long, slots binary"
     )
-    counts = _with_own(shards, crowded).applyInArrow(
+    slots_and_copies = crowded.unionByName(copies, allowMissingColumns=True)
+    counts = _with_own(shards, slots_and_copies).applyInArrow(
         lambda shard, own: _count_runs(shard, own, rules),
         "host string, shard long, run long, n_pages long",
     )
     return _across_shards(counts, ["run"], n_pages=F.sum("n_pages"))
 
 
-def _templates(shards: GroupedData, counts: DataFrame, rules: _Rules) -> DataFrame:
+def _counted_elsewhere(shards: GroupedData) -> DataFrame:
+    """The digests of each shard's texts that an earlier shard of the host has too."""
+    digests = shards.applyInArrow(_distinct_digests, "host string, shard long, digest binary")
+    copies = _across_shards(digests, ["digest"], first_shard=F.min("shard"))
+    return copies.where(F.col("shard") > F.col("first_shard")).drop("first_shard")
+
+
+def _templates(
+    shards: GroupedData, copies: DataFrame, counts: DataFrame, rules: _Rules
+) -> DataFrame:
     """Each shard's frequent runs, with their pages and remaining texts counted over the host."""
-    rests = _with_own(shards, counts).applyInArrow(
+    rests = _with_own(shards, counts.unionByName(copies, allowMissingColumns=True)).applyInArrow(
         lambda shard, own: _rests_of_runs(shard, own, rules),
         "host string, shard long, run long, n_pages long, of_pages long,"
         " n_with_rest long, rests array<long>",
@@ -163,7 +176,7 @@ def _across_shards(rows: DataFrame, keys: list[str], **totals: Column) -> DataFr
     named = (total.alias(name) for name, total in totals.items())
     return (
         rows.groupBy("host", *keys)
-        .agg(F.collect_list("shard").alias("shard"), *named)
+        .agg(F.collect_set("shard").alias("shard"), *named)
         .withColumn("shard", F.explode("shard"))
     )
 
@@ -223,6 +236,21 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _distinct_digests(shard: pa.Table) -> pa.Table:
+    return _rows_of(shard, digest=_digests(pc.unique(shard["blocks"])))
+
+
+def _digests(blocks: pa.Array) -> pa.Array:
+    return pa.array(map(xxhash.xxh3_128_digest, as_objects(blocks)), pa.binary())
+
+
+def _distinct_pages(shard: pa.Table, copies: pa.Table) -> tuple[_Stream, np.ndarray]:
+    """The shard's distinct pages, and whether it counts each. The others need cleaning too."""
+    blocks = pc.unique(shard["blocks"])
+    is_copy = pc.is_in(_digests(blocks), copies["digest"].combine_chunks())
+    return _Stream(blocks), ~is_copy.to_numpy(zero_copy_only=False)
+
+
 def _tally_slots(shard: pa.Table) -> pa.Table:
     """The hash slots of all runs, in a row per range. A host's only shard needs no tally."""
     n_shards, n_pages, ranges, parts = shard["n_shards"][0].as_py(), 0, [], []
@@ -262,10 +290,10 @@ def _unpack_slots(packed: bytes) -> np.ndarray:
 def _count_runs(shard: pa.Table, own: pa.Table, rules: _Rules) -> pa.Table:
     """On how many distinct pages each candidate run is, and in a last row how many have text."""
     n_shards = shard["n_shards"][0].as_py()
-    stream = _Stream(pc.unique(shard["blocks"]))
+    stream, is_counted = _distinct_pages(shard, own)
     starts, fewest = stream.starts, rules.fewest_pages(stream.n_pages)
     if n_shards > 1:
-        crowded = [np.empty(0, np.int64), *map(_unpack_slots, as_objects(own["slots"]))]
+        crowded = [np.empty(0, np.int64), *map(_unpack_slots, as_objects(own["slots"].drop_null()))]
         starts, fewest = starts[_is_in(stream.slots(n_shards), np.concatenate(crowded))], 1
     places = np.flatnonzero(stream.cover(starts))
     suffixes, ranks = repeated_suffixes(stream.tokens[places], RUN_WORDS, fewest)
@@ -273,27 +301,29 @@ def _count_runs(shard: pa.Table, own: pa.Table, rules: _Rules) -> pa.Table:
     suffixes, ranks = places[suffixes[is_run]], ranks[is_run]
     is_new_run = np.diff(ranks, prepend=-1) != 0
     is_new_page = is_new_run | (np.diff(stream.page_of[suffixes], prepend=-1) != 0)
+    is_new_page &= is_counted[stream.page_of[suffixes]]
     counts = np.add.reduceat(is_new_page, np.flatnonzero(is_new_run), dtype=np.int64)
-    runs = stream.runs[suffixes[is_new_run][counts >= fewest]]
     return _rows_of(
         shard,
-        run=pa.array([*runs.tolist(), None], pa.int64()),
-        n_pages=np.append(counts[counts >= fewest], stream.n_pages),
+        run=pa.array([*stream.runs[suffixes[is_new_run]].tolist(), None], pa.int64()),
+        n_pages=np.append(counts, np.count_nonzero(is_counted * stream.blocks_per_page)),
     )
 
 
-def _rests_of_runs(shard: pa.Table, counts: pa.Table, rules: _Rules) -> pa.Table:
+def _rests_of_runs(shard: pa.Table, own: pa.Table, rules: _Rules) -> pa.Table:
     """For each frequent run, how many of its pages have a remaining text, and the texts' hashes."""
+    counts = own.select(["run", "n_pages"])
     # The row without a run counts all pages, so it has the host's highest count.
     of_pages = pc.max(counts["n_pages"]).as_py()
     counts = counts.filter(pc.greater_equal(counts["n_pages"], rules.fewest_pages(of_pages)))
     counts = counts.drop_null().sort_by("run")
     n_with_rest, rests = pa.array([], pa.int64()), pa.array([], pa.list_(pa.int64()))
     if len(counts):
-        stream = _Stream(pc.unique(shard["blocks"]))
+        stream, is_counted = _distinct_pages(shard, own)
         starts = stream.starts_of(counts["run"].to_numpy())
         pages = stream.page_of[starts]
         hashes, has_rest = _remaining_texts(stream, _own_text(stream, starts))
+        has_rest &= is_counted
         beside = {
             "run": stream.runs[starts],
             "page": pa.array(pages, mask=~has_rest[pages]),

@@ -145,6 +145,29 @@ def test_a_large_group_of_edited_reprints_stays_whole(spark):
     assert texts_of_one_host(spark, articles) == articles
 
 
+@pytest.mark.parametrize("n_copies", [500, 3000])
+def test_copies_do_not_hide_a_notice(spark, n_copies):
+    notice, articles = prose("notice", 20), [prose(n, 40) for n in range(5)]
+    htmls = [f"<p>{notice}<p>{article}" for article in articles]
+    htmls += [f"<!-- request {n} --><p>Not found" for n in range(n_copies)]
+    assert texts_of_one_host(spark, htmls) == [*articles, *["Not found"] * n_copies]
+
+
+@pytest.mark.parametrize("n_copies", [500, 3000])
+def test_copies_do_not_turn_a_quotation_into_boilerplate(spark, n_copies):
+    quotation = prose("quotation", 30)
+    articles = [[prose("reply", 40), quotation], *[[prose("copied", 40), quotation]] * n_copies]
+    htmls = [f"<article><p>{first}<p>{second}</article>" for first, second in articles]
+    assert texts_of_one_host(spark, htmls) == list(map("\n\n".join, articles))
+
+
+def test_copies_are_cleaned_in_shards_that_do_not_count_them(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "SHARD_BYTES", 5 * main_text.MIN_PAGE_BYTES)
+    articles = [prose("single", 40), *[prose("copied", 40)] * 50]
+    htmls = [f"<p>{prose('notice', 20)}<p>{article}" for article in articles]
+    assert texts_of_one_host(spark, htmls) == articles
+
+
 def test_odd_pages(spark):
     long, reprint = prose("long", 250_000), prose("reprint", 200)
     rows = [
