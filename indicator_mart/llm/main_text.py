@@ -101,7 +101,8 @@ def extract_main_text(
 
     Blocks have single spaces inside and an empty line between them. Null html gives an empty text.
     Copies of a page count as one, pages without a host count as one host, and null and repeated
-    ids are passed on. A page that has hardly anything but repeated runs is a reprint and is kept.
+    ids are passed on. A page that has hardly anything but repeated runs may be a reprint, so it
+    loses only those that stand beside ``texts`` different remaining texts elsewhere on its host.
     """
     host = F.regexp_extract(F.lower("url"), r"^(?:\w+:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)", 1)
     rows = pages.select(
@@ -383,16 +384,19 @@ def _remove_runs(shard: pa.Table, template: pa.Table, rules: _Rules) -> pa.Table
     texts, n_removed = [], []
     if len(shard):
         stream = _Stream(shard["blocks"].combine_chunks())
-        covered = _covered_words(stream, shard["is_marked"].to_numpy(), template, rules)
+        covered, certain = _covered_words(stream, shard["is_marked"].to_numpy(), template, rules)
         offsets = stream.words.offsets
         for start, stop in pairwise(offsets_of(stream.blocks_per_page)):
-            blocks, own = stream.blocks[start:stop], covered[offsets[start] : offsets[stop]]
-            is_cleaned = 0 < own.sum() < REPRINT_SHARE * len(own)
-            if is_cleaned:
+            blocks, words = stream.blocks[start:stop], slice(offsets[start], offsets[stop])
+            own, n_dropped = covered[words], 0
+            if own.sum() >= REPRINT_SHARE * len(own):
+                own = certain[words]
+            if own.any():
                 masks = np.split(~own, offsets[start + 1 : stop] - offsets[start])
-                blocks = map(_unique_runs, blocks, masks)
-            texts.append("\n\n".join(filter(None, blocks)))
-            n_removed.append(int(own.sum()) if is_cleaned else 0)
+                blocks = list(filter(None, map(_unique_runs, blocks, masks)))
+                n_dropped = len(own) - sum(block.count(" ") + 1 for block in blocks)
+            texts.append("\n\n".join(blocks))
+            n_removed.append(n_dropped)
     return (
         shard.select(["page_id", "url"])
         .append_column("text", pa.array(texts, pa.string()))
@@ -402,8 +406,9 @@ def _remove_runs(shard: pa.Table, template: pa.Table, rules: _Rules) -> pa.Table
 
 def _covered_words(
     stream: _Stream, is_marked: np.ndarray, template: pa.Table, rules: _Rules
-) -> np.ndarray:
-    covered = np.zeros(len(stream.tokens), bool)
+) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each word is boilerplate, and whether many different texts beside it confirm that."""
+    covered, certain = np.zeros((2, len(stream.tokens)), bool)
     if len(template):
         template = template.sort_by("run")
         runs, n_pages, of_pages, n_texts = (
@@ -416,11 +421,14 @@ def _covered_words(
             rule = rules.marked if marked else rules.unmarked
             is_common = n_pages >= rule.pages_among(of_pages[0])
             is_spread = is_common | (n_texts >= rule.texts)
+            is_certain = ~is_reprinted & (n_texts >= rule.texts)
             passages = _passages(stream, runs[is_spread], n_pages[is_spread], marked)
             passages = passages[~_is_in(passages, protected)]
             starts = np.append(stream.starts_of(runs[is_common]), passages)
-            covered |= stream.cover(starts[is_marked[stream.page_of[starts]] == marked])
-    return covered[stream.word_places]
+            starts = starts[is_marked[stream.page_of[starts]] == marked]
+            covered |= stream.cover(starts)
+            certain |= stream.cover(starts[_is_in(stream.runs[starts], runs[is_certain])])
+    return covered[stream.word_places], certain[stream.word_places]
 
 
 def _reprint_starts(stream: _Stream, frequent: np.ndarray, reprinted: np.ndarray) -> np.ndarray:
@@ -457,4 +465,8 @@ def _passages(stream: _Stream, runs: np.ndarray, n_pages: np.ndarray, marked: bo
 
 def _unique_runs(block: str, is_unique: np.ndarray) -> str:
     """What is not covered, unless it is only the date or name filled into a repeated block."""
-    return " ".join(compress(block.split(" "), is_unique)) if is_unique.mean() > 0.5 else ""
+    if is_unique.mean() <= 0.5:
+        lengths = np.diff(np.flatnonzero(~is_unique), prepend=-1, append=len(is_unique)) - 1
+        if lengths.max() < RUN_WORDS:
+            return ""
+    return " ".join(compress(block.split(" "), is_unique))

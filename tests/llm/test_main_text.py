@@ -168,6 +168,26 @@ def test_copies_are_cleaned_in_shards_that_do_not_count_them(spark, monkeypatch)
     assert texts_of_one_host(spark, htmls) == articles
 
 
+def test_an_article_survives_a_longer_notice_in_its_block(spark):
+    notice, articles = prose("notice", 200), [prose(n, n) for n in (150, 8, 7)]
+    rows = [
+        (n, "https://example.org/", f"<td>{notice}<br>{article}<td>{prose(('end', n), 20)}")
+        for n, article in enumerate(articles)
+    ]
+    texts = rows_of(extract_main_text(pages(spark, rows)), "page_id", "text", "template_words")
+    assert texts == [
+        (0, f"{articles[0]}\n\n{prose(('end', 0), 20)}", 200),
+        (1, f"{articles[1]}\n\n{prose(('end', 1), 20)}", 200),
+        (2, prose(("end", 2), 20), 207),
+    ]
+
+
+def test_a_page_of_almost_only_boilerplate_loses_it(spark):
+    articles = [*(prose(n, 40) for n in range(12)), "Back on Monday", ""]
+    htmls = [f"<p>{prose('notice', 200)}<p>{article}" for article in articles]
+    assert texts_of_one_host(spark, htmls) == articles
+
+
 def test_odd_pages(spark):
     long, reprint = prose("long", 250_000), prose("reprint", 200)
     rows = [
