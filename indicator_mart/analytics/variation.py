@@ -14,6 +14,7 @@ from indicator_mart.functions.numbers import TICKS_PER_UNIT, percent_change, tic
 from indicator_mart.functions.quoting import sql_name
 from indicator_mart.operators.keys import first_per_key
 from indicator_mart.operators.screening import first_readings, screen_readings
+from indicator_mart.operators.skew import clustered
 from indicator_mart.operators.star_joins import MONTH_NO, facts_of, with_month_number, with_names
 from indicator_mart.schema import (
     GROUP,
@@ -220,7 +221,7 @@ def _clustered(facts: DataFrame, series: Sequence[str]) -> DataFrame:
     """
     for name in series:
         facts = facts.where(F.col(name).isNotNull())
-    return facts.repartition(*series)
+    return clustered(facts, *series)
 
 
 def _totals(facts: DataFrame, series: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from indicator_mart.operators import skew
-from indicator_mart.plans import market
+from indicator_mart.plans import market, variation
 from tests.test_query_plans import final_plan, shuffles
 
 
@@ -26,6 +26,7 @@ def sized_shuffles(plan: str) -> list[int]:
     "job",
     [
         market.indicator_cube,
+        variation.top_movers,
     ],
 )
 def test_larger_inputs_are_sorted_and_grouped_in_more_tasks(spark, odd_dir, job):
