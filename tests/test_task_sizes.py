@@ -28,6 +28,7 @@ def sized_shuffles(plan: str) -> list[int]:
         market.indicator_cube,
         variation.top_movers,
         variation.year_over_year,
+        variation.variation_all_indicators,
     ],
 )
 def test_larger_inputs_are_sorted_and_grouped_in_more_tasks(spark, odd_dir, job):
