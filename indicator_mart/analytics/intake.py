@@ -7,7 +7,7 @@ from indicator_mart.functions.months import first_day
 from indicator_mart.functions.numbers import is_bad_number, parse_decimal_comma
 from indicator_mart.operators.screening import has_missing_key, well_formed, with_numbers
 from indicator_mart.operators.sheets import Sheets, unpivot_months
-from indicator_mart.operators.skew import join_lookup
+from indicator_mart.operators.skew import join_lookup, reduced_per_key
 from indicator_mart.operators.star_joins import STORED_VALUE, with_stored_fact, with_values
 from indicator_mart.schema import FACT_ID, FACT_KEY, MONTH, NATURAL_KEY, SERVICE, VALUE
 from indicator_mart.settings import Catalog
@@ -107,21 +107,26 @@ def combined_intake(sheets: Sheets, readings: DataFrame, catalog: Catalog) -> Da
             VALUE,
         )
 
+    sent = channel("reading", readings, "batch_id", "reading_id")
+    ids = readings.select(F.col("reading_id").cast("long").alias("source_row"))
     return channel("sheet", unpivot_months(sheets.rows), "file_id", "source_row").unionByName(
-        channel("reading", readings, "batch_id", "reading_id").distinct()
+        reduced_per_key(sent, ["source_row"], lambda rows: rows.distinct(), keys_from=ids)
     )
 
 
 def channel_overlap(combined: DataFrame) -> DataFrame:
     """Per service and month of ``combined_intake``: the keys that both channels hold or dispute."""
     from_sheet = F.col("channel") == "sheet"
-    return (
-        combined.groupBy(*NATURAL_KEY)
-        .agg(
+
+    def per_key(values: DataFrame) -> DataFrame:
+        return values.groupBy(*NATURAL_KEY).agg(
             F.count_if(from_sheet).alias("in_sheets"),
             F.count_if(~from_sheet).alias("in_readings"),
             (F.min(VALUE) != F.max(VALUE)).alias("disputed"),
         )
+
+    return (
+        reduced_per_key(combined, NATURAL_KEY, per_key)
         .groupBy(SERVICE, MONTH)
         .agg(
             F.sum("in_sheets").alias("n_sheet_values"),

@@ -1,7 +1,7 @@
 """Joins and ordered work that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,6 +105,24 @@ def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.coalesce(F.try_element_at(pieces, bucket.cast("int")), F.lit(1))
 
 
+def reduced_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregate: Callable[[DataFrame], DataFrame],
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """Apply an ``aggregate`` that groups by at least ``keys``, most of which have few rows.
+
+    Such keys gain nothing from a partial aggregate, which would hold a whole split of the scan, so
+    they are ``clustered`` first. Crowded keys are still reduced before their shuffle.
+    """
+    pieces = pieces_per_key(rows if keys_from is None else keys_from, keys)
+    if pieces is None:
+        return aggregate(clustered(rows, *keys))
+    ordinary = aggregate(clustered(rows.where(pieces == 1), *keys))
+    return ordinary.unionByName(aggregate(rows.where(pieces > 1)))
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from indicator_mart.operators import skew
-from indicator_mart.plans import market, variation
+from indicator_mart.plans import intake, market, variation
+from tests.comparing import rows_of
 from tests.test_query_plans import final_plan, shuffles
 
 
@@ -29,8 +31,18 @@ def sized_shuffles(plan: str) -> list[int]:
         variation.top_movers,
         variation.year_over_year,
         variation.variation_all_indicators,
+        intake.union_intake_sources,
     ],
 )
 def test_larger_inputs_are_sorted_and_grouped_in_more_tasks(spark, odd_dir, job):
     counts = sized_shuffles(final_plan(job(spark, odd_dir)))
     assert counts and min(counts) > spark.sparkContext.defaultParallelism
+
+
+def test_crowded_null_and_rare_keys_are_all_reduced_whole(spark):
+    number = F.col("id")
+    key = F.when(number < 10_000, 7).when(number >= 16_000, number % 3000)
+    rows = spark.range(30_000).select(key.alias("key"))
+    counts = skew.reduced_per_key(rows, ["key"], lambda part: part.groupBy("key").count())
+    assert rows_of(counts) == rows_of(rows.groupBy("key").count())
+    assert "Union" in final_plan(counts)
