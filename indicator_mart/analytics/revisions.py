@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicator_mart.operators.screening import well_formed
-from indicator_mart.operators.skew import pieces_per_key, with_ordered_chunks
+from indicator_mart.operators.skew import clustered, pieces_per_key, with_ordered_chunks
 from indicator_mart.schema import NATURAL_KEY, VALUE
 from indicator_mart.settings import Catalog
 
@@ -23,7 +23,7 @@ def revision_history(readings: DataFrame, catalog: Catalog) -> DataFrame:
     values = well_formed(readings, catalog).select(*NATURAL_KEY, *_ORDER, VALUE)
     pieces = pieces_per_key(readings, NATURAL_KEY)
     ordinary = values if pieces is None else values.where(pieces == 1)
-    ordinary = ordinary.repartition(*NATURAL_KEY).distinct()
+    ordinary = clustered(ordinary, *NATURAL_KEY).distinct()
     history = _versions(ordinary, NATURAL_KEY).select(*_COLUMNS)
     if pieces is None:
         return history

@@ -32,6 +32,7 @@ def sized_shuffles(plan: str) -> list[int]:
         variation.year_over_year,
         variation.variation_all_indicators,
         intake.union_intake_sources,
+        intake.value_revision_history,
     ],
 )
 def test_larger_inputs_are_sorted_and_grouped_in_more_tasks(spark, odd_dir, job):
