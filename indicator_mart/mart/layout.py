@@ -9,7 +9,7 @@ one group, all but a few pages. A correction touches only the files of its indic
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from indicator_mart.operators.skew import estimated_bytes, partitions_for
+from indicator_mart.operators.skew import estimated_bytes, partitions_for, tasks_to_hold
 from indicator_mart.schema import GROUP_ID, INDICATOR_ID, MONTH_ID, SERVICE_ID, Dimension
 from indicator_mart.sources.tables import Star
 
@@ -26,7 +26,8 @@ _TABLE_BYTES_PER_PAGE_ROW = 32 << 10
 def fact_writer(facts: DataFrame, n_ranges: int | None = None) -> DataFrameWriter:
     """A writer of one load's folder. Ranges keep tasks even, however large one indicator is."""
     order = (INDICATOR_ID, *FILE_ORDER)
-    ranges = facts.repartitionByRange(n_ranges or partitions_for(facts), *order)
+    n_ranges = n_ranges or max(partitions_for(facts), tasks_to_hold(facts))
+    ranges = facts.repartitionByRange(n_ranges, *order)
     writer = ranges.sortWithinPartitions(*order).write.partitionBy(INDICATOR_ID)
     return with_pages_for(facts, writer)
 

@@ -47,3 +47,11 @@ def test_crowded_null_and_rare_keys_are_all_reduced_whole(spark):
     counts = skew.reduced_per_key(rows, ["key"], lambda part: part.groupBy("key").count())
     assert rows_of(counts) == rows_of(rows.groupBy("key").count())
     assert "Union" in final_plan(counts)
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_large_load_is_sorted_in_more_ranges_than_the_session_has_partitions(mart, star_of):
+    star = star_of(("2015-01", f"G{n}", "SMP", "I", n) for n in range(200))
+    mart.copy_from(star)
+    assert len(mart.facts.inputFiles()) > skew.shuffle_partitions(star.facts)
+    assert rows_of(mart.facts) == rows_of(star.facts)
