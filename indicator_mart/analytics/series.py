@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from indicator_mart.functions.months import label_of, year_of
 from indicator_mart.functions.numbers import TICKS_PER_UNIT, ticks
+from indicator_mart.operators.skew import clustered
 from indicator_mart.operators.star_joins import MONTH_NO, with_month_number, with_names, with_values
 from indicator_mart.schema import (
     DIMENSIONS,
@@ -32,7 +33,7 @@ def trailing_figures(star: Star) -> DataFrame:
     trailing = _in_time().rangeBetween(-11, 0)
     year_to_date = Window.partitionBy(*SERIES_KEY, year_of(F.col(MONTH_NO))).orderBy(MONTH_NO)
     facts = with_month_number(star.facts, star).withColumn("ticks", ticks(F.col(VALUE)))
-    return facts.repartition(*SERIES_KEY).select(
+    return _by_series(facts).select(
         FACT_ID,
         F.count(VALUE).over(trailing).alias("n_12m"),
         (F.avg("ticks").over(trailing) / TICKS_PER_UNIT).alias("mean_12m"),
@@ -47,7 +48,7 @@ def falling_streaks(star: Star, min_falls: int = 3) -> DataFrame:
     month = F.col(MONTH_NO)
     follows_on = F.lag(month).over(_in_time()) == month - 1
     falls = (
-        _dated_values(star)
+        _by_series(_dated_values(star))
         .withColumn("before", F.when(follows_on, F.lag(VALUE).over(_in_time())))
         .where(F.col(VALUE) < F.col("before"))
     )
@@ -84,7 +85,7 @@ def filled_gaps(star: Star) -> DataFrame:
     rise = ticks(after[VALUE]) - ticks(before[VALUE])
     on_the_line = ticks(before[VALUE]) + rise * (missing - before[MONTH_NO]) / span
     gaps = (
-        with_month_number(star.facts, star)
+        _by_series(with_month_number(star.facts, star))
         .withColumn("known", known)
         .withColumns(neighbours)
         .where(before.isNotNull() & after.isNotNull() & (F.col("from_month") <= F.col("to_month")))
@@ -110,7 +111,7 @@ def outliers(star: Star, min_values: int = 8, max_deviations: int = 6) -> DataFr
     value = ticks(F.col(VALUE))
     deviation, mad = F.abs(value - F.col("median")), F.col("mad")
     flagged = (
-        with_values(star.facts)
+        _by_series(with_values(star.facts))
         .withColumns({"n": F.count("*").over(series), "median": F.median(value).over(series)})
         .where(F.col("n") >= min_values)
         .withColumn("mad", F.median(deviation).over(series))
@@ -163,7 +164,7 @@ def exponential_smoothing(star: Star, weight: float = 0.3) -> DataFrame:
 
     point = F.struct(MONTH_NO, FACT_ID, F.col(VALUE).cast("double").alias("value"))
     return (
-        _dated_values(star)
+        _by_series(_dated_values(star))
         .groupBy(*SERIES_KEY)
         .agg(F.sort_array(F.collect_list(point)).alias("points"))
         .withColumn("levels", F.aggregate("points", F.array().cast("array<double>"), advance))
@@ -177,6 +178,10 @@ def exponential_smoothing(star: Star, weight: float = 0.3) -> DataFrame:
     )
 
 
+def _by_series(facts: DataFrame) -> DataFrame:
+    return clustered(facts, *SERIES_KEY)
+
+
 def _in_time():
     return Window.partitionBy(*SERIES_KEY).orderBy(MONTH_NO)
 

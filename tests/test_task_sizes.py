@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from indicator_mart.operators import skew
-from indicator_mart.plans import intake, market, variation
+from indicator_mart.plans import intake, market, series, variation
 from tests.comparing import rows_of
 from tests.test_query_plans import final_plan, shuffles
 
@@ -33,6 +33,11 @@ def sized_shuffles(plan: str) -> list[int]:
         variation.variation_all_indicators,
         intake.union_intake_sources,
         intake.value_revision_history,
+        series.decline_streaks,
+        series.rolling_means,
+        series.fill_reporting_gaps,
+        series.outlier_values,
+        series.smooth_series,
     ],
 )
 def test_larger_inputs_are_sorted_and_grouped_in_more_tasks(spark, odd_dir, job):
