@@ -73,6 +73,19 @@ def apply_corrections(mart: Mart, readings: DataFrame, catalog: Catalog) -> Data
         return recorded
 
 
+def corrected_facts(mart: Mart, changes: DataFrame) -> DataFrame:
+    """The stored facts that ``apply_corrections`` returned ``changes`` for, with those columns.
+
+    Inserted facts lie in one range of ids, which spares reading the others. Updated ones lie
+    anywhere, and are joined apart so that their own size decides whether facts are shuffled.
+    """
+    is_insert = F.col("action") == "insert"
+    inserts, updates = changes.where(is_insert), stage(changes.where(~is_insert))
+    first, last = inserts.agg(F.min(FACT_ID), F.max(FACT_ID)).first()
+    inserted = mart.facts.where(F.col(FACT_ID).between(first, last)).join(inserts, FACT_ID)
+    return inserted.unionByName(mart.facts.join(updates, FACT_ID))
+
+
 def undo_load(mart: Mart, run_id: str) -> None:
     """Delete the facts that a run inserted, and the members it added that no other fact uses.
 
@@ -165,8 +178,9 @@ def compact_facts(mart: Mart, target_bytes: int = BYTES_PER_PARTITION) -> None:
 
 
 def _update_values(mart: Mart, updates: DataFrame) -> None:
+    """The updates are staged alone, so that their own size decides whether facts are shuffled."""
     in_their_months = is_in_months_of(updates, mart)
-    new_values = updates.select(FACT_ID, F.col(VALUE).alias("new_valor"))
+    new_values = stage(updates.select(FACT_ID, F.col(VALUE).alias("new_valor")))
     mart.rewrite_facts(
         lambda rows: rows.where(in_their_months).join(new_values, FACT_ID, "left_semi"),
         lambda rows: rows.join(new_values, FACT_ID, "left").withColumn(

@@ -4,9 +4,10 @@ The new files are first published together in a hidden folder, and then swapped
 Whoever opens the mart next completes a swap that was cut short. Old files are kept in ``_retired``.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +22,15 @@ def file_of_row() -> Column:
     return F.substring_index("_metadata.file_path", "/", -len(PARTITION_COLUMNS) - 1).alias(FILE)
 
 
-def replace_files(folder: str, files: Iterable[str], rows: DataFrame, table: DataFrame) -> None:
-    """Make each of the ``files`` of ``table`` hold just those ``rows`` that name it as ``FILE``."""
+def replace_files(folder: str, files: Sequence[str], rows: DataFrame, table: DataFrame) -> None:
+    """Make each of the ``files`` of ``table`` hold just those ``rows`` that name it as ``FILE``.
+
+    Every file gets a task of its own, so no task sorts more than one file's rows.
+    """
     spark = rows.sparkSession
-    arranged = rows.drop(*PARTITION_COLUMNS).repartition(FILE)
+    numbers = spark.createDataFrame(pa.table({FILE: files, "task": range(len(files))}))
+    numbered = rows.drop(*PARTITION_COLUMNS).join(F.broadcast(numbers), FILE, "left")
+    arranged = numbered.repartitionById(len(files), F.col("task").cast("int")).drop("task")
     writer = arranged.sortWithinPartitions(FILE, *FILE_ORDER).write.partitionBy(FILE)
 
     def write(draft: str) -> None:

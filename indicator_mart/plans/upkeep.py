@@ -20,7 +20,6 @@ from indicator_mart.operators.star_joins import (
 from indicator_mart.plans.workspace import working_copy
 from indicator_mart.schema import (
     DIMENSIONS,
-    FACT_ID,
     FACTS,
     FIRST_DAY,
     GROUPS,
@@ -68,7 +67,7 @@ def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     data = TableFolder(spark, data_dir)
     mart = working_copy(data)
     changes = maintenance.apply_corrections(mart, data.read(READINGS), data.catalog)
-    changed = with_names(mart.facts.join(changes, FACT_ID), mart, *DIMENSIONS)
+    changed = with_names(maintenance.corrected_facts(mart, changes), mart, *DIMENSIONS)
     return changed.select(*NATURAL_KEY, "action", "old_valor", VALUE)
 
 

@@ -5,8 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from indicator_mart.mart import maintenance
 from indicator_mart.operators import skew
 from indicator_mart.plans import intake, market, series, variation
+from indicator_mart.schema import READINGS, VALUE
+from indicator_mart.session import temporary_settings
+from tests.builders import CATALOG, frame, reading
 from tests.comparing import rows_of
 from tests.test_query_plans import final_plan, shuffles
 
@@ -60,3 +64,32 @@ def test_a_large_load_is_sorted_in_more_ranges_than_the_session_has_partitions(m
     mart.copy_from(star)
     assert len(mart.facts.inputFiles()) > skew.shuffle_partitions(star.facts)
     assert rows_of(mart.facts) == rows_of(star.facts)
+
+
+def plan_steps_while(spark, action) -> str:
+    """The steps of all plans that ``action`` runs, one to a line."""
+    store, bus = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+    spark.range(1).collect()
+    bus.waitUntilEmpty()
+    last_before = store.executionsList().last().executionId()
+    action()
+    bus.waitUntilEmpty()
+    steps = []
+    for number in range(last_before + 1, store.executionsList().last().executionId() + 1):
+        if store.execution(number).isDefined():
+            nodes = store.planGraph(number).allNodes()
+            steps += [nodes.apply(index).desc() for index in range(nodes.size())]
+    return "\n".join(steps)
+
+
+def test_few_updates_among_many_inserts_shuffle_no_fact_by_id(spark, mart, star_of):
+    mart.copy_from(star_of(("2015-01", f"G{n}", "SMP", "I", 1) for n in range(3000)))
+    rows = [reading(n, "2015-02" if n else "2015-01", f"G{n}", "I", "2") for n in range(3000)]
+    readings, changes = frame(spark, READINGS, rows), []
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        steps = plan_steps_while(
+            spark, lambda: changes.append(maintenance.apply_corrections(mart, readings, CATALOG))
+        )
+    assert "hashpartitioning(id_fato" not in steps
+    changed = maintenance.corrected_facts(mart, *changes).groupBy("action", "old_valor", VALUE)
+    assert rows_of(changed.count()) == [("insert", None, 2, 2999), ("update", 1, 2, 1)]
