@@ -27,7 +27,7 @@ from indicator_mart.operators.screening import (
 )
 from indicator_mart.operators.sheet_screening import ScreenedSheets, is_fatal, screen_sheets
 from indicator_mart.operators.sheets import Sheets, exported_sheets
-from indicator_mart.operators.skew import join_lookup, spread_if_small
+from indicator_mart.operators.skew import join_lookup, spread_if_few_files
 from indicator_mart.operators.star_joins import with_stored_fact
 from indicator_mart.schema import (
     FACT_ID,
@@ -37,6 +37,7 @@ from indicator_mart.schema import (
     INDICATORS,
     MONTHS,
     NATURAL_KEY,
+    VALUE,
 )
 from indicator_mart.session import run_together
 from indicator_mart.settings import DEFAULT_CATALOG, Catalog
@@ -161,12 +162,14 @@ def load_reading_batches(
     """Load unpivoted readings. The report has, per batch, how many were rejected and inserted."""
     log = AuditLog(mart)
     with mart.changing():
-        checked = stage(with_reading_faults(spread_if_small(readings, "reading_id"), catalog, mart))
+        readings = spread_if_few_files(readings, "reading_id")
+        checked = stage(with_reading_faults(readings, catalog, mart))
         screened = void_batches(checked)
+        values = first_readings(screened).select(*NATURAL_KEY, VALUE, "batch_id")
         rejects, insertion = run_together(
             mart.spark,
             lambda: log.record("rejected_readings", rejected(screened).distinct()),
-            lambda: insert_values(log, stage(first_readings(screened)), catalog, commits),
+            lambda: insert_values(log, stage(values), catalog, commits),
         )
         faults = rejects.groupBy("batch_id").agg(
             F.bool_or(F.col("reason") == "bad_value").alias("voided"),
@@ -185,7 +188,7 @@ def load_submissions(mart: Mart, pending: DataFrame) -> LoadResult:
     """
     log = AuditLog(mart)
     with mart.changing():
-        checked = stage(with_entry_faults(spread_if_small(pending, "entry_id")))
+        checked = stage(with_entry_faults(spread_if_few_files(pending, "entry_id")))
         rejects = log.record("rejected_entries", faulty_entries(checked, mart))
         refusals = rejects.groupBy("submission_id").agg(
             F.sort_array(F.collect_set("reason")).alias("refused_for")

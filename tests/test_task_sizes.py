@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from indicator_mart.mart import maintenance
+from indicator_mart.analytics.summaries import control_totals
+from indicator_mart.mart import loads, maintenance
 from indicator_mart.operators import skew
 from indicator_mart.plans import intake, market, series, variation
 from indicator_mart.schema import READINGS, VALUE
 from indicator_mart.session import temporary_settings
+from indicator_mart.storage import stage
 from tests.builders import CATALOG, frame, reading
 from tests.comparing import rows_of
 from tests.test_query_plans import final_plan, shuffles
@@ -93,3 +95,18 @@ def test_few_updates_among_many_inserts_shuffle_no_fact_by_id(spark, mart, star_
     assert "hashpartitioning(id_fato" not in steps
     changed = maintenance.corrected_facts(mart, *changes).groupBy("action", "old_valor", VALUE)
     assert rows_of(changed.count()) == [("insert", None, 2, 2999), ("update", 1, 2, 1)]
+
+
+def test_readings_with_a_file_per_core_are_screened_where_they_lie(spark, mart):
+    cores = spark.sparkContext.defaultParallelism
+    rows = [reading(n, "2015-01", f"G{n}", "I", "1") for n in range(20 * cores)]
+    readings = stage(frame(spark, READINGS, rows).repartition(cores, "reading_id"))
+    steps = plan_steps_while(spark, lambda: loads.load_reading_batches(mart, readings, CATALOG))
+    assert not re.search(r"hashpartitioning\(reading_id#\w+, \d+\)", steps)
+    assert mart.facts.count() == len(rows)
+
+
+def test_control_totals_count_a_repeated_key_as_two_facts_of_one_group(star_of):
+    totals = control_totals(star_of(("2015-01", group, "SMP", "I", 2) for group in "AAB"))
+    assert rows_of(totals) == [("2015-01", "SMP", "I", 3, 2, 6)]
+    assert sized_shuffles(final_plan(totals))
