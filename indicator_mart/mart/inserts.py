@@ -17,6 +17,7 @@ from indicator_mart.functions.months import first_day
 from indicator_mart.functions.services import service_name
 from indicator_mart.mart.audit import AuditLog
 from indicator_mart.operators.keys import with_new_ids
+from indicator_mart.operators.skew import without_keys_of
 from indicator_mart.operators.star_joins import all_members, facts_in_months_of, with_ids
 from indicator_mart.schema import (
     DIMENSIONS,
@@ -99,7 +100,7 @@ def _insert_missing(
     log: AuditLog, rows: DataFrame, stored: DataFrame, commits: Commits
 ) -> Insertion:
     key, in_earlier_attempt = list(FACT_KEY), log.has_inserted(FACTS)
-    missing = rows.join(stored.select(key), key, "left_anti")
+    missing = without_keys_of(rows, stored, key)
     inserted = _append_with_ids(log, FACTS, missing, commits)
     if in_earlier_attempt is not None:
         earlier = stored.where(in_earlier_attempt).select(FACTS.id, *key)

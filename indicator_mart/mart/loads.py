@@ -37,6 +37,7 @@ from indicator_mart.schema import (
     INDICATORS,
     MONTHS,
     NATURAL_KEY,
+    NATURAL_KEY_BY_GROUP,
     VALUE,
 )
 from indicator_mart.session import run_together
@@ -203,7 +204,8 @@ def load_submissions(mart: Mart, pending: DataFrame) -> LoadResult:
 
 def _first_values(screened: ScreenedSheets) -> DataFrame:
     order = ["sent_at", "file_id", "source_row"]
-    return stage(first_per_key(accepted(screened.values), NATURAL_KEY, order))
+    first = first_per_key(accepted(screened.values), NATURAL_KEY_BY_GROUP, order)
+    return stage(first.select(*NATURAL_KEY, VALUE, "file_id"))
 
 
 def _with_inserted_counts(deliveries: DataFrame, inserted: DataFrame, key: str) -> DataFrame:

@@ -20,7 +20,7 @@ from indicator_mart.schema import (
     INDICATOR,
     MAX_NAME_LENGTH,
     MONTH,
-    NATURAL_KEY,
+    NATURAL_KEY_BY_GROUP,
     PENDING_FACTS,
     SERVICE,
     SERVICE_NAME,
@@ -109,7 +109,7 @@ def rejected(screened: DataFrame) -> DataFrame:
 
 def first_readings(screened: DataFrame) -> DataFrame:
     """Per key, the accepted reading that was sent first."""
-    return first_per_key(accepted(screened), NATURAL_KEY, ["sent_at", "reading_id"])
+    return first_per_key(accepted(screened), NATURAL_KEY_BY_GROUP, ["sent_at", "reading_id"])
 
 
 def with_entry_faults(pending: DataFrame) -> DataFrame:

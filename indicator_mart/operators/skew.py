@@ -154,6 +154,18 @@ def join_lookup(
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
+def without_keys_of(rows: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key is not in ``held``, a table with one row per key.
+
+    Sorting a large table for this costs more than all the rest. Its keys are ``clustered`` instead,
+    so that each task's share fits in a hash table.
+    """
+    known = held.select(*keys)
+    if not fits_in_broadcast(known):
+        known = clustered(known, *keys).hint("shuffle_hash")
+    return rows.join(known, list(keys), "left_anti")
+
+
 def with_ordered_chunks(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Cut ``rows`` into even chunks whose numbers, in column ``name``, rise with ``order``.
 

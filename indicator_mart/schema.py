@@ -34,6 +34,9 @@ NATURAL_KEY = (MONTH, GROUP, SERVICE, INDICATOR)
 FACT_KEY = (MONTH_ID, GROUP_ID, SERVICE_ID, INDICATOR_ID)
 SERIES_KEY = (GROUP_ID, SERVICE_ID, INDICATOR_ID)
 
+# For sorted aggregates, which are fastest when the first column tells most rows apart.
+NATURAL_KEY_BY_GROUP = (GROUP, INDICATOR, SERVICE, MONTH)
+
 VALUE_TYPE = DecimalType(15, 4)
 MAX_NAME_LENGTH = 255
 MAX_ACRONYM_LENGTH = 10

@@ -12,6 +12,7 @@ from indicator_mart.operators.star_joins import member_totals
 from indicator_mart.plans import intake, market, series, variation
 from indicator_mart.schema import READINGS, VALUE
 from indicator_mart.session import temporary_settings
+from indicator_mart.sources.tables import TableFolder
 from indicator_mart.storage import stage
 from tests.builders import CATALOG, frame, reading
 from tests.comparing import rows_of
@@ -125,3 +126,12 @@ def test_facts_are_totalled_before_they_are_repeated_per_dimension(star_of):
         ("SMP", 2, 2, 3),
     ]
     assert "HashAggregate(keys=[id_tempo" in final_plan(totals)
+
+
+@pytest.mark.usefixtures("large_cluster")
+def test_a_load_hashes_stored_keys_and_sorts_values_by_group(spark, mart, odd_dir):
+    data = TableFolder(spark, odd_dir)
+    mart.copy_from(data)
+    steps = plan_steps_while(spark, lambda: loads.load_sheets(mart, data.sheets(), CATALOG))
+    assert re.search(r"ShuffledHashJoin \[id_tempo.*LeftAnti", steps)
+    assert "SortAggregate(key=[nome_grupo_economico" in steps
