@@ -145,10 +145,15 @@ def strongest_pulls(star: Star, indicator: str = RESOLUTION_RATE) -> DataFrame:
 
 
 def yearly_changes(star: Star) -> DataFrame:
-    """Each group's monthly mean against its mean exactly twelve calendar months earlier."""
+    """Each group's monthly mean against its mean exactly twelve calendar months earlier.
+
+    Facts are dealt out by group alone, so that names too many to broadcast are joined in the same
+    tasks of bounded size.
+    """
     series = [GROUP_ID, INDICATOR_ID]
     year_ago = Window.partitionBy(*series).orderBy(MONTH_NO).rangeBetween(-12, -12)
-    totals = monthly_totals(with_month_number(star.facts, star), series)
+    facts = with_month_number(star.facts, star).where(F.col(INDICATOR_ID).isNotNull())
+    totals = _totals(_clustered(facts, [GROUP_ID]), series)
     changes = _compared_with(totals, lambda name: F.first(name).over(year_ago)).dropna(
         subset=["mean_valor", "previous_mean"]
     )

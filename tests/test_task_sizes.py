@@ -135,3 +135,16 @@ def test_a_load_hashes_stored_keys_and_sorts_values_by_group(spark, mart, odd_di
     steps = plan_steps_while(spark, lambda: loads.load_sheets(mart, data.sheets(), CATALOG))
     assert re.search(r"ShuffledHashJoin \[id_tempo.*LeftAnti", steps)
     assert "SortAggregate(key=[nome_grupo_economico" in steps
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_yearly_changes_are_not_shuffled_again_for_many_group_names(spark, star_of):
+    values = {"2015-01": 4, "2016-01": 5}
+    star = star_of((m, f"G{n}", "SMP", "I", v) for n in range(3000) for m, v in values.items())
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        changes = variation.year_over_year(spark, star.path)
+        plan = final_plan(changes)
+    assert "SortMergeJoin [id_grupo_economico" in plan
+    of_facts_and_names = [keys for keys in shuffles(plan) if "id_grupo_economico" in keys]
+    assert len(of_facts_and_names) == 2
+    assert rows_of(changes.groupBy("rate", "mean_rate").count()) == [(25, 25, 3000)]
