@@ -15,7 +15,7 @@ from indicator_mart.mart.audit import AuditLog
 from indicator_mart.mart.inserts import Commits, insert_facts, insert_values
 from indicator_mart.mart.store import Mart
 from indicator_mart.operators.files import FILE_NAME
-from indicator_mart.operators.keys import first_per_key, union_all
+from indicator_mart.operators.keys import first_per_key, first_per_rare_key, union_all
 from indicator_mart.operators.screening import (
     accepted,
     faulty_entries,
@@ -195,7 +195,8 @@ def load_submissions(mart: Mart, pending: DataFrame) -> LoadResult:
             F.sort_array(F.collect_set("reason")).alias("refused_for")
         )
         sound = join_lookup(checked, refusals.drop("refused_for"), ["submission_id"], "left_anti")
-        insertion = insert_facts(log, first_per_key(accepted(sound), FACT_KEY, ["entry_id"]))
+        first = first_per_rare_key(accepted(sound), FACT_KEY, ["entry_id"])
+        insertion = insert_facts(log, stage(first))
         sizes = checked.groupBy("submission_id").agg(F.count("*").alias("n_submitted"))
         submissions = sizes.join(refusals, "submission_id", "left")
         report = _with_inserted_counts(submissions, insertion.rows, "submission_id")

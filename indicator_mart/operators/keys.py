@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from indicator_mart.operators.skew import shuffle_partitions
+from indicator_mart.operators.skew import reduced_per_key, shuffle_partitions
 
 _LANES_PER_PARTITION = 8
 
@@ -24,6 +24,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, F.min)
 
 
+def first_per_rare_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``first_per_key`` where few keys repeat, sorted in tasks of bounded size."""
+    return reduced_per_key(rows, keys, lambda part: first_per_key(part, keys, order))
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the highest ``order``."""
     return _one_per_key(rows, keys, order, F.max)

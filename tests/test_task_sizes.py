@@ -9,7 +9,7 @@ from indicator_mart.analytics.summaries import control_totals
 from indicator_mart.mart import loads, maintenance
 from indicator_mart.operators import skew
 from indicator_mart.operators.star_joins import member_totals
-from indicator_mart.plans import intake, market, series, variation
+from indicator_mart.plans import intake, loading, market, series, variation
 from indicator_mart.schema import READINGS, VALUE
 from indicator_mart.session import temporary_settings
 from indicator_mart.sources.tables import TableFolder
@@ -86,6 +86,12 @@ def plan_steps_while(spark, action) -> str:
     return "\n".join(steps)
 
 
+def is_sorted_after_a_sized_shuffle(steps: str, key: str) -> bool:
+    """Whether the first pass of an aggregate by ``key`` reads such a shuffle, and not a scan."""
+    sort = rf"key=\[{key}.*partial_min.*\nSort \[{key}.*\n(WholeStageCodegen.*\n)?"
+    return bool(re.search(sort + "Exchange .*REPARTITION_BY_NUM", steps))
+
+
 def test_few_updates_among_many_inserts_shuffle_no_fact_by_id(spark, mart, star_of):
     mart.copy_from(star_of(("2015-01", f"G{n}", "SMP", "I", 1) for n in range(3000)))
     rows = [reading(n, "2015-02" if n else "2015-01", f"G{n}", "I", "2") for n in range(3000)]
@@ -148,3 +154,8 @@ def test_yearly_changes_are_not_shuffled_again_for_many_group_names(spark, star_
     of_facts_and_names = [keys for keys in shuffles(plan) if "id_grupo_economico" in keys]
     assert len(of_facts_and_names) == 2
     assert rows_of(changes.groupBy("rate", "mean_rate").count()) == [(25, 25, 3000)]
+
+
+def test_submitted_facts_are_sorted_in_tasks_sized_by_the_input(spark, odd_dir):
+    steps = plan_steps_while(spark, lambda: loading.append_fact_batches(spark, odd_dir))
+    assert is_sorted_after_a_sized_shuffle(steps, "id_tempo")
