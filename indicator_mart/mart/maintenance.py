@@ -15,7 +15,12 @@ from indicator_mart.mart.inserts import add_members
 from indicator_mart.mart.store import Mart
 from indicator_mart.operators.keys import last_per_key, with_new_ids
 from indicator_mart.operators.screening import accepted, screen_readings
-from indicator_mart.operators.skew import BYTES_PER_PARTITION, estimated_bytes, join_lookup
+from indicator_mart.operators.skew import (
+    BYTES_PER_PARTITION,
+    estimated_bytes,
+    join_lookup,
+    reduced_per_key,
+)
 from indicator_mart.operators.star_joins import (
     STORED_VALUE,
     is_in_months_of,
@@ -115,9 +120,11 @@ def merge_groups(mart: Mart) -> DataFrame:
     """
     with mart.changing():
         merges = _spelling_merges(mart.read(GROUPS))
-        affected = stage(mart.facts.join(merges, GROUP_ID))
+        touched = stage(mart.facts.join(merges, GROUP_ID, "left_semi"))
+        affected = touched.join(merges, GROUP_ID)
         merged_key = [MONTH_ID, "new_group_id", SERVICE_ID, INDICATOR_ID]
-        keepers = affected.groupBy(merged_key).agg(F.min(FACT_ID).alias("keeper"))
+        keeper = F.min(FACT_ID).alias("keeper")
+        keepers = reduced_per_key(affected, merged_key, lambda f: f.groupBy(merged_key).agg(keeper))
         is_merged = F.col(GROUP_ID) != F.col("new_group_id")
         action = F.when(F.col(FACT_ID) != F.col("keeper"), "dropped").when(is_merged, "moved")
         changes = AuditLog(mart).record(
@@ -128,12 +135,13 @@ def merge_groups(mart: Mart) -> DataFrame:
             .where(F.col("action").isNotNull()),
         )
         if not merges.isEmpty():
-            facts = (
-                mart.facts.join(changes.select(FACT_ID, "new_group_id", "action"), FACT_ID, "left")
+            kept = (
+                touched.join(changes.select(FACT_ID, "new_group_id", "action"), FACT_ID, "left")
                 .where(~F.col("action").eqNullSafe("dropped"))
                 .withColumn(GROUP_ID, F.coalesce("new_group_id", GROUP_ID))
             )
-            mart.replace(FACTS, facts)
+            others = mart.facts.join(merges, GROUP_ID, "left_anti")
+            mart.replace(FACTS, others.unionByName(kept.select(FACTS.columns)))
             _delete_members(mart, GROUPS, merges.where(is_merged))
         return changes
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from indicator_mart.analytics.summaries import control_totals
 from indicator_mart.mart import loads, maintenance
 from indicator_mart.operators import skew
-from indicator_mart.operators.star_joins import member_totals
+from indicator_mart.operators.star_joins import member_totals, named_values
 from indicator_mart.plans import intake, loading, market, series, variation
-from indicator_mart.schema import READINGS, VALUE
+from indicator_mart.schema import GROUP, MONTH, READINGS, VALUE
 from indicator_mart.session import temporary_settings
 from indicator_mart.sources.tables import TableFolder
 from indicator_mart.storage import stage
@@ -159,3 +159,17 @@ def test_yearly_changes_are_not_shuffled_again_for_many_group_names(spark, star_
 def test_submitted_facts_are_sorted_in_tasks_sized_by_the_input(spark, odd_dir):
     steps = plan_steps_while(spark, lambda: loading.append_fact_batches(spark, odd_dir))
     assert is_sorted_after_a_sized_shuffle(steps, "id_tempo")
+
+
+def test_a_merge_joins_only_the_facts_of_merged_groups_by_id(spark, mart, star_of):
+    stored = [("2015-01", "OI"), ("2015-01", "Oi"), ("2015-02", "Oi"), ("2015-01", "TIM")]
+    mart.copy_from(star_of((*key, "SMP", "I", n) for n, key in enumerate(stored)))
+    steps = plan_steps_while(spark, lambda: maintenance.merge_groups(mart))
+    scans = re.findall(r"Join \[id_fato.*LeftOuter(?:.*\n)+?(FileScan .*)", steps)
+    assert scans and not any(mart.name in scan for scan in scans)
+    assert re.search(r"hashpartitioning\(id_tempo\S+ new_group_id.*REPARTITION_BY_NUM", steps)
+    assert rows_of(named_values(mart.facts, mart), MONTH, GROUP, VALUE) == [
+        ("2015-01", "Oi", 0),
+        ("2015-01", "TIM", 3),
+        ("2015-02", "Oi", 2),
+    ]
