@@ -184,10 +184,8 @@ def restated_rates(
     """
     columns = [GROUP, SERVICE, MONTH_NO, VALUE]
     stored = with_names(with_month_number(facts_of(star, indicator), star), star, GROUPS, SERVICES)
-    offered = first_readings(screen_readings(readings, catalog, star))
-    offered = offered.where(F.col(INDICATOR) == indicator).withColumn(
-        MONTH_NO, month_number(first_day(F.col(MONTH)))
-    )
+    screened = screen_readings(readings, catalog, star).where(F.col(INDICATOR) == indicator)
+    offered = first_readings(screened).withColumn(MONTH_NO, month_number(first_day(F.col(MONTH))))
     both = stored.select(*columns, F.lit(False).alias("is_new")).unionByName(
         offered.select(*columns, F.lit(True).alias("is_new"))
     )

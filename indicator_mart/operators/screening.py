@@ -12,7 +12,7 @@ from indicator_mart.functions.numbers import is_bad_number, parse_number
 from indicator_mart.functions.services import is_listed
 from indicator_mart.functions.text import is_longer, is_missing
 from indicator_mart.operators.integrity import orphaned_ids
-from indicator_mart.operators.keys import first_per_key
+from indicator_mart.operators.keys import first_per_rare_key
 from indicator_mart.operators.skew import join_lookup
 from indicator_mart.schema import (
     FACT_KEY,
@@ -109,7 +109,7 @@ def rejected(screened: DataFrame) -> DataFrame:
 
 def first_readings(screened: DataFrame) -> DataFrame:
     """Per key, the accepted reading that was sent first."""
-    return first_per_key(accepted(screened), NATURAL_KEY_BY_GROUP, ["sent_at", "reading_id"])
+    return first_per_rare_key(accepted(screened), NATURAL_KEY_BY_GROUP, ["sent_at", "reading_id"])
 
 
 def with_entry_faults(pending: DataFrame) -> DataFrame:

@@ -173,3 +173,11 @@ def test_a_merge_joins_only_the_facts_of_merged_groups_by_id(spark, mart, star_o
         ("2015-01", "TIM", 3),
         ("2015-02", "Oi", 2),
     ]
+
+
+def test_readings_are_sorted_in_tasks_sized_by_the_input(spark, mart):
+    rows = [reading(n, "2015-01", f"G{n % 5}", "I", str(n)) for n in range(10)]
+    readings = frame(spark, READINGS, rows)
+    steps = plan_steps_while(spark, lambda: loads.load_reading_batches(mart, readings, CATALOG))
+    assert is_sorted_after_a_sized_shuffle(steps, GROUP)
+    assert rows_of(mart.facts, VALUE) == [(n,) for n in range(5)]
