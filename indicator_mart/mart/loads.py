@@ -15,7 +15,7 @@ from indicator_mart.mart.audit import AuditLog
 from indicator_mart.mart.inserts import Commits, insert_facts, insert_values
 from indicator_mart.mart.store import Mart
 from indicator_mart.operators.files import FILE_NAME
-from indicator_mart.operators.keys import first_per_key, first_per_rare_key, union_all
+from indicator_mart.operators.keys import first_per_rare_key, union_all
 from indicator_mart.operators.screening import (
     accepted,
     faulty_entries,
@@ -205,7 +205,7 @@ def load_submissions(mart: Mart, pending: DataFrame) -> LoadResult:
 
 def _first_values(screened: ScreenedSheets) -> DataFrame:
     order = ["sent_at", "file_id", "source_row"]
-    first = first_per_key(accepted(screened.values), NATURAL_KEY_BY_GROUP, order)
+    first = first_per_rare_key(accepted(screened.values), NATURAL_KEY_BY_GROUP, order)
     return stage(first.select(*NATURAL_KEY, VALUE, "file_id"))
 
 

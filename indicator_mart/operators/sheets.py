@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from indicator_mart.functions.months import label_of, month_labels
 from indicator_mart.functions.text import is_filled, is_footnote, null_if_blank, strip_markers
 from indicator_mart.operators.files import FILE_NAME, identify_files
-from indicator_mart.operators.skew import N_ROWS, join_lookup
+from indicator_mart.operators.skew import N_ROWS, distinct_rows, join_lookup
 from indicator_mart.schema import GROUP, INDICATOR, MONTH, NATURAL_KEY, SERVICE, VALUE
 from indicator_mart.settings import GROUP_HEADER, INDICATOR_HEADER, Catalog
 from indicator_mart.storage import stage
@@ -43,7 +43,7 @@ def exported_sheets(
     """Sheets from text exports, whose rows may come in any order and more than once."""
     layouts = stage(exported_files(files, rows, catalog, pattern))
     wanted = data_rows(rows, layouts.where("accepted"), keys_from=layouts)
-    return Sheets(layouts.drop(N_ROWS), wanted.distinct())
+    return Sheets(layouts.drop(N_ROWS), distinct_rows(wanted, ["file_id"], layouts))
 
 
 def exported_files(

@@ -129,6 +129,18 @@ def reduced_per_key(
     return ordinary.unionByName(aggregate(rows.where(pieces > 1)))
 
 
+def distinct_rows(rows: DataFrame, keys: Sequence[str], keys_from: DataFrame) -> DataFrame:
+    """Each of the ``rows`` once, from one scan and without holding a whole split of it in a task.
+
+    If ``keys_from`` shows a crowded key, the rows are first dealt out evenly and reduced there, so
+    that neither that key nor the copies of one row meet in one task.
+    """
+    if pieces_per_key(keys_from, keys) is None:
+        return clustered(rows, *keys).distinct()
+    salted = rows.withColumn(_SALT, F.hash(F.spark_partition_id(), *rows.columns))
+    return clustered(salted, _SALT).drop(_SALT).distinct()
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

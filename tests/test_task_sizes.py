@@ -181,3 +181,17 @@ def test_readings_are_sorted_in_tasks_sized_by_the_input(spark, mart):
     steps = plan_steps_while(spark, lambda: loads.load_reading_batches(mart, readings, CATALOG))
     assert is_sorted_after_a_sized_shuffle(steps, GROUP)
     assert rows_of(mart.facts, VALUE) == [(n,) for n in range(5)]
+
+
+def test_sheet_rows_and_values_are_reduced_in_tasks_sized_by_the_input(spark, odd_dir):
+    steps = plan_steps_while(spark, lambda: loading.load_sheets_stop_on_error(spark, odd_dir))
+    assert re.search(r"hashpartitioning\(file_id#\w+, \d+\), REPARTITION_BY_NUM", steps)
+    assert is_sorted_after_a_sized_shuffle(steps, GROUP)
+
+
+def test_the_rows_of_a_crowded_key_are_dealt_out_before_their_copies_go(spark):
+    key = F.when(F.col("id") < 20_000, 7)
+    rows = spark.range(20_010).select(key.alias("key"), (F.col("id") % 5).alias("row"))
+    once = skew.distinct_rows(rows, ["key"], rows)
+    assert rows_of(once) == rows_of(rows.distinct())
+    assert re.search(r"hashpartitioning\(_salt.*REPARTITION_BY_NUM", final_plan(once))
