@@ -8,6 +8,8 @@ from indicator_mart.schema import VALUE_TYPE
 TICKS_PER_UNIT = 10**VALUE_TYPE.scale
 
 _NUMBER = r"^ *+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *+\z"
+# Too few digits to overflow a stored value, so no cast is needed to tell that it fits.
+_SHORT_NUMBER = r"^-?[0-9]{1,10}+(?:\.[0-9]{1,20}+)?\z"
 _NUMBER_WITH_COMMA = r"^ *+[+-]?([0-9]++|[0-9]{1,3}(\.[0-9]{3})++),[0-9]++ *+\z"
 
 
@@ -24,7 +26,7 @@ def parse_number(text: Column) -> Column:
 
 def is_bad_number(text: Column) -> Column:
     """Whether there is text, but none that the mart can store as a value."""
-    return text.isNotNull() & parse_number(text).isNull()
+    return text.isNotNull() & ~text.rlike(_SHORT_NUMBER) & parse_number(text).isNull()
 
 
 def parse_decimal_comma(text: Column) -> Column:

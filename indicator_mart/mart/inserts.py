@@ -18,7 +18,12 @@ from indicator_mart.functions.services import service_name
 from indicator_mart.mart.audit import AuditLog
 from indicator_mart.operators.keys import with_new_ids
 from indicator_mart.operators.skew import without_keys_of
-from indicator_mart.operators.star_joins import all_members, facts_in_months_of, with_ids
+from indicator_mart.operators.star_joins import (
+    all_members,
+    facts_in_months_of,
+    possible_matches,
+    with_ids,
+)
 from indicator_mart.schema import (
     DIMENSIONS,
     FACT_KEY,
@@ -73,7 +78,7 @@ def insert_values(
         lambda: with_ids(values, log.mart).drop(*NATURAL_KEY),
         lambda: facts_in_months_of(values, log.mart),
     )
-    return _insert_missing(log, rows, stored, commits)
+    return _insert_missing(log, rows, possible_matches(stored, rows), commits)
 
 
 def add_members(log: AuditLog, values: DataFrame, catalog: Catalog) -> None:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from indicator_mart.functions.months import month_number
 from indicator_mart.operators.keys import union_all
-from indicator_mart.operators.skew import join_lookup
+from indicator_mart.operators.skew import fits_in_broadcast, join_lookup
 from indicator_mart.schema import (
     DIMENSIONS,
     FACT_ID,
     FACT_KEY,
     FIRST_DAY,
+    GROUP_ID,
     GROUPS,
     INDICATOR,
     INDICATOR_ID,
@@ -21,12 +22,14 @@ from indicator_mart.schema import (
     MONTH_ID,
     MONTHS,
     NATURAL_KEY,
+    SERVICE_ID,
     SERVICE_NAME,
     SERVICES,
     VALUE,
     Dimension,
 )
 from indicator_mart.sources.tables import Star
+from indicator_mart.storage import stage
 
 MEMBER_KEY = ["dim_name", "member_id"]
 MONTH_NO = "month_no"
@@ -96,6 +99,26 @@ def is_in_months_of(rows: DataFrame, star: Star) -> Column:
     return F.col(MONTH_ID).isin([row[MONTH_ID] for row in months.collect()])
 
 
+def possible_matches(facts: DataFrame, rows: DataFrame) -> DataFrame:
+    """All ``facts`` that have the four ids of one of the ``rows``, and few others.
+
+    A delivery covers little of each group's history. Its months and services per group are folded
+    into bit masks, which rule most facts out where they are read. Ids that share a bit only let
+    more facts through, and so do masks that are too many to broadcast.
+    """
+    if fits_in_broadcast(facts.select(*FACT_KEY)):
+        return facts
+    month, service = (F.expr(f"shiftleft(1L, int({name} & 63))") for name in (MONTH_ID, SERVICE_ID))
+    per_group = rows.groupBy(F.col(GROUP_ID).alias("group_id"))
+    masks = stage(
+        per_group.agg(F.bit_or(month).alias("months"), F.bit_or(service).alias("services"))
+    )
+    if not fits_in_broadcast(masks):
+        return facts
+    is_covered = (month.bitwiseAND(masks.months) != 0) & (service.bitwiseAND(masks.services) != 0)
+    return facts.join(F.broadcast(masks), (F.col(GROUP_ID) == masks.group_id) & is_covered, "semi")
+
+
 def with_stored_fact(rows: DataFrame, star: Star) -> DataFrame:
     """Add the dimension ids of each row's natural key, and the id and value of its stored fact."""
     stored = facts_in_months_of(rows, star).select(

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from indicator_mart.analytics.summaries import control_totals
 from indicator_mart.mart import loads, maintenance
 from indicator_mart.operators import skew
-from indicator_mart.operators.star_joins import member_totals, named_values
+from indicator_mart.operators.star_joins import member_totals, named_values, possible_matches
 from indicator_mart.plans import intake, loading, market, series, variation
-from indicator_mart.schema import GROUP, MONTH, READINGS, VALUE
+from indicator_mart.schema import FACT_KEY, GROUP, MONTH, READINGS, VALUE
 from indicator_mart.session import temporary_settings
 from indicator_mart.sources.tables import TableFolder
 from indicator_mart.storage import stage
@@ -156,6 +156,26 @@ def test_yearly_changes_are_not_shuffled_again_for_many_group_names(spark, star_
     assert rows_of(changes.groupBy("rate", "mean_rate").count()) == [(25, 25, 3000)]
 
 
+def test_only_facts_near_a_delivery_are_compared_with_it(spark):
+    keys = [(month, group, 1, 1) for month in range(-70, 70) for group in range(500)]
+    facts = stage(spark.createDataFrame(keys, list(FACT_KEY)))
+    sent = [(63, 7, 1, 1), (-2, 8, 1, 1), (5, 9, 2, 1), (None, 10, 1, 1), (5, None, 1, 1)]
+    rows = spark.createDataFrame(sent, facts.schema)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        near = rows_of(possible_matches(facts, rows), *FACT_KEY[:2])
+    assert sorted(near) == [(-66, 8), (-65, 7), (-2, 8), (-1, 7), (62, 8), (63, 7)]
+
+
+def test_a_load_passes_over_unrelated_facts_and_still_keeps_stored_ones(spark, mart, star_of):
+    mart.copy_from(star_of(("2015-01", f"G{n}", "SMP", "I", 1) for n in range(3000)))
+    sent = [("2015-01", "G1"), ("2015-02", "G1"), ("2015-01", "NEW")]
+    readings = frame(spark, READINGS, [reading(n, *key, "I", "2") for n, key in enumerate(sent)])
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        steps = plan_steps_while(spark, lambda: loads.load_reading_batches(mart, readings, CATALOG))
+    assert re.search(r"BroadcastHashJoin \[id_grupo_economico.*LeftSemi", steps)
+    assert rows_of(mart.facts.groupBy(VALUE).count()) == [(1, 3000), (2, 2)]
+
+
 def test_submitted_facts_are_sorted_in_tasks_sized_by_the_input(spark, odd_dir):
     steps = plan_steps_while(spark, lambda: loading.append_fact_batches(spark, odd_dir))
     assert is_sorted_after_a_sized_shuffle(steps, "id_tempo")
